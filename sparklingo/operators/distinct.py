@@ -1,0 +1,48 @@
+"""Paying once for each distinct text."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparklingo.functions.names import column
+from sparklingo.functions.text import has_content
+from sparklingo.operators.reshape import to_cells
+from sparklingo.operators.translate import Translator, check_columns, translate_text
+from sparklingo.session import materialize, task_count
+
+
+def translate_distinct_once(
+    df: DataFrame, key: Sequence[str], columns: Sequence[str], translator: Translator
+) -> DataFrame:
+    """One row per cell, with its `translation`, `error` and the `n_sharing` cells of equal text.
+
+    Equal texts are merged before the shuffle and translated once, into a written table, so no
+    later action pays again. Cells fetch their result by the SHA-256 of their text. They are
+    salted, and a result is repeated for just the salts that its cells use: a stock text is
+    handed out by every task, and a rare one travels once. Null and blank cells need no call,
+    so their `n_sharing` is 0.
+    """
+    check_columns(df.schema, columns, translator)
+    tasks, text, keys = task_count(df.sparkSession), F.col("text"), [column(name) for name in key]
+    digest = F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b"")).alias("_digest")
+    cells = to_cells(df, key, columns).withColumn("_salt", F.pmod(F.xxhash64(*keys), F.lit(tasks)))
+
+    texts = cells.groupBy("text").agg(
+        F.count("*").alias("_copies"), F.collect_set("_salt").alias("_salts")
+    )
+    results = translate_text(texts.repartition(tasks), text, translator).select(
+        digest,
+        "_salts",
+        "translation",
+        "error",
+        F.when(has_content(text), F.col("_copies")).otherwise(0).alias("n_sharing"),
+    )
+    salted = materialize(results, "distinct-texts").withColumn("_salt", F.explode("_salts"))
+    return (
+        cells.select(*keys, "column_name", digest, "_salt")
+        .join(salted.drop("_salts"), ["_digest", "_salt"])
+        .drop("_digest", "_salt")
+    )
