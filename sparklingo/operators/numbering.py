@@ -85,7 +85,7 @@ def numbered(
         return Numbered(rows.drop(_COPY), n_rows)
 
     weights = {name: F.lit(1), **{total: column(of) for total, of in (totals or {}).items()}}
-    placed = df.withColumn(_RANGE, ranges.range_of_row())
+    placed = ranges.place(df)
     sizes, carries = ranges.tally(placed, weights)
 
     order += _columns(tie_break)
@@ -117,15 +117,16 @@ class _KeyRanges:
         self.one_key_fills_a_range = any(low == high for low, high in pairwise(bounds))
         self._inside_one_group = [False] + [a["group"] == b["group"] for a, b in pairwise(bounds)]
 
-    def range_of_row(self) -> Column:
-        """The number of bounds at or below the row's key, by binary search."""
-
-        def advance(found: Column, step: Column) -> Column:
-            reached = F.get(self._bounds, found + step - 1) <= self._key
-            return F.when(reached, found + step).otherwise(found)
-
-        steps = [1 << bit for bit in reversed(range((self.count - 1).bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance) if steps else F.lit(0)
+    def place(self, df: DataFrame) -> DataFrame:
+        """Add each row's range: the number of bounds at or below its key, by binary search."""
+        found, key = F.col(_RANGE), F.col("_key")
+        placed = df.withColumns({"_key": self._key, _RANGE: F.lit(0)})
+        # A projection per step is compiled, which a loop inside one expression would not be.
+        for bit in reversed(range((self.count - 1).bit_length())):
+            further = found + (1 << bit)
+            reached = F.get(self._bounds, further - 1) <= key
+            placed = placed.withColumn(_RANGE, F.when(reached, further).otherwise(found))
+        return placed.drop("_key")
 
     def tally(
         self, placed: DataFrame, weights: Mapping[str, Column]

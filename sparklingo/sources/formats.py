@@ -17,6 +17,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WRITE_OPTIONS = {"csv": {**_CSV_OPTIONS, "lineSep": "\n"}, "parquet": {"compression": "zstd"}}
 
 
 def _provider(file_format: str) -> str:
@@ -27,8 +28,7 @@ def _provider(file_format: str) -> str:
 
 def writer(df: DataFrame, file_format: str) -> DataFrameWriter:
     """A UTF-8 writer that refuses an existing path. In CSV, null is bare and empty is quoted."""
-    options = {**_CSV_OPTIONS, "lineSep": "\n"} if file_format == "csv" else {}
-    return df.write.format(_provider(file_format)).options(**options)
+    return df.write.format(_provider(file_format)).options(**_WRITE_OPTIONS.get(file_format, {}))
 
 
 def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
