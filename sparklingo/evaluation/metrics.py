@@ -12,7 +12,7 @@ from sparklingo.functions.overlap import edit_distance, ngram_matches
 from sparklingo.functions.text import SPACE, words
 from sparklingo.operators.joins import skew_join
 from sparklingo.operators.reshape import latest_rows
-from sparklingo.session import task_count
+from sparklingo.session import deal_out
 
 SYSTEM = ("model_id", "quantization")
 FULL_PRECISION = "none"
@@ -62,7 +62,7 @@ def segment_chrf(segments: DataFrame, candidates: DataFrame) -> DataFrame:
         return F.regexp_replace(text, SPACE, "")
 
     joined = skew_join(candidates, segments, ["segment_id"], "left")
-    pairs = _dealt_out(joined).select(
+    pairs = deal_out(joined, "candidate_id").select(
         "candidate_id",
         "segment_id",
         letters(F.coalesce("candidate_text", F.lit(""))).alias("_candidate"),
@@ -127,9 +127,4 @@ def _latest_candidates(candidates: DataFrame) -> DataFrame:
 
 def _with_references(candidates: DataFrame, segments: DataFrame) -> DataFrame:
     translated = segments.where(F.col("reference_text").isNotNull())
-    return _dealt_out(skew_join(candidates, translated, ["segment_id"]))
-
-
-def _dealt_out(pairs: DataFrame) -> DataFrame:
-    """Scoring costs far more than joining, so the candidates of one segment must not share a task."""
-    return pairs.repartition(task_count(pairs.sparkSession), "candidate_id")
+    return deal_out(skew_join(candidates, translated, ["segment_id"]), "candidate_id")

@@ -16,7 +16,9 @@ def has_echo(raw: Column, needle: Column) -> Column:
 
 def strip_echo(raw: Column, needle: Column) -> Column:
     """What follows the first literal match of `needle`, or all of `raw` without a match."""
-    after = F.substr(raw, F.instr(raw, needle) + F.length(needle))
+    # Cutting at a byte offset spares three walks over the text to count its characters.
+    start = F.octet_length(F.call_function("substring_index", raw, needle, F.lit(1)))
+    after = F.substr(raw.cast("binary"), start + F.octet_length(needle) + 1).cast("string")
     return F.when(has_echo(raw, needle), after).otherwise(raw)
 
 

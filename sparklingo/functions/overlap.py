@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sparklingo.session import ship_package
+from sparklingo.session import prepare_workers
 
 
 def ngram_matches(left: Column, right: Column, max_order: int) -> Column:
@@ -22,7 +22,7 @@ def ngram_matches(left: Column, right: Column, max_order: int) -> Column:
 
     The arguments are two strings, compared by code point, or two lists of words. Null is empty.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("array<long>")
     def count_matches(lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -35,7 +35,7 @@ def ngram_matches(left: Column, right: Column, max_order: int) -> Column:
 
 def edit_distance(left: Column, right: Column) -> Column:
     """The fewest insertions, deletions and substitutions between two lists of words."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("long")
     def count_edits(lefts: pa.Array, rights: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sparklingo.session import ship_package
+from sparklingo.session import prepare_workers
 
 # The Alpaca instruction layout. Models tuned on it expect exactly this wording.
 DEFAULT_TEMPLATE = (
@@ -23,6 +23,7 @@ DEFAULT_TEMPLATE = (
 )
 RESPONSE_MARKER = "### Response:"
 TRIPLE_QUOTE = '"""'
+PLACEHOLDER = re.compile(r"(\{(?:text|src|trg)\})")
 
 Template = str | Column | Callable[[str, str, str], str]
 
@@ -48,7 +49,7 @@ def custom_prompt(text: Column, src: str | Column, trg: str | Column, template:
     if "{text}" not in template:
         raise ValueError("A prompt template needs the placeholder {text}.")
     values = {"{text}": text, "{src}": src, "{trg}": trg}
-    parts = re.split(r"(\{(?:text|src|trg)\})", template)
+    parts = PLACEHOLDER.split(template)
     return F.concat(*(F.lit(values.get(part, part)) for part in parts if part))
 
 
@@ -72,7 +73,7 @@ def fill_frame(frame: Column, text: Column) -> Column:
 
 
 def _call_per_cell(template: Callable[[str, str, str], str]) -> Callable[..., Column]:
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("string")
     def prompt(texts: pa.Array, sources: pa.Array, targets: pa.Array) -> pa.Array:

@@ -28,7 +28,7 @@ def strip(text: Column) -> Column:
 
 def has_content(text: Column) -> Column:
     """True unless the text is null, empty or all white space; never null."""
-    return text.isNotNull() & text.rlike(NON_SPACE)
+    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) != "", F.lit(False))
 
 
 def words(text: Column) -> Column:

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from sparklingo.functions.prompts import PLACEHOLDER, Template, custom_prompt
 from sparklingo.functions.text import word_count
-from sparklingo.session import ship_package
+from sparklingo.session import prepare_workers
 
 # The default limit on a prompt and its completion together.
 DEFAULT_MAX_TOKENS = 8000
@@ -32,6 +33,12 @@ class Tokenizer(ABC):
     def count(self, text: Column) -> Column:
         """The number of tokens, as a bigint."""
 
+    def count_prompt(
+        self, text: Column, src: str | Column, trg: str | Column, template: Template
+    ) -> Column:
+        """The number of tokens in the prompt that `template` makes of a cell."""
+        return self.count(custom_prompt(text, src, trg, template))
+
     def fits(self, prompt: Column, max_tokens: int) -> Column:
         """Whether the prompt leaves room for at least one token of completion."""
         return self.count(prompt) < max_tokens
@@ -48,6 +55,16 @@ class WordTokenizer(Tokenizer):
     def count(self, text: Column) -> Column:
         return word_count(text)
 
+    def count_prompt(
+        self, text: Column, src: str | Column, trg: str | Column, template: Template
+    ) -> Column:
+        if not isinstance(template, str):
+            return super().count_prompt(text, src, trg, template)
+        # Words without a placeholder are the same in every prompt, and often outnumber the rest.
+        words = template.split()
+        varying = [word for word in words if PLACEHOLDER.search(word)]
+        return super().count_prompt(text, src, trg, " ".join(varying)) + (len(words) - len(varying))
+
     def fits(self, prompt: Column, max_tokens: int) -> Column:
         # n words take at least 2n - 1 bytes, so shorter prompts need no counting.
         return (F.octet_length(prompt) < 2 * max_tokens - 1) | super().fits(prompt, max_tokens)
@@ -67,7 +84,7 @@ class SubwordTokenizer(Tokenizer):
         return hashlib.sha256(Path(self.path).read_bytes()).hexdigest()
 
     def count(self, text: Column) -> Column:
-        ship_package(SparkSession.active())
+        prepare_workers(SparkSession.active())
         vocabulary = Path(self.path).read_bytes()
         load = _json_counter if self.path.endswith(".json") else _sentencepiece_counter
 

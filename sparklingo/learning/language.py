@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from sparklingo.functions.names import column
 from sparklingo.functions.text import has_content
-from sparklingo.session import task_count
+from sparklingo.session import deal_out
 
-# The model holds this many weights per language, so its size is bounded whatever the texts.
-_TRIGRAM_SLOTS = 1 << 15
-MAX_LANGUAGES = 1000
+# The model holds this many weights for each language, so it takes 130 MB at the very most.
+_PIECE_SLOTS = 1 << 15
+MAX_LANGUAGES = 500
+# Words in pieces of four letters, and single letters of the caseless scripts, many of which are
+# written without spaces.
+_PIECE = r"\p{Lo}|\p{L}{1,4}"
 
 
 @dataclass(frozen=True)
 class LanguageDetector:
-    """Naive Bayes on hashed letter trigrams, which takes one pass and bears some wrong labels."""
+    """Naive Bayes on hashed word pieces, which takes one pass and bears some wrong labels."""
 
     languages: Sequence[str]
     classifier: NaiveBayesModel | None
@@ -31,17 +34,17 @@ class LanguageDetector:
         """Learn from the rows that have both a label and a text that is not blank.
 
         Equal examples count once, or a stock text would drown out the rest of its language.
+        Should there be more labels than `MAX_LANGUAGES`, the rarest are taken for noise.
         """
         text, label = column(text_column), column(label_column)
         examples = df.where(has_content(text) & label.isNotNull()).select(text, label)
-        found = examples.select(label).distinct().limit(MAX_LANGUAGES + 1).collect()
-        if len(found) > MAX_LANGUAGES:
-            raise ValueError(f"{label_column} has over {MAX_LANGUAGES} values; is it a language?")
-        languages = sorted(row[0] for row in found)
+        counts = examples.groupBy(label).agg(F.count("*").alias("_examples"))
+        commonest = counts.orderBy(F.desc("_examples"), label).take(MAX_LANGUAGES)
+        languages = sorted(row[0] for row in commonest)
         if not languages:
             return cls(languages, None)
-        distinct = examples.distinct().repartition(task_count(df.sparkSession))
-        training = _with_trigrams(distinct, text_column).select(
+        distinct = deal_out(examples.where(label.isin(languages)).distinct(), text)
+        training = _with_pieces(distinct, text_column).select(
             "_features", (F.array_position(F.lit(languages), label) - 1).alias("label")
         )
         bayes = NaiveBayes(
@@ -59,18 +62,17 @@ class LanguageDetector:
             return df.withColumn(name, F.lit(None).cast("string"))
         language = F.lit(list(self.languages))[F.col("_language").cast("int")]
         return (
-            self.classifier.transform(_with_trigrams(df, text_column))
+            self.classifier.transform(_with_pieces(df, text_column))
             .withColumn(name, F.when(has_content(column(text_column)), language))
             .drop("_features", "_language")
         )
 
 
-def _with_trigrams(df: DataFrame, text_column: str) -> DataFrame:
-    """Add `_features`. A trigram counts once per text, so a long text does not weigh more."""
-    padded = F.concat_ws("", F.lit(" "), F.lower(column(text_column)), F.lit(" "))
-    letters = F.regexp_replace(padded, r"[^\p{L}\p{M}]+", " ")
-    trigrams = F.regexp_extract_all(letters, F.lit("(?=(...))."), 1)
+def _with_pieces(df: DataFrame, text_column: str) -> DataFrame:
+    """Add `_features`. A piece counts once per text, so a long text does not weigh more."""
+    lower = F.lower(F.coalesce(column(text_column), F.lit("")))
+    found = df.withColumn("_pieces", F.regexp_extract_all(lower, F.lit(_PIECE), 0))
     hasher = HashingTF(
-        inputCol="_trigrams", outputCol="_features", numFeatures=_TRIGRAM_SLOTS, binary=True
+        inputCol="_pieces", outputCol="_features", numFeatures=_PIECE_SLOTS, binary=True
     )
-    return hasher.transform(df.withColumn("_trigrams", trigrams)).drop("_trigrams")
+    return hasher.transform(found).drop("_pieces")

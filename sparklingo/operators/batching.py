@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import column, div
-from sparklingo.operators.translate import Translator, check_columns, translate_list
+from sparklingo.functions.text import has_content
+from sparklingo.operators.translate import RESULTS, Translator, check_columns, translate_list
 from sparklingo.session import task_count
 
-_BATCHES_PER_LANE = 16
-_NO_CALL_BAND = -1
+# A task leaves one batch per length band part empty, which among this many cells costs little.
+_MIN_CELLS_PER_TASK = 2_000
+_MAX_CELLS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -33,9 +35,11 @@ class BatchLimits:
         """A class of lengths that are all within `max_ratio` of each other."""
         return F.floor(F.log(tokens) / math.log(self.max_ratio)).cast("int")
 
-    def capacity(self, longest: int | None) -> int:
-        """How many prompts of this length go in a batch; a single one always does."""
-        return max(1, min(self.max_cells, self.max_padded_tokens // (longest or 1)))
+    def capacity(self, band: Column) -> Column:
+        """How many of the longest prompts of a band go in a batch; a single one always does."""
+        longest = F.ceil(F.pow(F.lit(self.max_ratio), band + 1))
+        fitting = div(F.lit(self.max_padded_tokens), longest)
+        return F.greatest(F.least(fitting, F.lit(self.max_cells)), F.lit(1))
 
 
 def translate_in_length_batches(
@@ -47,47 +51,33 @@ def translate_in_length_batches(
 ) -> DataFrame:
     """Translate one column with one model call per batch of similar-length prompts.
 
-    Returns the unique `key`, `prompt_tokens`, `batch_id`, the translation and `error`. A first
-    pass counts the cells per length band. Each band is then hashed into lanes of a few batches
-    each, so a common length gets many lanes, and the cells are shuffled once.
+    Returns the unique `key`, `prompt_tokens`, `batch_id`, the translation and `error`. The cells
+    are shuffled once, by key and not by length, so a common length is no hot spot and every task
+    gets the same mix. Each task then sorts its cells into bands of length and cuts those up.
     """
     check_columns(df.schema, [text_column], translator)
     text, keys = column(text_column), [column(name) for name in key]
-    tokens = translator.tokenizer.count(translator.prompt(text))
-    cells = df.select(*keys, text.alias("_text"), tokens.alias("prompt_tokens")).withColumn(
-        "_band", F.coalesce(limits.band(F.col("prompt_tokens")), F.lit(_NO_CALL_BAND))
+    n_cells = df.where(has_content(text)).count()
+    tasks = min(task_count(df.sparkSession), n_cells // _MIN_CELLS_PER_TASK)
+    tasks = max(tasks, math.ceil(n_cells / _MAX_CELLS_PER_TASK), 1)
+
+    tokens, band = F.col("prompt_tokens"), F.col("_band")
+    place = F.row_number().over(Window.partitionBy("_task", band).orderBy(tokens, *keys)) - 1
+    batches = (
+        df.select(*keys, text.alias("_text"), F.pmod(F.hash(*keys), F.lit(tasks)).alias("_task"))
+        .repartitionById(tasks, "_task")
+        .withColumn("prompt_tokens", translator.prompt_tokens(F.col("_text")))
+        .withColumn("_band", limits.band(tokens))
+        .withColumn("_slot", div(place, limits.capacity(band)))
+        .groupBy("_task", "_band", "_slot")
+        .agg(F.collect_list(F.struct(*keys, tokens, "_text")).alias("_batch"))
+        .select(F.concat_ws("-", "_task", "_band", "_slot").alias("_id"), "_batch")
     )
-    batches = _pack(cells, keys, limits)
-    translated = translate_list(
-        batches, F.col("_batch._text"), translator, "_results", as_one_batch=True
-    )
-    cell, result = F.col("_batch"), F.col("_results")
-    return translated.select("_id", F.inline(F.arrays_zip("_batch", "_results"))).select(
+    translated = translate_list(batches, F.col("_batch._text"), translator, as_one_batch=True)
+    cell, result = F.col("_batch"), F.col(RESULTS)
+    return translated.select("_id", F.inline(F.arrays_zip("_batch", RESULTS))).select(
         *(cell[name].alias(name) for name in (*key, "prompt_tokens")),
         F.when(cell["prompt_tokens"].isNotNull(), F.col("_id")).alias("batch_id"),
-        result["text"].alias(translator.output_name(text_column)),
+        result["translation"].alias(translator.output_name(text_column)),
         result["error"].alias("error"),
     )
-
-
-def _pack(cells: DataFrame, keys: list[Column], limits: BatchLimits) -> DataFrame:
-    """One row per batch, with its `_id` and its cells in `_batch`."""
-    # Bands grow geometrically, so there are about a hundred at most under the default ratio.
-    bands = cells.groupBy("_band").agg(F.count("*"), F.max("prompt_tokens")).collect()
-    capacity = {band: limits.capacity(longest) for band, _, longest in bands}
-    lanes = {band: math.ceil(n / (capacity[band] * _BATCHES_PER_LANE)) for band, n, _ in bands}
-
-    in_lane = Window.partitionBy("_band", "_lane").orderBy("prompt_tokens", *keys)
-    return (
-        cells.withColumn("_lane", F.pmod(F.xxhash64(*keys), _per_band(lanes)))
-        .repartition(task_count(cells.sparkSession), "_band", "_lane")
-        .withColumn("_slot", div(F.row_number().over(in_lane) - 1, _per_band(capacity)))
-        .groupBy("_band", "_lane", "_slot")
-        .agg(F.collect_list(F.struct(*keys, "prompt_tokens", "_text")).alias("_batch"))
-        .select(F.concat_ws("-", "_band", "_lane", "_slot").alias("_id"), "_batch")
-    )
-
-
-def _per_band(values: dict[int, int]) -> Column:
-    bands = F.lit(list(values)).cast("array<int>")
-    return F.map_from_arrays(bands, F.lit(list(values.values())).cast("array<long>"))[F.col("_band")]

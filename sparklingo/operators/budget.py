@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import column
+from sparklingo.functions.prompts import DEFAULT_TEMPLATE, Template
 from sparklingo.functions.text import has_content
 from sparklingo.functions.tokens import DEFAULT_MAX_TOKENS, Tokenizer, WordTokenizer
 from sparklingo.operators.chunks import CHUNK_SIZE, assign_chunks
@@ -23,19 +26,21 @@ _SKETCH_BITS = 14
 
 def token_budget(
     df: DataFrame,
-    prompt: Column,
+    text: Column,
+    src: str | Column,
+    trg: str | Column,
+    template: Template = DEFAULT_TEMPLATE,
     tokenizer: Tokenizer = WordTokenizer(),
     max_tokens: int = DEFAULT_MAX_TOKENS,
 ) -> DataFrame:
     """Add `prompt_tokens`, the `max_new_tokens` left under the total limit, and whether it `fits`.
 
-    A null prompt gives three nulls.
+    They describe the prompt that `template` makes of `text`. A null text gives three nulls.
     """
     tokens = F.col("prompt_tokens")
     room = F.when(tokens >= max_tokens, 0).otherwise(max_tokens - tokens)
-    return df.withColumn("prompt_tokens", tokenizer.count(prompt)).withColumns(
-        {"max_new_tokens": room, "fits": tokens < max_tokens}
-    )
+    counted = df.withColumn("prompt_tokens", tokenizer.count_prompt(text, src, trg, template))
+    return counted.withColumns({"max_new_tokens": room, "fits": tokens < max_tokens})
 
 
 def preflight_report(
@@ -51,37 +56,37 @@ def preflight_report(
     `rows_at_risk` counts the rows that the compatibility rules would lose, because their chunk
     holds a null or empty cell. The texts are reduced to counts before anything is shuffled.
     """
-    cells = [column(name) for name in columns]
-    tokens = F.array(*(translator.tokenizer.count(translator.prompt(cell)) for cell in cells))
-    measured = df.select(
+    cells = {f"_tokens_{index}": column(name) for index, name in enumerate(columns)}
+    counted = df.withColumns({name: translator.prompt_tokens(cell) for name, cell in cells.items()})
+    costs = [_cell_costs(cell, F.col(name), translator.max_tokens) for name, cell in cells.items()]
+    per_row = {"n_rows": F.lit(1)} | {name: sum(cost[name] for cost in costs) for name in costs[0]}
+    at_risk = reduce(or_, (cell.isNull() | (cell == "") for cell in cells.values()))
+    measured = counted.select(
         *map(column, [*within, *order_by]),
-        sum(cell.isNull().cast("int") for cell in cells).alias("_nulls"),
-        sum(cell.eqNullSafe("").cast("int") for cell in cells).alias("_empty"),
-        F.array_compact(tokens).alias("_tokens"),
+        at_risk.alias("_at_risk"),
+        *(value.alias(name) for name, value in per_row.items()),
     )
-    called = F.col("_tokens")
-    if translator.max_tokens is not None:
-        called = F.filter(called, lambda count: count < translator.max_tokens)
-    per_row = {
-        "n_rows": F.lit(1),
-        "null_cells": F.col("_nulls"),
-        "blank_cells": len(cells) - F.col("_nulls") - F.size("_tokens"),
-        "over_budget_cells": F.size("_tokens") - F.size(called),
-        "model_calls": F.size(called),
-        "prompt_tokens": F.aggregate(called, F.lit(0).cast("long"), lambda a, b: a + b),
-    }
+    sums = [F.sum(name).alias(name) for name in per_row]
     per_chunk = (
         assign_chunks(measured, order_by, within, chunk_size)
         .groupBy(*within, "chunk_no")
-        .agg(
-            F.bool_or(F.col("_nulls") + F.col("_empty") > 0).alias("_at_risk"),
-            *(F.sum(value).alias(name) for name, value in per_row.items()),
-        )
-    )
-    return per_chunk.groupBy(*within).agg(
-        *(F.sum(name).alias(name) for name in per_row),
-        F.sum(F.when(F.col("_at_risk"), F.col("n_rows")).otherwise(0)).alias("rows_at_risk"),
+        .agg(F.bool_or("_at_risk").alias("_at_risk"), *sums)
     )
+    rows_at_risk = F.sum(F.when(F.col("_at_risk"), F.col("n_rows")).otherwise(0))
+    return per_chunk.groupBy(*within).agg(*sums, rows_at_risk.alias("rows_at_risk"))
+
+
+def _cell_costs(cell: Column, tokens: Column, max_tokens: int | None) -> dict[str, Column]:
+    """What one cell adds to each count; `tokens` is null for a cell that needs no call."""
+    too_long = F.coalesce(tokens >= F.lit(max_tokens), F.lit(False))
+    called = tokens.isNotNull() & ~too_long
+    return {
+        "null_cells": cell.isNull().cast("int"),
+        "blank_cells": (cell.isNotNull() & tokens.isNull()).cast("int"),
+        "over_budget_cells": too_long.cast("int"),
+        "model_calls": called.cast("int"),
+        "prompt_tokens": F.when(called, tokens).otherwise(0),
+    }
 
 
 def approx_prompt_lengths(
@@ -93,12 +98,11 @@ def approx_prompt_lengths(
 ) -> DataFrame:
     """Quantiles of the prompt length per group and column, from mergeable sketches in one pass."""
     text = F.col("text")
-    tokens = translator.tokenizer.count(translator.prompt(text))
     shares = [permille / 1000 for permille in permilles]
     return (
         to_cells(df, by, columns)
         .where(has_content(text))
-        .withColumn("_tokens", tokens)
+        .withColumn("_tokens", translator.prompt_tokens(text))
         .groupBy(*by, "column_name")
         .agg(
             F.count("*").alias("n_cells"),

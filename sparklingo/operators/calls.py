@@ -81,7 +81,9 @@ def assemble_rows(calls: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def speed_report(calls: DataFrame, runs: DataFrame, percents: Sequence[int] = (50, 95)) -> DataFrame:
+def speed_report(
+    calls: DataFrame, runs: DataFrame, percents: Sequence[int] = (50, 95)
+) -> DataFrame:
     """Per model and quantization: calls, failures, exact latency percentiles and throughput.
 
     Calls are reduced to a count per latency, and the percentiles are read off its running

@@ -1,27 +1,26 @@
 """The step from the JVM to the model and back.
 
-Only requests and replies cross into Python, as Arrow batches. The other columns stay in the
-JVM, and scans are still pruned. A row sends all its requests as one list: a function per column
-would mean a Python worker, and so a copy of the model, per column.
+Only prompts and replies cross into Python, as Arrow batches. The other columns stay in the JVM,
+and scans are still pruned. A row sends all its prompts as one list: a function per column would
+mean a Python worker, and so a copy of the model, per column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklingo.errors import BACKEND_ERROR
+from sparklingo.errors import BACKEND_ERROR, ECHO_NOT_FOUND
 from sparklingo.functions.names import column
 from sparklingo.models import Generate, Model, Reply, Request
-from sparklingo.session import ship_package
-
-_REPLIES = "array<struct<text:string,error:string,detail:string>>"
-_NO_CALL = Reply(None)
+from sparklingo.session import prepare_workers
 
 # The model that this Python worker holds, by its pickled description.
 _loaded: dict[bytes, Generate] = {}
@@ -40,44 +39,78 @@ def generate(
     A null prompt makes no call. Every action on the result calls the model again, so write it
     before counting, sorting or reusing it.
     """
-    requests = F.array(request(column(prompt_column), max_tokens=max_tokens))
     reply = F.col("_replies")[0]
+    replies = ModelCall(model, batch_size, max_tokens).replies(F.array(column(prompt_column)))
     return (
-        with_replies(df, "_replies", requests, model, batch_size)
+        df.withColumn("_replies", replies)
         .withColumns({"generated": reply["text"], "error": reply["error"]})
         .drop("_replies")
     )
 
 
-def request(
-    prompt: Column, language: str | Column | None = None, max_tokens: int | None = None
-) -> Column:
-    """One element of a request list."""
-    return F.struct(
-        prompt.alias("prompt"),
-        F.lit(language).cast("string").alias("language"),
-        F.lit(max_tokens).cast("long").alias("max_tokens"),
-    )
-
+@dataclass(frozen=True)
+class ModelCall:
+    """How prompts reach a model: `batch_size` at a time across rows, or with None a row at a time.
 
-def with_replies(
-    df: DataFrame, name: str, requests: Column, model: Model, batch_size: int | None
-) -> DataFrame:
-    """Add `name`: one struct (text, error, detail) for each of the row's `requests`.
-
-    Prompts are sent `batch_size` at a time across rows; with None, each row is one batch.
+    With `cut_echo`, only what follows the repeated prompt is sent back to the JVM.
     """
-    if batch_size is not None and batch_size < 1:
-        raise ValueError(f"The batch size must be at least 1, not {batch_size}.")
-    ship_package(df.sparkSession)
-    description = cloudpickle.dumps(model)
-
-    @F.arrow_udf(_REPLIES)
-    def call_model(lists: pa.Array) -> pa.Array:
-        return _answer(lists, _load_once(description), batch_size)
 
-    # Otherwise the optimizer takes the call to be cheap, and repeats it for every use.
-    return df.withColumn(name, call_model.asNondeterministic()(requests))
+    model: Model
+    batch_size: int | None = 1
+    max_tokens: int | None = None
+    cut_echo: bool = False
+
+    def __post_init__(self) -> None:
+        if self.batch_size is not None and self.batch_size < 1:
+            raise ValueError(f"The batch size must be at least 1, not {self.batch_size}.")
+
+    def replies(self, prompts: Column, language: str | Column | None = None) -> Column:
+        """A struct (text, error, detail) for each prompt of a list; null for a null prompt.
+
+        Each use of the returned expression calls the model, so name it in a column first.
+        """
+        prepare_workers(SparkSession.active())
+        description = cloudpickle.dumps(self.model)
+
+        @F.arrow_udf("array<struct<text:string,error:string,detail:string>>")
+        def call_model(lists: pa.Array, languages: pa.Array) -> pa.Array:
+            return self._answer_rows(_load_once(description), lists, languages)
+
+        # Otherwise the optimizer takes the call to be cheap, and repeats it for a filter.
+        return call_model.asNondeterministic()(prompts, F.lit(language).cast("string"))
+
+    def _answer_rows(self, call: Generate, lists: pa.Array, languages: pa.Array) -> pa.Array:
+        """Gather the prompts of an Arrow batch, and put each reply where its prompt was."""
+        prompts, sizes = lists.flatten(), _values(lists.value_lengths().fill_null(0))
+        is_sent = _values(prompts.is_valid())
+        row_of = np.repeat(np.arange(len(lists)), sizes)[is_sent]
+        texts, targets = _values(prompts.drop_null()), _values(languages)[row_of]
+        requests = list(map(Request, texts, targets, repeat(self.max_tokens)))
+        if self.batch_size is None:
+            starts = np.unique(row_of, return_index=True)[1]
+        else:
+            starts = range(0, len(requests), self.batch_size)
+
+        replies = []
+        for start, stop in pairwise([*starts, len(requests)]):
+            replies += _call_isolated(call, requests[start:stop])
+
+        outcomes = list(map(self._outcome, texts, replies))
+        fields = [pa.array([outcome[at] for outcome in outcomes], pa.string()) for at in range(3)]
+        places = pa.array(is_sent.cumsum() - 1, mask=~is_sent)
+        placed = pa.StructArray.from_arrays(fields, Reply._fields).take(places)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), placed)
+
+    def _outcome(self, prompt: str, reply: Reply) -> tuple[str | None, str | None, str | None]:
+        text, error, detail = reply
+        if text is None:
+            return None, error or BACKEND_ERROR, detail
+        if not self.cut_echo:
+            return reply
+        if text.startswith(prompt):
+            return text[len(prompt) :], error, detail
+        _, echo, completion = text.partition(prompt)
+        return (completion, error, detail) if echo else (None, error or ECHO_NOT_FOUND, detail)
 
 
 def _load_once(description: bytes) -> Generate:
@@ -87,28 +120,6 @@ def _load_once(description: bytes) -> Generate:
     return _loaded[description]
 
 
-def _answer(lists: pa.ListArray, call: Generate, batch_size: int | None) -> pa.ListArray:
-    offsets = np.concatenate([[0], lists.value_lengths().fill_null(0).to_numpy().cumsum()])
-    prompts, languages, limits = lists.flatten().flatten()
-    texts = (field.to_numpy(zero_copy_only=False) for field in (prompts, languages))
-    requests = list(map(Request, *texts, limits.to_pylist()))
-
-    sent = np.flatnonzero(prompts.is_valid().to_numpy(zero_copy_only=False))
-    if batch_size is None:
-        cuts = np.unique(np.searchsorted(sent, offsets)).tolist()
-    else:
-        cuts = [*range(0, len(sent), batch_size), len(sent)]
-    sent, replies = sent.tolist(), [_NO_CALL] * len(requests)
-    for start, stop in zip(cuts, cuts[1:]):
-        batch = sent[start:stop]
-        for place, reply in zip(batch, _call_isolated(call, [requests[at] for at in batch])):
-            replies[place] = reply
-
-    fields = [pa.array([reply[at] for reply in replies], pa.string()) for at in range(3)]
-    flat = pa.StructArray.from_arrays(fields, Reply._fields)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
-
-
 def _call_isolated(call: Generate, requests: Sequence[Request]) -> Sequence[Reply]:
     """Call the model. A failed batch is sent again singly, so the error stays with its prompt."""
     try:
@@ -123,3 +134,7 @@ def _call_isolated(call: Generate, requests: Sequence[Request]) -> Sequence[Repl
     if len(requests) == 1:
         return [failure]
     return [reply for one in requests for reply in _call_isolated(call, [one])]
+
+
+def _values(array: pa.Array) -> np.ndarray:
+    return array.to_numpy(zero_copy_only=False)

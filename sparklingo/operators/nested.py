@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import column
 from sparklingo.functions.text import has_content, pieces
-from sparklingo.operators.translate import (
-    Translator,
-    check_columns,
-    translate_list,
-    translate_text,
-)
-from sparklingo.session import task_count
+from sparklingo.operators.translate import RESULTS, Translator, check_columns, translate_list
 
 WORDS_PER_PIECE = 500
 
@@ -28,49 +20,36 @@ def translate_messages(
     The turns are translated where they are, with no shuffle, so their order, their other fields,
     null turns and null lists all stay. `n_translated` counts the turns that the model answered.
     """
-    turns, results = column(messages), F.col("_results")
-    translated = F.zip_with(turns, results, lambda turn, out: turn.withField(field, out["text"]))
+    turns, results = column(messages), F.col(RESULTS)
+    texts = results["translation"]
+    translated = F.zip_with(turns, texts, lambda turn, text: turn.withField(field, text))
     answered = F.filter(
         turns, lambda turn, at: has_content(turn[field]) & results[at]["error"].isNull()
     )
     return (
-        translate_list(df, turns[field], translator, "_results")
+        translate_list(df, turns[field], translator)
         .withColumn(translator.output_name(messages), translated)
-        .withColumn("n_translated", F.coalesce(F.array_size(answered), F.lit(0)).cast("long"))
-        .drop("_results")
+        .withColumn("n_translated", F.zeroifnull(F.array_size(answered)).cast("long"))
+        .drop(RESULTS)
     )
 
 
 def translate_long_cells(
-    df: DataFrame,
-    key: Sequence[str],
-    text_column: str,
-    translator: Translator,
-    max_words: int = WORDS_PER_PIECE,
+    df: DataFrame, text_column: str, translator: Translator, max_words: int = WORDS_PER_PIECE
 ) -> DataFrame:
     """Translate texts of any length in pieces of `max_words`, joined in order with one space.
 
-    Returns the unique `key`, `n_pieces`, the translation and `error`. The pieces of one text are
-    spread over the cluster and come together again only as that one text. If any piece fails,
-    the text has that error and no translation, rather than one with a hole.
+    Appends `n_pieces`, the translation and `error`. The pieces stay in their row, so nothing is
+    shuffled. If any piece fails, the text has that error and no translation, rather than one
+    with a hole.
     """
     check_columns(df.schema, [text_column], translator)
-    text, keys = column(text_column), [column(name) for name in key]
-    cut = df.select(
-        *keys,
-        text.isNotNull().alias("_has_text"),
-        F.posexplode_outer(pieces(text, max_words)).alias("_piece_no", "_piece"),
-    )
-    spread = cut.repartition(task_count(df.sparkSession), *keys, "_piece_no")
-    in_order = F.sort_array(F.collect_list(F.struct("_piece_no", "translation")))
-    joined = F.array_join(in_order["translation"], " ")
-    whole = F.bool_and(F.col("_has_text") & F.col("error").isNull())
-    return (
-        translate_text(spread, F.col("_piece"), translator)
-        .groupBy(*keys)
-        .agg(
-            F.count("_piece_no").alias("n_pieces"),
-            F.when(whole, joined).alias(translator.output_name(text_column)),
-            F.min("error").alias("error"),
-        )
-    )
+    results = F.col(RESULTS)
+    error, joined = F.array_min(results["error"]), F.array_join(results["translation"], " ")
+    added = {
+        "n_pieces": F.zeroifnull(F.array_size(results)).cast("long"),
+        translator.output_name(text_column): F.when(error.isNull(), joined),
+        "error": error,
+    }
+    cut = pieces(column(text_column), max_words)
+    return translate_list(df, cut, translator).withColumns(added).drop(RESULTS)

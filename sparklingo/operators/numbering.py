@@ -13,35 +13,33 @@ offsets enter the plan as constants, so a task that is run again gives the same
 
 from __future__ import annotations
 
-import json
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from sparklingo.functions.names import column, div
 from sparklingo.session import materialize, task_count
 
 ROWS_PER_RANGE = 250_000
 MAX_RANGES = 50_000
+_MIN_ROWS_PER_RANGE = 4
 _SAMPLES_PER_RANGE = 100
 _MAX_SAMPLES = 1_000_000
-_MIN_ROWS_PER_RANGE = 4
+# Options under which timestamps keep their microseconds in JSON.
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 _RANGE = "_range"
 _COPY = "_copy"
 
 
-@dataclass(frozen=True)
-class Numbered:
-    """The numbered rows, and how many they are."""
-
-    rows: DataFrame
-    n_rows: int
-
-
 def number_rows(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -54,52 +52,65 @@ def number_rows(
     `totals` maps further new columns to integer columns; each holds the sum over the rows before
     this one in its group. `df` is read more than once and must give the same rows every time.
     """
-    return numbered(df, order_by, within, name, totals=totals).rows
+    return Numbering(df, order_by, within, name, totals).rows()
 
 
-def numbered(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    within: Sequence[str] = (),
-    name: str = "position",
-    *,
-    totals: Mapping[str, str] | None = None,
-    tie_break: Sequence[str] = (),
-    overall: str | None = None,
-) -> Numbered:
-    """`number_rows` together with the row count that it finds on the way.
+class Numbering:
+    """`number_rows` in two steps: creating this runs the counting passes, and `rows` uses them.
 
-    `tie_break` orders rows that are equal in `order_by`, without being read in the counting
-    passes. `overall` names a further column for the rank across all groups.
+    `tie_break` orders rows that are equal in `order_by`, without being read in those passes.
     """
-    if not order_by:
-        raise ValueError("Numbering rows needs at least one column to order by.")
-    group, order = _columns(within), _columns(order_by)
-    n_rows = df.count()
-    ranges = _KeyRanges(df, group, order, n_rows)
-    if ranges.one_key_fills_a_range:
-        # Copies are interchangeable, so any stored label may split them between ranges.
-        labelled = materialize(df.withColumn(_COPY, F.monotonically_increasing_id()), "copies")
-        finer = [*order_by, *tie_break, _COPY]
-        rows = numbered(labelled, finer, within, name, totals=totals, overall=overall).rows
-        return Numbered(rows.drop(_COPY), n_rows)
-
-    weights = {name: F.lit(1), **{total: column(of) for total, of in (totals or {}).items()}}
-    placed = ranges.place(df)
-    sizes, carries = ranges.tally(placed, weights)
-
-    order += _columns(tie_break)
-    in_group = Window.partitionBy(_RANGE, *group).orderBy(*order)
-    before = in_group.rowsBetween(Window.unboundedPreceding, -1)
-    added = {name: F.row_number().over(in_group) - 1 + carries.pop(name)}
-    for total, carry in carries.items():
-        added[total] = F.coalesce(F.sum(weights[total]).over(before), F.lit(0)) + carry
-    rows = placed.repartitionById(ranges.count, _RANGE).withColumns(added)
-    if overall:
-        in_range = Window.partitionBy(_RANGE).orderBy(*group, *order)
-        first = _per_range(list(accumulate(sizes, initial=0)))
-        rows = rows.withColumn(overall, F.row_number().over(in_range) - 1 + first)
-    return Numbered(rows.drop(_RANGE), n_rows)
+
+    def __init__(
+        self,
+        df: DataFrame,
+        order_by: Sequence[str | Column],
+        within: Sequence[str] = (),
+        name: str = "position",
+        totals: Mapping[str, str] | None = None,
+        tie_break: Sequence[str] = (),
+    ):
+        if not order_by:
+            raise ValueError("Numbering rows needs at least one column to order by.")
+        self.n_rows = df.count()
+        self._name, self._totals = name, dict(totals or {})
+        self._group, self._order = _columns(within), _columns([*order_by, *tie_break])
+        ranges = _KeyRanges(df, self._group, _columns(order_by), self.n_rows)
+        if ranges.one_key_fills_a_range:
+            # Copies are interchangeable, so any stored label may split them between ranges.
+            df = materialize(df.withColumn(_COPY, F.monotonically_increasing_id()), "copies")
+            self._order.append(F.col(_COPY))
+            ranges = _KeyRanges(df, self._group, self._order, self.n_rows)
+        self._df, self._ranges = df, ranges
+        weights = [F.lit(1), *map(column, self._totals.values())]
+        self._starts, self._carries = ranges.tally(df, weights)
+
+    def rows(self) -> DataFrame:
+        """All rows with their numbers, sorted across tasks by group and order."""
+        return self._numbered(self._df).drop(_RANGE, _COPY)
+
+    def span(self, ordinal: str, start: int, stop: int) -> DataFrame:
+        """The rows from `start` up to but excluding `stop` by `ordinal`, their rank across groups.
+
+        Key ranges outside the span are left out before the shuffle.
+        """
+        whole = start <= 0 and stop >= self.n_rows
+        first, last = (bisect_right(self._starts, rank) - 1 for rank in (start, stop - 1))
+        rows = self._numbered(self._df if whole else self._df.where(self._ranges.hold(first, last)))
+        in_range = Window.partitionBy(_RANGE).orderBy(*self._group, *self._order)
+        rank = F.row_number().over(in_range) - 1 + _per_range(self._starts)
+        rows = rows.withColumn(ordinal, rank).drop(_RANGE, _COPY)
+        return rows if whole else rows.where(column(ordinal).between(start, stop - 1))
+
+    def _numbered(self, df: DataFrame) -> DataFrame:
+        in_group = Window.partitionBy(_RANGE, *self._group).orderBy(*self._order)
+        before = in_group.rowsBetween(Window.unboundedPreceding, -1)
+        local = {self._name: F.row_number().over(in_group) - 1}
+        for total, weight in self._totals.items():
+            local[total] = F.coalesce(F.sum(column(weight)).over(before), F.lit(0))
+        numbers = {name: local[name] + carry for name, carry in zip(local, self._carries)}
+        placed = self._ranges.place(df)
+        return placed.repartitionById(self._ranges.count, _RANGE).withColumns(numbers)
 
 
 class _KeyRanges:
@@ -109,69 +120,85 @@ class _KeyRanges:
         self._group = _as_struct(group or [F.lit(0)])
         self._key = F.struct(self._group.alias("group"), _as_struct(order).alias("order"))
         keys = df.select(self._key.alias("key"))
+        self._key_type = keys.schema["key"].dataType
         wanted = max(task_count(df.sparkSession), math.ceil(n_rows / ROWS_PER_RANGE))
-        encoded = _sample_bounds(keys, n_rows, min(wanted, n_rows // _MIN_ROWS_PER_RANGE))
-        self._bounds = F.from_json(F.lit(encoded), keys.select(F.array("key")).schema[0].dataType)
-        bounds = json.loads(encoded, parse_float=str)
+        n_ranges = min(wanted, n_rows // _MIN_ROWS_PER_RANGE, MAX_RANGES)
+        bounds = _sample_bounds(keys, n_rows, n_ranges)
+        self._bounds, self._groups = [row.key for row in bounds], [row.group for row in bounds]
         self.count = len(bounds) + 1
-        self.one_key_fills_a_range = any(low == high for low, high in pairwise(bounds))
-        self._inside_one_group = [False] + [a["group"] == b["group"] for a, b in pairwise(bounds)]
+        self.one_key_fills_a_range = any(low == high for low, high in pairwise(self._bounds))
 
     def place(self, df: DataFrame) -> DataFrame:
         """Add each row's range: the number of bounds at or below its key, by binary search."""
         found, key = F.col(_RANGE), F.col("_key")
         placed = df.withColumns({"_key": self._key, _RANGE: F.lit(0)})
-        # A projection per step is compiled, which a loop inside one expression would not be.
-        for bit in reversed(range((self.count - 1).bit_length())):
-            further = found + (1 << bit)
-            reached = F.get(self._bounds, further - 1) <= key
-            placed = placed.withColumn(_RANGE, F.when(reached, further).otherwise(found))
+        # Each step settles one bit of the number. As projections the steps are compiled, which a
+        # loop inside one expression would not be.
+        for bit in reversed(range(len(self._bounds).bit_length())):
+            midpoints = _constants(self._bounds[2**bit - 1 :: 2 ** (bit + 1)], self._key_type)
+            upper_half = F.when(F.get(midpoints, found) <= key, 1).otherwise(0)
+            placed = placed.withColumn(_RANGE, found * 2 + upper_half)
         return placed.drop("_key")
 
-    def tally(
-        self, placed: DataFrame, weights: Mapping[str, Column]
-    ) -> tuple[list[int], dict[str, Column]]:
-        """The sizes of all ranges but the last, and per weight what earlier ranges add to a row."""
-        goes_on = self._in_group_of(F.col(_RANGE))
-        tails = [F.sum(F.when(goes_on, weight)) for weight in weights.values()]
-        per_range = placed.groupBy(_RANGE).agg(F.count("*"), *tails)
-        found = {row[0]: row[1:] for row in per_range.collect()} if self.count > 1 else {}
-        counts = [found.get(index, (0,) * (1 + len(tails))) for index in range(self.count - 1)]
-
-        began_earlier, carries = self._in_group_of(F.col(_RANGE) - 1), {}
-        for place, name in enumerate(weights, start=1):
-            carried = [0]
-            for row, inside in zip(counts, self._inside_one_group):
-                carried.append((row[place] or 0) + (carried[-1] if inside else 0))
-            carries[name] = F.when(began_earlier, _per_range(carried)).otherwise(0)
-        return [row[0] for row in counts], carries
-
-    def _in_group_of(self, bound: Column) -> Column:
-        return F.get(self._bounds, bound)["group"] == self._group
-
-
-def _sample_bounds(keys: DataFrame, n_rows: int, n_ranges: int) -> str:
-    """Evenly spaced keys, as a JSON array, from a sample of about `_MAX_SAMPLES` at most."""
-    n_ranges = min(n_ranges, MAX_RANGES)
+    def hold(self, first: int, last: int) -> Column:
+        """Whether a row lies in one of the ranges `first` to `last`."""
+        padded = ["null", *self._bounds, "null"]
+        ends = _constants([padded[first], padded[last + 1]], self._key_type)
+        return ~((self._key < ends[0]) | (self._key >= ends[1])).eqNullSafe(True)
+
+    def tally(self, df: DataFrame, weights: list[Column]) -> tuple[list[int], list[Column]]:
+        """The rows before each range, and per weight what earlier ranges hold of a row's group."""
+        if self.count == 1:
+            return [0], [F.lit(0).cast("long")] * len(weights)
+        groups = _constants(self._groups, self._key_type["group"].dataType)
+        goes_on = F.get(groups, F.col(_RANGE)) == self._group
+        tails = [F.sum(F.when(goes_on, weight)) for weight in weights]
+        per_range = self.place(df).groupBy(_RANGE).agg(F.count("*"), *tails)
+        found = {row[0]: row[1:] for row in per_range.collect()}
+        empty = (0,) * (1 + len(weights))
+        sizes, *handed_on = zip(*(found.get(index, empty) for index in range(self.count - 1)))
+
+        began_earlier = F.get(groups, F.col(_RANGE) - 1) == self._group
+        carries = [_per_range(self._carried(values)) for values in handed_on]
+        starts = list(accumulate(sizes, initial=0))
+        return starts, [F.when(began_earlier, carry).otherwise(0) for carry in carries]
+
+    def _carried(self, handed_on: Sequence[int | None]) -> list[int]:
+        """Add up what ranges hand on, for as long as they lie inside one group."""
+        carried = [0]
+        for value, (low, high) in zip(handed_on, pairwise([None, *self._groups])):
+            carried.append((value or 0) + (carried[-1] if low == high else 0))
+        return carried
+
+
+def _sample_bounds(keys: DataFrame, n_rows: int, n_ranges: int) -> list[Row]:
+    """Evenly spaced keys and their groups, as JSON, from about `_MAX_SAMPLES` keys at most."""
     if n_ranges <= 1:
-        return "[]"
+        return []
     fraction = min(n_ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / n_rows
     sample = keys.sample(min(fraction, 1.0), seed=0)
-    ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     bounds = F.transform(
         F.sequence(F.lit(1), F.lit(n_ranges - 1)),
         lambda at: F.get("keys", div(at.cast("long") * F.size("keys"), n_ranges).cast("int")),
     )
-    exact = {
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "timeZone": "UTC",
-    }
-    return ordered.select(F.to_json(bounds, exact)).first()[0]
+    return (
+        sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        .select(F.explode(bounds).alias("key"))
+        .select(
+            F.to_json("key", EXACT_JSON).alias("key"),
+            F.to_json("key.group", EXACT_JSON).alias("group"),
+        )
+        .collect()
+    )
+
+
+def _constants(values: Sequence[str | int], element_type: DataType) -> Column:
+    """A constant array from JSON texts. As one string it costs one call to the JVM, not many."""
+    return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), ArrayType(element_type))
 
 
 def _per_range(values: list[int]) -> Column:
-    return F.get(F.from_json(F.lit(json.dumps(values)), "array<bigint>"), F.col(_RANGE))
+    return F.get(_constants(values, LongType()), F.col(_RANGE))
 
 
 def _columns(keys: Sequence[str | Column]) -> list[Column]:

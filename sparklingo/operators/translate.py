@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from sparklingo import errors
-from sparklingo.functions.cleanup import clean_output, has_echo, strip_echo
+from sparklingo.functions.cleanup import clean_output, strip_echo
 from sparklingo.functions.names import column
 from sparklingo.functions.prompts import DEFAULT_TEMPLATE, Template, custom_prompt
 from sparklingo.functions.text import has_content
 from sparklingo.functions.tokens import DEFAULT_MAX_TOKENS, Tokenizer, WordTokenizer
 from sparklingo.models import Model
-from sparklingo.operators.generate import request, with_replies
+from sparklingo.operators.generate import ModelCall
+
+PROMPTS = "_prompts"
+RESULTS = "_results"
+_REPLIES = "_replies"
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,6 +66,11 @@ class Translator:
         ]
         return hashlib.sha256(json.dumps(settings).encode()).hexdigest()[:16]
 
+    @property
+    def prompts_need_python(self) -> bool:
+        """Whether making or measuring a prompt takes a Python worker."""
+        return callable(self.template) or not isinstance(self.tokenizer, WordTokenizer)
+
     def output_name(self, source_column: str) -> str:
         """The name of a translated column: its source, an underscore and the target language."""
         if not isinstance(self.trg, str):
@@ -70,36 +79,48 @@ class Translator:
 
     def prompt(self, cell: Column) -> Column:
         """The cell's prompt, or null if the cell needs no model call."""
-        return custom_prompt(F.when(self._is_sent(cell), cell), self.src, self.trg, self.template)
-
-    def request(self, prompt: Column) -> Column:
-        """The request for a prompt; it holds no prompt if that is over the token limit."""
-        if self.max_tokens is not None:
-            prompt = F.when(self.tokenizer.fits(prompt, self.max_tokens), prompt)
-        return request(prompt, self.trg, self.max_tokens)
-
-    def result(self, cell: Column, sent: Column, reply: Column) -> Column:
-        """The struct (text, error, detail) for a cell, from its request and the model's reply."""
-        prompt, raw, error = sent["prompt"], reply["text"], reply["error"]
-        echoes = self.model.echoes_prompt
+        text = F.when(self._needs_call(cell), cell)
+        return custom_prompt(text, self.src, self.trg, self.template)
+
+    def prompt_tokens(self, cell: Column) -> Column:
+        """The length of that prompt."""
+        text = F.when(self._needs_call(cell), cell)
+        return self.tokenizer.count_prompt(text, self.src, self.trg, self.template)
+
+    def within_limit(self, prompt: Column) -> Column:
+        """The prompt, or null if it leaves no room under the token limit."""
+        if self.max_tokens is None:
+            return prompt
+        return F.when(self.tokenizer.fits(prompt, self.max_tokens), prompt)
+
+    def replies(self, prompts: Column, *, as_one_batch: bool = False) -> Column:
+        """The model's reply to each prompt of a list. Each use of the expression pays for it."""
+        batch_size = None if as_one_batch else self.batch_size
+        cut_echo = self.model.echoes_prompt and not self.compatibility
+        call = ModelCall(self.model, batch_size, self.max_tokens, cut_echo)
+        return call.replies(prompts, self.trg)
+
+    def translation(self, cell: Column, reply: Column) -> Column:
+        """The cleaned text for a cell, given its reply, which is null if nothing was sent."""
+        text = reply["text"]
+        if self.compatibility and self.model.echoes_prompt:
+            text = strip_echo(text, cell)
+        answered = F.when(reply.isNotNull() & self._fault(reply).isNull(), clean_output(text))
         if self.compatibility:
-            error = F.nullif(error, F.lit(errors.TRUNCATED))
-            unsent = _outcome(error=F.lit(errors.EMPTY_CELL))
-        else:
-            if echoes:
-                error = F.coalesce(error, F.when(~has_echo(raw, prompt), errors.ECHO_NOT_FOUND))
-            unsent = _outcome(text=F.when(cell.isNotNull(), ""))
-        completion = strip_echo(raw, cell if self.compatibility else prompt) if echoes else raw
-        answered = F.when(error.isNull(), _outcome(text=clean_output(completion))).otherwise(
-            _outcome(error=error, detail=reply["detail"])
-        )
-        return (
-            F.when(prompt.isNotNull(), answered)
-            .when(self._is_sent(cell), _outcome(error=F.lit(errors.OVER_BUDGET)))
-            .otherwise(unsent)
-        )
-
-    def _is_sent(self, cell: Column) -> Column:
+            return answered
+        return answered.when(cell.isNotNull() & ~has_content(cell), "")
+
+    def error(self, cell: Column, reply: Column) -> Column:
+        """Why the cell has no translation; null if it has one or needs none."""
+        error = F.when(reply.isNotNull(), self._fault(reply))
+        error = error.when(self._needs_call(cell), errors.OVER_BUDGET)
+        return error.otherwise(errors.EMPTY_CELL) if self.compatibility else error
+
+    def _fault(self, reply: Column) -> Column:
+        error = reply["error"]
+        return F.when(error != errors.TRUNCATED, error) if self.compatibility else error
+
+    def _needs_call(self, cell: Column) -> Column:
         return cell != "" if self.compatibility else has_content(cell)
 
 
@@ -113,62 +134,67 @@ def translate_columns(
     counting, sorting or reusing it.
     """
     check_columns(df.schema, columns, translator)
-    translated = translate_cells(df, [column(name) for name in columns], translator, "_results")
-    results = {name: F.col("_results")[index] for index, name in enumerate(columns)}
-    added = {translator.output_name(name): result["text"] for name, result in results.items()}
-    if errors_column:
-        reasons = [result.dropFields("text") for result in results.values()]
-        by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*reasons))
-        added[errors_column] = F.map_filter(by_column, lambda _, why: why["error"].isNotNull())
-    return translated.withColumns(added).drop("_results")
+    prompted = with_prompts(df, [column(name) for name in columns], translator)
+    return translate_prompted(prompted, columns, translator, errors_column)
 
 
-def translate_cells(
-    df: DataFrame, cells: Sequence[Column], translator: Translator, name: str
-) -> DataFrame:
-    """Add `name`: a list with one struct (text, error, detail) for each of the row's `cells`."""
+def with_prompts(df: DataFrame, cells: Sequence[Column], translator: Translator) -> DataFrame:
+    """Add `_prompts`: what to send for each of the row's `cells`, or null to send nothing."""
     prompts = {f"_prompt_{index}": translator.prompt(cell) for index, cell in enumerate(cells)}
-    requests = F.array(*(translator.request(F.col(prompt)) for prompt in prompts))
-    asked = df.withColumns(prompts).withColumn("_requests", requests).drop(*prompts)
-    sent, replies = F.col("_requests"), F.col("_replies")
-    results = (translator.result(cell, sent[at], replies[at]) for at, cell in enumerate(cells))
-    return (
-        with_replies(asked, "_replies", sent, translator.model, translator.batch_size)
-        .withColumn(name, F.array(*results))
-        .drop("_requests", "_replies")
-    )
+    to_send = F.array(*(translator.within_limit(F.col(name)) for name in prompts))
+    return df.withColumns(prompts).withColumn(PROMPTS, to_send).drop(*prompts)
+
+
+def translate_prompted(
+    df: DataFrame, columns: Sequence[str], translator: Translator, errors_column: str | None = None
+) -> DataFrame:
+    """The second half of `translate_columns`, for rows that carry their `_prompts` already."""
+    added, failures = {}, []
+    for index, name in enumerate(columns):
+        cell, reply = column(name), F.get(_REPLIES, index)
+        added[translator.output_name(name)] = translator.translation(cell, reply)
+        error = translator.error(cell, reply)
+        why = F.struct(error.alias("error"), reply["detail"].alias("detail"))
+        failures.append(F.when(error.isNotNull(), F.struct(F.lit(name), why)))
+    if errors_column:
+        added[errors_column] = F.map_from_entries(F.array_compact(F.array(*failures)))
+    replied = df.withColumn(_REPLIES, translator.replies(F.col(PROMPTS)))
+    return replied.withColumns(added).drop(PROMPTS, _REPLIES)
 
 
 def translate_text(df: DataFrame, cell: Column, translator: Translator) -> DataFrame:
     """Add the `translation` of one cell per row, and its `error` code if it has none."""
-    result = F.col("_results")[0]
+    reply = F.get(_REPLIES, 0)
     return (
-        translate_cells(df, [cell], translator, "_results")
-        .withColumns({"translation": result["text"], "error": result["error"]})
-        .drop("_results")
+        with_prompts(df, [cell], translator)
+        .withColumn(_REPLIES, translator.replies(F.col(PROMPTS)))
+        .withColumn("translation", translator.translation(cell, reply))
+        .withColumn("error", translator.error(cell, reply))
+        .drop(PROMPTS, _REPLIES)
     )
 
 
 def translate_list(
-    df: DataFrame, cells: Column, translator: Translator, name: str, *, as_one_batch: bool = False
+    df: DataFrame, cells: Column, translator: Translator, *, as_one_batch: bool = False
 ) -> DataFrame:
-    """Like `translate_cells`, for a list of strings of any length; a null list stays null.
+    """Add `_results`: a struct (translation, error) for each string of a list; null for null.
 
     With `as_one_batch`, each row's list is one model call. Spark runs no Python inside a list
     expression, so this takes neither a function as template nor a subword tokenizer.
     """
-    if callable(translator.template) or not isinstance(translator.tokenizer, WordTokenizer):
+    if translator.prompts_need_python:
         raise ValueError("Lists are translated with a template string and the word tokenizer.")
-    prompts = F.transform("_cells", lambda cell: translator.prompt(cell))
-    requests = F.transform(prompts, lambda prompt: translator.request(prompt))
-    asked = df.withColumn("_cells", cells).withColumn("_requests", requests)
-    sent, replies = F.col("_requests"), F.col("_replies")
-    results = F.transform("_cells", lambda cell, at: translator.result(cell, sent[at], replies[at]))
-    batch_size = None if as_one_batch else translator.batch_size
+
+    def result(cell: Column, reply: Column) -> Column:
+        translation, error = translator.translation(cell, reply), translator.error(cell, reply)
+        return F.struct(translation.alias("translation"), error.alias("error"))
+
+    prompts = F.transform(F.transform("_cells", translator.prompt), translator.within_limit)
     return (
-        with_replies(asked, "_replies", sent, translator.model, batch_size)
-        .withColumn(name, results)
-        .drop("_cells", "_requests", "_replies")
+        df.withColumn("_cells", cells)
+        .withColumn(_REPLIES, translator.replies(prompts, as_one_batch=as_one_batch))
+        .withColumn(RESULTS, F.zip_with("_cells", _REPLIES, result))
+        .drop("_cells", _REPLIES)
     )
 
 

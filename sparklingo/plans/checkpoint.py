@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import column
+from sparklingo.operators.numbering import EXACT_JSON
 from sparklingo.sources.versions import Version, VersionedFolder
 
 POSITION = "_position"
@@ -26,7 +27,7 @@ ERRORS_TYPE = "map<string,struct<error:string,detail:string>>"
 
 
 class Checkpoint:
-    """The waves that one job's runs have saved, and the log of each run that ended.
+    """The waves that one job's runs have saved, and their logs.
 
     A file that cannot be opened stops the job. With `on_corrupt="skip"` its rows count as not
     saved instead, and the next run translates their chunks again.
@@ -75,7 +76,7 @@ class Checkpoint:
         )
 
     def write_log(self, log: DataFrame, run: int) -> DataFrame:
-        """Keep what became of each chunk in a run, and read that back."""
+        """Keep the state of each chunk at the start or the end of a run, and read that back."""
         return self._logs.read(self._logs.commit(log, notes={"run": run}))
 
 
@@ -84,13 +85,13 @@ def chunk_contents() -> list[Column]:
     return [F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64(POSITION, DIGEST)).alias(DIGEST)]
 
 
-def row_digest(df: DataFrame, *more: Column) -> Column:
-    """A hash of all columns of `df` and of `more`, by which an edited row is noticed."""
+def row_digest(df: DataFrame) -> Column:
+    """A hash of all columns of `df`, by which an edited row is noticed."""
 
     def hashable(name: str, kind: str) -> Column:
         nested = "<" in kind or kind == "variant"
-        return F.to_json(column(name)) if nested else column(name)
+        return F.to_json(column(name), EXACT_JSON) if nested else column(name)
 
-    values = [*(hashable(name, kind) for name, kind in df.dtypes), *more]
+    values = [hashable(name, kind) for name, kind in df.dtypes]
     # The hash skips nulls, so without the flags a value could move to its neighbour unnoticed.
-    return F.xxhash64(*values, *(column(name).isNull() for name in df.columns))
+    return F.xxhash64(*values, *(F.isnull(column(name)) for name in df.columns))

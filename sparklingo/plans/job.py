@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import islice
 
@@ -11,25 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.errors import ColumnChoiceError
-from sparklingo.functions.names import column, div
+from sparklingo.functions.names import column
 from sparklingo.operators.chunks import CHUNK_SIZE, check_chunk_size
-from sparklingo.operators.joins import broadcast_if_few, skew_join
-from sparklingo.operators.numbering import Numbered, numbered
-from sparklingo.operators.translate import Translator, check_columns, translate_columns
-from sparklingo.plans import ledger
-from sparklingo.plans.checkpoint import (
-    BOOKKEEPING,
-    CHUNK_NO,
-    DIGEST,
-    ERRORS,
-    ERRORS_TYPE,
-    POSITION,
-    RUN,
-    Checkpoint,
-    row_digest,
+from sparklingo.operators.translate import (
+    PROMPTS,
+    Translator,
+    check_columns,
+    translate_prompted,
+    with_prompts,
 )
+from sparklingo.plans import ledger
+from sparklingo.plans.checkpoint import BOOKKEEPING, ERRORS, ERRORS_TYPE, RUN, Checkpoint
+from sparklingo.plans.ledger import CHUNK_START, Ledger
 from sparklingo.plans.result import RunResult
-from sparklingo.session import task_count, work_folder
+from sparklingo.plans.waves import ChunkedSource
+from sparklingo.session import task_count
 from sparklingo.sources import filesystem
 from sparklingo.sources.splits import FILE_ORDER
 
@@ -37,7 +34,6 @@ logger = logging.getLogger(__name__)
 
 WAVE_ROWS_PER_TASK = 250_000
 ERROR_POLICIES = ("row", "chunk", "fail")
-_ORDINAL = "_ordinal"
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,50 +81,46 @@ class TranslationJob:
         untranslated cells are done again. Progress is saved in source order, about `wave_rows`
         rows at a time, so a crash loses one wave at most; `max_waves` ends the run early.
         """
-        unsaved = ledger.unsaved_status(start_chunk, stop_chunk)
         if wave_rows is None:
             wave_rows = WAVE_ROWS_PER_TASK * task_count(source.sparkSession)
-        if wave_rows < 1:
-            raise ValueError("A wave holds at least one row.")
-        placed = self.number(source)
-        checkpoint = self.checkpoint(source)
+        if start_chunk < 0 or wave_rows < 1:
+            raise ValueError("The first chunk cannot be negative, and a wave needs a row.")
+        chunked, checkpoint = self.chunk(source), self.checkpoint(source)
         run, earlier = checkpoint.next_run(), checkpoint.waves()
 
-        visits_all = (start_chunk, stop_chunk, max_waves) == (0, None, None)
-        if visits_all and placed.n_rows and not earlier:
-            before, pending = None, placed
-        else:
+        # A first run over everything has nothing to compare with, and is spared that pass.
+        state = None
+        if earlier or not chunked.n_rows or (start_chunk, stop_chunk, max_waves) != (0, None, None):
+            unsaved = ledger.unsaved_status(start_chunk, stop_chunk)
             retried = F.lit(retry_errors) & (unsaved == ledger.PENDING)
             errors_count = F.lit(self.on_error != "row") | retried
-            before = ledger.reconcile(checkpoint, earlier, placed.rows, unsaved, errors_count)
-            pending = self._pending_rows(placed.rows, before, checkpoint.chunk_key)
+            before = ledger.reconcile(checkpoint, earlier, chunked.rows(), unsaved, errors_count)
+            state = Ledger(checkpoint.write_log(before, run))
 
         saved = []
-        for wave in islice(self._waves(pending, wave_rows), max_waves):
-            saved.append(checkpoint.write_chunks(self._translate(wave), run))
-            logger.info("Run %d of %s saved wave %d.", run, self.name, len(saved))
-
-        log = ledger.run_log(checkpoint, before, saved, self.on_error == "chunk")
-        waves = [*earlier, *saved]
-        rows = checkpoint.read_chunks(waves) if waves else self._no_rows(placed.rows)
-        return RunResult(run, rows, checkpoint.write_log(log, run), self.within, placed.n_rows)
-
-    def number(self, source: DataFrame) -> Numbered:
-        """Check the source against the job, and add each row's digest, position and chunk."""
+        with closing(chunked.waves(state, wave_rows)) as waves:
+            for wave in islice(waves, max_waves):
+                saved.append(checkpoint.write_chunks(self._translate(wave), run))
+                logger.info("Run %d of %s saved wave %d.", run, self.name, len(saved))
+        if saved:
+            after = ledger.after_run(checkpoint, state, saved, self.on_error == "chunk")
+            state = Ledger(checkpoint.write_log(after, run))
+
+        written = [*earlier, *saved]
+        rows = checkpoint.read_chunks(written) if written else self._no_rows(chunked.rows())
+        return RunResult(run, rows, state, self.within, chunked.n_rows)
+
+    def chunk(self, source: DataFrame) -> ChunkedSource:
+        """Check the source against the job, and work out each row's position and chunk."""
         check_columns(source.schema, self.columns, self.translator)
-        reserved = {*BOOKKEEPING, _ORDINAL}.intersection(name.lower() for name in source.columns)
-        if reserved:
-            raise ColumnChoiceError(f"The job needs these column names: {sorted(reserved)}.")
-        # Two functions may differ on a few cells only, so their prompts count as content.
-        by_function = callable(self.translator.template)
-        prompts = [self.translator.prompt(column(name)) for name in self.columns if by_function]
-        helpers = [name for name in self.order_by if name in FILE_ORDER]
-        digested = source.withColumn(DIGEST, row_digest(source.drop(*helpers), *prompts))
-        placed = numbered(
-            digested, self.order_by, self.within, POSITION, tie_break=[DIGEST], overall=_ORDINAL
-        )
-        rows = placed.rows.withColumn(CHUNK_NO, div(F.col(POSITION), self.chunk_size))
-        return Numbered(rows.drop(*helpers), placed.n_rows)
+        taken = {*BOOKKEEPING, CHUNK_START, PROMPTS} & {name.lower() for name in source.columns}
+        if taken:
+            raise ColumnChoiceError(f"The job needs these column names: {sorted(taken)}.")
+        if self.translator.prompts_need_python:
+            # Made ahead of the shuffle, they leave the model's stage to one worker per task. They
+            # also enter the digest, which tells apart two functions that differ on a few cells.
+            source = self._with_prompts(source)
+        return ChunkedSource(source, self.order_by, self.within, self.chunk_size)
 
     def checkpoint(self, source: DataFrame) -> Checkpoint:
         """This job's own part of the checkpoint folder."""
@@ -141,33 +133,15 @@ class TranslationJob:
         return Checkpoint(source.sparkSession, root, self.within, self.on_corrupt)
 
     def adopt(self, source: DataFrame, rows: DataFrame) -> None:
-        """Save whole chunks of `number`ed rows that were translated elsewhere, as run 0."""
+        """Save whole chunks of the chunked source that were translated elsewhere, as run 0."""
         self.checkpoint(source).write_chunks(_without_errors(rows), run=0)
 
-    def _pending_rows(self, rows: DataFrame, before: DataFrame, key: list[str]) -> Numbered:
-        pending = before.where(F.col("status") == ledger.PENDING)
-        n_chunks, n_rows = pending.agg(F.count("*"), F.sum("n_rows")).first()
-        chunks = broadcast_if_few(pending.select(*map(column, key)), n_chunks)
-        left = skew_join(rows, chunks, key, "left_semi", nulls_match=True)
-        # What is left often lies in a few key ranges, such as the end of the table.
-        return Numbered(_dealt_out(left), n_rows or 0)
-
-    def _waves(self, pending: Numbered, wave_rows: int) -> Iterator[DataFrame]:
-        """Cut the pending rows into waves of whole chunks, reading the source only once."""
-        rows, spark = pending.rows, pending.rows.sparkSession
-        if pending.n_rows <= wave_rows:
-            yield from [rows] if pending.n_rows else []
-            return
-        chunk_start = F.col(_ORDINAL) - F.col(POSITION) % self.chunk_size
-        staged = work_folder(spark, "waves")
-        with_wave = rows.withColumn("_wave", div(chunk_start, wave_rows))
-        with_wave.write.partitionBy("_wave").parquet(staged)
-        names = [name for name in filesystem.list_names(spark, staged) if name.startswith("_wave=")]
-        for name in sorted(names, key=lambda name: int(name.removeprefix("_wave="))):
-            yield _dealt_out(spark.read.schema(rows.schema).parquet(f"{staged}/{name}"))
+    def _with_prompts(self, rows: DataFrame) -> DataFrame:
+        return with_prompts(rows, [column(name) for name in self.columns], self.translator)
 
     def _translate(self, wave: DataFrame) -> DataFrame:
-        rows = translate_columns(wave.drop(_ORDINAL), self.columns, self.translator, ERRORS)
+        prompted = wave if self.translator.prompts_need_python else self._with_prompts(wave)
+        rows = translate_prompted(prompted, self.columns, self.translator, ERRORS)
         if self.on_error == "fail":
             rows = rows.withColumn(ERRORS, _raising(F.col(ERRORS)))
         return rows
@@ -193,12 +167,8 @@ def translate_dataset(
     return result.table(allow_partial=allow_partial)
 
 
-def _dealt_out(rows: DataFrame) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), POSITION, DIGEST)
-
-
 def _without_errors(rows: DataFrame) -> DataFrame:
-    return rows.drop(_ORDINAL).withColumn(ERRORS, F.create_map().cast(ERRORS_TYPE))
+    return rows.drop(CHUNK_START, PROMPTS).withColumn(ERRORS, F.create_map().cast(ERRORS_TYPE))
 
 
 def _raising(errors: Column) -> Column:

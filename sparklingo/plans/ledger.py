@@ -7,6 +7,9 @@ runs whose rows for this chunk must not be read: they failed, were redone or are
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +17,6 @@ from pyspark.sql import functions as F
 from sparklingo.functions.names import column
 from sparklingo.operators.joins import skew_join
 from sparklingo.plans.checkpoint import CHUNK_NO, DIGEST, RUN, Checkpoint, chunk_contents
-from sparklingo.session import materialize
 from sparklingo.sources.versions import Version
 
 SAVED = "saved"
@@ -29,11 +31,53 @@ OBSOLETE = "obsolete"
 DONE = (SAVED, SKIPPED)
 MISSING = (FAILED, BEFORE_START, AFTER_STOP, PENDING)
 
+# How many rows of the whole source come before a chunk.
+CHUNK_START = "_chunk_start"
+
+
+class Totals(NamedTuple):
+    """A ledger in a few numbers. The pending rows lie from `pending_start` up to `pending_stop`."""
+
+    done_rows: int
+    missing_chunks: int
+    first_gap: int | None
+    pending_chunks: int
+    pending_rows: int
+    pending_start: int | None
+    pending_stop: int | None
+    discarded: int
+
+
+@dataclass(frozen=True, eq=False)
+class Ledger:
+    """A written table of chunk states."""
+
+    chunks: DataFrame
+
+    def pending(self) -> DataFrame:
+        """The chunks that the run is to translate."""
+        return self.chunks.where(F.col("status") == PENDING)
+
+    @cached_property
+    def totals(self) -> Totals:
+        """Summed up on first use, in one pass."""
+        status, n_rows, start = F.col("status"), F.col("n_rows"), F.col(CHUNK_START)
+        pending, missing = status == PENDING, status.isin(*MISSING)
+        totals = self.chunks.agg(
+            F.zeroifnull(F.sum(F.when(status.isin(*DONE), n_rows))).alias("done_rows"),
+            F.count_if(missing).alias("missing_chunks"),
+            F.min(F.when(missing, F.col(CHUNK_NO))).alias("first_gap"),
+            F.count_if(pending).alias("pending_chunks"),
+            F.zeroifnull(F.sum(F.when(pending, n_rows))).alias("pending_rows"),
+            F.min(F.when(pending, start)).alias("pending_start"),
+            F.max(F.when(pending, start + n_rows)).alias("pending_stop"),
+            F.zeroifnull(F.sum(F.size("discarded"))).alias("discarded"),
+        )
+        return Totals(**totals.first().asDict())
+
 
 def unsaved_status(start_chunk: int, stop_chunk: int | None) -> Column:
     """The status of a chunk that is not saved: pending only if the run is to visit it."""
-    if start_chunk < 0:
-        raise ValueError(f"The first chunk cannot be {start_chunk}.")
     return (
         F.when(F.col(CHUNK_NO) < start_chunk, BEFORE_START)
         .when(F.col(CHUNK_NO) >= F.lit(stop_chunk), AFTER_STOP)
@@ -48,21 +92,23 @@ def reconcile(
     unsaved: Column,
     errors_count: Column,
 ) -> DataFrame:
-    """Hold the numbered source `rows` against what `waves` saved.
+    """The state before a run: the numbered source `rows`, held against what `waves` saved.
 
     A chunk is skipped if some run saved exactly its rows, and did so without errors wherever
     `errors_count` is true. Of several such runs the last is kept.
     """
     key = [column(name) for name in checkpoint.chunk_key]
-    plan = rows.groupBy(*key).agg(*chunk_contents())
+    plan = rows.groupBy(*key, CHUNK_START).agg(*chunk_contents())
     nothing = {RUN: "int", "n_errors": "long", "error": "string"}
     entries = plan.withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
     if waves:
-        entries = entries.unionByName(checkpoint.attempts(waves))
+        entries = entries.unionByName(checkpoint.attempts(waves), allowMissingColumns=True)
 
+    # A chunk has one attempt per run at most, so these lists are short.
     contents, in_plan = F.struct("n_rows", DIGEST), F.col(RUN).isNull()
     attempt = F.struct(RUN, contents.alias("contents"), "n_errors", "error")
     chunks = entries.groupBy(*key).agg(
+        F.max(CHUNK_START).alias(CHUNK_START),
         F.max(F.when(in_plan, contents)).alias("planned"),
         F.collect_list(F.when(~in_plan, attempt)).alias("attempts"),
     )
@@ -72,41 +118,37 @@ def reconcile(
 
     kept = F.col("kept")
     status = F.when(F.isnull("planned"), OBSOLETE).when(kept.isNull(), unsaved).otherwise(SKIPPED)
-    state = chunks.withColumn("kept", F.array_max(F.filter("attempts", is_sound))).select(
+    return chunks.withColumn("kept", F.array_max(F.filter("attempts", is_sound))).select(
         *key,
         status.alias("status"),
-        F.coalesce("planned.n_rows", F.lit(0)).alias("n_rows"),
-        F.coalesce(kept["n_errors"], F.lit(0)).alias("n_errors"),
+        F.zeroifnull("planned.n_rows").alias("n_rows"),
+        F.zeroifnull(kept["n_errors"]).alias("n_errors"),
         kept["error"].alias("error"),
         F.array_except(F.col("attempts")[RUN], F.array(kept[RUN])).alias("discarded"),
+        CHUNK_START,
     )
-    return materialize(state, "ledger")
 
 
-def run_log(
-    checkpoint: Checkpoint,
-    before: DataFrame | None,
-    waves: Sequence[Version],
-    errors_fail_chunks: bool,
+def after_run(
+    checkpoint: Checkpoint, before: Ledger | None, waves: Sequence[Version], errors_fail: bool
 ) -> DataFrame:
-    """The state after a run has written `waves`; `before` is None if they hold every chunk."""
-    if not waves:
-        return before
+    """The state once a run has written `waves`; `before` is None if they hold every chunk."""
     key = [column(name) for name in checkpoint.chunk_key]
-    failed = F.lit(errors_fail_chunks) & (F.col("n_errors") > 0)
+    failed = F.lit(errors_fail) & (F.col("n_errors") > 0)
     status = F.when(failed, FAILED).otherwise(SAVED).alias("status")
     outcome = ("n_rows", "n_errors", "error")
-    discarded = F.array_compact(F.array(F.when(failed, F.col(RUN)))).alias("discarded")
+    discarded = F.when(failed, F.array(RUN)).otherwise(F.array()).alias("discarded")
     written = checkpoint.attempts(waves)
     if before is None:
-        return written.select(*key, status, *outcome, discarded)
+        unknown_start = F.lit(None).cast("long").alias(CHUNK_START)
+        return written.select(*key, status, *outcome, discarded, unknown_start)
 
     new = F.col("_new")
     written = written.select(*key, F.struct(status, *outcome, discarded).alias("_new"))
     after = {name: new[name] for name in ("status", *outcome)}
     after["discarded"] = F.concat("discarded", new["discarded"])
     return (
-        skew_join(before, written, checkpoint.chunk_key, "left", nulls_match=True)
+        skew_join(before.chunks, written, checkpoint.chunk_key, "left", nulls_match=True)
         .withColumns({name: F.nvl2(new, value, F.col(name)) for name, value in after.items()})
         .drop("_new")
     )

@@ -5,17 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.errors import IncompleteResultError
 from sparklingo.functions.names import column
 from sparklingo.operators.chunks import restore_order
 from sparklingo.operators.joins import broadcast_if_few, skew_join
-from sparklingo.plans import ledger
 from sparklingo.plans.checkpoint import BOOKKEEPING, CHUNK_NO, DIGEST, ERRORS, POSITION, RUN
+from sparklingo.plans.ledger import CHUNK_START, MISSING, Ledger
 from sparklingo.sources.publish import publish_dataset, read_published
 
 logger = logging.getLogger(__name__)
@@ -27,18 +26,22 @@ class RunResult:
 
     number: int
     saved_rows: DataFrame
-    log: DataFrame
+    ledger: Ledger
     within: Sequence[str]
     source_rows: int
 
     @property
     def missing_rows(self) -> int:
         """How many source rows are in no saved chunk."""
-        return self.source_rows - (self._totals.done_rows or 0)
+        return self.source_rows - self.ledger.totals.done_rows
+
+    def log(self) -> DataFrame:
+        """One row per chunk with its `status`, `n_rows`, `n_errors` and first `error`."""
+        return self.ledger.chunks.drop("discarded", CHUNK_START)
 
     def report(self) -> DataFrame:
         """Chunks, rows and untranslated cells by status."""
-        return self.log.groupBy("status").agg(
+        return self.log().groupBy("status").agg(
             F.count("*").alias("n_chunks"),
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_errors").alias("n_errors"),
@@ -46,7 +49,7 @@ class RunResult:
 
     def gaps(self) -> DataFrame:
         """The chunks that are missing from the result, with their status and any error."""
-        return self.log.where(F.col("status").isin(*ledger.MISSING)).drop("discarded")
+        return self.log().where(F.col("status").isin(*MISSING))
 
     def merged(self, *, allow_partial: bool = False) -> DataFrame:
         """Every saved chunk once, with the columns `_position`, `_chunk_no`, `_errors`, `_run`.
@@ -54,26 +57,27 @@ class RunResult:
         Gaps are refused unless `allow_partial` is set. This is a plain scan unless some run's
         rows have to be left out.
         """
+        totals = self.ledger.totals
         if self.missing_rows:
             message = (
                 f"{self.missing_rows} of {self.source_rows} rows are missing, "
-                f"in {self._totals.missing_chunks} chunks from chunk {self._totals.first_gap} on."
+                f"in {totals.missing_chunks} chunks from chunk {totals.first_gap} on."
             )
             if not allow_partial:
                 raise IncompleteResultError(message)
             logger.warning(message)
         rows = self.saved_rows.drop(DIGEST)
-        if not self._totals.discarded:
+        if not totals.discarded:
             return rows
         key = [*self.within, CHUNK_NO]
-        discarded = self.log.select(*map(column, key), F.explode("discarded").alias(RUN))
-        discarded = broadcast_if_few(discarded, self._totals.discarded)
+        discarded = self.ledger.chunks.select(*map(column, key), F.explode("discarded").alias(RUN))
+        discarded = broadcast_if_few(discarded, totals.discarded)
         return skew_join(rows, discarded, [*key, RUN], "left_anti", nulls_match=True)
 
-    def table(self, *, allow_partial: bool = False) -> DataFrame:
-        """The input columns and their translations, in source order."""
-        merged = self.merged(allow_partial=allow_partial)
-        return restore_order(merged, self.within, POSITION).drop(*BOOKKEEPING)
+    def table(self, *, allow_partial: bool = False, bookkeeping: bool = False) -> DataFrame:
+        """The merged rows in source order, with the job's own columns only on request."""
+        rows = restore_order(self.merged(allow_partial=allow_partial), self.within, POSITION)
+        return rows if bookkeeping else rows.drop(*BOOKKEEPING)
 
     def untranslated(self) -> DataFrame:
         """One row per saved cell without translation: its row, `column_name`, `error`, `detail`."""
@@ -100,14 +104,4 @@ class RunResult:
             file_format=file_format,
             n_rows=self.source_rows,
         )
-        return read_published(self.log.sparkSession, destination)
-
-    @cached_property
-    def _totals(self) -> Row:
-        done, missing = (F.col("status").isin(*group) for group in (ledger.DONE, ledger.MISSING))
-        return self.log.agg(
-            F.sum(F.when(done, F.col("n_rows"))).alias("done_rows"),
-            F.count_if(missing).alias("missing_chunks"),
-            F.min(F.when(missing, F.col(CHUNK_NO))).alias("first_gap"),
-            F.sum(F.size("discarded")).alias("discarded"),
-        ).first()
+        return read_published(self.saved_rows.sparkSession, destination)

@@ -61,7 +61,7 @@ def resume_from_folders(job: TranslationJob, source: DataFrame, old: ChunkFolder
             & (F.col("trg_language") == translator.trg)
             & (F.array_size(lacking) == 0)
         )
-        rows = job.number(source).rows.withColumnRenamed(CHUNK_NO, "chunk_no")
+        rows = job.chunk(source).rows().withColumnRenamed(CHUNK_NO, "chunk_no")
         names = {translated_name(name): translator.output_name(name) for name in job.columns}
         sound = sound_chunks(rows, alike, old.saved, job.columns, job.chunk_size)
         job.adopt(source, sound.withColumnsRenamed({"chunk_no": CHUNK_NO, **names}))

@@ -10,7 +10,7 @@ from sparklingo.models import ParrotModel
 from sparklingo.operators import calls
 from sparklingo.operators.generate import generate
 from sparklingo.queries import sql
-from sparklingo.session import task_count
+from sparklingo.session import deal_out
 from sparklingo.sources.tables import TEXT_COLUMNS, read_table, read_tables
 
 _LAST_CALLS = """(
@@ -21,11 +21,10 @@ _LAST_CALLS = """(
 
 
 def generate_raw_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the recorded prompts in batches, through a model that fails batches with a long one."""
+    """Replay the recorded prompts in batches, through a model that fails on the long ones."""
     prompts = calls.distinct_calls(read_table(spark, data_dir, "model_outputs"), "prompt")
-    spread = prompts.repartition(task_count(spark), "output_id")
     model = ParrotModel(max_prompt_chars=600)
-    return generate(spread, "prompt", model, batch_size=8).drop("prompt")
+    return generate(deal_out(prompts, "output_id"), "prompt", model, batch_size=8).drop("prompt")
 
 
 REPLAYED_PROMPTS_SQL = f"""

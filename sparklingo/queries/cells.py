@@ -68,7 +68,8 @@ FROM store FULL JOIN {sql.CELLS} USING (row_id, column_name)
 def translate_long_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate documents of any length in pieces of 500 words, joined again in order."""
     documents = read_table(spark, data_dir, "documents", spread=True)
-    return nested.translate_long_cells(documents, ["doc_id"], "text", dry_run()).drop("error")
+    translated = nested.translate_long_cells(documents, "text", dry_run())
+    return translated.select("doc_id", "n_pieces", "text_Vietnamese")
 
 
 DOCUMENTS_BY_PIECES_SQL = f"""
@@ -113,7 +114,7 @@ def translate_in_length_batches(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def retry_truncated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Translate the solutions under a small token limit, and retry the cut-off under larger ones."""
+    """Translate the solutions under a small token limit, and those cut off under larger ones."""
     rows = read_table(spark, data_dir, "dataset_rows", spread=True).select("row_id", "solution")
     translator, work = dry_run(model=StandInModel(truncates=True)), work_folder(spark, "retry")
     return escalation.retry_truncated_cells(rows, "solution", translator, work).select(

@@ -38,7 +38,8 @@ WITH files AS (
     SELECT *, regexp_replace(content, '^\x{feff}', '') AS body FROM dataset_files
     WHERE config = 'default' AND split = 'train' AND ends_with(file_name, '.txt')),
 split_files AS (
-    SELECT *, regexp_split_to_array(regexp_replace(body, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS parts
+    SELECT *,
+        regexp_split_to_array(regexp_replace(body, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS parts
     FROM files WHERE body <> ''),
 lines AS (SELECT *, unnest(parts) AS text, generate_subscripts(parts, 1) AS n FROM split_files)
 SELECT file_id, n::BIGINT AS line_no, dataset,

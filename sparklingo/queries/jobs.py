@@ -67,7 +67,7 @@ def translate_with_custom_prompt(spark: SparkSession, data_dir: str) -> DataFram
     """Run the job with a prompt function of the caller's, and merge without publishing."""
     translator = dry_run(model=ParrotModel(), trg="French", template=short_prompt)
     job = train_job(work_folder(spark, "translate-custom"), translator, columns=["problem"])
-    merged = with_plain_names(job.run(train_rows(spark, data_dir)).merged())
+    merged = with_plain_names(job.run(train_rows(spark, data_dir)).table(bookkeeping=True))
     return merged.select("row_id", "dataset", "position", "problem_French")
 
 
@@ -133,7 +133,8 @@ def translate_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = work_folder(spark, "translate-conversations")
     order = ["conv_id", "turn", "role", "text"]
     job = TranslationJob(["text"], dry_run(), checkpoint, order, name="conversations")
-    merged = with_plain_names(job.run(read_table(spark, data_dir, "conversations")).merged())
+    result = job.run(read_table(spark, data_dir, "conversations"))
+    merged = with_plain_names(result.table(bookkeeping=True))
     return merged.select("position", "chunk_no", "conv_id", "turn", "role", "text_Vietnamese")
 
 

@@ -79,7 +79,8 @@ def _shared_sql(left: str, right: str) -> str:
 
 CHANGED_NUMBERS_SQL = f"""
 WITH cells AS (
-    SELECT *, regexp_extract_all(cell, '[0-9]+') AS s, regexp_extract_all(translation, '[0-9]+') AS t
+    SELECT *, regexp_extract_all(cell, '[0-9]+') AS s,
+        regexp_extract_all(translation, '[0-9]+') AS t
     FROM {sql.SAVED_CELLS} WHERE cell IS NOT NULL AND translation IS NOT NULL)
 SELECT folder_id, row_no, column_name, row_id, len(s) AS n_source,
     len(s) - kept AS n_lost, len(t) - kept AS n_added
@@ -102,7 +103,8 @@ WITH pairs AS (
     SELECT model_id, quantization, src_language, trg_language,
         {sql.words("coalesce(candidate_text, '')")} AS c, {sql.words("reference_text")} AS r
     FROM eval_candidates JOIN eval_segments USING (segment_id) WHERE reference_text IS NOT NULL
-    QUALIFY candidate_id = max(candidate_id) OVER (PARTITION BY segment_id, model_id, quantization)),
+    QUALIFY candidate_id = max(candidate_id) OVER (
+        PARTITION BY segment_id, model_id, quantization)),
 grams AS (
     SELECT *, {_grams_sql("c")} AS cg, {_grams_sql("r")} AS rg
     FROM (SELECT *, unnest([1, 2, 3, 4]) AS n FROM pairs)),

@@ -27,7 +27,7 @@ def resume_from_saved_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     result = takeover.resume_from_folders(
         job, train_rows(spark, data_dir), chunk_folders(spark, data_dir)
     )
-    return with_plain_names(result.merged()).select(
+    return with_plain_names(result.table(bookkeeping=True)).select(
         "row_id", "dataset", "chunk_no", (F.col("saved_by") == 0).alias("reused"), *TRANSLATED
     )
 
@@ -63,7 +63,8 @@ def resume_from_start_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
     job = train_job(work_folder(spark, "resume-at"), dry_run())
     source = train_rows(spark, data_dir)
     job.run(source, stop_chunk=1)
-    merged = with_plain_names(job.run(source, start_chunk=2).merged(allow_partial=True))
+    result = job.run(source, start_chunk=2)
+    merged = with_plain_names(result.table(allow_partial=True, bookkeeping=True))
     return merged.select("row_id", "dataset", "position", "chunk_no", "saved_by", *TRANSLATED)
 
 
@@ -80,7 +81,7 @@ def rerun_failed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     source = train_rows(spark, data_dir)
     short_of_memory = dry_run(model=StandInModel(max_cell_chars=1000))
     replace(job, translator=short_of_memory).run(source)
-    merged = with_plain_names(job.run(source).merged())
+    merged = with_plain_names(job.run(source).table(bookkeeping=True))
     return merged.select("row_id", "dataset", "chunk_no", "saved_by", *TRANSLATED)
 
 
@@ -98,7 +99,7 @@ def translate_compatibility_mode(spark: SparkSession, data_dir: str) -> DataFram
     """Translate by the older rules: cut the echo at the cell, and drop chunks with an empty one."""
     work = work_folder(spark, "translate-compatible")
     job = train_job(work, dry_run(compatibility=True), on_error="chunk")
-    merged = job.run(train_rows(spark, data_dir)).merged(allow_partial=True)
+    merged = job.run(train_rows(spark, data_dir)).table(allow_partial=True, bookkeeping=True)
     return with_plain_names(merged).select("row_id", "dataset", "chunk_no", *TRANSLATED)
 
 

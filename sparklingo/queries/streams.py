@@ -9,7 +9,7 @@ from sparklingo.queries import sql
 from sparklingo.queries.presets import TRANSLATED, dry_run
 from sparklingo.session import work_folder
 from sparklingo.sources.splits import SPLIT_KEY
-from sparklingo.sources.tables import TEXT_COLUMNS, read_table, read_tables
+from sparklingo.sources.tables import SCHEMAS, TEXT_COLUMNS, read_tables, table_path
 from sparklingo.streaming.inbox import backfill
 from sparklingo.streaming.progress import ChunkCompletion, RunProgress
 from sparklingo.streaming.translations import LatestTranslations, translate_stream
@@ -18,7 +18,7 @@ from sparklingo.streaming.translations import LatestTranslations, translate_stre
 def stream_translate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate rows as their files arrive, and append them to a translated table."""
     work, translator = work_folder(spark, "stream-rows"), dry_run(max_tokens=DEFAULT_MAX_TOKENS)
-    rows = backfill(read_table(spark, data_dir, "dataset_rows"), f"{work}/inbox")
+    rows = _as_stream(spark, data_dir, "dataset_rows", work)
     table = f"{work}/translated"
     translate_stream(rows, TEXT_COLUMNS, translator, table, f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(table).select("row_id", *SPLIT_KEY, *TRANSLATED)
@@ -32,7 +32,7 @@ SELECT row_id, dataset, config, split, {sql.both_translated(8000)} FROM dataset_
 def stream_upsert_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each cell's latest good translation up to date from the stream of model calls."""
     work = work_folder(spark, "stream-translations")
-    calls = backfill(read_table(spark, data_dir, "model_outputs"), f"{work}/inbox")
+    calls = _as_stream(spark, data_dir, "model_outputs", work)
     latest = LatestTranslations(spark, work)
     latest.follow(calls).awaitTermination()
     return latest.table.read()
@@ -50,7 +50,7 @@ QUALIFY row_number() OVER (
 def stream_complete_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the model calls, and tell when each chunk has all its cells and can be saved."""
     work = work_folder(spark, "stream-chunks")
-    calls = backfill(read_table(spark, data_dir, "model_outputs"), f"{work}/inbox")
+    calls = _as_stream(spark, data_dir, "model_outputs", work)
     runs, rows = read_tables(spark, data_dir, "translation_runs", "dataset_rows")
     completion = ChunkCompletion(spark, work)
     completion.follow(calls, runs, rows).awaitTermination()
@@ -77,7 +77,7 @@ GROUP BY run_id, chunk_no
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the runs live: chunks saved, skipped and failed per run and hour."""
     work = work_folder(spark, "stream-progress")
-    events = backfill(read_table(spark, data_dir, "chunk_events"), f"{work}/inbox")
+    events = _as_stream(spark, data_dir, "chunk_events", work)
     progress = RunProgress(spark, work)
     progress.follow(events).awaitTermination()
     return progress.table.read()
@@ -90,3 +90,7 @@ SELECT run_id, to_timestamp(floor(epoch(logged_at) / 3600) * 3600) AS hour_start
     count(*) FILTER (status = 'failed') AS n_failed, max(chunk_no) AS last_chunk
 FROM (SELECT DISTINCT * FROM chunk_events) GROUP BY ALL
 """
+
+
+def _as_stream(spark: SparkSession, data_dir: str, table: str, work_dir: str) -> DataFrame:
+    return backfill(spark, table_path(data_dir, table), SCHEMAS[table], f"{work_dir}/inbox")

@@ -7,11 +7,12 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sparklingo.sources import filesystem
 
@@ -24,6 +25,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Spark's default of 10,000 rows makes Arrow batches of many megabytes out of prompts. Those swell
+# the socket buffers between JVM and worker until, on some kernels, the exchange stalls for good.
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 512 * 1024
+
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -41,6 +47,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured))
 
 
+def deal_out(df: DataFrame, *key: str | Column) -> DataFrame:
+    """Share rows out evenly by a nearly unique `key`, ahead of work that costs far more than that.
+
+    Adaptive execution sizes tasks by bytes, and would leave hours of model time to a few of them.
+    """
+    return df.repartition(task_count(df.sparkSession), *key)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, below `spark.checkpoint.dir`."""
     context = spark.sparkContext
@@ -53,6 +67,17 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new `work_folder` that is removed again when the block ends."""
+    folder = work_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        system, location = filesystem.locate(spark, folder)
+        system.delete(location, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into a table in the shared folder, where it outlives any executor."""
     path = work_folder(df.sparkSession, label)
@@ -60,8 +85,10 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and bound their batches unless the session does."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     context = spark.sparkContext
     if context in _contexts_with_package:
         return

@@ -7,6 +7,7 @@ import json
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +17,8 @@ def folder_name(label: str, identity: object) -> str:
     return f"{readable}-{hashlib.sha256(json.dumps(identity).encode()).hexdigest()[:16]}"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` for a path, and its qualified `Path` there."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return system, system.makeQualified(location)
@@ -24,13 +26,19 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in `folder`; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(location)]
@@ -38,7 +46,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_file(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -48,7 +56,7 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Create a small file that appears whole or not at all, and return its full address."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:

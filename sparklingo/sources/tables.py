@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparklingo.sources import filesystem
+
 SCHEMAS = {
     # Rows of the datasets to translate; row_id gives the order within a split.
     "dataset_rows": """
@@ -52,18 +54,26 @@ SCHEMAS = {
 
 # The text columns of dataset_rows that runs translate.
 TEXT_COLUMNS = ("problem", "solution")
+# Parquet's usual row group, which one task has to read by itself.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one file, or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
     Pass `spread` ahead of work that costs far more than reading. A table too small to give
-    every core a share of the scan is then dealt out evenly; a larger one is not shuffled.
+    every core a share of the scan is then dealt out by its id; a larger one is not shuffled.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and table.rdd.getNumPartitions() <= cores:
-        return table.repartition(cores)
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    few_files = spread and len(table.inputFiles()) < cores
+    if few_files and filesystem.file_size(spark, path) < cores * _ROW_GROUP_BYTES:
+        return table.repartition(cores, table.columns[0])
     return table
 
 

@@ -2,8 +2,9 @@
 
 Spark's file readers coerce wrong types and cannot say which line of which file was bad. These
 parsers keep every record with its number, its `raw` text and a `valid` flag, so bad ones can be
-set aside. They are column expressions throughout. `fields` declares the schema, as a mapping
-from name to "bigint" or "string".
+set aside. They are column expressions throughout, and the records of a large file are shared out
+before they are decoded. `fields` declares the schema, as a mapping from name to "bigint" or
+"string".
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.operators.numbering import number_rows
-from sparklingo.session import task_count
+from sparklingo.session import deal_out
 from sparklingo.sources.publish import save_table
 
 UPLOAD_FIELDS = {"id": "bigint", "problem": "string", "solution": "string"}
@@ -45,7 +46,7 @@ def parse_jsonl(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """
     _check_types(fields)
     lines = _one_row_each(files, F.split(_content(), r"\r?\n"), "line_no")
-    lines = _dealt_out(lines.where(F.col("raw").rlike(r"[^ \t]")))
+    lines = deal_out(lines.where(F.col("raw").rlike(r"[^ \t]")), "file_id", "line_no")
     # The JSON parser ignores whatever follows the first value. Parsing [line, hash of line]
     # and finding the hash in second place shows that the line held one value and no more.
     seal = F.xxhash64("raw").cast("string")
@@ -79,7 +80,8 @@ def parse_csv(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     header = _csv_fields(F.get("content", 0))
     layout = F.array(F.size(header), *(F.array_position(header, name) for name in fields))
     body = F.slice("content", 2, F.size("content"))
-    records = _dealt_out(_one_row_each(files.withColumn("_layout", layout), body, "record_no"))
+    records = _one_row_each(files.withColumn("_layout", layout), body, "record_no")
+    records = deal_out(records, "file_id", "record_no")
     records = records.withColumn("_fields", _csv_fields(F.col("raw")))
 
     checks, values = [F.size("_fields") == F.col("_layout")[0]], {}
@@ -123,11 +125,6 @@ def _one_row_each(files: DataFrame, records: Column, number: str) -> DataFrame:
     return rows.withColumn(number, F.col(number).cast("long") + 1)
 
 
-def _dealt_out(records: DataFrame) -> DataFrame:
-    """Share out the decoding, so that one large file does not keep one task busy."""
-    return records.repartition(task_count(records.sparkSession))
-
-
 def _csv_fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -6,26 +6,32 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from sparklingo.session import task_count
-from sparklingo.sources import filesystem
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the files in `inbox` with a declared schema, by default one per task at a time."""
     limit = files_per_batch or task_count(spark)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(inbox)
 
 
-def backfill(table: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
-    """Deliver a stored table to `inbox` unchanged, and follow it in about `batches` batches."""
-    spark = table.sparkSession
-    table.repartition(batches * task_count(spark)).write.mode("append").parquet(inbox)
-    n_files = sum(name.endswith(".parquet") for name in filesystem.list_names(spark, inbox))
-    return read_inbox(spark, inbox, table.schema, math.ceil(n_files / batches))
+def backfill(
+    spark: SparkSession, path: str, schema: str, inbox: str, batches: int = 3
+) -> DataFrame:
+    """Read the stored table at `path` as a stream of about `batches` batches.
+
+    A table of that many files is followed where it lies. A stream cannot take part of a file,
+    so a table of fewer is first delivered, unchanged, to the new folder `inbox`.
+    """
+    reader = spark.read.schema(schema)
+    table = reader.parquet(path)
+    if len(table.inputFiles()) < max(batches, 2):
+        table.repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(inbox)
+        path, table = inbox, reader.parquet(inbox)
+    return read_inbox(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 def start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> StreamingQuery:

@@ -17,12 +17,14 @@ from sparklingo.session import materialize
 from sparklingo.sources.keyed import KeyedTable
 from sparklingo.streaming.inbox import start
 
+_RUN = ("run_id", *RUN_SPLIT)
+
 
 class ChunkCompletion:
     """Per run and chunk: the cells expected, the cells done, and when the last of them was.
 
-    The state is a table with one row per cell, so no task ever holds a whole chunk, whatever
-    size its run chose. Each batch recounts only the chunks that it touched.
+    The state is a table with one row per finished cell, so no task ever holds a whole chunk,
+    whatever size its run chose. Each batch recounts only the chunks that it touched.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -36,7 +38,7 @@ class ChunkCompletion:
     ) -> StreamingQuery:
         """Start following a stream of model calls. `runs` and `rows` are read once, right now."""
         plans = with_split_rows(runs, rows).select(
-            "run_id", *RUN_SPLIT, "split_rows", "writer_batch_size", chosen_columns().alias("chosen")
+            *_RUN, "split_rows", "writer_batch_size", chosen_columns().alias("chosen")
         )
         keys = requestable_rows(rows).select(*RUN_SPLIT, "row_id")
         apply = partial(
@@ -47,30 +49,37 @@ class ChunkCompletion:
         return start(calls.writeStream.foreachBatch(apply), f"{self._root}/checkpoint", interval)
 
     def _apply(self, plans: DataFrame, positions: DataFrame, calls: DataFrame, batch: int) -> None:
-        self._cells.upsert(_cells_of(calls, plans, positions), batch)
+        self._cells.upsert(_finished_cells(calls, plans, positions), batch)
         touched = calls.select(*CHUNK).distinct()
-        n_done = F.count("done_at")
-        status = (
-            skew_join(self._cells.read(), touched, CHUNK, "left_semi")
-            .groupBy(*CHUNK, "n_expected")
-            .agg(
-                n_done.alias("n_done"),
-                F.when(n_done == F.col("n_expected"), F.max("done_at")).alias("completed_at"),
-            )
-        )
-        self.table.upsert(status, batch)
+        self.table.upsert(_chunk_status(touched, self._cells.read(), plans), batch)
 
 
-def _cells_of(calls: DataFrame, plans: DataFrame, positions: DataFrame) -> DataFrame:
-    """The cells called in planned chunks; `done_at` is the first success of an expected one."""
-    chunk_no, size = F.col("chunk_no"), F.col("writer_batch_size")
-    success = F.min(F.when(~call_failed(), F.col("finished_at"))).alias("done_at")
-    n_expected = rows_in_chunk(chunk_no, F.col("split_rows"), size) * F.size("chosen")
-    cells = skew_join(calls.groupBy(*CELL).agg(success), plans, ["run_id"]).where(n_expected > 0)
-    in_chunk = div(F.col("position"), size) == chunk_no
+def _finished_cells(calls: DataFrame, plans: DataFrame, positions: DataFrame) -> DataFrame:
+    """The cells that their chunk expects and that a call finished, first at `done_at`."""
+    cells = calls.where(~call_failed()).groupBy(*CELL).agg(F.min("finished_at").alias("done_at"))
+    # Joined first, a batch under Spark's broadcast threshold spares the positions their shuffle.
+    placed = skew_join(skew_join(cells, positions, ["row_id"]), plans, _RUN)
+    size = F.col("writer_batch_size")
+    in_chunk = F.when(size >= 1, div(F.col("position"), size)) == F.col("chunk_no")
     expected = in_chunk & F.array_contains("chosen", F.col("column_name"))
-    return skew_join(cells, positions, [*RUN_SPLIT, "row_id"], "left").select(
-        *CELL, n_expected.alias("n_expected"), F.when(expected, F.col("done_at")).alias("done_at")
+    return placed.where(expected).select(*CELL, "done_at")
+
+
+def _chunk_status(chunks: DataFrame, cells: DataFrame, plans: DataFrame) -> DataFrame:
+    """Hold the finished `cells` of `chunks` against the plan; one that expects none is left out."""
+    counts = (
+        skew_join(cells, chunks, CHUNK, "left_semi")
+        .unionByName(chunks, allowMissingColumns=True)
+        .groupBy(*CHUNK)
+        .agg(F.count("done_at").alias("n_done"), F.max("done_at").alias("done_at"))
+    )
+    n_rows = rows_in_chunk(F.col("chunk_no"), F.col("split_rows"), F.col("writer_batch_size"))
+    completed_at = F.when(F.col("n_done") == F.col("n_expected"), F.col("done_at"))
+    return (
+        skew_join(counts, plans, ["run_id"])
+        .withColumn("n_expected", n_rows * F.size("chosen"))
+        .where(F.col("n_expected") > 0)
+        .select(*CHUNK, "n_expected", "n_done", completed_at.alias("completed_at"))
     )
 
 
