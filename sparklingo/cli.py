@@ -17,9 +17,10 @@ from sparklingo.operators.runs import DEFAULTS, usable_templates
 from sparklingo.operators.translate import Translator
 from sparklingo.plans.job import ERROR_POLICIES, TranslationJob
 from sparklingo.plans.result import RunResult
+from sparklingo.plans.takeover import read_arrow_chunks
 from sparklingo.session import build_session
 from sparklingo.sources import splits
-from sparklingo.sources.formats import FORMATS
+from sparklingo.sources.formats import FILE_ORDER
 
 EXIT_INCOMPLETE = 1
 EXIT_REJECTED = 2
@@ -35,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--table", help="a Parquet table with the columns dataset, config, split and row_id")
     add("--subset", help="the split to translate (default: %(default)s)")
     add("--config", help="the configuration of the dataset")
-    add("--format", choices=FORMATS, default="parquet", help="of the files in a dataset folder")
+    add("--format", choices=splits.SPLIT_FORMATS, default="parquet", help="of a dataset folder")
     add("--snapshot_dir", "--download_dataset_dir", help="work from a copy kept in this folder")
     add("--column_names", "--column_name", nargs="+", required=True, help="what to translate")
 
@@ -58,7 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--wave_rows", type=int, help="save progress after about this many rows")
     add("--on_error", choices=ERROR_POLICIES, help="default: row, or chunk with --compatibility")
     add("--retry_errors", action="store_true", help="redo chunks saved with untranslated cells")
-    add("--skip_corrupt", action="store_true", help="redo chunks whose files cannot be opened")
+    add("--skip_corrupt", action="store_true", help="redo chunks whose files cannot be read")
+    add("--adopt", help="take over the chunk_<number> folders of Arrow files in this folder")
 
     add = parser.add_argument_group("result").add_argument
     add("--repo_id", help="the folder to publish to")
@@ -99,8 +101,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> RunResult:
         options.column_names,
         translator,
         options.checkpoint_dir,
-        order_by=["row_id"] if options.table else splits.FILE_ORDER,
-        within=["dataset"] if options.table else [],
+        order_by=["row_id"] if options.table else FILE_ORDER,
+        within=[] if options.dataset else ["dataset"],
         name="/".join(part for part in source if part),
         chunk_size=options.writer_batch_size,
         on_error=options.on_error or ("chunk" if options.compatibility else "row"),
@@ -111,6 +113,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> RunResult:
         start_chunk=options.start_inter,
         retry_errors=options.retry_errors,
         wave_rows=options.wave_rows,
+        adopt=read_arrow_chunks(spark, options.adopt, job) if options.adopt else None,
     )
 
 

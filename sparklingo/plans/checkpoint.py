@@ -29,7 +29,7 @@ ERRORS_TYPE = "map<string,struct<error:string,detail:string>>"
 class Checkpoint:
     """The waves that one job's runs have saved, and their logs.
 
-    A file that cannot be opened stops the job. With `on_corrupt="skip"` its rows count as not
+    A file that cannot be read stops the job. With `on_corrupt="skip"` its rows count as not
     saved instead, and the next run translates their chunks again.
     """
 
@@ -65,14 +65,14 @@ class Checkpoint:
         """One row per chunk and run that wrote it: its contents, errors and first error."""
         entry = F.get(F.map_entries(ERRORS), 0)
         message = F.concat_ws(": ", entry["key"], entry["value"]["error"], entry["value"]["detail"])
-        return (
-            self.read_chunks(waves)
-            .groupBy(*map(column, self.chunk_key), RUN)
-            .agg(
-                *chunk_contents(),
-                F.sum(F.size(ERRORS)).alias("n_errors"),
-                F.min_by(message, F.when(F.size(ERRORS) > 0, F.col(POSITION))).alias("error"),
-            )
+        rows = self.read_chunks(waves)
+        if self._skip_corrupt:
+            # Touch every column: damage in any of them would later cost the merge these rows.
+            rows = rows.where(row_digest(rows) != 0)
+        return rows.groupBy(*map(column, self.chunk_key), RUN).agg(
+            *chunk_contents(),
+            F.sum(F.size(ERRORS)).alias("n_errors"),
+            F.min_by(message, F.when(F.size(ERRORS) > 0, F.col(POSITION))).alias("error"),
         )
 
     def write_log(self, log: DataFrame, run: int) -> DataFrame:

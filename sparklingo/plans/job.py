@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparklingo.errors import ColumnChoiceError
 from sparklingo.functions.names import column
 from sparklingo.operators.chunks import CHUNK_SIZE, check_chunk_size
+from sparklingo.operators.joins import skew_join
 from sparklingo.operators.translate import (
     PROMPTS,
     Translator,
@@ -28,12 +29,14 @@ from sparklingo.plans.result import RunResult
 from sparklingo.plans.waves import ChunkedSource
 from sparklingo.session import task_count
 from sparklingo.sources import filesystem
-from sparklingo.sources.splits import FILE_ORDER
+from sparklingo.sources.formats import FILE_ORDER
 
 logger = logging.getLogger(__name__)
 
 WAVE_ROWS_PER_TASK = 250_000
 ERROR_POLICIES = ("row", "chunk", "fail")
+# The run number of chunks that were translated elsewhere.
+ADOPTED = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,6 +76,7 @@ class TranslationJob:
         retry_errors: bool = False,
         wave_rows: int | None = None,
         max_waves: int | None = None,
+        adopt: DataFrame | None = None,
     ) -> RunResult:
         """Translate and save the chunks that the checkpoint lacks, or holds for other rows.
 
@@ -80,6 +84,10 @@ class TranslationJob:
         outside that range still belong to the result. With `retry_errors`, chunks saved with
         untranslated cells are done again. Progress is saved in source order, about `wave_rows`
         rows at a time, so a crash loses one wave at most; `max_waves` ends the run early.
+
+        `adopt` offers an empty checkpoint rows that were translated elsewhere. Besides the
+        translated columns they have the `within` columns, `_chunk_no`, and `_position` or source
+        columns to match them by. A chunk is kept, as run 0, if it has exactly the source's rows.
         """
         if wave_rows is None:
             wave_rows = WAVE_ROWS_PER_TASK * task_count(source.sparkSession)
@@ -87,6 +95,8 @@ class TranslationJob:
             raise ValueError("The first chunk cannot be negative, and a wave needs a row.")
         chunked, checkpoint = self.chunk(source), self.checkpoint(source)
         run, earlier = checkpoint.next_run(), checkpoint.waves()
+        if adopt is not None and not earlier:
+            earlier = [checkpoint.write_chunks(self._adopted(adopt, chunked.rows()), ADOPTED)]
 
         # A first run over everything has nothing to compare with, and is spared that pass.
         state = None
@@ -132,9 +142,16 @@ class TranslationJob:
         root = f"{self.checkpoint_dir}/{folder}"
         return Checkpoint(source.sparkSession, root, self.within, self.on_corrupt)
 
-    def adopt(self, source: DataFrame, rows: DataFrame) -> None:
-        """Save whole chunks of the chunked source that were translated elsewhere, as run 0."""
-        self.checkpoint(source).write_chunks(_without_errors(rows), run=0)
+    @property
+    def outputs(self) -> list[str]:
+        """The names of the translated columns."""
+        return [self.translator.output_name(name) for name in self.columns]
+
+    def _adopted(self, offered: DataFrame, rows: DataFrame) -> DataFrame:
+        """The offered rows as a wave. One that matches no source row spoils its chunk's digest."""
+        key = [name for name in offered.columns if name not in self.outputs]
+        matched = skew_join(offered, rows, key, "left", nulls_match=True)
+        return _without_errors(matched.select(*map(column, [*rows.columns, *self.outputs])))
 
     def _with_prompts(self, rows: DataFrame) -> DataFrame:
         return with_prompts(rows, [column(name) for name in self.columns], self.translator)
@@ -147,8 +164,7 @@ class TranslationJob:
         return rows
 
     def _no_rows(self, rows: DataFrame) -> DataFrame:
-        absent = F.lit(None).cast("string")
-        outputs = {self.translator.output_name(name): absent for name in self.columns}
+        outputs = dict.fromkeys(self.outputs, F.lit(None).cast("string"))
         return _without_errors(rows.limit(0).withColumns(outputs)).withColumn(RUN, F.lit(0))
 
 

@@ -81,17 +81,14 @@ def translate_into_languages(
     Each language has its own chunks in the job's checkpoint folder, so languages can be run in
     any order or added later.
     """
-    key = [*job.within, POSITION]
-    table = None
-    for language in languages:
-        translator = replace(job.translator, trg=language)
-        merged = replace(job, translator=translator).run(source).merged()
-        if table is None:
-            table = merged.drop(CHUNK_NO, ERRORS, RUN)
-        else:
-            added = [translator.output_name(name) for name in job.columns]
-            more = merged.select(*map(column, [*key, *added]))
-            table = skew_join(table, more, key, nulls_match=True)
-    if table is None:
+    if not languages:
         raise ValueError("Name at least one target language.")
+    first, *others = (
+        replace(job, translator=replace(job.translator, trg=language)) for language in languages
+    )
+    key = [*job.within, POSITION]
+    table = first.run(source).merged().drop(CHUNK_NO, ERRORS, RUN)
+    for other in others:
+        more = other.run(source).merged().select(*map(column, [*key, *other.outputs]))
+        table = skew_join(table, more, key, nulls_match=True)
     return table

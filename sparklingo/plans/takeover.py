@@ -8,26 +8,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sparklingo.functions.cleanup import repair_translation
-from sparklingo.functions.names import chunk_count, column
+from sparklingo.functions.names import CHUNK_PREFIX, chunk_count, column, proper_chunk_no
 from sparklingo.operators.chunks import CHUNK_SIZE, split_sizes
 from sparklingo.operators.folders import (
     is_chunk_folder,
     proper_folders,
     saved_cells,
-    sound_chunks,
     translated_name,
 )
 from sparklingo.operators.joins import skew_join
 from sparklingo.operators.numbering import number_rows
 from sparklingo.operators.reshape import latest_rows
-from sparklingo.plans.checkpoint import CHUNK_NO
+from sparklingo.plans.checkpoint import CHUNK_NO, POSITION
 from sparklingo.plans.job import TranslationJob
 from sparklingo.plans.result import RunResult
 from sparklingo.session import materialize
+from sparklingo.sources.arrow_files import read_arrow
+from sparklingo.sources.formats import FILE_ORDER
 from sparklingo.sources.publish import publish_dataset, read_published, save_table
 
 # Of two saved versions of a row, the greater by these columns is the later one.
@@ -53,19 +55,38 @@ def resume_from_folders(job: TranslationJob, source: DataFrame, old: ChunkFolder
     A chunk is adopted only if a run with the job's languages and columns saved exactly its
     present rows. The job must number its rows by `row_id` within each `dataset`.
     """
-    if not job.checkpoint(source).waves():
-        translator = job.translator
-        lacking = F.array_except(F.lit(list(job.columns)), "column_names")
-        alike = old.with_writer("src_language", "trg_language", "column_names").where(
-            (F.col("src_language") == translator.src)
-            & (F.col("trg_language") == translator.trg)
-            & (F.array_size(lacking) == 0)
-        )
-        rows = job.chunk(source).rows().withColumnRenamed(CHUNK_NO, "chunk_no")
-        names = {translated_name(name): translator.output_name(name) for name in job.columns}
-        sound = sound_chunks(rows, alike, old.saved, job.columns, job.chunk_size)
-        job.adopt(source, sound.withColumnsRenamed({"chunk_no": CHUNK_NO, **names}))
-    return job.run(source)
+    lacking = F.array_except(F.lit(list(job.columns)), "column_names")
+    alike = proper_folders(old.with_writer("src_language", "trg_language", "column_names")).where(
+        F.col("readable")
+        & (F.col("src_language") == job.translator.src)
+        & (F.col("trg_language") == job.translator.trg)
+        & (F.array_size(lacking) == 0)
+    )
+    offered = skew_join(old.saved, alike, ["folder_id"]).select(
+        "row_id",
+        "dataset",
+        F.col("chunk_no").alias(CHUNK_NO),
+        *map(column, job.columns),
+        *(column(translated_name(name)).alias(to) for name, to in zip(job.columns, job.outputs)),
+    )
+    return job.run(source, adopt=offered)
+
+
+def read_arrow_chunks(spark: SparkSession, root: str, job: TranslationJob) -> DataFrame:
+    """The rows in the Arrow files of `<root>/chunk_<number>/`, in the form that `job` can adopt.
+
+    Copies, damaged folders and those without the job's translated columns give nothing.
+    """
+    if job.within:
+        raise ValueError("Chunk folders belong to one dataset, so the job cannot have groups.")
+    schema = StructType([StructField(name, StringType()) for name in (*job.columns, *job.outputs)])
+    rows = read_arrow(spark, f"{root}/{CHUNK_PREFIX}*", schema, skip_unreadable=True)
+    path, _, row_no = map(F.col, FILE_ORDER)
+    chunk_no = proper_chunk_no(F.split_part(path, F.lit("/"), F.lit(-2)))
+    position = F.try_add(F.try_multiply(chunk_no, F.lit(job.chunk_size)), row_no)
+    return rows.where(position.isNotNull()).select(
+        position.alias(POSITION), chunk_no.alias(CHUNK_NO), *map(column, schema.names)
+    )
 
 
 def merge_and_publish(

@@ -17,7 +17,7 @@ from sparklingo.plans.checkpoint import CHUNK_NO, DIGEST, POSITION, row_digest
 from sparklingo.plans.ledger import CHUNK_START, Ledger
 from sparklingo.session import deal_out, scratch_folder
 from sparklingo.sources import filesystem
-from sparklingo.sources.splits import FILE_ORDER
+from sparklingo.sources.formats import FILE_ORDER
 
 
 class ChunkedSource:

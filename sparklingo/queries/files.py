@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparklingo.operators.numbering import number_rows
 from sparklingo.queries import sql
 from sparklingo.session import materialize, work_folder
-from sparklingo.sources import publish, splits, uploads
+from sparklingo.sources import formats, publish, splits, uploads
 from sparklingo.sources.tables import TEXT_COLUMNS, read_table
 
 
@@ -95,8 +95,8 @@ def read_split_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all splits as Parquet, then load only the train folder, in the order of its files."""
     destination = work_folder(spark, "splits")
     splits.snapshot_dataset(read_table(spark, data_dir, "dataset_rows"), destination)
-    train = splits.with_file_order(splits.read_saved_split(spark, destination))
-    numbered = number_rows(train, splits.FILE_ORDER, ["dataset"])
+    train = formats.with_file_order(splits.read_saved_split(spark, destination))
+    numbered = number_rows(train, formats.FILE_ORDER, ["dataset"])
     return numbered.select("row_id", "dataset", "position", *TEXT_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparklingo.models import StandInModel
 from sparklingo.plans import takeover
+from sparklingo.plans.job import ADOPTED
 from sparklingo.queries import sql
 from sparklingo.queries.presets import (
     TRANSLATED,
@@ -27,8 +28,9 @@ def resume_from_saved_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     result = takeover.resume_from_folders(
         job, train_rows(spark, data_dir), chunk_folders(spark, data_dir)
     )
+    reused = F.col("saved_by") == ADOPTED
     return with_plain_names(result.table(bookkeeping=True)).select(
-        "row_id", "dataset", "chunk_no", (F.col("saved_by") == 0).alias("reused"), *TRANSLATED
+        "row_id", "dataset", "chunk_no", reused.alias("reused"), *TRANSLATED
     )
 
 

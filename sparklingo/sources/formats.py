@@ -5,9 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 _PROVIDERS = {"parquet": "parquet", "jsonl": "json", "csv": "csv", "text": "text"}
 FORMATS = tuple(_PROVIDERS)
+# The columns by which rows read from a folder sort into the order of its files.
+FILE_ORDER = ("_file", "_block", "_record")
 
 # RFC 4180 quoting. Spark's defaults escape with backslashes and trim edge white space.
 _CSV_OPTIONS = {
@@ -39,3 +42,15 @@ def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
         # no file holds, only bare empty fields become null.
         options |= {**_CSV_OPTIONS, "multiLine": True, "nullValue": uuid.uuid4().hex}
     return spark.read.format(_provider(file_format)).options(**options)
+
+
+def with_file_order(rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    """Add the `FILE_ORDER` columns to rows that come straight from files."""
+    # Only Parquet tells a row's index. Elsewhere a task's counter rises along each file block.
+    record = (
+        F.col("_metadata.row_index")
+        if file_format == "parquet"
+        else F.monotonically_increasing_id()
+    )
+    order = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), record)
+    return rows.withColumns(dict(zip(FILE_ORDER, order)))

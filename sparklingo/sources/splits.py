@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from sparklingo.errors import MissingSplitError
 from sparklingo.sources import filesystem, formats
+from sparklingo.sources.arrow_files import read_arrow
 from sparklingo.sources.publish import publish_dataset, read_published
 from sparklingo.sources.versions import VersionedFolder
 
 SPLIT_KEY = ("dataset", "config", "split")
 DEFAULT_CONFIG = "default"
 DEFAULT_SPLIT = "train"
-# The columns by which `read_split` rows sort into the order of their files.
-FILE_ORDER = ("_file", "_block", "_record")
+SPLIT_FORMATS = (*formats.FORMATS, "arrow")
 
 
 def select_split(
@@ -54,25 +54,17 @@ def read_split(
 ) -> DataFrame:
     """Read the files in `<root>/[<config>/]<split>/`, adding the `FILE_ORDER` columns.
 
-    A malformed record stops the read. Without `schema`, Spark infers one from the files.
+    A malformed record stops the read. Without `schema`, one is inferred from the files.
+    A job reads its source several times, and only in Parquet can it read just the columns that
+    it needs; for a large split in another format, use `snapshot_split`.
     """
     path = "/".join(part for part in (root, config, split) if part is not None)
     if not filesystem.exists(spark, path):
         raise MissingSplitError(f"No split {split!r} at {path}.")
+    if file_format == "arrow":
+        return read_arrow(spark, path, schema)
     rows = formats.reader(spark, file_format).load(path, schema=schema)
-    return with_file_order(rows, file_format)
-
-
-def with_file_order(rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-    """Add the `FILE_ORDER` columns to rows that come straight from files."""
-    # Only Parquet tells a row's index. Elsewhere a task's counter rises along each file block.
-    record = (
-        F.col("_metadata.row_index")
-        if file_format == "parquet"
-        else F.monotonically_increasing_id()
-    )
-    order = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), record)
-    return rows.withColumns(dict(zip(FILE_ORDER, order)))
+    return formats.with_file_order(rows, file_format)
 
 
 def snapshot_dataset(

@@ -96,7 +96,8 @@ class RunProgress:
         """Start following a stream of chunk events, counting each `event_id` once.
 
         By default no event is too late, at the price of remembering every id; the RocksDB state
-        store keeps those off the heap. A `lateness` such as "7 days" bounds the state instead.
+        store keeps those off the heap. A `lateness` such as "7 days" bounds the state instead,
+        and drops events that are older than that or, as every Spark watermark does, than 1970.
         """
         if lateness:
             events = events.withWatermark("logged_at", lateness)

@@ -24,8 +24,9 @@ INT_MAX, LONG_MAX = 2**31 - 1, 2**63 - 1
 DATASETS = ["hot/sums", "Hot/sums", "", "a=b/%2F *?", "\U0001f600", "\uffff"]
 SPLITS = [("default", "train")] * 8 + [("default", "Train"), ("default", ""), ("x/..", "train")]
 LONG_TEXTS = ["w " * 7961, "w " * 7960 + "w", "w\u2003" * 12762, "long " * 400, "a b " * 60]
-TEMPLATES = [None, "no place", "{text}", "{{text}} {src}>{trg} {text} $1 \\ %s {TEXT}", "{s{trg}}{text}"]
-BAD_JSON_LINES = [
+TEMPLATES = [None, "no place", "{text}", "{{text}} {src}>{trg} {text} $1 \\ %s {TEXT}"]
+TEMPLATES += ["{s{trg}}{text}"]
+ODD_JSON_LINES = [
     "",
     " \t",
     "\x0c",
@@ -36,7 +37,7 @@ BAD_JSON_LINES = [
     "{}",
     "{} {}",
     "{},",
-    '{}]',
+    "{}]",
     '{"id": 1',
     '{"id": 1,}',
     "{'id': 1}",
@@ -105,7 +106,7 @@ class _Maker(Random):
         return " ".join(self.choices(["ka", "lo", "mi", "Mi", "4", "40."], k=self.randint(1, 12)))
 
     def time(self) -> datetime:
-        start = self.pick(*[datetime(2026, 3, 29, tzinfo=UTC)] * 5, datetime(1969, 12, 31, tzinfo=UTC))
+        start = datetime(*self.pick(*[(2026, 3, 29)] * 5, (1969, 12, 31)), tzinfo=UTC)
         return start + timedelta(minutes=30 * self.randrange(5), microseconds=self.pick(0, 0, -1))
 
     def flag(self) -> bool | None:
@@ -258,9 +259,10 @@ class _Maker(Random):
         return turns + [(1, 0, "a", "the same turn")] * 90
 
     def dataset_files(self) -> list[tuple]:
+        odd_breaks = ['id\n\n""\r\n\r\n1\n \n', "x,problem\n,a\rb"]
         contents = {
-            ".jsonl": [self.jsonl() for _ in range(8)] + ["\n".join(BAD_JSON_LINES)],
-            ".csv": [self.csv() for _ in range(12)] + ['id\n\n""\r\n\r\n1\n \n', "x,problem\n,a\rb"],
+            ".jsonl": [self.jsonl() for _ in range(8)] + ["\n".join(ODD_JSON_LINES)],
+            ".csv": [self.csv() for _ in range(12)] + odd_breaks,
             ".txt": [*ODD_TEXTS, "a\n\nb\r\r\n", "a\x0bb\x85c\u2028"],
             ".JSONL": ["{}"],
         }
@@ -273,9 +275,9 @@ class _Maker(Random):
         return files
 
     def jsonl(self) -> str:
-        records = [{"id": index, "solution": self.text(), "problem": self.text()} for index in range(8)]
+        records = [{"id": n, "solution": self.text(), "problem": self.text()} for n in range(8)]
         lines = [json.dumps(record, ensure_ascii=self.pick(False, True)) for record in records]
-        return self.pick("\n", "\r\n").join(self.sample(lines + BAD_JSON_LINES, 25))
+        return self.pick("\n", "\r\n").join(self.sample(lines + ODD_JSON_LINES, 25))
 
     def csv(self) -> str:
         names = self.sample(["id", "problem", "solution", "Problem", " id"], self.randint(2, 5))
