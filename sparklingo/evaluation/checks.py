@@ -8,36 +8,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.functions.cleanup import drop_marker
-from sparklingo.functions.text import numbers, strip
+from sparklingo.functions.text import has_content, numbers, strip
 
+FAULTS = ("empty", "copied", "short", "long")
 
-def score_translations(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: how many cells' `translation` is empty, a copy of `text`, too short or too long.
 
-    A leading response marker and edge white space do not count, nor do cells with a blank source.
-    Too short is under half the length of the source, and too long over twice.
+def with_fault(cells: DataFrame) -> DataFrame:
+    """The cells that can be judged, with their `fault`, if any, and the two lengths compared.
+
+    A `translation` may be empty, a copy of `text`, under half its length or over twice. A leading
+    response marker and edge white space do not count, and a blank source cannot be judged.
     """
     source, result = F.col("_source"), F.col("_result")
-    stripped = cells.select(
-        *by,
-        strip(F.col("text")).alias("_source"),
-        strip(drop_marker(F.col("translation"))).alias("_result"),
-    ).where((source != "") & result.isNotNull())
+    source_chars, result_chars = F.col("source_chars"), F.col("result_chars")
     fault = (
-        F.when(result == "", "empty")
+        F.when(result_chars == 0, "empty")
         .when(result == source, "copied")
-        .when(F.length(result) < F.length(source) / 2, "short")
-        .when(F.length(result) / 2 > F.length(source), "long")
+        .when(result_chars < source_chars / 2, "short")
+        .when(result_chars / 2 > source_chars, "long")
     )
-    kinds = ("empty", "copied", "short", "long")
+    text, translation = F.col("text"), F.col("translation")
     return (
-        stripped.withColumn("_fault", fault)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_cells"),
-            *(F.count_if(F.col("_fault") == kind).alias(f"n_{kind}") for kind in kinds),
-            (F.sum(F.length(result)) / F.sum(F.length(source))).alias("length_ratio"),
-        )
+        cells.where(has_content(text) & translation.isNotNull())
+        .withColumns({"_source": strip(text), "_result": strip(drop_marker(translation))})
+        .withColumns({"source_chars": F.length(source), "result_chars": F.length(result)})
+        .withColumn("fault", fault)
+        .drop("_source", "_result")
+    )
+
+
+def score_translations(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: the cells judged, how many have each fault, and the overall ratio of lengths."""
+    judged = with_fault(cells)
+    return judged.groupBy(*by).agg(
+        F.count("*").alias("n_cells"),
+        *(F.count_if(F.col("fault") == fault).alias(f"n_{fault}") for fault in FAULTS),
+        (F.sum("result_chars") / F.sum("source_chars")).alias("length_ratio"),
     )
 
 

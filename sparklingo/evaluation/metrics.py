@@ -84,11 +84,12 @@ def segment_chrf(segments: DataFrame, candidates: DataFrame) -> DataFrame:
         )
         return F.try_divide(sum(shares), orders)
 
-    precision, recall = mean_share(F.col("_produced")), mean_share(F.col("_wanted"))
+    shares = {"_precision": mean_share(F.col("_produced")), "_recall": mean_share(F.col("_wanted"))}
+    precision, recall = map(F.col, shares)
     weight = CHRF_BETA**2
     score = F.try_divide(100 * (1 + weight) * precision * recall, weight * precision + recall)
     chrf = F.when(F.col("_wanted").isNotNull(), F.coalesce(score, F.lit(0.0)))
-    return counted.select("candidate_id", "segment_id", chrf.alias("chrf"))
+    return counted.withColumns(shares).select("candidate_id", "segment_id", chrf.alias("chrf"))
 
 
 def compare_quantizations(segments: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparklingo.functions.text import word_count
+from sparklingo.functions.text import has_content, word_count
 from sparklingo.learning.linear import Features, clamp, segments
 from sparklingo.operators.calls import distinct_calls
 from sparklingo.operators.joins import skew_join
-from sparklingo.operators.runs import with_defaults
+from sparklingo.operators.reshape import to_cells
+from sparklingo.operators.runs import RUN_SPLIT, chosen_columns, requestable_rows, with_defaults
 
+_SETTINGS = ("model_id", "quantization", "src_language", "trg_language")
 _LOG_LENGTH_KNOTS = (0, 2, 3, 4, 5, 22)
 _LONGEST_MS = 2**31
+_MS_PER_HOUR = 3_600_000
 
 
 def describe_calls(calls: DataFrame, runs: DataFrame) -> DataFrame:
@@ -24,18 +28,11 @@ def describe_calls(calls: DataFrame, runs: DataFrame) -> DataFrame:
 
     The latency is null unless the call succeeded and was timed.
     """
-    text = F.coalesce("source_text", F.lit(""))
     timed = F.col("error").isNull() & (F.col("latency_ms") > 0)
-    measured = distinct_calls(
-        calls,
-        "run_id",
-        "row_id",
-        F.length(text).alias("n_chars"),
-        word_count(text).alias("n_words"),
-        F.when(timed, F.col("latency_ms")).alias("latency_ms"),
-    )
-    settings = ("run_id", "model_id", "quantization", "src_language", "trg_language")
-    return skew_join(measured, with_defaults(runs).select(*settings), ["run_id"])
+    latency = F.when(timed, F.col("latency_ms")).alias("latency_ms")
+    sizes = _sizes(F.coalesce("source_text", F.lit("")))
+    measured = distinct_calls(calls, "run_id", "row_id", *sizes, latency)
+    return skew_join(measured, with_defaults(runs).select("run_id", *_SETTINGS), ["run_id"])
 
 
 @dataclass(frozen=True)
@@ -56,12 +53,44 @@ class LatencyModel:
         predicted = _features().predict(self.regression, calls, "predicted_ms")
         return predicted.withColumn("predicted_ms", milliseconds)
 
+    def forecast(self, runs: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Per run: the `n_calls` that its choice of `columns` takes, and their `model_hours`.
+
+        A prediction is a factor for the text times a factor for the settings. So each split is
+        summed up once and then scaled, however many runs ask for it.
+        """
+        text, no_settings = F.col("text"), dict.fromkeys(_SETTINGS, F.lit(""))
+        cells = to_cells(requestable_rows(rows), RUN_SPLIT, columns).where(has_content(text))
+        work = (
+            self.predict(cells.select("*", *_sizes(text)).withColumns(no_settings))
+            .groupBy(*RUN_SPLIT, "column_name")
+            .agg(F.count("*").alias("_calls"), F.sum("predicted_ms").alias("_plain_ms"))
+        )
+        probes = with_defaults(runs).withColumns({"n_chars": F.lit(100), "n_words": F.lit(20)})
+        own = self.predict(probes).withColumnRenamed("predicted_ms", "_own_ms")
+        paces = self.predict(own.withColumns(no_settings)).select(
+            "run_id",
+            *RUN_SPLIT,
+            (F.col("_own_ms") / F.col("predicted_ms")).alias("_pace"),
+            F.explode_outer(chosen_columns()).alias("column_name"),
+        )
+        hours = F.sum(F.zeroifnull("_plain_ms") * F.col("_pace")) / _MS_PER_HOUR
+        return (
+            skew_join(paces, work, [*RUN_SPLIT, "column_name"], "left")
+            .groupBy("run_id")
+            .agg(F.zeroifnull(F.sum("_calls")).alias("n_calls"), hours.alias("model_hours"))
+        )
+
+
+def _sizes(text: Column) -> list[Column]:
+    return [F.length(text).alias("n_chars"), word_count(text).alias("n_words")]
+
 
 def _features() -> Features:
     return Features(
         numbers=[*segments(F.log1p("n_chars"), _LOG_LENGTH_KNOTS), F.log1p("n_words")],
         categories=[
-            *map(F.col, ("model_id", "quantization", "src_language", "trg_language")),
+            *map(F.col, _SETTINGS),
             F.concat_ws(" ", "model_id", "quantization"),
             F.concat_ws(" ", "src_language", "trg_language"),
         ],

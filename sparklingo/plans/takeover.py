@@ -6,12 +6,13 @@ They only read those folders. Whatever they make goes to a new place.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sparklingo.evaluation.checks import with_fault
 from sparklingo.functions.cleanup import repair_translation
 from sparklingo.functions.names import CHUNK_PREFIX, chunk_count, column, proper_chunk_no
 from sparklingo.operators.chunks import CHUNK_SIZE, split_sizes
@@ -24,10 +25,11 @@ from sparklingo.operators.folders import (
 from sparklingo.operators.joins import skew_join
 from sparklingo.operators.numbering import number_rows
 from sparklingo.operators.reshape import latest_rows
+from sparklingo.operators.translate import Translator, translate_text
 from sparklingo.plans.checkpoint import CHUNK_NO, POSITION
 from sparklingo.plans.job import TranslationJob
 from sparklingo.plans.result import RunResult
-from sparklingo.session import materialize
+from sparklingo.session import deal_out, materialize
 from sparklingo.sources.arrow_files import read_arrow
 from sparklingo.sources.formats import FILE_ORDER
 from sparklingo.sources.publish import publish_dataset, read_published, save_table
@@ -194,11 +196,26 @@ def repair_saved_rows(saved: DataFrame, columns: Sequence[str], destination: str
     return save_table(saved.withColumns(changes), destination)
 
 
+def retranslate_suspects(
+    old: ChunkFolders, columns: Sequence[str], translator: Translator, destination: str
+) -> DataFrame:
+    """Translate anew just the saved cells that show a `fault`, in the languages of their run."""
+    languages = ("src_language", "trg_language")
+    known = old.with_writer(*languages).where(F.col("readable") & F.isnotnull("trg_language"))
+    judged = with_fault(saved_cells(old.saved, ["folder_id", "row_no", "row_id"], columns))
+    suspects = skew_join(judged.where(F.isnotnull("fault")), known, ["folder_id"])
+
+    cell = ("folder_id", "row_no", "column_name")
+    as_before = replace(translator, src=F.col("src_language"), trg=F.col("trg_language"))
+    redone = translate_text(deal_out(suspects, *cell), F.col("text"), as_before)
+    outcome = ("trg_language", "fault", "translation", "error")
+    return save_table(redone.select(*cell, "row_id", *outcome), destination)
+
+
 def latest_translations(old: ChunkFolders, columns: Sequence[str], language: str) -> DataFrame:
     """Each cell's last saved translation into `language`, with the `text` it was made from."""
-    usable = old.with_writer("trg_language").where(
-        F.col("readable") & (F.col("trg_language") == language)
-    )
+    runs = old.runs.where(F.col("trg_language") == language).select("run_id")
+    usable = skew_join(old.folders.where("readable"), runs, ["run_id"], "left_semi")
     rows = skew_join(old.saved, usable.select("folder_id", "saved_at"), ["folder_id"])
     cells = saved_cells(rows, ["row_id", *SAVE_ORDER], columns)
     return latest_rows(cells, ["row_id", "column_name"], SAVE_ORDER).drop(*SAVE_ORDER)

@@ -1,6 +1,7 @@
 """Ready-made jobs and reports over a workspace folder, each a function of (spark, data_dir).
 
-The tables are described in `sparklingo.sources.tables`. Jobs run with a stand-in model, and
-write to a new folder below `spark.checkpoint.dir`. Where SQL can state a result, a constant
-next to the function does so in DuckDB's dialect, and the tests hold the two together.
+The tables are described in `sparklingo.sources.tables`. Jobs run with a stand-in model and write
+to a new folder below `spark.checkpoint.dir`. Most take a `work` folder instead, and go on from
+what an earlier call left there. Where SQL can state a result, a constant next to the function
+does so in DuckDB's dialect, and the tests hold the two together.
 """

@@ -42,9 +42,10 @@ FROM {sql.CELLS}
 """
 
 
-def refresh_changed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_changed_cells(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Store what earlier runs translated, then bring it up to date with the edited source."""
-    store, translator = TranslationStore(spark, work_folder(spark, "store")), dry_run()
+    work = work or work_folder(spark, "refresh")
+    store, translator = TranslationStore(spark, f"{work}/store"), dry_run()
     store.seed(latest_translations(chunk_folders(spark, data_dir), TEXT_COLUMNS, translator.trg))
     cells = store.refresh(read_table(spark, data_dir, "dataset_rows"), TEXT_COLUMNS, translator)
     return cells.select("row_id", "column_name", "action", "translation")

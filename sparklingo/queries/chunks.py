@@ -104,9 +104,9 @@ WHERE readable AND contains(name, 'chunk_')
 """
 
 
-def compact_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_checkpoints(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Gather the many chunk folders into one table of each row's latest version per language."""
-    work = work_folder(spark, "compact")
+    work = work or work_folder(spark, "compact")
     old = chunk_folders(spark, data_dir)
     table = takeover.compact_checkpoints(old, f"{work}/table", f"{work}/left-out")
     version = ("folder_id", "saved_at", "n_versions")

@@ -48,10 +48,10 @@ FROM lines
 """
 
 
-def snapshot_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_dataset(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Copy every split to a working folder, and give the control totals of that copy."""
-    rows = read_table(spark, data_dir, "dataset_rows")
-    copy = splits.snapshot_dataset(rows, work_folder(spark, "snapshot"))
+    work = work or work_folder(spark, "snapshot")
+    copy = splits.snapshot_dataset(read_table(spark, data_dir, "dataset_rows"), f"{work}/copy")
     return splits.describe_splits(copy, TEXT_COLUMNS)
 
 
@@ -67,17 +67,20 @@ FROM dataset_rows GROUP BY ALL
 """
 
 
-def publish_ordered_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_ordered_shards(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """Publish all rows as sorted shards of bounded size, and say where each row is found."""
-    rows, destination = read_table(spark, data_dir, "dataset_rows"), work_folder(spark, "shards")
+    work = work or work_folder(spark, "shards")
+    rows, destination = read_table(spark, data_dir, "dataset_rows"), f"{work}/published"
     publish.publish_dataset(rows, destination, [*splits.SPLIT_KEY, "row_id"], n_rows=rows.count())
     found = publish.read_in_shard_order(spark, destination)
     return found.select("row_id", *splits.SPLIT_KEY, "shard_no", "position")
 
 
-def publish_text_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_text_formats(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Publish the text columns as JSON Lines and as CSV, and read both back cell for cell."""
-    work = work_folder(spark, "text-formats")
+    work = work or work_folder(spark, "text-formats")
     rows = read_table(spark, data_dir, "dataset_rows").select("row_id", *TEXT_COLUMNS, "verified")
     copies = (
         publish.save_table(rows, f"{work}/{name}", name).select(F.lit(name).alias("format"), "*")

@@ -10,24 +10,27 @@ from sparklingo.models import STAND_IN, ParrotModel, model_for
 from sparklingo.plans.checkpoint import ERRORS, POSITION
 from sparklingo.plans.job import TranslationJob
 from sparklingo.plans.requests import translate_into_languages, translate_requests
+from sparklingo.plans.uploaded import translate_uploads
 from sparklingo.queries import sql
 from sparklingo.queries.presets import TRANSLATED, dry_run, train_job, train_rows, with_plain_names
-from sparklingo.session import materialize, work_folder
-from sparklingo.sources import uploads
+from sparklingo.session import work_folder
 from sparklingo.sources.publish import publish_dataset, read_published
 from sparklingo.sources.splits import (
     DEFAULT_CONFIG,
-    DEFAULT_SPLIT,
     SPLIT_KEY,
+    read_saved_split,
     require_split,
     snapshot_dataset,
 )
 from sparklingo.sources.tables import TEXT_COLUMNS, read_table, read_tables
+from sparklingo.sources.uploads import UPLOAD_FIELDS
 
 
-def translate_train_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_train_splits(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """The main job: translate each dataset's train split with checkpoints, and publish it."""
-    work = work_folder(spark, "translate")
+    work = work or work_folder(spark, "translate")
     source = require_split(read_table(spark, data_dir, "dataset_rows"))
     result = train_job(work, dry_run(max_tokens=DEFAULT_MAX_TOKENS)).run(source)
     published = with_plain_names(result.publish(f"{work}/published", bookkeeping=True))
@@ -40,12 +43,32 @@ FROM {sql.TRAIN_ROWS}
 """
 
 
-def translate_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_chunks(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The first half of the main job: save the translated chunks, and return the log of the run."""
+    work = work or work_folder(spark, "write-chunks")
+    job = train_job(work, dry_run(max_tokens=DEFAULT_MAX_TOKENS))
+    return with_plain_names(job.run(train_rows(spark, data_dir)).log())
+
+
+CHUNK_LOG_SQL = f"""
+WITH refused AS (
+    SELECT row_id, count(*) AS n, min(column_name) AS column_name FROM {sql.CELLS}
+    WHERE {sql.prompt_tokens("cell")} >= 8000 GROUP BY row_id)
+SELECT dataset, chunk_no, 'saved' AS status, count(*) AS n_rows,
+    coalesce(sum(n), 0)::BIGINT AS n_errors,
+    arg_min(column_name, position) || ': over_budget' AS error
+FROM {sql.TRAIN_ROWS} LEFT JOIN refused USING (row_id) GROUP BY dataset, chunk_no
+"""
+
+
+def translate_from_snapshot(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """Freeze all splits in a working folder, and translate train from there with 12800 tokens."""
-    work = work_folder(spark, "translate-snapshot")
+    work = work or work_folder(spark, "translate-snapshot")
     rows = read_table(spark, data_dir, "dataset_rows")
     snapshot_dataset(rows.where(F.col("config") == DEFAULT_CONFIG), f"{work}/snapshot")
-    source = read_published(spark, f"{work}/snapshot", config=DEFAULT_CONFIG, split=DEFAULT_SPLIT)
+    source = read_saved_split(spark, f"{work}/snapshot")
     result = train_job(work, dry_run(max_tokens=12800)).run(source)
     return with_plain_names(result.publish(f"{work}/published", bookkeeping=True)).select(
         "row_id", "dataset", "position", "verified", "score", "created", *TRANSLATED
@@ -63,10 +86,13 @@ def short_prompt(text: str, src: str, trg: str) -> str:
     return f'From {src} into {trg}: """{text}"""'
 
 
-def translate_with_custom_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_with_custom_prompt(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """Run the job with a prompt function of the caller's, and merge without publishing."""
+    work = work or work_folder(spark, "translate-custom")
     translator = dry_run(model=ParrotModel(), trg="French", template=short_prompt)
-    job = train_job(work_folder(spark, "translate-custom"), translator, columns=["problem"])
+    job = train_job(work, translator, columns=["problem"])
     merged = with_plain_names(job.run(train_rows(spark, data_dir)).table(bookkeeping=True))
     return merged.select("row_id", "dataset", "position", "problem_French")
 
@@ -79,7 +105,9 @@ FROM {sql.TRAIN_ROWS}
 """
 
 
-def translate_with_local_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_with_local_model(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """Run the main job with the model that the session names, loaded on the executors' GPUs.
 
     The settings are `spark.sparklingo.model` (an id or path), `spark.sparklingo.quantization`
@@ -93,7 +121,7 @@ def translate_with_local_model(spark: SparkSession, data_dir: str) -> DataFrame:
         max_tokens=DEFAULT_MAX_TOKENS,
         batch_size=int(spark.conf.get("spark.sparklingo.batchSize", "8")),
     )
-    work = work_folder(spark, "translate-local-model")
+    work = work or work_folder(spark, "translate-local-model")
     result = train_job(work, translator).run(train_rows(spark, data_dir))
     return with_plain_names(result.publish(f"{work}/published", bookkeeping=True)).select(
         "row_id",
@@ -106,9 +134,9 @@ def translate_with_local_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def translate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_documents(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Run the job on all documents as one split; a text over the token limit gets an `error`."""
-    work = work_folder(spark, "translate-documents")
+    work = work or work_folder(spark, "translate-documents")
     translator = dry_run(max_tokens=DEFAULT_MAX_TOKENS)
     job = TranslationJob(["text"], translator, f"{work}/checkpoint", ["doc_id"], name="documents")
     result = job.run(read_table(spark, data_dir, "documents"))
@@ -128,11 +156,13 @@ FROM documents
 """
 
 
-def translate_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_conversations(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """Run the job on dialogue turns, which have no unique key and so are ordered by all columns."""
-    checkpoint = work_folder(spark, "translate-conversations")
+    work = work or work_folder(spark, "translate-conversations")
     order = ["conv_id", "turn", "role", "text"]
-    job = TranslationJob(["text"], dry_run(), checkpoint, order, name="conversations")
+    job = TranslationJob(["text"], dry_run(), f"{work}/checkpoint", order, name="conversations")
     result = job.run(read_table(spark, data_dir, "conversations"))
     merged = with_plain_names(result.table(bookkeeping=True))
     return merged.select("position", "chunk_no", "conv_id", "turn", "role", "text_Vietnamese")
@@ -148,24 +178,28 @@ FROM (
 """
 
 
-def translate_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_uploaded_files(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """Translate uploaded JSON Lines into JSON Lines; bad lines go to a quarantine table."""
-    work = work_folder(spark, "translate-uploads")
-    files = uploads.with_ending(read_table(spark, data_dir, "dataset_files"), ".jsonl")
-    lines = materialize(uploads.parse_jsonl(files, uploads.UPLOAD_FIELDS), "lines")
-    uploads.quarantine(lines, "line_no", f"{work}/quarantine")
-    order = ["file_name", "line_no", "file_id"]
-    job = TranslationJob(TEXT_COLUMNS, dry_run(), f"{work}/checkpoint", order, SPLIT_KEY, "uploads")
-    result = job.run(lines.where("valid").select(*SPLIT_KEY, *order, *uploads.UPLOAD_FIELDS))
-    published = result.publish(
-        f"{work}/published", file_format="jsonl", folder_by=["config", "split"]
+    work = work or work_folder(spark, "translate-uploads")
+    published = translate_uploads(
+        read_table(spark, data_dir, "dataset_files"),
+        UPLOAD_FIELDS,
+        TEXT_COLUMNS,
+        dry_run(),
+        checkpoint_dir=f"{work}/checkpoint",
+        quarantine=f"{work}/quarantine",
+        destination=f"{work}/published",
     )
     return published.select("file_id", "line_no", "id", *TRANSLATED)
 
 
-def translate_splits_and_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_splits_and_languages(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """Translate every split into two languages from one checkpoint folder, and publish by split."""
-    work = work_folder(spark, "translate-languages")
+    work = work or work_folder(spark, "translate-languages")
     rows = read_table(spark, data_dir, "dataset_rows")
     job = train_job(work, dry_run(), columns=["problem"], within=SPLIT_KEY, name="all splits")
     table = translate_into_languages(rows, job, ["Vietnamese", "French"])
@@ -184,9 +218,11 @@ FROM {sql.NUMBERED_ROWS}
 """
 
 
-def translate_requested_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_requested_jobs(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """Work off all requested runs at once, translating a cell once however many runs want it."""
-    work = work_folder(spark, "translate-requests")
+    work = work or work_folder(spark, "translate-requests")
     runs, rows = read_tables(spark, data_dir, "translation_runs", "dataset_rows")
     cells = translate_requests(
         runs, rows, TEXT_COLUMNS, dry_run(), f"{work}/published", f"{work}/unserved"

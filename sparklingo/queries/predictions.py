@@ -1,6 +1,7 @@
-"""Learnt predictions for every row.
+"""Learnt predictions for every row, and the jobs that put them to use.
 
-One row in five, by id, is `held_out` of the training, so that the predictions can be judged.
+Where a result has the column `held_out`, one row in five was kept out of the training, so that
+the predictions can be judged.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from sparklingo.learning.language import LanguageDetector
 from sparklingo.learning.latency import LatencyModel, describe_calls
 from sparklingo.learning.quality import QualityModel, describe_candidates
 from sparklingo.operators.joins import skew_join
+from sparklingo.operators.translate import translate_columns
+from sparklingo.queries.presets import dry_run
 from sparklingo.session import materialize
-from sparklingo.sources.tables import read_table, read_tables
+from sparklingo.sources.tables import TEXT_COLUMNS, read_table, read_tables
 
 _HELD_OUT_EVERY = 5
 
@@ -26,6 +29,16 @@ def detect_source_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.predict(spread, "problem").select("row_id", "held_out", "src_language")
 
 
+def translate_detected_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translate every problem from its declared language, or failing that from the detected one."""
+    detector = LanguageDetector.fit(read_table(spark, data_dir, "dataset_rows"), "problem", "lang")
+    rows = detector.predict(read_table(spark, data_dir, "dataset_rows", spread=True), "problem")
+    rows = rows.withColumn("src_language", F.coalesce("lang", "src_language", F.lit("English")))
+    translated = translate_columns(rows, ["problem"], dry_run(src=F.col("src_language")))
+    declared = F.isnotnull("lang").alias("declared")
+    return translated.select("row_id", "src_language", declared, "problem_Vietnamese")
+
+
 def estimate_translation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from human ratings to rate every candidate without seeing a human translation."""
     sources = read_table(spark, data_dir, "eval_segments").drop("reference_text")
@@ -44,5 +57,13 @@ def predict_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(calls.drop("latency_ms")).select("output_id", "held_out", "predicted_ms")
 
 
+def forecast_run_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the model calls and hours that each requested run needs for its whole split."""
+    calls, runs = read_tables(spark, data_dir, "model_outputs", "translation_runs")
+    model = LatencyModel.fit(materialize(describe_calls(calls, runs), "call-sizes"))
+    rows = read_table(spark, data_dir, "dataset_rows", spread=True)
+    return model.forecast(runs, rows, TEXT_COLUMNS)
+
+
 def _with_held_out(df: DataFrame, id_column: str) -> DataFrame:
     return df.withColumn("held_out", F.col(id_column) % _HELD_OUT_EVERY == 0)

@@ -9,8 +9,9 @@ from sparklingo.evaluation import checks, metrics
 from sparklingo.operators.folders import saved_cells, translated_name
 from sparklingo.operators.joins import skew_join
 from sparklingo.operators.reshape import to_cells
-from sparklingo.plans.takeover import repair_saved_rows
+from sparklingo.plans.takeover import repair_saved_rows, retranslate_suspects
 from sparklingo.queries import sql
+from sparklingo.queries.presets import chunk_folders, dry_run
 from sparklingo.session import work_folder
 from sparklingo.sources.tables import TEXT_COLUMNS, read_table, read_tables
 
@@ -51,17 +52,34 @@ def score_saved_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.score_translations(cells, ["dataset", "column_name"])
 
 
+_JUDGED_CELLS = f"""(
+    SELECT *, {sql.strip("cell")} AS s,
+        {sql.strip("regexp_replace(translation, '^### Response:', '')")} AS t,
+        CASE WHEN t = '' THEN 'empty' WHEN t = s THEN 'copied'
+            WHEN 2 * length(t) < length(s) THEN 'short'
+            WHEN length(t) > 2 * length(s) THEN 'long' END AS fault
+    FROM {sql.SAVED_CELLS} JOIN chunk_folders USING (folder_id)
+    WHERE readable AND s <> '' AND t IS NOT NULL)"""
+
 SAVED_TRANSLATION_SCORES_SQL = f"""
-WITH cells AS (
-    SELECT dataset, column_name, {sql.strip("cell")} AS s,
-        {sql.strip("regexp_replace(translation, '^### Response:', '')")} AS t
-    FROM {sql.SAVED_CELLS} JOIN chunk_folders USING (folder_id) WHERE readable)
-SELECT dataset, column_name, count(*) AS n_cells, count(*) FILTER (t = '') AS n_empty,
-    count(*) FILTER (t = s) AS n_copied,
-    count(*) FILTER (t <> '' AND 2 * length(t) < length(s)) AS n_short,
-    count(*) FILTER (length(t) > 2 * length(s)) AS n_long,
+SELECT dataset, column_name, count(*) AS n_cells,
+    count(*) FILTER (fault = 'empty') AS n_empty, count(*) FILTER (fault = 'copied') AS n_copied,
+    count(*) FILTER (fault = 'short') AS n_short, count(*) FILTER (fault = 'long') AS n_long,
     sum(length(t)) / sum(length(s)) AS length_ratio
-FROM cells WHERE s <> '' AND t IS NOT NULL GROUP BY ALL
+FROM {_JUDGED_CELLS} GROUP BY ALL
+"""
+
+
+def retranslate_suspect_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translate anew the saved cells that are empty, copies, or of a suspect length."""
+    old, destination = chunk_folders(spark, data_dir), work_folder(spark, "retranslated")
+    return retranslate_suspects(old, TEXT_COLUMNS, dry_run(), destination).drop("error")
+
+
+RETRANSLATED_SUSPECTS_SQL = f"""
+SELECT folder_id, row_no, column_name, row_id, trg_language, fault,
+    {sql.translated("cell", "trg_language")} AS translation
+FROM {_JUDGED_CELLS} JOIN translation_runs USING (run_id) WHERE fault IS NOT NULL
 """
 
 

@@ -22,12 +22,13 @@ from sparklingo.queries.presets import (
 from sparklingo.session import work_folder
 
 
-def resume_from_saved_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_from_saved_chunks(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """Keep the sound chunks of earlier runs, translate only the gaps, and merge both."""
-    job = train_job(work_folder(spark, "resume"), dry_run())
-    result = takeover.resume_from_folders(
-        job, train_rows(spark, data_dir), chunk_folders(spark, data_dir)
-    )
+    work = work or work_folder(spark, "resume")
+    source, old = train_rows(spark, data_dir), chunk_folders(spark, data_dir)
+    result = takeover.resume_from_folders(train_job(work, dry_run()), source, old)
     reused = F.col("saved_by") == ADOPTED
     return with_plain_names(result.table(bookkeeping=True)).select(
         "row_id", "dataset", "chunk_no", reused.alias("reused"), *TRANSLATED
@@ -97,9 +98,11 @@ FROM {sql.TRAIN_ROWS}
 """
 
 
-def translate_compatibility_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_compatibility_mode(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
     """Translate by the older rules: cut the echo at the cell, and drop chunks with an empty one."""
-    work = work_folder(spark, "translate-compatible")
+    work = work or work_folder(spark, "translate-compatible")
     job = train_job(work, dry_run(compatibility=True), on_error="chunk")
     merged = job.run(train_rows(spark, data_dir)).table(allow_partial=True, bookkeeping=True)
     return with_plain_names(merged).select("row_id", "dataset", "chunk_no", *TRANSLATED)
@@ -119,9 +122,9 @@ QUALIFY bool_and(coalesce(problem <> '' AND solution <> '', false))
 """
 
 
-def merge_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_and_publish(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """End jobs from their chunk folders alone: publish the complete datasets, list the others."""
-    work = work_folder(spark, "merge")
+    work = work or work_folder(spark, "merge")
     source, old = train_rows(spark, data_dir), chunk_folders(spark, data_dir)
     return takeover.merge_and_publish(source, old, f"{work}/published", f"{work}/refused")
 

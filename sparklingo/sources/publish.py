@@ -48,7 +48,7 @@ def publish_dataset(
     if n_rows is None:
         ranges = df.repartitionByRange(*keys)
     else:
-        tasks = max(task_count(df.sparkSession), math.ceil(n_rows / rows_per_shard))
+        tasks = max(task_count(df.sparkSession), math.ceil(n_rows / rows_per_shard), 2)
         ranges = df.repartitionByRange(min(tasks, _MAX_TASKS), *keys)
     return VersionedFolder(df.sparkSession, destination).commit(
         ranges.sortWithinPartitions(*keys).drop(*drop),

@@ -8,9 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparklingo.evaluation import metrics
+from sparklingo.functions.text import has_content, word_count
 from sparklingo.learning.language import LanguageDetector
+from sparklingo.learning.latency import LatencyModel, describe_calls
+from sparklingo.operators.reshape import to_cells
+from sparklingo.operators.runs import RUN_SPLIT, requestable_rows, with_defaults
 from sparklingo.queries import predictions, quality
-from sparklingo.sources.tables import SCHEMAS, read_table, table_path
+from sparklingo.sources.tables import SCHEMAS, TEXT_COLUMNS, read_table, read_tables, table_path
 from tests import plain
 from tests.frames import frame, stored, texts, values
 
@@ -132,6 +136,36 @@ def test_without_training_rows_every_prediction_is_null(spark, odd_dir, tmp_path
     assert {row[2] for row in query(spark, unlabelled).collect()} == {None}
 
 
+def test_the_detected_language_fills_in_only_where_none_is_declared(spark, data_dir):
+    rows = {row["row_id"]: row for row in stored(data_dir, "dataset_rows")}
+    labels = {row["lang"] for row in rows.values()} - {None}
+    found = predictions.translate_detected_languages(spark, data_dir).collect()
+    assert len(found) == len(rows)
+    for row_id, language, declared, translation in found:
+        assert declared == (rows[row_id]["lang"] is not None)
+        assert language in ([rows[row_id]["lang"]] if declared else labels)
+        assert translation == plain.translation(rows[row_id]["problem"])
+
+
+def test_a_forecast_is_the_sum_of_the_predictions_for_each_cell(spark, sample_dir):
+    names = ("model_outputs", "translation_runs", "dataset_rows")
+    calls, runs, rows = read_tables(spark, sample_dir, *names)
+    cells = to_cells(requestable_rows(rows), RUN_SPLIT, TEXT_COLUMNS)
+    text = F.col("text")
+    asked = (
+        cells.join(with_defaults(runs), list(RUN_SPLIT))
+        .where(has_content(text) & F.array_contains("column_names", F.col("column_name")))
+        .withColumns({"n_chars": F.length(text), "n_words": word_count(text)})
+    )
+    predicted = LatencyModel.fit(describe_calls(calls, runs)).predict(asked)
+    totals = predicted.groupBy("run_id").agg(F.count("*"), F.sum("predicted_ms") / 3.6e6)
+    expected = {row[0]: row[1:] for row in totals.collect()}
+    found = predictions.forecast_run_time(spark, sample_dir).collect()
+    assert len(found) == runs.count() > len(expected) > 0
+    for row in found:
+        assert row[1:] == pytest.approx(expected.get(row.run_id, (0, 0)))
+
+
 def test_a_language_written_without_spaces_is_learnt(spark):
     examples = [("the cat sat", "English"), ("猫が座った", "Japanese"), ("die Katze", "German")]
     labelled = frame(spark, "text string, lang string", examples)

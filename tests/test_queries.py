@@ -14,10 +14,11 @@ from sparklingo.queries import (
     runs,
     streams,
 )
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 
 STATEMENTS = {
     jobs.translate_train_splits: jobs.TRANSLATED_TRAIN_SPLITS_SQL,
+    jobs.write_chunks: jobs.CHUNK_LOG_SQL,
     jobs.translate_from_snapshot: jobs.TRANSLATED_SNAPSHOT_SQL,
     jobs.translate_with_custom_prompt: jobs.TRANSLATED_BY_SHORT_PROMPT_SQL,
     jobs.translate_documents: jobs.TRANSLATED_DOCUMENTS_SQL,
@@ -63,6 +64,7 @@ STATEMENTS = {
     cells.retry_truncated_cells: cells.RETRIED_SOLUTIONS_SQL,
     quality.repair_saved_translations: quality.REPAIRED_TRANSLATIONS_SQL,
     quality.score_saved_translations: quality.SAVED_TRANSLATION_SCORES_SQL,
+    quality.retranslate_suspect_cells: quality.RETRANSLATED_SUSPECTS_SQL,
     quality.check_numbers_kept: quality.CHANGED_NUMBERS_SQL,
     quality.corpus_bleu: quality.CORPUS_BLEU_SQL,
     quality.segment_chrf: quality.SEGMENT_CHRF_SQL,
@@ -76,3 +78,13 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+def test_the_odd_workspace_gives_every_statement_something_to_find(odd_dir):
+    assert [query.__name__ for query, sql in STATEMENTS.items() if not run_sql(sql, odd_dir)] == []
+
+
+def test_a_job_goes_on_from_the_work_folder_that_it_is_given(spark, sample_dir, tmp_path):
+    jobs.translate_train_splits(spark, sample_dir, str(tmp_path))
+    log = jobs.write_chunks(spark, sample_dir, str(tmp_path))
+    assert {row.status for row in log.collect()} == {"skipped"}

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sparklingo import read_published
 from sparklingo.queries import files, jobs
 from sparklingo.sources import uploads
 from sparklingo.sources.tables import SCHEMAS
@@ -85,6 +86,14 @@ def test_the_valid_lines_of_every_split_are_translated(spark, data_dir):
     )
 
 
+def test_translating_uploads_again_adds_no_row_twice(spark, odd_dir, tmp_path):
+    first = jobs.translate_uploaded_files(spark, odd_dir, str(tmp_path)).collect()
+    again = jobs.translate_uploaded_files(spark, odd_dir, str(tmp_path)).collect()
+    assert sorted(again) == sorted(first)
+    n_lines = sum(len(json_records(content)) for _, content in uploaded(odd_dir, ".jsonl"))
+    assert read_published(spark, str(tmp_path / "quarantine")).count() == n_lines - len(first)
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a,"\r\n\\ 1', max_size=6), max_size=4), min_size=30))
 def test_any_well_quoted_csv_is_read_as_python_reads_it(spark, rows):
