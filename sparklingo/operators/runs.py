@@ -113,8 +113,10 @@ def first_slices(runs: DataFrame, rows: DataFrame) -> DataFrame:
     slices = with_split_rows(runs, rows).select(
         "run_id", *RUN_SPLIT, first.alias("start_idx"), (first + length).alias("end_idx")
     )
-    numbered = number_rows(requestable_rows(rows), ["row_id"], RUN_SPLIT)
-    return join_slices(numbered, slices, RUN_SPLIT)
+    # Positions are found among the keys alone, so that the cells are shuffled once at most.
+    key, rows = [*RUN_SPLIT, "row_id"], requestable_rows(rows)
+    chosen = join_slices(number_rows(rows.select(*key), ["row_id"], RUN_SPLIT), slices, RUN_SPLIT)
+    return skew_join(chosen, rows, key)
 
 
 def requested_prompts(

@@ -46,7 +46,7 @@ class Checkpoint:
 
     def waves(self) -> list[Version]:
         """The writes that were completed; a half-written one is not among them."""
-        return list(self._waves.newest_first())
+        return self._waves.versions()
 
     def next_run(self) -> int:
         """The number of the run about to start, counted from 1."""

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,7 +130,11 @@ class TranslationJob:
             # Made ahead of the shuffle, they leave the model's stage to one worker per task. They
             # also enter the digest, which tells apart two functions that differ on a few cells.
             source = self._with_prompts(source)
-        return ChunkedSource(source, self.order_by, self.within, self.chunk_size)
+        # Where the texts merely break ties, the counting passes need not read them.
+        keys = list(takewhile(lambda name: name not in self.columns, self.order_by))
+        n_keys = len(keys or self.order_by)
+        order_by, tie_break = self.order_by[:n_keys], self.order_by[n_keys:]
+        return ChunkedSource(source, self.within, order_by, tie_break, self.chunk_size)
 
     def checkpoint(self, source: DataFrame) -> Checkpoint:
         """This job's own part of the checkpoint folder."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparklingo.operators.reshape import to_cells
 from sparklingo.operators.translate import Translator, check_columns, translate_text
-from sparklingo.session import task_count
+from sparklingo.session import deal_out
 from sparklingo.sources.keyed import BATCH, KeyedTable
 
 KEPT, UPDATED, INSERTED, DELETED = "kept", "updated", "inserted", "deleted"
@@ -52,12 +52,12 @@ class TranslationStore:
             .when(old.isNull(), INSERTED)
             .when(~old["text"].eqNullSafe(F.col("text")) | old["error"].isNotNull(), UPDATED)
         )
+        # One shuffle serves the join and shares the changed cells out among the model's tasks.
         changes = (
-            current.withColumn("_in_source", F.lit(True))
+            deal_out(current.withColumn("_in_source", F.lit(True)), *self._cell)
             .join(stored, self._cell, "full")
             .select(*self._cell, "text", action.alias("action"))
             .where(F.col("action").isNotNull())
-            .repartition(task_count(source.sparkSession))
         )
         batch = self._table.last_batch() + 1
         self._table.upsert(translate_text(changes, F.col("text"), translator), batch)

@@ -15,13 +15,12 @@ from sparklingo.operators.runs import (
     chosen_columns,
     has_languages,
     requestable_rows,
-    with_defaults,
     with_split_rows,
 )
 from sparklingo.operators.translate import Translator, translate_text
 from sparklingo.plans.checkpoint import CHUNK_NO, ERRORS, POSITION, RUN
 from sparklingo.plans.job import TranslationJob
-from sparklingo.session import materialize, task_count
+from sparklingo.session import materialize
 from sparklingo.sources.publish import publish_dataset, read_published, save_table
 
 _LANGUAGES = ("src_language", "trg_language")
@@ -48,27 +47,26 @@ def translate_requests(
         .when(F.size(wanted) == 0, "no_text_column")
         .when(F.col("split_rows") == 0, "missing_split")
     )
-    idle = with_split_rows(runs, rows).where(reason.isNotNull())
-    save_table(idle.select("run_id", *RUN_SPLIT, reason.alias("reason")), unserved)
+    judged = materialize(with_split_rows(runs, rows).withColumn("reason", reason), "requests")
+    save_table(judged.where(F.isnotnull("reason")).select("run_id", *RUN_SPLIT, "reason"), unserved)
 
     requests = (
-        with_defaults(runs)
-        .where(has_languages())
+        judged.where(F.isnull("reason"))
         .withColumn("column_name", F.explode(wanted))
-        .groupBy(*RUN_SPLIT, "column_name", *_LANGUAGES)
+        .groupBy(*RUN_SPLIT, "column_name", *_LANGUAGES, "split_rows")
         .agg(F.count("*").alias("n_runs"))
     )
     text = F.coalesce(*(F.when(F.col("column_name") == name, column(name)) for name in columns))
-    cells = (
-        skew_join(requestable_rows(rows), requests, RUN_SPLIT)
-        .select("row_id", *requests.columns, text.alias("_text"))
-        .repartition(task_count(rows.sparkSession), "row_id", "column_name", *_LANGUAGES)
-    )
+    cells = skew_join(requestable_rows(rows), requests, RUN_SPLIT)
     as_requested = replace(translator, src=F.col("src_language"), trg=F.col("trg_language"))
-    translated = translate_text(cells, F.col("_text"), as_requested).drop("_text")
-    order = [*RUN_SPLIT, "row_id", "column_name", "src_language"]
     publish_dataset(
-        materialize(translated, "requested"), destination, order, folder_by=["trg_language"]
+        cells.select("row_id", *requests.columns, text.alias("_text")).drop("split_rows"),
+        destination,
+        [*RUN_SPLIT, "row_id", "column_name", "src_language"],
+        drop=["_text"],
+        folder_by=["trg_language"],
+        n_rows=requests.agg(F.zeroifnull(F.sum("split_rows"))).first()[0],
+        finish=lambda shard: translate_text(shard, F.col("_text"), as_requested),
     )
     return read_published(rows.sparkSession, destination)
 

@@ -32,7 +32,7 @@ from sparklingo.plans.result import RunResult
 from sparklingo.session import deal_out, materialize
 from sparklingo.sources.arrow_files import read_arrow
 from sparklingo.sources.formats import FILE_ORDER
-from sparklingo.sources.publish import publish_dataset, read_published, save_table
+from sparklingo.sources.publish import save_table
 
 # Of two saved versions of a row, the greater by these columns is the later one.
 SAVE_ORDER = ("saved_at", "folder_id", "row_no")
@@ -161,7 +161,7 @@ def _refusals(source: DataFrame, planned: DataFrame, saved: DataFrame, size: int
 
 
 def compact_checkpoints(old: ChunkFolders, destination: str, left_out: str) -> DataFrame:
-    """Write one sorted table with the latest saved version of each row and target language.
+    """Write one table with the latest saved version of each row and target language.
 
     The folders that do not count are written to `left_out` with the reason.
     """
@@ -178,8 +178,7 @@ def compact_checkpoints(old: ChunkFolders, destination: str, left_out: str) -> D
     used = folders.where(F.isnull("reason")).select("folder_id", *key[:2], "saved_at")
     versions = skew_join(old.saved, used, ["folder_id"])
     latest = latest_rows(versions, key, SAVE_ORDER, n_versions=F.count("*"))
-    publish_dataset(latest.drop("row_no"), destination, key)
-    return read_published(old.saved.sparkSession, destination)
+    return save_table(latest.drop("row_no").sortWithinPartitions(*key), destination)
 
 
 def repair_saved_rows(saved: DataFrame, columns: Sequence[str], destination: str) -> DataFrame:

@@ -24,13 +24,19 @@ class ChunkedSource:
     """Source rows with their `_digest`, `_position` and `_chunk_no`."""
 
     def __init__(
-        self, source: DataFrame, order_by: Sequence[str], within: Sequence[str], chunk_size: int
+        self,
+        source: DataFrame,
+        within: Sequence[str],
+        order_by: Sequence[str],
+        tie_break: Sequence[str],
+        chunk_size: int,
     ):
         self._chunk_key, self._chunk_size = [*within, CHUNK_NO], chunk_size
         # Where a row was read from is not part of its content: files may be moved between runs.
         self._helpers = [name for name in FILE_ORDER if name in source.columns]
         digested = source.withColumn(DIGEST, row_digest(source.drop(*self._helpers)))
-        self._numbering = Numbering(digested, order_by, within, POSITION, tie_break=[DIGEST])
+        ties = [*tie_break, DIGEST]
+        self._numbering = Numbering(digested, order_by, within, POSITION, tie_break=ties)
         self.n_rows = self._numbering.n_rows
 
     def rows(self, start: int = 0, stop: int | None = None) -> DataFrame:

@@ -61,6 +61,7 @@ def shifted(text: str) -> str:
 
 
 def prompt(cell: str) -> str:
+    """The built-in instruction prompt, word for word."""
     return (
         "('Below is an instruction that describes a task, paired with an input that provides "
         "further context. Write a response that appropriately completes the request.' || chr(10) "

@@ -23,7 +23,12 @@ SETTINGS = {
     # A speculative copy of a task would pay for its model calls a second time.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
+    # Noting the Python line of every expression takes several more calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run makes more classes than the default of 100, and the next would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 # Spark's default of 10,000 rows makes Arrow batches of many megabytes out of prompts. Those swell
 # the socket buffers between JVM and worker until, on some kernels, the exchange stalls for good.
@@ -43,7 +48,7 @@ def build_session(
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage: one per core, or the configured shuffle width if more."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 0
+    configured = spark.conf.get(SHUFFLE_WIDTH, None) or 0
     return max(spark.sparkContext.defaultParallelism, int(configured))
 
 

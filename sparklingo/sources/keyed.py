@@ -17,8 +17,9 @@ class KeyedTable:
     """A table with one row per key, changed in numbered batches.
 
     A batch writes only its own rows, and reading picks each key's winner: the greatest by
-    `precedence`, then the one from the latest batch. After `fold_after` writes the next batch is
-    merged with the whole table, so a read never meets a key more often than that.
+    `precedence`, then the one from the latest batch. Writes are merged like the digits of a
+    counter: every `fold_after` of one size become one of the next. So after n batches a read
+    opens, and a row has been rewritten in, a number of folders that grows only with log n.
     """
 
     def __init__(
@@ -29,6 +30,8 @@ class KeyedTable:
         precedence: Sequence[str | Column] = (),
         fold_after: int = 16,
     ):
+        if fold_after < 2:
+            raise ValueError("It takes at least two writes to fold.")
         self._folder = VersionedFolder(spark, root)
         self._key = key
         self._precedence = [*precedence, BATCH]
@@ -45,10 +48,13 @@ class KeyedTable:
         if live and batch <= live[0].notes["batch"]:
             return
         rows = rows.withColumn(BATCH, F.lit(batch).cast("long"))
-        fold = len(live) >= self._fold_after
-        if fold:
-            rows = self._winners(self._folder.read(*live).unionByName(rows))
-        self._folder.commit(rows, notes={"batch": batch, "whole": fold or not live})
+        number, span = live[0].number + 1 if live else 1, 1
+        while number % (span * self._fold_after) == 0:
+            span *= self._fold_after
+        folded = [version for version in live if version.number > number - span]
+        if folded:
+            rows = self._winners(self._folder.read(*folded).unionByName(rows))
+        self._folder.commit(rows, notes={"batch": batch, "follows": number - span})
 
     def read(self, *, with_batch: bool = False) -> DataFrame:
         """The current rows, on request with the `_batch` that wrote each of them."""
@@ -64,9 +70,9 @@ class KeyedTable:
         return latest_rows(rows, self._key, self._precedence)
 
     def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self._folder.newest_first():
-            live.append(version)
-            if version.notes["whole"]:
-                break
+        """The writes that no later one has absorbed, newest first."""
+        latest = self._folder.latest()
+        live = [latest] if latest else []
+        while live and live[-1].notes["follows"]:
+            live.append(self._folder.version(live[-1].notes["follows"]))
         return live

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ def publish_dataset(
     file_format: str = "parquet",
     n_rows: int | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Version:
     """Write `df` so that its shards, read in order of name, follow `order_by`.
 
@@ -39,7 +40,8 @@ def publish_dataset(
     prune on the leading `order_by` columns. With `n_rows`, the number of tasks follows the size
     of the table instead of the session's shuffle width.
 
-    The sort samples `df` first, so write model output to a table before publishing it.
+    The sort samples `df` first, and so computes it twice. Model calls belong in a table that is
+    written beforehand, or in `finish`, which is applied once to the rows of each task.
     """
     keys = [column(name) for name in order_by]
     if folder_by:
@@ -50,6 +52,8 @@ def publish_dataset(
     else:
         tasks = max(task_count(df.sparkSession), math.ceil(n_rows / rows_per_shard), 2)
         ranges = df.repartitionByRange(min(tasks, _MAX_TASKS), *keys)
+    if finish:
+        ranges = finish(ranges)
     return VersionedFolder(df.sparkSession, destination).commit(
         ranges.sortWithinPartitions(*keys).drop(*drop),
         file_format=file_format,
@@ -60,7 +64,7 @@ def publish_dataset(
 
 
 def save_table(df: DataFrame, destination: str, file_format: str = "parquet") -> DataFrame:
-    """Publish a table whose order does not matter, without a shuffle, and read it back."""
+    """Publish a table as its tasks hold it, without a shuffle, and read it back."""
     folder = VersionedFolder(df.sparkSession, destination)
     return folder.read(folder.commit(df, file_format=file_format))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -39,17 +39,20 @@ class VersionedFolder:
     spark: SparkSession
     root: str
 
-    def newest_first(self) -> Iterator[Version]:
-        """The finished writes; each marker is read only when it is reached."""
-        for number in sorted(self._numbers(), reverse=True):
-            marker = json.loads(filesystem.read_file(self.spark, self._marker_path(number)))
-            path = f"{self.root}/{marker['folder']}"
-            schema = StructType.fromJson(marker["schema"])
-            yield Version(number, path, marker["format"], schema, marker["notes"])
+    def versions(self) -> list[Version]:
+        """The finished writes, oldest first."""
+        return [self.version(number) for number in sorted(self._numbers())]
 
     def latest(self) -> Version | None:
         """The last finished write, if there is one."""
-        return next(self.newest_first(), None)
+        numbers = self._numbers()
+        return self.version(max(numbers)) if numbers else None
+
+    def version(self, number: int) -> Version:
+        """The finished write with this number, counted from 1."""
+        marker = json.loads(filesystem.read_file(self.spark, self._marker_path(number)))
+        path, schema = f"{self.root}/{marker['folder']}", StructType.fromJson(marker["schema"])
+        return Version(number, path, marker["format"], schema, marker["notes"])
 
     def commit(
         self,

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sparklingo.session import task_count
+from sparklingo.session import SHUFFLE_WIDTH, task_count
 
 
 def read_inbox(
@@ -38,3 +40,19 @@ def start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -
     """Look for new files every `interval`; with None, work off what is there and then stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+
+
+@contextmanager
+def state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Queries started within get a state store per core, unless the session sets a shuffle width.
+
+    Adaptive execution cannot resize state, so Spark's default of 200 would stay for good.
+    """
+    if spark.conf.get(SHUFFLE_WIDTH, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_WIDTH, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_WIDTH)

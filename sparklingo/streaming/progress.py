@@ -15,7 +15,7 @@ from sparklingo.operators.numbering import number_rows
 from sparklingo.operators.runs import RUN_SPLIT, chosen_columns, requestable_rows, with_split_rows
 from sparklingo.session import materialize
 from sparklingo.sources.keyed import KeyedTable
-from sparklingo.streaming.inbox import start
+from sparklingo.streaming.inbox import start, state_sized_to_cluster
 
 _RUN = ("run_id", *RUN_SPLIT)
 
@@ -112,7 +112,8 @@ class RunProgress:
             .withColumn("hour_start", F.col("hour_start.start"))
         )
         writer = progress.writeStream.outputMode("update").foreachBatch(self._apply)
-        return start(writer, f"{self._root}/checkpoint", interval)
+        with state_sized_to_cluster(events.sparkSession):
+            return start(writer, f"{self._root}/checkpoint", interval)
 
     def _apply(self, changed: DataFrame, batch: int) -> None:
         if self.table.last_batch() == batch:

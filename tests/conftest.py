@@ -16,12 +16,9 @@ cloudpickle.register_pickle_by_value(doubles)
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[4]", settings)
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+    # Four cores and, as on a cluster, a second try for a task that fails.
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -57,17 +54,16 @@ def model(tmp_path) -> doubles.RecordingModel:
 
 @pytest.fixture
 def configure(spark):
-    """Change session settings for the length of one test."""
+    """Change session settings for the length of one test; None unsets one."""
     before = {}
 
     def change(settings: dict[str, object]) -> None:
         for name, value in settings.items():
             before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    change(before)

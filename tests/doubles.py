@@ -70,6 +70,27 @@ class ScriptedModel:
         return lambda requests: [self.answer(request) for request in requests]
 
 
+@dataclass(frozen=True)
+class CrashingModel:
+    """The stand-in, except that the first worker to be given `fatal_prompt` dies on the spot."""
+
+    fatal_prompt: str
+    crash_note: str
+    echoes_prompt = True
+    fingerprint = "crashing"
+
+    def load(self) -> Generate:
+        generate, note = StandInModel().load(), Path(self.crash_note)
+
+        def crash_once(requests):
+            if self.fatal_prompt in [request.prompt for request in requests] and not note.exists():
+                note.touch()
+                os._exit(1)
+            return generate(requests)
+
+        return crash_once
+
+
 class UnloadableModel:
     echoes_prompt = True
     fingerprint = "unloadable"

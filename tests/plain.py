@@ -38,6 +38,7 @@ ODD_TEXTS = [
 
 
 def prompt(cell: str, src: str = "English", trg: str = "Vietnamese") -> str:
+    """The built-in instruction prompt, word for word."""
     return (
         "Below is an instruction that describes a task, paired with an input that provides "
         "further context. Write a response that appropriately completes the request.\n"

@@ -24,6 +24,7 @@ from sparklingo.session import work_folder
 from sparklingo.sources import filesystem
 from sparklingo.sources.tables import read_table
 from tests import plain
+from tests.doubles import CrashingModel
 from tests.frames import frame, records, texts, values
 
 # The cell at position 25, in chunk 1, is the one on which a model short of memory fails.
@@ -111,6 +112,12 @@ def test_a_failed_cell_can_stop_the_run_without_costing_earlier_waves(source, jo
     assert statuses(job.run(source)) == ["skipped", "saved", "saved"]
 
 
+def test_a_lost_worker_loses_and_repeats_no_row(source, job, tmp_path):
+    crashing = CrashingModel(plain.prompt(CELLS[25]), str(tmp_path / "crashed"))
+    assert with_translator(job, model=crashing).run(source).table().collect() == TRANSLATED
+    assert (tmp_path / "crashed").exists()
+
+
 def test_chunks_before_the_start_are_not_visited_but_still_merged(source, job, model):
     assert statuses(job.run(source, stop_chunk=1)) == ["saved", "after_stop", "after_stop"]
     result = job.run(source, start_chunk=2)

@@ -31,7 +31,6 @@ STATEMENTS = {
     recovery.translate_compatibility_mode: recovery.TRANSLATED_BY_OLDER_RULES_SQL,
     recovery.merge_and_publish: recovery.COMPLETE_DATASETS_SQL,
     files.read_split_text: files.TEXT_LINES_SQL,
-    files.read_split_parquet: files.TRAIN_SPLIT_IN_ORDER_SQL,
     files.snapshot_dataset: files.SPLIT_TOTALS_SQL,
     files.publish_text_formats: files.ROWS_IN_BOTH_FORMATS_SQL,
     chunks.assign_chunks: chunks.ROW_POSITIONS_SQL,

@@ -136,7 +136,7 @@ def test_a_complete_snapshot_is_reused_and_a_failed_one_redone(spark, tmp_path):
     assert snapshot_dataset(rows("edited"), str(tmp_path), refresh=True).first().text == "edited"
 
 
-def test_upserts_follow_precedence_ignore_replays_and_are_folded(spark, tmp_path):
+def test_upserts_follow_precedence_and_ignore_replays(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], ["time"], fold_after=3)
     batches = [
         (0, [(1, 5, "first"), (2, 5, "kept")]),
@@ -149,4 +149,11 @@ def test_upserts_follow_precedence_ignore_replays_and_are_folded(spark, tmp_path
     for batch, rows in batches:
         table.upsert(frame(spark, "id long, time long, text string", rows), batch)
     assert values(table.read(), "text") == ["newer", "kept", None]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_many_small_upserts_leave_few_folders_to_read(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], fold_after=2)
+    for batch in range(1, 12):
+        table.upsert(frame(spark, "id long, n long", [(0, batch), (batch, batch)]), batch)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == batch.bit_count()
+    assert values(table.read(), "n") == [11, *range(1, 12)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sparklingo.queries import streams
 from sparklingo.queries.presets import dry_run
+from sparklingo.session import SHUFFLE_WIDTH
 from sparklingo.sources.tables import SCHEMAS, read_table, read_tables
 from sparklingo.streaming.inbox import backfill, read_inbox
 from sparklingo.streaming.progress import ChunkCompletion, RunProgress
@@ -96,3 +97,14 @@ def test_a_chosen_lateness_drops_only_older_events(spark, tmp_path):
         stream = read_inbox(spark, inbox, SCHEMAS["chunk_events"])
         progress.follow(stream, lateness="7 days").awaitTermination()
     assert dict(progress.table.read().select("last_chunk", "n_events").collect()) == {15: 1, 20: 1}
+
+
+def test_state_is_sized_to_the_cluster(spark, odd_dir, tmp_path, configure):
+    configure({SHUFFLE_WIDTH: None})
+    read_table(spark, odd_dir, "chunk_events").write.parquet(str(tmp_path / "inbox"))
+    events = read_inbox(spark, str(tmp_path / "inbox"), SCHEMAS["chunk_events"])
+    query = RunProgress(spark, str(tmp_path)).follow(events)
+    query.awaitTermination()
+    stores = {state.numShufflePartitions for state in query.lastProgress.stateOperators}
+    assert stores == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.get(SHUFFLE_WIDTH, None) is None

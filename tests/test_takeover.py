@@ -2,10 +2,12 @@
 
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from sparklingo import TranslationJob, read_published
 from sparklingo.plans import takeover
+from sparklingo.queries import recovery
 from sparklingo.queries.presets import dry_run, train_job
 from sparklingo.sources.tables import SCHEMAS
 from tests import plain
@@ -95,6 +97,14 @@ def test_incomplete_datasets_are_refused_with_the_reason(spark, source, old, tmp
     assert values(again, "problem", by="position") == ["torn 0", "torn 1"]
 
 
+def test_merged_datasets_are_published_in_order(spark, sample_dir):
+    shards = sorted(recovery.merge_and_publish(spark, sample_dir).inputFiles())
+    rows = [row for shard in shards for row in pq.read_table(shard).to_pylist()]
+    places = [(row["dataset"], row["position"]) for row in rows]
+    assert len(shards) > 1
+    assert places == sorted(places)
+
+
 def test_compacting_gives_one_file_and_lists_what_it_left_out(spark, old, tmp_path):
     paths = str(tmp_path / "table"), str(tmp_path / "left-out")
     table = takeover.compact_checkpoints(old, *paths)
