@@ -131,15 +131,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return EXIT_REJECTED
     result.report().orderBy("status").show()
     try:
-        result.merged(allow_partial=options.allow_partial)
+        _finish(result, options)
     except IncompleteResultError as error:
         print(f"sparklingo: {error} Run again, or pass --allow_partial.", file=sys.stderr)
         return EXIT_INCOMPLETE
-    if options.push:
-        result.publish(options.repo_id, allow_partial=True, file_format=options.output_format)
     return 0
 
 
+def _finish(result: RunResult, options: argparse.Namespace) -> None:
+    """Publish the result or, if that is not wanted, only check it for gaps."""
+    partial = options.allow_partial
+    if options.push:
+        result.publish(options.repo_id, allow_partial=partial, file_format=options.output_format)
+    else:
+        result.merged(allow_partial=partial)
+
+
 def _table_split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     table = spark.read.parquet(options.table)
     if options.dataset:

@@ -57,15 +57,10 @@ def translate_in_length_batches(
     """
     check_columns(df.schema, [text_column], translator)
     text, keys = column(text_column), [column(name) for name in key]
-    n_cells = df.where(has_content(text)).count()
-    tasks = min(task_count(df.sparkSession), n_cells // _MIN_CELLS_PER_TASK)
-    tasks = max(tasks, math.ceil(n_cells / _MAX_CELLS_PER_TASK), 1)
-
     tokens, band = F.col("prompt_tokens"), F.col("_band")
     place = F.row_number().over(Window.partitionBy("_task", band).orderBy(tokens, *keys)) - 1
     batches = (
-        df.select(*keys, text.alias("_text"), F.pmod(F.hash(*keys), F.lit(tasks)).alias("_task"))
-        .repartitionById(tasks, "_task")
+        _dealt_out(df.select(*keys, text.alias("_text")), keys)
         .withColumn("prompt_tokens", translator.prompt_tokens(F.col("_text")))
         .withColumn("_band", limits.band(tokens))
         .withColumn("_slot", div(place, limits.capacity(band)))
@@ -81,3 +76,13 @@ def translate_in_length_batches(
         result["translation"].alias(translator.output_name(text_column)),
         result["error"].alias("error"),
     )
+
+
+def _dealt_out(cells: DataFrame, keys: list[Column]) -> DataFrame:
+    """Add `_task`, and shuffle by it. Cells that need a call go to only as many as they fill."""
+    needs_call = has_content(F.col("_text"))
+    n_rows, n_calls = cells.agg(F.count("*"), F.count_if(needs_call)).first()
+    tasks = max(task_count(cells.sparkSession), math.ceil(n_rows / _MAX_CELLS_PER_TASK))
+    calling_tasks = max(1, min(tasks, n_calls // _MIN_CELLS_PER_TASK))
+    task = F.pmod(F.hash(*keys), F.when(needs_call, calling_tasks).otherwise(tasks))
+    return cells.withColumn("_task", task).repartitionById(tasks, "_task")

@@ -36,8 +36,8 @@ EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
 }
-_RANGE = "_range"
-_COPY = "_copy"
+_RANGE = "_range_no"
+_COPY = "_copy_no"
 
 
 def number_rows(
@@ -130,15 +130,15 @@ class _KeyRanges:
 
     def place(self, df: DataFrame) -> DataFrame:
         """Add each row's range: the number of bounds at or below its key, by binary search."""
-        found, key = F.col(_RANGE), F.col("_key")
-        placed = df.withColumns({"_key": self._key, _RANGE: F.lit(0)})
+        found, key = F.col(_RANGE), F.col("_range_key")
+        placed = df.withColumns({"_range_key": self._key, _RANGE: F.lit(0)})
         # Each step settles one bit of the number. As projections the steps are compiled, which a
         # loop inside one expression would not be.
         for bit in reversed(range(len(self._bounds).bit_length())):
             midpoints = _constants(self._bounds[2**bit - 1 :: 2 ** (bit + 1)], self._key_type)
             upper_half = F.when(F.get(midpoints, found) <= key, 1).otherwise(0)
             placed = placed.withColumn(_RANGE, found * 2 + upper_half)
-        return placed.drop("_key")
+        return placed.drop("_range_key")
 
     def hold(self, first: int, last: int) -> Column:
         """Whether a row lies in one of the ranges `first` to `last`."""

@@ -39,6 +39,7 @@ class Totals(NamedTuple):
     """A ledger in a few numbers. The pending rows lie from `pending_start` up to `pending_stop`."""
 
     done_rows: int
+    done_errors: int
     missing_chunks: int
     first_gap: int | None
     pending_chunks: int
@@ -62,9 +63,10 @@ class Ledger:
     def totals(self) -> Totals:
         """Summed up on first use, in one pass."""
         status, n_rows, start = F.col("status"), F.col("n_rows"), F.col(CHUNK_START)
-        pending, missing = status == PENDING, status.isin(*MISSING)
+        done, missing, pending = status.isin(*DONE), status.isin(*MISSING), status == PENDING
         totals = self.chunks.agg(
-            F.zeroifnull(F.sum(F.when(status.isin(*DONE), n_rows))).alias("done_rows"),
+            F.zeroifnull(F.sum(F.when(done, n_rows))).alias("done_rows"),
+            F.zeroifnull(F.sum(F.when(done, F.col("n_errors")))).alias("done_errors"),
             F.count_if(missing).alias("missing_chunks"),
             F.min(F.when(missing, F.col(CHUNK_NO))).alias("first_gap"),
             F.count_if(pending).alias("pending_chunks"),

@@ -66,6 +66,8 @@ class RunResult:
             if not allow_partial:
                 raise IncompleteResultError(message)
             logger.warning(message)
+        if totals.done_errors:
+            logger.warning("%d saved cells have no translation.", totals.done_errors)
         rows = self.saved_rows.drop(DIGEST)
         if not totals.discarded:
             return rows

@@ -78,9 +78,9 @@ class ChunkedSource:
 def _staged(rows: DataFrame, wave_rows: int) -> Iterator[DataFrame]:
     """Write the rows into a folder per wave first, so that the source is read only once."""
     spark, schema = rows.sparkSession, rows.drop(CHUNK_START).schema
-    by_wave = rows.withColumn("_wave", div(F.col(CHUNK_START), wave_rows)).drop(CHUNK_START)
+    by_wave = rows.withColumn(CHUNK_START, div(F.col(CHUNK_START), wave_rows) * wave_rows)
     with scratch_folder(spark, "waves") as folder:
-        by_wave.write.partitionBy("_wave").parquet(folder)
-        names = [name for name in filesystem.list_names(spark, folder) if name.startswith("_wave=")]
-        for name in sorted(names, key=lambda name: int(name.removeprefix("_wave="))):
+        by_wave.write.partitionBy(CHUNK_START).parquet(folder)
+        names = [name for name in filesystem.list_names(spark, folder) if "=" in name]
+        for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
             yield deal_out(spark.read.schema(schema).parquet(f"{folder}/{name}"), POSITION, DIGEST)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklingo.operators.numbering import number_rows
-from sparklingo.queries import sql
 from sparklingo.session import materialize, work_folder
 from sparklingo.sources import publish, splits, uploads
 from sparklingo.sources.tables import TEXT_COLUMNS, read_table

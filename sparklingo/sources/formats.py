@@ -46,11 +46,8 @@ def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
 
 def with_file_order(rows: DataFrame, file_format: str = "parquet") -> DataFrame:
     """Add the `FILE_ORDER` columns to rows that come straight from files."""
+    file = rows.metadataColumn("_metadata")
     # Only Parquet tells a row's index. Elsewhere a task's counter rises along each file block.
-    record = (
-        F.col("_metadata.row_index")
-        if file_format == "parquet"
-        else F.monotonically_increasing_id()
-    )
-    order = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), record)
+    record = file["row_index"] if file_format == "parquet" else F.monotonically_increasing_id()
+    order = (file["file_path"], file["file_block_start"], record)
     return rows.withColumns(dict(zip(FILE_ORDER, order)))

@@ -16,7 +16,12 @@ cloudpickle.register_pickle_by_value(doubles)
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "1",
+        "spark.ui.showConsoleProgress": "false",
+    }
     # Four cores and, as on a cluster, a second try for a task that fails.
     session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -264,6 +264,14 @@ def test_all_input_columns_come_through_unchanged(spark, odd_dir, job):
     assert records(table.drop("problem_Vietnamese")) == records(rows.orderBy("row_id"))
 
 
+def test_everyday_column_names_do_not_clash_with_the_jobs_own(source, job):
+    names = ["_key", "_id", "position", "chunk_no", "status", "error", "n_rows", "a.b"]
+    rows = source.withColumns({name: F.lit(name) for name in names})
+    job.run(rows, start_chunk=1, stop_chunk=2)
+    table = job.run(rows, wave_rows=20).table()
+    assert records(table.drop("text_Vietnamese")) == records(rows.orderBy("id"))
+
+
 def test_an_empty_source_gives_an_empty_table(spark, job, tmp_path):
     table = translate_dataset(texts(spark, []), job, str(tmp_path / "out"))
     assert table.dtypes == [("id", "bigint"), ("text", "string"), ("text_Vietnamese", "string")]
