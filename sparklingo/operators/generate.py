@@ -13,6 +13,7 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,24 +83,24 @@ class ModelCall:
     def _answer_rows(self, call: Generate, lists: pa.Array, languages: pa.Array) -> pa.Array:
         """Gather the prompts of an Arrow batch, and put each reply where its prompt was."""
         prompts, sizes = lists.flatten(), _values(lists.value_lengths().fill_null(0))
-        is_sent = _values(prompts.is_valid())
-        row_of = np.repeat(np.arange(len(lists)), sizes)[is_sent]
-        texts, targets = _values(prompts.drop_null()), _values(languages)[row_of]
+        row_of = np.repeat(np.arange(len(lists)), sizes)
+        sent, starts = self._batches(prompts, row_of)
+        texts, targets = _values(prompts)[sent], _values(languages)[row_of[sent]]
         requests = list(map(Request, texts, targets, repeat(self.max_tokens)))
-        if self.batch_size is None:
-            starts = np.unique(row_of, return_index=True)[1]
-        else:
-            starts = range(0, len(requests), self.batch_size)
 
         replies = []
         for start, stop in pairwise([*starts, len(requests)]):
             replies += _call_isolated(call, requests[start:stop])
+        return _as_lists(list(map(self._outcome, texts, replies)), sent, sizes)
 
-        outcomes = list(map(self._outcome, texts, replies))
-        fields = [pa.array([outcome[at] for outcome in outcomes], pa.string()) for at in range(3)]
-        places = pa.array(is_sent.cumsum() - 1, mask=~is_sent)
-        placed = pa.StructArray.from_arrays(fields, Reply._fields).take(places)
-        return pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), placed)
+    def _batches(self, prompts: pa.Array, row_of: np.ndarray) -> tuple[np.ndarray, Sequence[int]]:
+        """The prompts to send, by index and in order, and where among them each batch starts."""
+        sent = np.flatnonzero(_values(prompts.is_valid()))
+        if self.batch_size is None:
+            return sent, np.unique(row_of[sent], return_index=True)[1]
+        # A model pads every prompt to the longest of its batch, so like goes with like.
+        by_length = np.argsort(_values(pc.binary_length(prompts))[sent], kind="stable")
+        return sent[by_length], range(0, len(sent), self.batch_size)
 
     def _outcome(self, prompt: str, reply: Reply) -> tuple[str | None, str | None, str | None]:
         text, error, detail = reply
@@ -136,5 +137,14 @@ def _call_isolated(call: Generate, requests: Sequence[Request]) -> Sequence[Repl
     return [reply for one in requests for reply in _call_isolated(call, [one])]
 
 
+def _as_lists(outcomes: list[tuple], places: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Lists of these sizes that, read end to end, hold the outcomes at `places` and else null."""
+    fields = [pa.array([outcome[at] for outcome in outcomes], pa.string()) for at in range(3)]
+    index = np.full(sizes.sum(), -1)
+    index[places] = np.arange(len(places))
+    flat = pa.StructArray.from_arrays(fields, Reply._fields).take(pa.array(index, mask=index < 0))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), flat)
+
+
 def _values(array: pa.Array) -> np.ndarray:
     return array.to_numpy(zero_copy_only=False)

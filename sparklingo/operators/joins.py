@@ -27,15 +27,15 @@ def skew_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step counts on the join's partitioning. An aggregate on the same keys, just before or after
-    the join, silently turns that off. Joining on the keys packed into one struct gives the join
-    shuffles of its own. A small side is still broadcast when Spark finds it under its threshold.
+    the join, silently turns that off. Null-safe keys are hashed differently from plain ones, so
+    they give the join shuffles of its own. A small side is still broadcast when Spark finds it
+    under its threshold.
     """
-    keys = [column(name) for name in on]
     if not nulls_match:
-        right = right.where(reduce(and_, (key.isNotNull() for key in keys)))
-    others = [column(name) for name in right.columns if name not in on]
-    packed = right.select(F.struct(*keys).alias("_join_key"), *others)
-    return left.join(packed, F.struct(*keys) == F.col("_join_key"), how).drop("_join_key")
+        right = right.where(reduce(and_, (column(name).isNotNull() for name in on)))
+    renamed = {name: f"_join_key_{index}" for index, name in enumerate(on)}
+    equal = reduce(and_, (column(ours).eqNullSafe(F.col(key)) for ours, key in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:

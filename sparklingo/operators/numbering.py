@@ -117,13 +117,15 @@ class _KeyRanges:
     """Sampled bounds on the key (group, order); range i runs from bound i - 1 up to bound i."""
 
     def __init__(self, df: DataFrame, group: list[Column], order: list[Column], n_rows: int):
-        self._group = _as_struct(group or [F.lit(0)])
-        self._key = F.struct(self._group.alias("group"), _as_struct(order).alias("order"))
+        group = group or [F.lit(0)]
+        # Spark compares a flat struct several times faster than a struct of structs.
+        self._group, self._key = _as_struct(group), _as_struct([*group, *order])
         keys = df.select(self._key.alias("key"))
         self._key_type = keys.schema["key"].dataType
+        self._group_type = self._key_type[: len(group)]
         wanted = max(task_count(df.sparkSession), math.ceil(n_rows / ROWS_PER_RANGE))
         n_ranges = min(wanted, n_rows // _MIN_ROWS_PER_RANGE, MAX_RANGES)
-        bounds = _sample_bounds(keys, n_rows, n_ranges)
+        bounds = _sample_bounds(keys, self._group_type.names, n_rows, n_ranges)
         self._bounds, self._groups = [row.key for row in bounds], [row.group for row in bounds]
         self.count = len(bounds) + 1
         self.one_key_fills_a_range = any(low == high for low, high in pairwise(self._bounds))
@@ -150,7 +152,7 @@ class _KeyRanges:
         """The rows before each range, and per weight what earlier ranges hold of a row's group."""
         if self.count == 1:
             return [0], [F.lit(0).cast("long")] * len(weights)
-        groups = _constants(self._groups, self._key_type["group"].dataType)
+        groups = _constants(self._groups, self._group_type)
         goes_on = F.get(groups, F.col(_RANGE)) == self._group
         tails = [F.sum(F.when(goes_on, weight)) for weight in weights]
         per_range = self.place(df).groupBy(_RANGE).agg(F.count("*"), *tails)
@@ -171,7 +173,7 @@ class _KeyRanges:
         return carried
 
 
-def _sample_bounds(keys: DataFrame, n_rows: int, n_ranges: int) -> list[Row]:
+def _sample_bounds(keys: DataFrame, group: list[str], n_rows: int, n_ranges: int) -> list[Row]:
     """Evenly spaced keys and their groups, as JSON, from about `_MAX_SAMPLES` keys at most."""
     if n_ranges <= 1:
         return []
@@ -183,10 +185,10 @@ def _sample_bounds(keys: DataFrame, n_rows: int, n_ranges: int) -> list[Row]:
     )
     return (
         sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .select(F.explode(bounds).alias("key"))
+        .select(F.inline(bounds))
         .select(
-            F.to_json("key", EXACT_JSON).alias("key"),
-            F.to_json("key.group", EXACT_JSON).alias("group"),
+            F.to_json(F.struct("*"), EXACT_JSON).alias("key"),
+            F.to_json(F.struct(*group), EXACT_JSON).alias("group"),
         )
         .collect()
     )

@@ -113,7 +113,7 @@ def merge_and_publish(
 
     accepted = skew_join(planned, refused, ["dataset"], "left_anti")
     rows = skew_join(old.saved, accepted, ["folder_id"])
-    merged = number_rows(rows, ["chunk_no", "row_no"], ["dataset"])
+    merged = number_rows(rows, ["chunk_no", "row_no", "folder_id"], ["dataset"])
     # Numbering leaves the rows sorted across tasks, so the shards need no sort of their own.
     ordered = merged.sortWithinPartitions("dataset", "position")
     cells = [name for name in old.saved.columns if name not in ("folder_id", "row_no", "row_id")]
@@ -141,7 +141,7 @@ def _refusals(source: DataFrame, planned: DataFrame, saved: DataFrame, size: int
         )
     )
     by_folders = planned.groupBy("dataset").agg(
-        F.count("*").alias("saved_chunks"),
+        F.count_distinct("chunk_no").alias("saved_chunks"),
         F.bool_or(F.isnull("trg_language")).alias("_unknown_run"),
         (F.min("trg_language") != F.max("trg_language")).alias("_mixed"),
     )

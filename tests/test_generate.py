@@ -30,6 +30,13 @@ def test_batches_are_filled_across_rows(spark, parrot):
     assert [len(batch) for batch in parrot.batches()] == [3, 3, 1]
 
 
+def test_prompts_of_similar_length_share_a_batch(spark, parrot):
+    df = texts(spark, ["long", "a", "wide", "b"]).coalesce(1)
+    generated = values(generate(df, "text", parrot, batch_size=2), "generated")
+    assert generated == ["long lung\n", "a e\n", "wide wodi\n", "b b\n"]
+    assert parrot.batches() == [["a", "b"], ["long", "wide"]]
+
+
 def test_a_worker_loads_the_model_once_for_all_its_tasks(spark, parrot):
     generate(texts(spark, ["a"] * 200).repartition(40), "text", parrot).collect()
     assert len(parrot.loads()) == len(set(parrot.loads())) < 40
