@@ -11,7 +11,7 @@ from sparklingo.functions.names import column
 from sparklingo.functions.text import has_content
 from sparklingo.operators.reshape import to_cells
 from sparklingo.operators.translate import Translator, check_columns, translate_text
-from sparklingo.session import materialize, task_count
+from sparklingo.session import deal_out, materialize, task_count
 
 
 def translate_distinct_once(
@@ -33,7 +33,7 @@ def translate_distinct_once(
     texts = cells.groupBy("text").agg(
         F.count("*").alias("_copies"), F.collect_set("_salt").alias("_salts")
     )
-    results = translate_text(texts.repartition(tasks), text, translator).select(
+    results = translate_text(deal_out(texts, text), text, translator).select(
         digest,
         "_salts",
         "translation",

@@ -56,6 +56,7 @@ def deal_out(df: DataFrame, *key: str | Column) -> DataFrame:
     """Share rows out evenly by a nearly unique `key`, ahead of work that costs far more than that.
 
     Adaptive execution sizes tasks by bytes, and would leave hours of model time to a few of them.
+    Going by key, and not in turn, sends a row to the same task when a lost stage is run again.
     """
     return df.repartition(task_count(df.sparkSession), *key)
 

@@ -6,11 +6,19 @@ import hashlib
 import json
 import re
 import uuid
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """A number of files, markers such as `_SUCCESS` included, and their size."""
+
+    n_files: int
+    n_bytes: int
+
+
 def folder_name(label: str, identity: object) -> str:
     """A portable folder name: a readable `label`, and a hash that tells identities apart."""
     readable = re.sub("[^A-Za-z0-9]+", "-", label)[-80:].strip("-") or "unnamed"
@@ -30,10 +38,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files of a folder."""
+def usage(spark: SparkSession, path: str) -> Usage:
+    """What a file or folder holds, found without passing its listing through Python."""
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

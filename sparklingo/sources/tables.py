@@ -71,10 +71,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     """
     path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    few_files = spread and len(table.inputFiles()) < cores
-    if few_files and filesystem.file_size(spark, path) < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores, table.columns[0])
-    return table
+    if not spread:
+        return table
+    n_files, n_bytes = filesystem.usage(spark, path)
+    fills_the_cores = max(n_files, n_bytes / _ROW_GROUP_BYTES) >= cores
+    return table if fills_the_cores else table.repartition(cores, table.columns[0])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -32,12 +32,12 @@ class Version:
     notes: Mapping[str, Any]
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """A folder of numbered writes, for one writer at a time and any number of readers."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._last_seen = 0
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
@@ -45,8 +45,8 @@ class VersionedFolder:
 
     def latest(self) -> Version | None:
         """The last finished write, if there is one."""
-        numbers = self._numbers()
-        return self.version(max(numbers)) if numbers else None
+        number = self._last_number()
+        return self.version(number) if number else None
 
     def version(self, number: int) -> Version:
         """The finished write with this number, counted from 1."""
@@ -64,7 +64,7 @@ class VersionedFolder:
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
         """Write `df` as the next version; `rows_per_file` of 0 sets no bound."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._last_number() + 1
         folder = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
         version = Version(number, f"{self.root}/{folder}", file_format, df.schema, notes or {})
         writer = formats.writer(df, file_format).option("maxRecordsPerFile", rows_per_file)
@@ -84,6 +84,13 @@ class VersionedFolder:
         reader = reader.option("ignoreCorruptFiles", skip_corrupt)
         return reader.load([version.path for version in versions])
 
+    def _last_number(self) -> int:
+        """Lists the markers only once, since a stream adds one with every batch."""
+        self._last_seen = self._last_seen or max(self._numbers(), default=0)
+        while filesystem.exists(self.spark, self._marker_path(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
     def _numbers(self) -> list[int]:
         names = filesystem.list_names(self.spark, f"{self.root}/_committed")
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparklingo.session import SHUFFLE_WIDTH, task_count
+from sparklingo.sources import filesystem
 
 
 def read_inbox(
@@ -25,15 +25,14 @@ def backfill(
 ) -> DataFrame:
     """Read the stored table at `path` as a stream of about `batches` batches.
 
-    A table of that many files is followed where it lies. A stream cannot take part of a file,
-    so a table of fewer is first delivered, unchanged, to the new folder `inbox`.
+    A table of more files than that is followed where it lies. A stream cannot take part of a
+    file, so any other is first delivered, unchanged, to the new folder `inbox`.
     """
-    reader = spark.read.schema(schema)
-    table = reader.parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
+    if filesystem.usage(spark, path).n_files <= batches:
+        table = spark.read.schema(schema).parquet(path)
         table.repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(inbox)
-        path, table = inbox, reader.parquet(inbox)
-    return read_inbox(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+        path = inbox
+    return read_inbox(spark, path, schema, max(1, filesystem.usage(spark, path).n_files // batches))
 
 
 def start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> StreamingQuery:

@@ -18,12 +18,14 @@ from sparklingo import (
     snapshot_dataset,
 )
 from sparklingo.queries import files
+from sparklingo.sources import filesystem
 from sparklingo.sources.formats import FILE_ORDER
 from sparklingo.sources.keyed import KeyedTable
 from sparklingo.sources.publish import save_table
 from sparklingo.sources.splits import SPLIT_FORMATS, SPLIT_KEY, read_saved_split
-from sparklingo.sources.tables import read_table
-from tests.frames import frame, plan_of, records, stored, texts, values, write_arrow
+from sparklingo.sources.tables import read_table, table_path
+from sparklingo.sources.versions import VersionedFolder
+from tests.frames import frame, plan_of, records, shuffles, stored, texts, values, write_arrow
 from tests.plain import ODD_TEXTS
 
 
@@ -104,6 +106,28 @@ def test_a_release_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_reader_sees_what_another_writer_commits(spark, tmp_path):
+    reader, writer = VersionedFolder(spark, str(tmp_path)), VersionedFolder(spark, str(tmp_path))
+    assert reader.latest() is None
+    for _ in range(2):
+        written = writer.commit(spark.range(1))
+        assert reader.latest() == written
+
+
+def test_a_marker_is_never_overwritten(spark, tmp_path):
+    filesystem.write_file(spark, str(tmp_path / "marker"), b"first")
+    with pytest.raises(FileExistsError):
+        filesystem.write_file(spark, str(tmp_path / "marker"), b"second")
+    assert filesystem.read_file(spark, str(tmp_path / "marker")) == b"first"
+
+
+def test_only_a_table_of_few_files_is_spread(spark, sample_dir, tmp_path):
+    documents = read_table(spark, sample_dir, "documents", spread=True)
+    assert shuffles(documents) == 1
+    documents.write.parquet(table_path(str(tmp_path), "documents"))
+    assert shuffles(read_table(spark, str(tmp_path), "documents", spread=True)) == 0
+
+
 @pytest.mark.parametrize("file_format", ["csv", "jsonl"])
 @pytest.mark.parametrize("columns", [["id", "text"], ["text", "id"]])
 def test_every_cell_survives_a_text_format(spark, tmp_path, file_format, columns):
