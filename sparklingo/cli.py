@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,7 +127,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel("ERROR" if options.warning_skip else "WARN")
     try:
         result = run(spark, options)
-    except (MissingSplitError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, MissingSplitError, ValueError) as error:
         print(f"sparklingo: {error}", file=sys.stderr)
         return EXIT_REJECTED
     result.report().orderBy("status").show()

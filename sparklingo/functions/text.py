@@ -38,7 +38,8 @@ def words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of words; null for null."""
-    return F.array_size(words(text)).cast("long")
+    # Extracting an empty group for each word spares copying the word.
+    return F.array_size(F.regexp_extract_all(text, F.lit(f"{NON_SPACE}+()"), 1)).cast("long")
 
 
 def pieces(text: Column, max_words: int) -> Column:

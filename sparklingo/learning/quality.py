@@ -30,7 +30,7 @@ def describe_candidates(pairs: DataFrame) -> DataFrame:
         return F.size(part) / F.greatest(F.size(whole), F.lit(1))
 
     def ends_sentence(text: Column) -> Column:
-        return text.rlike(r"[\p{P}&&[^,]]\z")
+        return F.right(text, F.lit(1)).rlike(r"(?!,)\p{P}")
 
     stated = F.array_distinct(numbers(source))
     signs = {

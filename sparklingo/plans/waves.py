@@ -19,6 +19,10 @@ from sparklingo.session import deal_out, scratch_folder
 from sparklingo.sources import filesystem
 from sparklingo.sources.formats import FILE_ORDER
 
+# With this share of the rows pending, the key ranges divide the work evenly enough. A smaller
+# share often lies in a few of them, such as the end of the table, and is shuffled once more.
+_NEARLY_ALL = 0.8
+
 
 class ChunkedSource:
     """Source rows with their `_digest`, `_position` and `_chunk_no`."""
@@ -51,16 +55,16 @@ class ChunkedSource:
         n_rows = self.n_rows if ledger is None else ledger.totals.pending_rows
         if not n_rows:
             return
-        if n_rows > wave_rows:
-            rows = self.rows() if ledger is None else self._pending(ledger, recount=True)
+        several = n_rows > wave_rows
+        rows = self.rows() if ledger is None else self._pending(ledger, recount=several)
+        if several:
             yield from _staged(rows, wave_rows)
-        elif ledger is None:
-            yield self.rows().drop(CHUNK_START)
+        elif n_rows >= _NEARLY_ALL * self.n_rows:
+            yield rows.drop(CHUNK_START)
         else:
-            # What is left often lies in a few key ranges, such as the end of the table.
-            yield deal_out(self._pending(ledger).drop(CHUNK_START), POSITION, DIGEST)
+            yield deal_out(rows.drop(CHUNK_START), POSITION, DIGEST)
 
-    def _pending(self, ledger: Ledger, *, recount: bool = False) -> DataFrame:
+    def _pending(self, ledger: Ledger, *, recount: bool) -> DataFrame:
         """The pending rows. With `recount`, `_chunk_start` counts only pending rows."""
         totals, key = ledger.totals, self._chunk_key
         start, stop = totals.pending_start, totals.pending_stop

@@ -79,12 +79,14 @@ FROM {sql.TRAIN_ROWS} WHERE chunk_no <> 1
 
 
 def rerun_failed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go on past a model that fails on long cells, then fill just the failed chunks in a rerun."""
-    job = train_job(work_folder(spark, "rerun"), dry_run(), on_error="chunk")
-    source = train_rows(spark, data_dir)
+    """Go on past a model that fails on long cells; publish once a rerun has filled the gaps."""
+    work, source = work_folder(spark, "rerun"), train_rows(spark, data_dir)
+    job = train_job(work, dry_run(), on_error="chunk")
     short_of_memory = dry_run(model=StandInModel(max_cell_chars=1000))
-    replace(job, translator=short_of_memory).run(source)
-    merged = with_plain_names(job.run(source).table(bookkeeping=True))
+    result = replace(job, translator=short_of_memory).run(source)
+    if result.missing_rows:
+        result = job.run(source)
+    merged = with_plain_names(result.publish(f"{work}/published", bookkeeping=True))
     return merged.select("row_id", "dataset", "chunk_no", "saved_by", *TRANSLATED)
 
 

@@ -43,10 +43,7 @@ def publish_dataset(
     The sort samples `df` first, and so computes it twice. Model calls belong in a table that is
     written beforehand, or in `finish`, which is applied once to the rows of each task.
     """
-    keys = [column(name) for name in order_by]
-    if folder_by:
-        df = df.withColumn(_FOLDER, _folder_name([column(name) for name in folder_by]))
-        keys.insert(0, F.col(_FOLDER))
+    keys = [column(name) for name in (*folder_by, *order_by)]
     if n_rows is None:
         ranges = df.repartitionByRange(*keys)
     else:
@@ -54,6 +51,9 @@ def publish_dataset(
         ranges = df.repartitionByRange(min(tasks, _MAX_TASKS), *keys)
     if finish:
         ranges = finish(ranges)
+    if folder_by:
+        ranges = ranges.withColumn(_FOLDER, _folder_name(keys[: len(folder_by)]))
+        keys.insert(0, F.col(_FOLDER))
     return VersionedFolder(df.sparkSession, destination).commit(
         ranges.sortWithinPartitions(*keys).drop(*drop),
         file_format=file_format,
@@ -102,5 +102,5 @@ def read_in_shard_order(spark: SparkSession, destination: str) -> DataFrame:
 def _folder_name(values: Sequence[Column]) -> Column:
     """A readable name that is valid on any file system; the hash keeps look-alikes apart."""
     texts = [value.cast("string") for value in values]
-    label = F.regexp_replace(F.concat_ws("-", *texts), "[^A-Za-z0-9-]+", "_")
+    label = F.regexp_replace(F.concat_ws("_", *texts), r"\W+", "_")
     return F.concat_ws("-", F.left(label, F.lit(60)), F.lower(F.hex(F.xxhash64(*texts))))

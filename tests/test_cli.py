@@ -70,6 +70,7 @@ def test_one_dataset_of_a_table_is_translated(spark, command, tmp_path, odd_dir)
     "mistake",
     [
         "--subset test",
+        "--table {templates}/nowhere",
         "--column_names nope",
         "--column_names problem problem",
         "--writer_batch_size 0",
