@@ -42,7 +42,8 @@ def parse_jsonl(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row per line that holds more than spaces and tabs, with `line_no` and the fields.
 
     A line is valid if it is exactly one strict JSON object whose declared fields are absent,
-    null or of the declared type. Other fields are ignored.
+    null or of the declared type. Other fields are ignored. Spark's parser also refuses a line
+    with a thousand levels of nesting, a thousand digits in a number or 20 MB in a string.
     """
     _check_types(fields)
     lines = _one_row_each(files, F.split(_content(), r"\r?\n"), "line_no")
@@ -60,6 +61,7 @@ def parse_jsonl(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     checks = [
         F.try_variant_get("_json", "$[1]", "string").eqNullSafe(seal),
         F.col("raw").rlike(r"\A\s*\{"),
+        ~_has_broken_escape(F.col("raw")),
         *(has_type(name, declared) for name, declared in fields.items()),
     ]
     values = {
@@ -125,6 +127,12 @@ def _one_row_each(files: DataFrame, records: Column, number: str) -> DataFrame:
     return rows.withColumn(number, F.col(number).cast("long") + 1)
 
 
+def _has_broken_escape(line: Column) -> Column:
+    """The JSON parser takes some letters outside ASCII for the hex digits of a Unicode escape."""
+    without_pairs = F.replace(line, F.lit("\\\\"), F.lit("_"))
+    return line.contains("\\u") & without_pairs.rlike(r"\\u(?!\p{XDigit}{4})")
+
+
 def _csv_fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

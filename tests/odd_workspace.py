@@ -56,6 +56,8 @@ ODD_JSON_LINES = [
     '{"solution": {"a": "b"}}',
     '{"problem": "raw\ttab"}',
     '{"problem": "\\x41"}',
+    '{"problem": "\\u004\u0131"}',
+    '{"problem": "\\\\underline"}',
     '{"other": NaN}',
     '{"id": 1} // note',
     '\r {"\\u0069d":\r2} \t',
