@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 
 class Request(NamedTuple):
@@ -25,17 +26,20 @@ class Reply(NamedTuple):
 Generate = Callable[[Sequence[Request]], Sequence[Reply]]
 
 
-class Model(Protocol):
+class Model(ABC):
     """A small, picklable description of a model; the weights are loaded on the workers."""
 
+    # Whether the raw text repeats the prompt before the completion.
+    echoes_prompt = True
+    # A rough guess for one worker. It decides only how often a job saves its progress.
+    cells_per_second = 0.5
+
     @property
+    @abstractmethod
     def fingerprint(self) -> str:
         """Covers everything that changes the output. Checkpoints are kept apart by it."""
 
-    @property
-    def echoes_prompt(self) -> bool:
-        """Whether the raw text repeats the prompt before the completion."""
-
+    @abstractmethod
     def load(self) -> Generate:
         """Load the model, once per worker, and return a function from requests to replies.
 

@@ -10,13 +10,14 @@ from typing import Any
 from pyspark import TaskContext
 
 from sparklingo.errors import OVER_BUDGET, TRUNCATED
-from sparklingo.models.base import Generate, Reply, Request
+from sparklingo.models.base import Generate, Model, Reply, Request
 
 QUANTIZATIONS = ("none", "8bit", "4bit")
+_NO_ROOM = Reply(None, OVER_BUDGET)
 
 
 @dataclass(frozen=True)
-class CausalLanguageModel:
+class CausalLanguageModel(Model):
     """A model by hub id or by a path that the executors can read, in FP16, 8-bit or 4-bit NF4.
 
     The executors need `torch`, `transformers` and `accelerate`, and `bitsandbytes` to quantize.
@@ -27,7 +28,7 @@ class CausalLanguageModel:
     model_id: str
     quantization: str = "none"
     decoding: Mapping[str, Any] = field(default_factory=dict)
-    echoes_prompt = True
+    cells_per_second: float = Model.cells_per_second
 
     def __post_init__(self) -> None:
         if self.quantization not in QUANTIZATIONS:
@@ -91,8 +92,8 @@ class _LoadedModel:
         fitting = [tokens for tokens, room in zip(encoded, rooms) if room > 0]
         completions = iter(self._complete(fitting, max(rooms)) if fitting else ())
         return [
-            self._reply(request, next(completions)[:room]) if room > 0 else Reply(None, OVER_BUDGET)
-            for request, room in zip(requests, rooms)
+            self._reply(request.prompt, tokens, next(completions)[:room]) if room > 0 else _NO_ROOM
+            for request, tokens, room in zip(requests, encoded, rooms)
         ]
 
     def _complete(self, prompts: list[list[int]], max_new_tokens: int) -> list[list[int]]:
@@ -103,10 +104,15 @@ class _LoadedModel:
         width = max(map(len, prompts))
         return [sequence[width:] for sequence in sequences.tolist()]
 
-    def _reply(self, request: Request, tokens: list[int]) -> Reply:
-        end = next((at for at, token in enumerate(tokens) if token in self._end_tokens), None)
-        completion = self._tokenizer.decode(
-            tokens[:end], skip_special_tokens=True, clean_up_tokenization_spaces=False
-        )
+    def _reply(self, prompt: str, prompt_tokens: list[int], new_tokens: list[int]) -> Reply:
+        end = next((at for at, token in enumerate(new_tokens) if token in self._end_tokens), None)
+        # Decoded alone, a completion loses its leading space in some vocabularies.
+        whole = self._decode(prompt_tokens + new_tokens[:end])
+        completion = whole[len(self._decode(prompt_tokens)) :]
         # The prompt is echoed as it was sent: decoding its tokens need not give it back exactly.
-        return Reply(request.prompt + completion, TRUNCATED if end is None else None)
+        return Reply(prompt + completion, TRUNCATED if end is None else None)
+
+    def _decode(self, tokens: list[int]) -> str:
+        return self._tokenizer.decode(
+            tokens, skip_special_tokens=True, clean_up_tokenization_spaces=False
+        )

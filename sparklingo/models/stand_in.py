@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from sparklingo.errors import TRUNCATED
 from sparklingo.functions.prompts import DEFAULT_TEMPLATE
-from sparklingo.models.base import Generate, Reply, Request
+from sparklingo.models.base import Generate, Model, Reply, Request
 
 STAND_IN = "stand-in"
 
+_CELLS_PER_SECOND = 10_000
 _NEXT_VOWEL = bytes.maketrans(b"aeiou", b"eioua")
 _BEFORE_CELL, _AFTER_CELL = DEFAULT_TEMPLATE.partition("{trg}")[2].split("{text}")
 
@@ -21,7 +22,7 @@ def shift_vowels(text: str) -> str:
 
 
 @dataclass(frozen=True)
-class StandInModel:
+class StandInModel(Model):
     """Answers the built-in prompt with its echo, the target language and the shifted cell.
 
     To rehearse failures, it can run out of memory on cells longer than `max_cell_chars`, and with
@@ -30,7 +31,7 @@ class StandInModel:
 
     max_cell_chars: int | None = None
     truncates: bool = False
-    echoes_prompt = True
+    cells_per_second = _CELLS_PER_SECOND
 
     @property
     def fingerprint(self) -> str:
@@ -56,7 +57,7 @@ class StandInModel:
 
 
 @dataclass(frozen=True)
-class ParrotModel:
+class ParrotModel(Model):
     """Answers any prompt with its echo and then the whole prompt again, shifted.
 
     Like a GPU that runs out of memory, it fails a whole batch for one prompt that is longer than
@@ -64,7 +65,7 @@ class ParrotModel:
     """
 
     max_prompt_chars: int | None = None
-    echoes_prompt = True
+    cells_per_second = _CELLS_PER_SECOND
     fingerprint = "parrot"
 
     def load(self) -> Generate:

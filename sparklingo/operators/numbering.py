@@ -26,10 +26,12 @@ from sparklingo.functions.names import column, div
 from sparklingo.session import materialize, task_count
 
 ROWS_PER_RANGE = 250_000
-MAX_RANGES = 50_000
 _MIN_ROWS_PER_RANGE = 4
-_SAMPLES_PER_RANGE = 100
-_MAX_SAMPLES = 1_000_000
+# With these numbers of samples, the size of a range varies by about 3% and 22%.
+_SAMPLES_PER_RANGE, _MIN_SAMPLES_PER_RANGE = 1_000, 20
+# One task sorts the sample, so it is bounded whatever the table, and with it the number of ranges.
+MAX_SAMPLES = 1_000_000
+MAX_SAMPLE_BYTES = 200_000_000
 # Options under which timestamps keep their microseconds in JSON.
 EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -75,12 +77,13 @@ class Numbering:
         self.n_rows = df.count()
         self._name, self._totals = name, dict(totals or {})
         self._group, self._order = _columns(within), _columns([*order_by, *tie_break])
-        ranges = _KeyRanges(df, self._group, _columns(order_by), self.n_rows)
+        ranges = _KeyRanges(df, self._group, _columns(order_by), self.n_rows, MAX_SAMPLES)
         if ranges.one_key_fills_a_range:
             # Copies are interchangeable, so any stored label may split them between ranges.
             df = materialize(df.withColumn(_COPY, F.monotonically_increasing_id()), "copies")
             self._order.append(F.col(_COPY))
-            ranges = _KeyRanges(df, self._group, self._order, self.n_rows)
+            max_samples = _samples_that_fit(df, [*self._group, *self._order])
+            ranges = _KeyRanges(df, self._group, self._order, self.n_rows, max_samples)
         self._df, self._ranges = df, ranges
         weights = [F.lit(1), *map(column, self._totals.values())]
         self._starts, self._carries = ranges.tally(df, weights)
@@ -116,7 +119,9 @@ class Numbering:
 class _KeyRanges:
     """Sampled bounds on the key (group, order); range i runs from bound i - 1 up to bound i."""
 
-    def __init__(self, df: DataFrame, group: list[Column], order: list[Column], n_rows: int):
+    def __init__(
+        self, df: DataFrame, group: list[Column], order: list[Column], n_rows: int, max_samples: int
+    ):
         group = group or [F.lit(0)]
         # Spark compares a flat struct several times faster than a struct of structs.
         self._group, self._key = _as_struct(group), _as_struct([*group, *order])
@@ -124,8 +129,9 @@ class _KeyRanges:
         self._key_type = keys.schema["key"].dataType
         self._group_type = self._key_type[: len(group)]
         wanted = max(task_count(df.sparkSession), math.ceil(n_rows / ROWS_PER_RANGE))
-        n_ranges = min(wanted, n_rows // _MIN_ROWS_PER_RANGE, MAX_RANGES)
-        bounds = _sample_bounds(keys, self._group_type.names, n_rows, n_ranges)
+        n_ranges = min(wanted, n_rows // _MIN_ROWS_PER_RANGE, max_samples // _MIN_SAMPLES_PER_RANGE)
+        share = min(n_ranges * _SAMPLES_PER_RANGE, max_samples, n_rows) / max(n_rows, 1)
+        bounds = _even_bounds(keys.sample(share, seed=0), self._group_type.names, n_ranges)
         self._bounds, self._groups = [row.key for row in bounds], [row.group for row in bounds]
         self.count = len(bounds) + 1
         self.one_key_fills_a_range = any(low == high for low, high in pairwise(self._bounds))
@@ -173,12 +179,16 @@ class _KeyRanges:
         return carried
 
 
-def _sample_bounds(keys: DataFrame, group: list[str], n_rows: int, n_ranges: int) -> list[Row]:
-    """Evenly spaced keys and their groups, as JSON, from about `_MAX_SAMPLES` keys at most."""
+def _samples_that_fit(df: DataFrame, key: list[Column]) -> int:
+    """How many keys a sample may hold, given that they can include whole texts."""
+    key_bytes = df.agg(F.avg(F.octet_length(F.to_json(_as_struct(key))))).first()[0]
+    return min(MAX_SAMPLES, int(MAX_SAMPLE_BYTES / key_bytes))
+
+
+def _even_bounds(sample: DataFrame, group: list[str], n_ranges: int) -> list[Row]:
+    """The keys that cut a sample into equal ranges, and their groups, both as JSON."""
     if n_ranges <= 1:
         return []
-    fraction = min(n_ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / n_rows
-    sample = keys.sample(min(fraction, 1.0), seed=0)
     bounds = F.transform(
         F.sequence(F.lit(1), F.lit(n_ranges - 1)),
         lambda at: F.get("keys", div(at.cast("long") * F.size("keys"), n_ranges).cast("int")),

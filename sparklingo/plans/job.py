@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import islice, takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklingo.errors import ColumnChoiceError
@@ -33,7 +34,8 @@ from sparklingo.sources.formats import FILE_ORDER
 
 logger = logging.getLogger(__name__)
 
-WAVE_ROWS_PER_TASK = 250_000
+# How long a wave is meant to take, unless its size is given.
+WAVE_SECONDS = 20 * 60
 ERROR_POLICIES = ("row", "chunk", "fail")
 # The run number of chunks that were translated elsewhere.
 ADOPTED = 0
@@ -90,7 +92,7 @@ class TranslationJob:
         columns to match them by. A chunk is kept, as run 0, if it has exactly the source's rows.
         """
         if wave_rows is None:
-            wave_rows = WAVE_ROWS_PER_TASK * task_count(source.sparkSession)
+            wave_rows = self.default_wave_rows(source.sparkSession)
         if start_chunk < 0 or wave_rows < 1:
             raise ValueError("The first chunk cannot be negative, and a wave needs a row.")
         chunked, checkpoint = self.chunk(source), self.checkpoint(source)
@@ -151,6 +153,11 @@ class TranslationJob:
         """The names of the translated columns."""
         return [self.translator.output_name(name) for name in self.columns]
 
+    def default_wave_rows(self, spark: SparkSession) -> int:
+        """The rows that all tasks together get through in about `WAVE_SECONDS`."""
+        cells = self.translator.model.cells_per_second * WAVE_SECONDS * task_count(spark)
+        return math.ceil(cells / max(len(self.columns), 1))
+
     def _adopted(self, offered: DataFrame, rows: DataFrame) -> DataFrame:
         """The offered rows as a wave. One that matches no source row spoils its chunk's digest."""
         key = [name for name in offered.columns if name not in self.outputs]

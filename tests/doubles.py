@@ -12,7 +12,7 @@ from sparklingo.models import Generate, Model, Reply, Request, StandInModel
 
 
 @dataclass(frozen=True)
-class RecordingModel:
+class RecordingModel(Model):
     """Wraps a model, and notes every load and every batch of prompts."""
 
     log: str
@@ -59,7 +59,7 @@ class RecordingModel:
 
 
 @dataclass(frozen=True)
-class ScriptedModel:
+class ScriptedModel(Model):
     """Answers each request as a function says."""
 
     answer: Callable[[Request], Reply]
@@ -71,12 +71,11 @@ class ScriptedModel:
 
 
 @dataclass(frozen=True)
-class CrashingModel:
+class CrashingModel(Model):
     """The stand-in, except that the first worker to be given `fatal_prompt` dies on the spot."""
 
     fatal_prompt: str
     crash_note: str
-    echoes_prompt = True
     fingerprint = "crashing"
 
     def load(self) -> Generate:
@@ -91,8 +90,7 @@ class CrashingModel:
         return crash_once
 
 
-class UnloadableModel:
-    echoes_prompt = True
+class UnloadableModel(Model):
     fingerprint = "unloadable"
 
     def load(self) -> Generate:

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sparklingo import (
+    CausalLanguageModel,
     ColumnChoiceError,
     IncompleteResultError,
     StandInModel,
@@ -112,6 +113,13 @@ def test_a_failed_cell_can_stop_the_run_without_costing_earlier_waves(source, jo
     assert statuses(job.run(source)) == ["skipped", "saved", "saved"]
 
 
+def test_a_slower_model_saves_its_progress_more_often(spark, job):
+    slow = with_translator(job, model=CausalLanguageModel("any", cells_per_second=0.1))
+    assert slow.default_wave_rows(spark) == 4 * 120
+    assert replace(slow, columns=["a", "b"]).default_wave_rows(spark) == 4 * 60
+    assert with_translator(job, model=StandInModel()).default_wave_rows(spark) > 10**6
+
+
 def test_a_lost_worker_loses_and_repeats_no_row(source, job, tmp_path):
     crashing = CrashingModel(plain.prompt(CELLS[25]), str(tmp_path / "crashed"))
     assert with_translator(job, model=crashing).run(source).table().collect() == TRANSLATED

@@ -7,6 +7,7 @@ import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from sparklingo import CausalLanguageModel, Reply, Request
@@ -23,7 +24,7 @@ class Batch(dict):
 
 
 class LetterTokenizer:
-    """One token per character."""
+    """One token per character. Like SentencePiece, it drops a leading space when decoding."""
 
     eos_token, eos_token_id, pad_token, pad_token_id = "</s>", END, None, PAD
 
@@ -35,7 +36,7 @@ class LetterTokenizer:
         return Batch(input_ids=[[PAD] * (width - len(ids)) + ids for ids in encoded["input_ids"]])
 
     def decode(self, tokens, **options):
-        return "".join(map(chr, tokens))
+        return "".join(map(chr, tokens)).removeprefix(" ")
 
 
 class ReversingNetwork:
@@ -86,6 +87,18 @@ def test_each_request_of_a_batch_is_held_to_its_own_limit(load_options):
     assert [generate([request])[0] for request in requests] == expected
 
 
+def test_spaces_at_the_start_of_prompt_and_completion_are_kept(load_options):
+    assert CausalLanguageModel("some/model").load()([Request(" ab ")]) == [Reply(" ab  ba ")]
+
+
+def test_the_weights_go_only_on_the_gpus_of_the_task(load_options, monkeypatch):
+    task = SimpleNamespace(resources=lambda: {"gpu": SimpleNamespace(addresses=["2"])})
+    monkeypatch.setattr(TaskContext, "get", lambda: task)
+    sys.modules["torch"].cuda = SimpleNamespace(mem_get_info=lambda device: (10 * device, 99))
+    CausalLanguageModel("some/model").load()
+    assert load_options["max_memory"] == {2: 20}
+
+
 def test_the_fingerprint_tells_models_precisions_and_decodings_apart():
     settings = [("a",), ("b",), ("a", "4bit"), ("a", "none", {"do_sample": False})]
     assert len({CausalLanguageModel(*given).fingerprint for given in settings}) == len(settings)

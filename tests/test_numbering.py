@@ -76,6 +76,15 @@ def test_identical_rows_are_shared_out_too(spark):
     assert largest_task_share(numbered) < 1 / 3
 
 
+def test_long_keys_make_for_a_smaller_sample_but_the_same_numbers(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "MAX_SAMPLE_BYTES", 50_000)
+    text = F.lpad(F.col("id").cast("string"), 1000, "0")
+    rows = spark.range(500).withColumns({"turn": F.lit(1), "text": text})
+    numbered = Numbering(rows, ["turn"], tie_break=["text"]).rows()
+    assert values(numbered, "position") == list(range(500))
+    assert set(values(numbered, F.spark_partition_id())) == {0, 1}
+
+
 def test_a_span_has_the_numbers_of_the_whole_table(spark, monkeypatch, grouped):
     monkeypatch.setattr(numbering, "ROWS_PER_RANGE", 50)
     prepared = Numbering(shuffled(spark, grouped), ["id"], ["g"])
