@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import chunk_count, chunk_name, column, div
@@ -102,7 +102,7 @@ def chunk_gaps(
     gap are left to sort. `done` lists a chunk at most once.
     """
 
-    def marks(df: DataFrame, opens, closes) -> DataFrame:
+    def marks(df: DataFrame, opens: Column, closes: Column) -> DataFrame:
         pair = [(opens, 1), (closes, -1)]
         both = [F.struct(at.cast("long").alias("at"), F.lit(by).alias("step")) for at, by in pair]
         return df.select(*within, "split_rows", F.inline(F.array(*both)))

@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a Hadoop glob."""
+    system, location = locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def usage(spark: SparkSession, path: str) -> Usage:
     """What a file or folder holds, found without passing its listing through Python."""
     system, location = locate(spark, path)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklingo.errors import MissingSplitError
@@ -52,21 +53,29 @@ def read_split(
     file_format: str = "parquet",
     schema: str | None = None,
 ) -> DataFrame:
-    """Read the files in `<root>/[<config>/]<split>/`, adding the `FILE_ORDER` columns.
+    """Read the files of one split below `<root>[/<config>]`, adding the `FILE_ORDER` columns.
+
+    They lie in a folder named after the split or, as in a dataset downloaded from a hub, are
+    named after it: `train.jsonl`, or `data/train-00000-of-00002.parquet`.
 
     A malformed record stops the read. Without `schema`, one is inferred from the files.
     A job reads its source several times, and only in Parquet can it read just the columns that
     it needs; for a large split in another format, use `snapshot_split`.
     """
-    path = "/".join(part for part in (root, config, split) if part is not None)
-    if not filesystem.exists(spark, path):
-        raise MissingSplitError(f"No split {split!r} at {path}.")
+    path = _find_split(spark, root if config is None else f"{root}/{config}", split)
     if file_format == "arrow":
         return read_arrow(spark, path, schema)
     rows = formats.reader(spark, file_format).load(path, schema=schema)
     return formats.with_file_order(rows, file_format)
 
 
+def _find_split(spark: SparkSession, root: str, split: str) -> str:
+    for folder, name in product((root, f"{root}/data"), (split, f"{split}-*", f"{split}.*")):
+        if filesystem.has_match(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    raise MissingSplitError(f"No split {split!r} at {root}.")
+
+
 def snapshot_dataset(
     table: DataFrame,
     destination: str,
@@ -123,7 +132,7 @@ def read_saved_split(
 def describe_splits(rows: DataFrame, text_columns: Sequence[str]) -> DataFrame:
     """Control totals per split of `dataset_rows`, by which a copy can be held to its source."""
 
-    def total(*sizes):
+    def total(*sizes: Column) -> Column:
         return F.sum(sum(F.coalesce(size.cast("long"), F.lit(0)) for size in sizes))
 
     return rows.groupBy(*SPLIT_KEY).agg(

@@ -76,6 +76,16 @@ def test_identical_rows_are_shared_out_too(spark):
     assert largest_task_share(numbered) < 1 / 3
 
 
+def test_numbers_stay_the_same_when_shuffle_output_is_lost(spark):
+    copies = spark.range(5000).select((F.col("id") % 2).alias("key"), "id").repartition(7)
+    numbered = number_rows(copies, ["key"])
+    before = numbered.collect()
+    # This is what Spark does on losing an executor; in local mode there is just the one.
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert numbered.collect() == before
+
+
 def test_long_keys_make_for_a_smaller_sample_but_the_same_numbers(spark, monkeypatch):
     monkeypatch.setattr(numbering, "MAX_SAMPLE_BYTES", 50_000)
     text = F.lpad(F.col("id").cast("string"), 1000, "0")

@@ -55,6 +55,13 @@ def test_a_split_is_read_in_the_order_of_its_files(spark, tmp_path, configure, f
     assert [row[0] for row in rows.orderBy(*FILE_ORDER).collect()] == cells
 
 
+@pytest.mark.parametrize("layout", ["{}.parquet", "data/{}-00000-of-00001.parquet", "data/{}/a"])
+def test_a_split_is_found_by_the_names_of_its_files(spark, tmp_path, layout):
+    for split in ("train", "train_small", "test"):
+        write_texts(tmp_path / layout.format(split), "parquet", [split])
+    assert [row.text for row in read_split(spark, str(tmp_path)).collect()] == ["train"]
+
+
 def test_arrow_files_keep_nested_values_and_leave_out_caches(spark, tmp_path):
     # The turn is made up for the test.
     columns = {"n": [1, None, 3], "chat": [[{"role": "user"}, None], [], None]}
