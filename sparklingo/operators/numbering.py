@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 
 from sparklingo.functions.names import column, div
 from sparklingo.session import materialize, task_count
+from sparklingo.sources.formats import EXACT_TIMES
 
 ROWS_PER_RANGE = 250_000
 _MIN_ROWS_PER_RANGE = 4
@@ -32,12 +33,6 @@ _SAMPLES_PER_RANGE, _MIN_SAMPLES_PER_RANGE = 1_000, 20
 # One task sorts the sample, so it is bounded whatever the table, and with it the number of ranges.
 MAX_SAMPLES = 1_000_000
 MAX_SAMPLE_BYTES = 200_000_000
-# Options under which timestamps keep their microseconds in JSON.
-EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
 _RANGE = "_range_no"
 _COPY = "_copy_no"
 
@@ -197,8 +192,8 @@ def _even_bounds(sample: DataFrame, group: list[str], n_ranges: int) -> list[Row
         sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
         .select(F.inline(bounds))
         .select(
-            F.to_json(F.struct("*"), EXACT_JSON).alias("key"),
-            F.to_json(F.struct(*group), EXACT_JSON).alias("group"),
+            F.to_json(F.struct("*"), EXACT_TIMES).alias("key"),
+            F.to_json(F.struct(*group), EXACT_TIMES).alias("group"),
         )
         .collect()
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import column
-from sparklingo.operators.numbering import EXACT_JSON
+from sparklingo.sources.formats import EXACT_TIMES
 from sparklingo.sources.versions import Version, VersionedFolder
 
 POSITION = "_position"
@@ -90,7 +90,7 @@ def row_digest(df: DataFrame) -> Column:
 
     def hashable(name: str, kind: str) -> Column:
         nested = "<" in kind or kind == "variant"
-        return F.to_json(column(name), EXACT_JSON) if nested else column(name)
+        return F.to_json(column(name), EXACT_TIMES) if nested else column(name)
 
     values = [hashable(name, kind) for name, kind in df.dtypes]
     # The hash skips nulls, so without the flags a value could move to its neighbour unnoticed.

@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from sparklingo.operators.reshape import to_cells
 from sparklingo.operators.translate import Translator, check_columns, translate_text
 from sparklingo.session import deal_out
+from sparklingo.sources import filesystem
 from sparklingo.sources.keyed import BATCH, KeyedTable
 
 KEPT, UPDATED, INSERTED, DELETED = "kept", "updated", "inserted", "deleted"
 
 
 class TranslationStore:
-    """Per row `key` and `column_name`: a `translation` into one language, and its source `text`."""
+    """Per row `key` and `column_name`: a `translation`, and the source `text` it was made from.
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = ("row_id",)):
-        self._key = list(key)
-        self._cell = [*key, "column_name"]
-        self._table = KeyedTable(spark, root, self._cell)
+    Each target language has its own table below `root`. The model may change between refreshes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, translator: Translator, key: Sequence[str]):
+        self._translator, self._key, self._cell = translator, list(key), [*key, "column_name"]
+        language = filesystem.folder_name(translator.trg, translator.trg)
+        self._table = KeyedTable(spark, f"{root}/{language}", self._cell)
 
     def seed(self, cells: DataFrame) -> None:
         """Start the store from translations made elsewhere, unless it exists already."""
@@ -32,15 +36,13 @@ class TranslationStore:
         """The cells now in the store, with the `error` of any that could not be translated."""
         return self._table.read().where(F.col("action") != DELETED).drop("action")
 
-    def refresh(
-        self, source: DataFrame, columns: Sequence[str], translator: Translator
-    ) -> DataFrame:
+    def refresh(self, source: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Merge the changes of `source` into the store, and return each cell with its `action`.
 
         Only inserted and updated cells reach the model, and only changes are written. A cell
         whose last translation failed is tried again, as an update.
         """
-        check_columns(source.schema, columns, translator)
+        check_columns(source.schema, columns, self._translator)
         current = to_cells(source, self._key, columns)
         if self._table.last_batch() is None:
             self.seed(current.limit(0).withColumn("translation", F.col("text")))
@@ -60,7 +62,7 @@ class TranslationStore:
             .where(F.col("action").isNotNull())
         )
         batch = self._table.last_batch() + 1
-        self._table.upsert(translate_text(changes, F.col("text"), translator), batch)
+        self._table.upsert(translate_text(changes, F.col("text"), self._translator), batch)
 
         changed = F.col(BATCH) == batch
         return (

@@ -45,9 +45,10 @@ FROM {sql.CELLS}
 def refresh_changed_cells(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Store what earlier runs translated, then bring it up to date with the edited source."""
     work = work or work_folder(spark, "refresh")
-    store, translator = TranslationStore(spark, f"{work}/store"), dry_run()
+    translator = dry_run()
+    store = TranslationStore(spark, f"{work}/store", translator, ["row_id"])
     store.seed(latest_translations(chunk_folders(spark, data_dir), TEXT_COLUMNS, translator.trg))
-    cells = store.refresh(read_table(spark, data_dir, "dataset_rows"), TEXT_COLUMNS, translator)
+    cells = store.refresh(read_table(spark, data_dir, "dataset_rows"), TEXT_COLUMNS)
     return cells.select("row_id", "column_name", "action", "translation")
 
 

@@ -12,6 +12,12 @@ FORMATS = tuple(_PROVIDERS)
 # The columns by which rows read from a folder sort into the order of its files.
 FILE_ORDER = ("_file", "_block", "_record")
 
+# Timestamps as text, with the microseconds that Spark's default formats drop.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 # RFC 4180 quoting. Spark's defaults escape with backslashes and trim edge white space.
 _CSV_OPTIONS = {
     "header": True,
@@ -20,7 +26,11 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"csv": {**_CSV_OPTIONS, "lineSep": "\n"}, "parquet": {"compression": "zstd"}}
+_WRITE_OPTIONS = {
+    "parquet": {"compression": "zstd"},
+    "jsonl": {**EXACT_TIMES, "ignoreNullFields": False},
+    "csv": {**EXACT_TIMES, **_CSV_OPTIONS, "lineSep": "\n"},
+}
 
 
 def _provider(file_format: str) -> str:
@@ -36,11 +46,13 @@ def writer(df: DataFrame, file_format: str) -> DataFrameWriter:
 
 def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     """A reader for what `writer` wrote, which stops at a malformed record."""
-    options = {"mode": "FAILFAST"}
+    options = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
     if file_format == "csv":
         # Spark turns any field equal to nullValue into null, quoted or not. With a value that
         # no file holds, only bare empty fields become null.
         options |= {**_CSV_OPTIONS, "multiLine": True, "nullValue": uuid.uuid4().hex}
+        # Otherwise a file with its columns in another order would be read as if it had not.
+        options["enforceSchema"] = False
     return spark.read.format(_provider(file_format)).options(**options)
 
 

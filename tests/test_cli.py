@@ -35,6 +35,12 @@ def test_a_folder_is_translated_through_a_snapshot_in_the_same_working_folder(co
     assert published(tmp_path) == [plain.translation(cell, "French") for cell in CELLS]
 
 
+def test_a_csv_file_is_translated_where_it_lies(command, tmp_path):
+    (tmp_path / "data" / "test.csv").write_text('id,problem\n9,"two\nlines"\n1,\n5,one\n')
+    assert command("--subset test --format csv") == 0
+    assert published(tmp_path) == ["[French] twu\nlonis", None, "[French] uni"]
+
+
 def test_a_result_with_gaps_is_published_only_on_request(command, tmp_path, capsys):
     assert command("--start_inter 2") == cli.EXIT_INCOMPLETE
     assert "4 of 5 rows are missing" in capsys.readouterr().err

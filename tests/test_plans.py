@@ -16,11 +16,11 @@ from tests.frames import frame, texts, values
 
 
 def test_a_refresh_pays_only_for_what_changed(spark, model, tmp_path):
-    store = TranslationStore(spark, str(tmp_path / "store"), ["id"])
+    store = TranslationStore(spark, str(tmp_path / "store"), dry_run(model=model), ["id"])
 
     def refresh(cells):
         source = frame(spark, "id long, text string", cells.items())
-        return values(store.refresh(source, ["text"], dry_run(model=model)), "action")
+        return values(store.refresh(source, ["text"]), "action")
 
     assert refresh({0: "same", 1: None, 2: "before", 3: "gone"}) == ["inserted"] * 4
     model.take_prompts()
@@ -31,11 +31,15 @@ def test_a_refresh_pays_only_for_what_changed(spark, model, tmp_path):
     assert values(store.read(), "translation") == list(map(plain.translation, edited.values()))
 
 
-def test_a_refresh_tries_a_failed_cell_again(spark, tmp_path):
-    store, source = TranslationStore(spark, str(tmp_path), ["id"]), texts(spark, ["a", "long"])
-    store.refresh(source, ["text"], dry_run(model=StandInModel(max_cell_chars=1)))
-    assert values(store.read(), "error") == [None, "backend_error"]
-    assert values(store.refresh(source, ["text"], dry_run()), "action") == ["kept", "updated"]
+def test_a_refresh_retries_failed_cells_and_keeps_languages_apart(spark, tmp_path):
+    def refresh(translator):
+        store = TranslationStore(spark, str(tmp_path), translator, ["id"])
+        return store.refresh(texts(spark, ["a", "long"]), ["text"])
+
+    short_of_memory = dry_run(model=StandInModel(max_cell_chars=1))
+    assert values(refresh(short_of_memory), "error") == [None, "backend_error"]
+    assert values(refresh(dry_run()), "action") == ["kept", "updated"]
+    assert values(refresh(dry_run(trg="French")), "action") == ["inserted"] * 2
 
 
 def test_only_cut_off_cells_go_on_to_a_larger_limit(spark, model, tmp_path):

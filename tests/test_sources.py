@@ -1,6 +1,8 @@
 """Reading splits, taking snapshots, publishing and upserting."""
 
 import json
+from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -70,7 +72,8 @@ def test_arrow_files_keep_nested_values_and_leave_out_caches(spark, tmp_path):
     rows = read_split(spark, str(tmp_path), file_format="arrow").drop(*FILE_ORDER)
     assert rows.toArrow().to_pydict() == columns
 
-    (tmp_path / "train" / "damaged.arrow").write_bytes(b"made-up damage")
+    # The damage is made up for the test.
+    (tmp_path / "train" / "damaged.arrow").write_bytes(b"not Arrow")
     with pytest.raises(PySparkException, match="Cannot read .*damaged.arrow"):
         read_split(spark, str(tmp_path), file_format="arrow", schema="n long").collect()
 
@@ -144,6 +147,22 @@ def test_every_cell_survives_a_text_format(spark, tmp_path, file_format, columns
     assert values(save_table(rows, str(tmp_path), file_format), "text") == cells
 
 
+@pytest.mark.parametrize("file_format", ["csv", "jsonl"])
+def test_other_values_survive_a_text_format_too(spark, tmp_path, file_format):
+    moment = datetime(2026, 3, 29, 1, 59, 59, 999_999)
+    schema = "at timestamp, local timestamp_ntz, score decimal(10,2), verified boolean"
+    rows = [(moment.replace(tzinfo=UTC), moment, Decimal("-0.10"), False), ()]
+    table = frame(spark, schema, rows).coalesce(1)
+    assert records(save_table(table, str(tmp_path), file_format)) == records(table)
+
+
+def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "train-0.csv").write_text("problem,solution\np,s\n")
+    (tmp_path / "train-1.csv").write_text("solution,problem\ns,p\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_split(spark, str(tmp_path), file_format="csv").collect()
+
+
 def test_a_snapshot_keeps_every_value_and_gives_each_split_alone(spark, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "dataset_rows")
     copy = snapshot_dataset(rows, str(tmp_path))

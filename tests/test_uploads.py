@@ -116,7 +116,7 @@ def test_very_long_cells_and_records_are_read_whole(spark):
 
 
 def test_bad_lines_are_set_aside_with_their_file_number_and_text(spark, tmp_path):
-    # The third line is cut off on purpose.
+    # The cut-off third line is made up for the test.
     lines = uploads.parse_jsonl(one_file(spark, '{}\n\n{"id": \r\n'), uploads.UPLOAD_FIELDS)
     assert uploads.quarantine(lines, "line_no", str(tmp_path)).collect() == [
         (1, "d", "default", "train", "f", 3, '{"id": ')
