@@ -22,6 +22,7 @@ CHUNK = ("run_id", "chunk_no")
 ROW = (*CHUNK, "row_id")
 CELL = (*ROW, "column_name")
 RECENCY = ("finished_at", "output_id")
+_SYSTEM = ("model_id", "quantization")
 
 
 def distinct_calls(calls: DataFrame, *columns: str | Column) -> DataFrame:
@@ -89,34 +90,15 @@ def speed_report(
     Calls are reduced to a count per latency, and the percentiles are read off its running
     total, so no task gathers the calls of a much-used model.
     """
-    system = ["model_id", "quantization"]
+    histogram = materialize(_calls_by_latency(calls, runs), "latencies")
     latency, n_calls = F.col("_latency"), F.col("_calls")
-    timed = ~call_failed() & (F.col("latency_ms") > 0)
-    measured = distinct_calls(
-        calls,
-        "run_id",
-        call_failed().alias("_failed"),
-        F.when(timed, F.col("latency_ms")).alias("_latency"),
-        F.when(timed, F.coalesce(F.length("source_text"), F.lit(0))).alias("_chars"),
-    )
-    histogram = materialize(
-        skew_join(measured, with_defaults(runs), ["run_id"])
-        .groupBy(*system, latency)
-        .agg(
-            F.count("*").alias("_calls"),
-            F.count_if("_failed").alias("_failed"),
-            F.count(latency).alias("_timed"),
-            F.sum("_chars").alias("_chars"),
-        ),
-        "latencies",
-    )
-    totals = histogram.groupBy(*system).agg(
+    totals = histogram.groupBy(*_SYSTEM).agg(
         F.sum(n_calls).alias("n_calls"),
         F.sum("_failed").alias("n_failed"),
         F.sum("_timed").alias("n_timed"),
         (F.sum("_chars") * 1000.0 / F.sum(latency * n_calls)).alias("chars_per_second"),
     )
-    ranked = number_rows(histogram, [latency], system, totals={"_faster": "_timed"})
+    ranked = number_rows(histogram, [latency], _SYSTEM, totals={"_faster": "_timed"})
 
     def percentile(percent: int) -> Column:
         reached = (F.col("_faster") + F.col("_timed")) * 100 >= F.col("n_timed") * percent
@@ -124,8 +106,30 @@ def speed_report(
 
     names = [f"p{percent}_ms" for percent in percents]
     return (
-        skew_join(ranked, totals, system)
+        skew_join(ranked, totals, _SYSTEM)
         .groupBy(*totals.columns)
         .agg(*(percentile(percent).alias(name) for percent, name in zip(percents, names)))
-        .select(*system, "n_calls", "n_failed", "n_timed", *names, "chars_per_second")
+        .select(*_SYSTEM, "n_calls", "n_failed", "n_timed", *names, "chars_per_second")
+    )
+
+
+def _calls_by_latency(calls: DataFrame, runs: DataFrame) -> DataFrame:
+    """Counts per system and latency, which is null for a call that failed or was not timed."""
+    timed = ~call_failed() & (F.col("latency_ms") > 0)
+    measured = distinct_calls(
+        calls,
+        "run_id",
+        call_failed().alias("_failed"),
+        F.when(timed, F.col("latency_ms")).alias("_latency"),
+        F.when(timed, F.zeroifnull(F.length("source_text"))).alias("_chars"),
+    )
+    return (
+        skew_join(measured, with_defaults(runs), ["run_id"])
+        .groupBy(*_SYSTEM, "_latency")
+        .agg(
+            F.count("*").alias("_calls"),
+            F.count_if("_failed").alias("_failed"),
+            F.count("_latency").alias("_timed"),
+            F.sum("_chars").alias("_chars"),
+        )
     )
