@@ -16,6 +16,7 @@ from sparklingo.functions.tokens import DEFAULT_MAX_TOKENS, Tokenizer, WordToken
 from sparklingo.operators.chunks import CHUNK_SIZE, assign_chunks
 from sparklingo.operators.reshape import to_cells
 from sparklingo.operators.translate import Translator
+from sparklingo.session import materialize
 
 PERMILLES = (500, 900, 990, 999)
 # Quantile ranks are off by at most one part in this many.
@@ -68,7 +69,7 @@ def preflight_report(
     )
     sums = [F.sum(name).alias(name) for name in per_row]
     per_chunk = (
-        assign_chunks(measured, order_by, within, chunk_size)
+        assign_chunks(materialize(measured, "row-costs"), order_by, within, chunk_size)
         .groupBy(*within, "chunk_no")
         .agg(F.bool_or("_at_risk").alias("_at_risk"), *sums)
     )

@@ -80,7 +80,8 @@ def publish_ordered_shards(
 def publish_text_formats(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Publish the text columns as JSON Lines and as CSV, and read both back cell for cell."""
     work = work or work_folder(spark, "text-formats")
-    rows = read_table(spark, data_dir, "dataset_rows").select("row_id", *TEXT_COLUMNS, "verified")
+    table = read_table(spark, data_dir, "dataset_rows", spread=True)
+    rows = table.select("row_id", *TEXT_COLUMNS, "verified")
     copies = (
         publish.save_table(rows, f"{work}/{name}", name).select(F.lit(name).alias("format"), "*")
         for name in ("jsonl", "csv")

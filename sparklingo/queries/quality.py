@@ -22,7 +22,7 @@ _TEST_SET = ("eval_segments", "eval_candidates")
 
 def repair_saved_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write saved rows anew without response markers and leaked prompts, and list each fix."""
-    saved = read_table(spark, data_dir, "chunk_rows")
+    saved = read_table(spark, data_dir, "chunk_rows", spread=True)
     rows = repair_saved_rows(saved, TEXT_COLUMNS, work_folder(spark, "repaired"))
     cells = to_cells(
         rows,
@@ -85,8 +85,8 @@ FROM {_JUDGED_CELLS} JOIN translation_runs USING (run_id) WHERE fault IS NOT NUL
 
 def check_numbers_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find saved translations in which the model lost, changed or added a number."""
-    cells = saved_cells(read_table(spark, data_dir, "chunk_rows"), _SAVED_ROW, TEXT_COLUMNS)
-    return checks.changed_numbers(cells, _SAVED_CELL)
+    saved = read_table(spark, data_dir, "chunk_rows", spread=True)
+    return checks.changed_numbers(saved_cells(saved, _SAVED_ROW, TEXT_COLUMNS), _SAVED_CELL)
 
 
 def _shared_sql(left: str, right: str) -> str:

@@ -54,6 +54,8 @@ SCHEMAS = {
 
 # The text columns of dataset_rows that runs translate.
 TEXT_COLUMNS = ("problem", "solution")
+# The tables whose id is more than their first column.
+_COMPOSITE_IDS = {"chunk_rows": ("folder_id", "row_no"), "conversations": ("conv_id", "turn")}
 # Parquet's usual row group, which one task has to read by itself.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -75,7 +77,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
         return table
     n_files, n_bytes = filesystem.usage(spark, path)
     fills_the_cores = max(n_files, n_bytes / _ROW_GROUP_BYTES) >= cores
-    return table if fills_the_cores else table.repartition(cores, table.columns[0])
+    key = _COMPOSITE_IDS.get(name, table.columns[:1])
+    return table if fills_the_cores else table.repartition(cores, *key)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
