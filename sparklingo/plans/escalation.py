@@ -13,7 +13,9 @@ from sparklingo.errors import OVER_BUDGET, TRUNCATED
 from sparklingo.functions.names import column
 from sparklingo.functions.text import has_content
 from sparklingo.operators.translate import Translator, check_columns, translate_text
+from sparklingo.plans.checkpoint import row_digest
 from sparklingo.session import task_count
+from sparklingo.sources import filesystem
 from sparklingo.sources.versions import VersionedFolder
 
 TOKEN_LIMITS = (200, 800, 3200, 12800)
@@ -29,8 +31,8 @@ def retry_truncated_cells(
     """Translate a column under each of `limits` in turn, sending on only what was cut off.
 
     Adds the translation, its `error`, the number of `attempts`, and `gave_up` for a cell that the
-    last limit still cuts off. Each attempt is saved below `work_dir`, which belongs to this one
-    table, and a rerun starts after the last saved attempt. Cut-off text is never returned.
+    last limit still cuts off. Each attempt is saved below `work_dir`, and a rerun on the same
+    rows starts after the last saved attempt. Cut-off text is never returned.
     """
     check_columns(df.schema, [text_column], translator)
     if not limits or list(limits) != sorted(set(limits)):
@@ -39,7 +41,7 @@ def retry_truncated_cells(
         raise ValueError("The compatibility rules keep cut-off text, so nothing would be retried.")
     spark, text = df.sparkSession, column(text_column)
 
-    finished, waiting, root = [], df, work_dir
+    finished, waiting, root = [], df, f"{work_dir}/{_folder_of(df)}"
     for attempt, limit in enumerate(limits, start=1):
         limited = replace(translator, max_tokens=limit)
         # An attempt depends on those before it, so its folder lies within theirs.
@@ -61,5 +63,11 @@ def retry_truncated_cells(
     )
 
 
+def _folder_of(df: DataFrame) -> str:
+    """A name that changes with any row, so that an edited table never gets older results."""
+    contents = df.agg(F.sum(row_digest(df).cast("decimal(38,0)"))).first()[0]
+    return filesystem.folder_name("rows", [df.dtypes, str(contents)])
+
+
 def _is_cut_off() -> Column:
     return F.col("error").isNotNull() & F.col("error").isin(TRUNCATED, OVER_BUDGET)

@@ -66,6 +66,12 @@ def test_rising_limits_stop_once_no_cell_is_left(spark, tmp_path):
         retry_truncated_cells(texts(spark, []), "text", dry_run(), str(tmp_path), (800, 200))
 
 
+def test_saved_attempts_are_not_reused_for_an_edited_table(spark, tmp_path):
+    for cell in ("before", "after"):
+        found = retry_truncated_cells(texts(spark, [cell]), "text", dry_run(), str(tmp_path))
+        assert values(found, "text_Vietnamese") == [plain.translation(cell)]
+
+
 def test_equal_requests_are_served_once_and_idle_ones_listed(spark, model, tmp_path):
     rows = frame(spark, SCHEMAS["dataset_rows"], [(1, "d", "default", "train", "cat", "dog")])
     requests = [

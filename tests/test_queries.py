@@ -1,5 +1,7 @@
 """Every ready-made query whose result SQL can state, held against that SQL in DuckDB."""
 
+import re
+
 import pytest
 
 from sparklingo.queries import (
@@ -15,6 +17,10 @@ from sparklingo.queries import (
     streams,
 )
 from tests.compare import assert_matches_sql, run_sql
+from tests.frames import plan_of
+
+# Pairing all rows, and calling Python row by row.
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 STATEMENTS = {
     jobs.translate_train_splits: jobs.TRANSLATED_TRAIN_SPLITS_SQL,
@@ -75,8 +81,13 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_sql(spark, data_dir, odd_dir, query):
+    result = query(spark, data_dir)
+    plan = plan_of(result)
+    assert not re.search(UNSCALABLE_STEPS, plan)
+    # In the odd workspace a step may be counted at so few rows that one task is right.
+    assert "SinglePartition" not in plan or data_dir == odd_dir
+    assert_matches_sql(result, STATEMENTS[query], data_dir)
 
 
 def test_the_odd_workspace_gives_every_statement_something_to_find(odd_dir):

@@ -174,6 +174,17 @@ def test_a_snapshot_keeps_every_value_and_gives_each_split_alone(spark, odd_dir,
         assert alone.count() == require_split(rows, split).count()
 
 
+def test_each_folder_of_a_snapshot_holds_one_split_in_order(spark, odd_dir, tmp_path):
+    snapshot_dataset(read_table(spark, odd_dir, "dataset_rows"), str(tmp_path))
+    folders = list(tmp_path.glob("v*/shard_group=*"))
+    assert len(folders) == 4
+    for folder in folders:
+        shards = pa.concat_tables(map(pq.read_table, sorted(folder.glob("*.parquet"))))
+        keys = [[row[name] for name in (*SPLIT_KEY, "row_id")] for row in shards.to_pylist()]
+        assert keys == sorted(keys)
+        assert len({tuple(key[1:3]) for key in keys}) == 1
+
+
 def test_a_complete_snapshot_is_reused_and_a_failed_one_redone(spark, tmp_path):
     def rows(text):
         schema = "dataset string, config string, split string, row_id long, text string"

@@ -94,6 +94,17 @@ def test_translating_uploads_again_adds_no_row_twice(spark, odd_dir, tmp_path):
     assert read_published(spark, str(tmp_path / "quarantine")).count() == n_lines - len(first)
 
 
+def test_translated_lines_are_written_in_source_order(spark, odd_dir, tmp_path):
+    n_lines = jobs.translate_uploaded_files(spark, odd_dir, str(tmp_path)).count()
+    for folder in tmp_path.glob("published/v*/shard_group=*"):
+        content = b"".join(shard.read_bytes() for shard in sorted(folder.glob("*.json")))
+        lines = [json.loads(line) for line in content.splitlines()]
+        places = [(line["dataset"], line["file_name"], line["line_no"]) for line in lines]
+        assert places == sorted(places)
+        n_lines -= len(lines)
+    assert n_lines == 0
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a,"\r\n\\ 1', max_size=6), max_size=4), min_size=30))
 def test_any_well_quoted_csv_is_read_as_python_reads_it(spark, rows):
