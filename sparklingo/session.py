@@ -9,6 +9,7 @@ import weakref
 import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -16,7 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from sparklingo.sources import filesystem
 
+# Spark's default of 10,000 rows makes Arrow batches of many megabytes out of long texts. Those
+# swell the socket buffers between JVM and worker until, on some kernels, the exchange stalls.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(512 * 1024)}
 SETTINGS = {
+    **SMALL_BATCHES,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -30,12 +35,12 @@ SETTINGS = {
 }
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
-# Spark's default of 10,000 rows makes Arrow batches of many megabytes out of prompts. Those swell
-# the socket buffers between JVM and worker until, on some kernels, the exchange stalls for good.
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 512 * 1024
+# Once a table is written nothing reads the shuffles that made it, so their disk can be freed.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 _contexts_with_package = weakref.WeakSet()
+_application_folders = weakref.WeakKeyDictionary()
 
 
 def build_session(
@@ -61,16 +66,22 @@ def deal_out(df: DataFrame, *key: str | Column) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *key)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those `settings` that the session has not chosen itself."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder that every executor can reach, below `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="sparklingo-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """Name a new folder below `spark.checkpoint.dir`, which lasts as long as the application."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -80,21 +91,39 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = filesystem.locate(spark, folder)
-        system.delete(location, True)
+        _remove(spark, folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Own the tables that `materialize` writes inside a block, and remove them when it ends."""
+    owned: list[str] = []
+    token = _scratch_tables.set(owned)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for folder in owned:
+            _remove(spark, folder)
+
 
+def materialize(df: DataFrame, label: str, *, keep: bool = False) -> DataFrame:
+    """Compute `df` once into a table in the shared folder, where it outlives any executor.
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` once into a table in the shared folder, where it outlives any executor."""
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    The table belongs to the innermost `scratch_tables` block. Outside any, or with `keep`, it
+    stays until the application ends.
+    """
+    spark, owner = df.sparkSession, _scratch_tables.get()
+    path = work_folder(spark, label)
+    if owner is not None and not keep:
+        owner.append(path)
+    with default_settings(spark, SMALL_BATCHES | _FREE_SHUFFLES):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package, and bound their batches unless the session does."""
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    """Let Python workers import this package."""
     context = spark.sparkContext
     if context in _contexts_with_package:
         return
@@ -106,6 +135,27 @@ def prepare_workers(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder; Hadoop removes it when the JVM exits."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    folders = _application_folders.setdefault(context, {})
+    if shared not in folders:
+        root = (shared or tempfile.gettempdir()).rstrip("/")
+        system, location = filesystem.locate(spark, f"{root}/sparklingo-{uuid.uuid4().hex}")
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        folders[shared] = location.toString()
+    return folders[shared]
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = filesystem.locate(spark, folder)
+    system.delete(location, True)
+
+
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -65,14 +65,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read one table with its declared schema.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False, schema: str = ""
+) -> DataFrame:
+    """Read one table with its declared schema, or with `schema` if it is not listed here.
 
     Pass `spread` ahead of work that costs far more than reading. A table too small to give
     every core a share of the scan is then dealt out by its id; a larger one is not shuffled.
     """
     path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spark.read.schema(schema or SCHEMAS[name]).parquet(path)
     if not spread:
         return table
     n_files, n_bytes = filesystem.usage(spark, path)

@@ -1,33 +1,64 @@
-"""Where intermediate tables go, and which session settings the library touches."""
+"""Where intermediate tables go, who removes them, and which settings the library touches."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from sparklingo.session import prepare_workers, work_folder
+from sparklingo.session import (
+    default_settings,
+    materialize,
+    prepare_workers,
+    scratch_tables,
+    work_folder,
+)
 
 ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def on_a_cluster(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+@pytest.fixture
+def session(spark, tmp_path):
+    """The test session as it would be had the cluster named `tmp_path` its shared folder."""
+    return SimpleNamespace(
+        conf={"spark.checkpoint.dir": f"file://{tmp_path}/"},
+        sparkContext=spark.sparkContext,
+        _jvm=spark._jvm,
+        _jsc=spark._jsc,
+    )
 
 
-def test_work_folders_are_new_and_lie_in_the_shared_folder():
-    session = on_a_cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+def test_work_folders_are_new_and_lie_in_the_shared_folder(session, tmp_path):
     first, second = work_folder(session, "step"), work_folder(session, "step")
-    assert first.startswith("hdfs:///shared/step-")
+    (own,) = tmp_path.iterdir()
+    assert first.startswith(f"file:{own}/step-")
     assert first != second
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        work_folder(on_a_cluster({}), "step")
+        work_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_scratch_tables_go_with_their_block_unless_they_are_kept(spark):
+    with scratch_tables(spark):
+        step = materialize(spark.range(3), "step")
+        result = materialize(step, "result", keep=True)
+    assert result.count() == 3
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        step.collect()
 
 
 @pytest.mark.parametrize(("chosen", "used"), [(None, "524288"), ("2097152", "2097152")])
-def test_arrow_batches_are_bounded_unless_the_session_has_chosen(spark, configure, chosen, used):
+def test_defaults_yield_to_the_session_and_end_with_their_block(spark, configure, chosen, used):
     configure({ARROW_BATCH: chosen})
+    with default_settings(spark, {ARROW_BATCH: "524288"}):
+        assert spark.conf.get(ARROW_BATCH) == used
+    assert spark.conf.get(ARROW_BATCH, None) == chosen
+
+
+def test_preparing_workers_and_writing_tables_leave_the_settings_alone(spark, configure):
+    configure({ARROW_BATCH: None})
+    before = spark.conf.getAll
     prepare_workers(spark)
-    assert spark.conf.get(ARROW_BATCH) == used
+    materialize(spark.range(3), "step")
+    assert spark.conf.getAll == before
