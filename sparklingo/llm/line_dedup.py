@@ -1,7 +1,7 @@
 """Deleting runs of lines that occur earlier in the corpus, by winnowing (Schleimer et al., 2003).
 
-A *window* is the shortest run from some line on that is long enough to count as a repeat. Its
-line with the smallest hash is a *fingerprint*. Equal windows choose the same line, so every
+A *window* is the shortest run from or up to some line that is long enough to count as a repeat.
+Its line with the smallest hash is a *fingerprint*. Equal windows choose the same line, so every
 repeated run is certain to share a fingerprint with its earlier copy, and only fingerprints are
 joined. Each carries the hashes of the lines around it, along which a match is extended both ways.
 Neighbouring fingerprints are at most a window apart, so their matches chain into the whole run.
@@ -12,6 +12,8 @@ a line that a third of the corpus has costs no more than any other.
 
 from __future__ import annotations
 
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,37 +69,38 @@ def _fingerprints(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame
         F.transform("lines", lambda line: F.length(line)).alias("lengths"),
     )
 
-    def grow(run: Column, length: Column) -> Column:
-        longer = F.array(run[0] + 1, run[1] + length)
-        return F.when(run[1] < min_chars, longer).otherwise(run)
-
-    def window(_: Column, start: Column) -> Column:
-        def choose(run: Column) -> Column:
-            inside = F.slice(hashes, start + 1, run[0])
-            back = (F.array_position(inside, F.array_min(inside)) - 1).cast("int")
-            found = F.struct(
-                (start + back).alias("at"), back.alias("back"), (run[0] - back - 1).alias("ahead")
-            )
-            return F.when((run[0] >= min_lines) | (run[1] >= min_chars), found)
-
-        return F.aggregate(F.slice(lengths, start + 1, min_lines), F.lit([0, 0]), grow, choose)
-
-    def chosen(windows: Column) -> Column:
-        def with_context(at: Column) -> Column:
-            first = F.greatest(at - min_lines + 1, F.lit(0))
-            nearby = F.slice(windows, first + 1, at - first + 1)
-            return F.struct(
-                at.alias("at"),
-                F.get(hashes, at).alias("hash"),
-                F.reverse(F.slice(hashes, first + 1, at - first)).alias("before"),
-                F.slice(hashes, at + 2, min_lines - 1).alias("after"),
-                F.filter(nearby, lambda window: window["at"] == at).alias("windows"),
-            )
-
-        return F.transform(F.array_distinct(F.array_compact(windows["at"])), with_context)
-
-    found = F.inline_outer(let(F.transform(hashes, window), chosen))
-    return lines.select("doc", "text_key", found).where("hash IS NOT NULL")
+    def chooses(window: Column, at: Column) -> Column:
+        first, last = at - window["back"], at + window["ahead"]
+        n_lines = last - first + 1
+        inside = F.slice(hashes, first + 1, n_lines)
+
+        def is_just_long_enough(chars: Column) -> Column:
+            shortened = chars - F.greatest(lengths[first], lengths[last])
+            return ((n_lines == min_lines) | (chars >= min_chars)) & (shortened < min_chars)
+
+        is_minimum = F.array_position(inside, F.array_min(inside)) == window["back"] + 1
+        counts = F.aggregate(F.slice(lengths, first + 1, n_lines), F.lit(0), add, is_just_long_enough)
+        return F.when((first >= 0) & (last < F.size(hashes)), is_minimum & counts)
+
+    def fingerprint(own: Column, at: Column) -> Column:
+        first = F.greatest(at - min_lines + 1, F.lit(0))
+        return F.struct(
+            at.alias("at"),
+            own.alias("hash"),
+            F.reverse(F.slice(hashes, first + 1, at - first)).alias("before"),
+            F.slice(hashes, at + 2, min_lines - 1).alias("after"),
+            F.filter(_window_shapes(min_lines), lambda window: chooses(window, at)).alias("windows"),
+        )
+
+    chosen = F.filter(F.transform(hashes, fingerprint), lambda line: F.size(line["windows"]) > 0)
+    return lines.select("doc", "text_key", F.inline_outer(chosen)).where("hash IS NOT NULL")
+
+
+def _window_shapes(min_lines: int) -> Column:
+    """Every way in which a window can lie around one of its lines."""
+    shapes = [(back, ahead) for back in range(min_lines) for ahead in range(min_lines - back)]
+    written = (f"named_struct('back', {back}, 'ahead', {ahead})" for back, ahead in shapes)
+    return F.expr(f"array({', '.join(written)})")
 
 
 def _repeated_runs(prints: DataFrame) -> DataFrame:
