@@ -33,9 +33,8 @@ _UNPLACED = -1
 class SlotMap:
     """The shard of each virtual slot.
 
-    Records are hashed by their text, so equal texts lie together. A slot that would alone
-    overfill a shard, as a huge group of copies does, is `scattered`: its records are hashed by
-    their id as well.
+    Records are hashed by their text, so equal texts lie together. Only a text whose copies would
+    alone overfill a shard is listed, by its hash, as `scattered`: those are hashed by id as well.
     """
 
     n_shards: int
@@ -51,10 +50,10 @@ class SlotMap:
 
     def slot(self) -> Column:
         """The virtual slot of a row."""
-        n_slots, by_text = F.lit(len(self.shards)), F.xxhash64("text")
-        home, elsewhere = F.pmod(by_text, n_slots), F.pmod(F.xxhash64("doc_id", by_text), n_slots)
-        is_scattered = F.array_contains(_constants(self.scattered), home)
-        return F.when(is_scattered, elsewhere).otherwise(home).cast("int")
+        by_text = F.xxhash64("text")
+        is_scattered = F.array_contains(_constants(self.scattered), by_text)
+        key = F.when(is_scattered, F.xxhash64("doc_id", by_text)).otherwise(by_text)
+        return F.pmod(key, F.lit(len(self.shards))).cast("int")
 
     def rebalanced(self, documents: DataFrame, n_shards: int) -> SlotMap:
         """This map, edited so that `documents` fill `n_shards` shards with near equal bytes."""
@@ -62,9 +61,12 @@ class SlotMap:
             raise ValueError("There must be a shard, and no more shards than slots.")
         slot_map, (counts, sizes) = self, self._tally(documents)
         fair = sum(sizes) / n_shards
-        heavy = {slot for slot, size in enumerate(sizes) if size > fair and counts[slot] > 1}
-        if heavy - set(self.scattered):
-            slot_map = replace(self, scattered=tuple(sorted({*self.scattered, *heavy})))
+        heavy = [slot for slot, size in enumerate(sizes) if size > fair and counts[slot] > 1]
+        if heavy:
+            texts = documents.where(self.slot().isin(heavy)).groupBy(F.xxhash64("text"))
+            too_many = texts.agg(F.sum(_size()).alias("size")).where(F.col("size") > fair).collect()
+            scattered = {*self.scattered, *(text_hash for text_hash, _ in too_many)}
+            slot_map = replace(self, scattered=tuple(sorted(scattered)))
             sizes = slot_map._tally(documents)[1]
         return replace(slot_map, n_shards=n_shards, shards=_balance(self.shards, sizes, n_shards))
 
