@@ -2,77 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import column
 from sparklingo.functions.text import has_content
-from sparklingo.session import deal_out
+from sparklingo.operators.joins import skew_join
+from sparklingo.session import deal_out, materialize
 
-# The model holds this many weights for each language, so it takes 130 MB at the very most.
-_PIECE_SLOTS = 1 << 15
-MAX_LANGUAGES = 500
 # Words in pieces of four letters, and single letters of the caseless scripts, many of which are
 # written without spaces.
 _PIECE = r"\p{Lo}|\p{L}{1,4}"
+_SMOOTHING = 0.1
+_TEXT_KEY = "_text_key"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LanguageDetector:
-    """Naive Bayes on hashed word pieces, which takes one pass and bears some wrong labels."""
+    """Naive Bayes on word pieces, which takes one pass and bears some wrong labels.
 
-    languages: Sequence[str]
-    classifier: NaiveBayesModel | None
+    The model is two tables and is applied by joins, so it can hold any number of languages.
+    `pieces` has the weight of each piece in each language that has it, and `languages` each one's
+    prior and what every piece costs there. `commonest` is None if nothing was learnt.
+    """
+
+    pieces: DataFrame
+    languages: DataFrame
+    commonest: str | None
 
     @classmethod
     def fit(cls, df: DataFrame, text_column: str, label_column: str) -> LanguageDetector:
         """Learn from the rows that have both a label and a text that is not blank.
 
         Equal examples count once, or a stock text would drown out the rest of its language.
-        Should there be more labels than `MAX_LANGUAGES`, the rarest are taken for noise.
         """
-        text, label = column(text_column), column(label_column)
-        examples = df.where(has_content(text) & label.isNotNull()).select(text, label)
-        counts = examples.groupBy(label).agg(F.count("*").alias("_examples"))
-        commonest = counts.orderBy(F.desc("_examples"), label).take(MAX_LANGUAGES)
-        languages = sorted(row[0] for row in commonest)
-        if not languages:
-            return cls(languages, None)
-        distinct = deal_out(examples.where(label.isin(languages)).distinct(), text)
-        training = _with_pieces(distinct, text_column).select(
-            "_features", (F.array_position(F.lit(languages), label) - 1).alias("label")
-        )
-        bayes = NaiveBayes(
-            featuresCol="_features",
-            predictionCol="_language",
-            probabilityCol="",
-            rawPredictionCol="",
-            smoothing=0.1,
+        text, label = column(text_column).alias("text"), column(label_column).alias("language")
+        examples = df.select(text, label).where(has_content(F.col("text")) & F.isnotnull("language"))
+        # The empty piece, which every example has once, counts the examples.
+        found = F.explode(F.array_append(_pieces(F.col("text")), "")).alias("piece")
+        pieces = deal_out(examples.distinct(), "text").select("language", found)
+        counts = materialize(pieces.groupBy("piece", "language").count(), "piece-counts")
+
+        is_piece, count = F.col("piece") != "", F.col("count")
+        n_distinct = counts.select("piece").distinct().count()
+        total = F.zeroifnull(F.sum(F.when(is_piece, count)))
+        languages = counts.groupBy("language").agg(
+            _fixed_log(F.sum(F.when(~is_piece, count))).alias("prior"),
+            _fixed_log(total / _SMOOTHING + n_distinct).alias("cost"),
         )
-        return cls(languages, bayes.fit(training))
+        languages = materialize(languages, "languages")
+        commonest = languages.orderBy(F.desc("prior"), "language").first()
+        weights = counts.where(is_piece).withColumn("weight", _fixed_log(count / _SMOOTHING + 1))
+        return cls(weights.drop("count"), languages, commonest and commonest.language)
 
     def predict(self, df: DataFrame, text_column: str, name: str = "src_language") -> DataFrame:
-        """Add the language as `name`; null for a blank text, or if nothing was learnt."""
-        if self.classifier is None:
-            return df.withColumn(name, F.lit(None).cast("string"))
-        language = F.lit(list(self.languages))[F.col("_language").cast("int")]
+        """Add the language as `name`; null for a blank text, or if nothing was learnt.
+
+        It is the likeliest of those that share a piece with the text, or else the commonest.
+        """
+        text = column(text_column)
+        keyed = df.withColumn(_TEXT_KEY, F.xxhash64(text))
+        texts = deal_out(keyed.select(_TEXT_KEY, text.alias("text")).distinct(), _TEXT_KEY)
+        found = texts.select(_TEXT_KEY, _pieces(F.col("text")).alias("pieces")).select(
+            _TEXT_KEY, F.size("pieces").alias("n_pieces"), F.explode_outer("pieces").alias("piece")
+        )
+        shared = (
+            skew_join(found, self.pieces, ["piece"])
+            .groupBy(_TEXT_KEY, "n_pieces", "language")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        score = F.col("prior") + F.col("weight") - F.col("n_pieces") * F.col("cost")
+        best = (
+            skew_join(shared, self.languages, ["language"])
+            .groupBy(_TEXT_KEY)
+            .agg(F.max(F.struct(score, "language"))["language"].alias("_language"))
+        )
+        language = F.coalesce("_language", F.lit(self.commonest))
         return (
-            self.classifier.transform(_with_pieces(df, text_column))
-            .withColumn(name, F.when(has_content(column(text_column)), language))
-            .drop("_features", "_language")
+            skew_join(keyed, best, [_TEXT_KEY], "left")
+            .withColumn(name, F.when(has_content(text), language))
+            .drop(_TEXT_KEY, "_language")
         )
 
 
-def _with_pieces(df: DataFrame, text_column: str) -> DataFrame:
-    """Add `_features`. A piece counts once per text, so a long text does not weigh more."""
-    lower = F.lower(F.coalesce(column(text_column), F.lit("")))
-    found = df.withColumn("_pieces", F.regexp_extract_all(lower, F.lit(_PIECE), 0))
-    hasher = HashingTF(
-        inputCol="_pieces", outputCol="_features", numFeatures=_PIECE_SLOTS, binary=True
-    )
-    return hasher.transform(found).drop("_pieces")
+def _pieces(text: Column) -> Column:
+    """A piece counts once per text, so a long text does not weigh more."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_PIECE), 0))
+
+
+def _fixed_log(value: Column) -> Column:
+    """A logarithm in millionths. Integers add up to the same score in any order."""
+    return (F.log(value) * 1e6).cast("long")

@@ -172,3 +172,10 @@ def test_a_language_written_without_spaces_is_learnt(spark):
     detector = LanguageDetector.fit(labelled, "text", "lang")
     found = detector.predict(texts(spark, ["座った猫", "THE CAT", " "]), "text")
     assert values(found, "src_language") == ["Japanese", "English", None]
+
+
+def test_every_one_of_very_many_languages_can_be_predicted(spark):
+    words = ["".join(chr(ord("a") + int(digit)) for digit in f"{n:03d}") for n in range(520)]
+    labelled = frame(spark, "id long, text string, lang string", zip(range(520), words, words))
+    found = LanguageDetector.fit(labelled, "text", "lang").predict(labelled, "text")
+    assert values(found, "src_language") == words
