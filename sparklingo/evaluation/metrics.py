@@ -97,18 +97,20 @@ def compare_quantizations(segments: DataFrame, candidates: DataFrame) -> DataFra
 
     Only segments that both translated count, so the two rates cover the same passages.
     """
-    latest, is_full = _latest_candidates(candidates), F.col("quantization") == FULL_PRECISION
-    same_passage = ["model_id", "segment_id"]
-    full = latest.where(is_full).select(*same_passage, F.col("candidate_text").alias("_full_text"))
-    pairs = _with_references(skew_join(latest.where(~is_full), full, same_passage), segments)
-
-    wanted = words(F.col("reference_text"))
-    distances = pairs.select(
-        *SYSTEM,
-        "trg_language",
-        edit_distance(words(F.col("candidate_text")), wanted).alias("_quantized"),
-        edit_distance(words(F.col("_full_text")), wanted).alias("_full"),
-        F.size(wanted).alias("_words"),
+    texts = {"_found": words(F.col("candidate_text")), "_wanted": words(F.col("reference_text"))}
+    scored = _with_references(_latest_candidates(candidates), segments).withColumns(texts)
+    edits = edit_distance(F.col("_found"), F.col("_wanted"))
+    is_full = F.col("quantization") == FULL_PRECISION
+    # A model has one candidate per passage and precision, so these lists are short.
+    distances = (
+        scored.withColumn("_quantized", edits)
+        .groupBy("model_id", "segment_id", "trg_language", F.size("_wanted").alias("_words"))
+        .agg(
+            F.max(F.when(is_full, F.col("_quantized"))).alias("_full"),
+            F.collect_list(F.when(~is_full, F.struct("quantization", "_quantized"))).alias("_others"),
+        )
+        .where(F.isnotnull("_full"))
+        .select("*", F.inline("_others"))
     )
     loss = F.col("_quantized") - F.col("_full")
     return distances.groupBy(*SYSTEM, "trg_language").agg(

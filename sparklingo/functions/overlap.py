@@ -1,13 +1,11 @@
 """How much two texts of one row have in common: shared n-grams and edit distance.
 
-Both texts are at hand in the row, so they are compared there, an Arrow batch at a time.
-Exploding them into n-grams would shuffle a dozen rows for every character.
+Both texts are at hand in the row, so they are compared there. Exploding them into n-grams would
+shuffle a dozen rows for every character.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +14,9 @@ from pyspark.sql import functions as F
 
 from sparklingo.session import prepare_workers
 
+# From here on, a million code points follow each other without a surrogate or byte order mark.
+_FIRST_CODE_POINT = 0x10000
+
 
 def ngram_matches(left: Column, right: Column, max_order: int) -> Column:
     """For n from 1 to `max_order`: the shared n-grams, each by the lesser of its two counts.
@@ -34,15 +35,19 @@ def ngram_matches(left: Column, right: Column, max_order: int) -> Column:
 
 
 def edit_distance(left: Column, right: Column) -> Column:
-    """The fewest insertions, deletions and substitutions between two lists of words."""
-    prepare_workers(SparkSession.active())
+    """The fewest insertions, deletions and substitutions between two columns of word lists.
+
+    Each word becomes one character, after its first place in `right`, for Spark's `levenshtein`.
+    """
+
+    def as_characters(words: Column) -> Column:
+        def code_point(word: Column) -> Column:
+            place = F.zeroifnull(F.array_position(right, word))
+            return F.lpad(F.hex(place + _FIRST_CODE_POINT), 8, "0")
 
-    @F.arrow_udf("long")
-    def count_edits(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(lefts.to_pylist(), rights.to_pylist())
-        return pa.array([_edits(a or [], b or []) for a, b in pairs], pa.int64())
+        return F.decode(F.unhex(F.concat_ws("", F.transform(words, code_point))), "UTF-32")
 
-    return count_edits(left, right)
+    return F.levenshtein(as_characters(left), as_characters(right)).cast("long")
 
 
 def _as_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,18 +78,3 @@ def _clipped_matches(symbols: np.ndarray, lengths: np.ndarray, max_order: int) -
         can_grow = (shared[grams] > 0) & (starts + order + 1 < end_of[starts])
         starts, grams = starts[can_grow], grams[can_grow]
     return matches
-
-
-def _edits(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
-    """Myers' bit-vector algorithm (1999): one column of the distance table per integer step."""
-    places: dict[Hashable, int] = {}
-    for place, word in enumerate(first):
-        places[word] = places.get(word, 0) | 1 << place
-    every = (1 << len(first)) - 1
-    rises, falls = every, 0
-    for word in second:
-        equal = places.get(word, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (losses | ~(level | gains)) & every, gains & level & every
-    return len(second) + rises.bit_count() - falls.bit_count()
