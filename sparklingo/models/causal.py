@@ -74,7 +74,11 @@ def _placement(torch: Any) -> dict[str, Any]:
 
 
 class _LoadedModel:
-    """Generates for a batch in one call, and holds each request to its own token limit."""
+    """Generates for a batch, and holds each request to its own token limit.
+
+    Padding counts against the limit too, so no sequence on the GPU ever outgrows it. A shorter
+    prompt that uses up the room of its batch goes on from where it stopped, among shorter ones.
+    """
 
     def __init__(self, network: Any, tokenizer: Any, decoding: Mapping[str, Any]):
         self._network = network
@@ -85,15 +89,23 @@ class _LoadedModel:
 
     def __call__(self, requests: Sequence[Request]) -> list[Reply]:
         encoded = self._tokenizer([request.prompt for request in requests])["input_ids"]
-        rooms = [
-            (request.max_tokens or self._network.config.max_position_embeddings) - len(tokens)
-            for request, tokens in zip(requests, encoded)
-        ]
-        fitting = [tokens for tokens, room in zip(encoded, rooms) if room > 0]
-        completions = iter(self._complete(fitting, max(rooms)) if fitting else ())
+        most = self._network.config.max_position_embeddings
+        limits = [request.max_tokens or most for request in requests]
+        sequences = [list(tokens) for tokens in encoded]
+        unfinished = [at for at, tokens in enumerate(encoded) if len(tokens) < limits[at]]
+        while unfinished:
+            limit = min(limits[at] for at in unfinished)
+            batch = [at for at in unfinished if limits[at] == limit]
+            room = limit - max(len(sequences[at]) for at in batch)
+            for at, new in zip(batch, self._complete([sequences[at] for at in batch], room)):
+                sequences[at] += new
+                if len(new) < room or len(sequences[at]) >= limit or self._end_tokens & set(new):
+                    unfinished.remove(at)
         return [
-            self._reply(request.prompt, tokens, next(completions)[:room]) if room > 0 else _NO_ROOM
-            for request, tokens, room in zip(requests, encoded, rooms)
+            self._reply(request.prompt, tokens, whole[len(tokens) :])
+            if len(tokens) < limit
+            else _NO_ROOM
+            for request, tokens, whole, limit in zip(requests, encoded, sequences, limits)
         ]
 
     def _complete(self, prompts: list[list[int]], max_new_tokens: int) -> list[list[int]]:

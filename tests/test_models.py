@@ -10,10 +10,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from sparklingo import CausalLanguageModel, Reply, Request
-from sparklingo.queries import jobs
-from tests import plain
-from tests.frames import stored
+from sparklingo import CausalLanguageModel, Reply, Request, TranslationJob
+from sparklingo.queries.presets import dry_run
+from tests.frames import texts
 
 END, PAD = 0, 1
 
@@ -40,14 +39,22 @@ class LetterTokenizer:
 
 
 class ReversingNetwork:
-    """Continues each prompt with its mirror image."""
+    """Continues each prompt with its mirror image, which it can also take up half-way."""
 
     device = "cuda:0"
     config = SimpleNamespace(max_position_embeddings=100)
     generation_config = SimpleNamespace(eos_token_id=[END])
 
+    def __init__(self):
+        self.begun = {}
+
+    def answer(self, tokens):
+        whole = self.begun.get(tuple(tokens)) or [*tokens, *tokens[::-1], END]
+        self.begun |= {tuple(whole[:stop]): whole for stop in range(len(tokens) + 1, len(whole))}
+        return whole[len(tokens) :]
+
     def generate(self, input_ids, max_new_tokens, **decoding):
-        answers = [[token for token in ids[::-1] if token != PAD] + [END] for ids in input_ids]
+        answers = [self.answer([token for token in ids if token != PAD]) for ids in input_ids]
         rows = [ids + answer[:max_new_tokens] for ids, answer in zip(input_ids, answers)]
         return SimpleNamespace(tolist=lambda: rows)
 
@@ -87,6 +94,20 @@ def test_each_request_of_a_batch_is_held_to_its_own_limit(load_options):
     assert [generate([request])[0] for request in requests] == expected
 
 
+def test_no_padded_batch_outgrows_the_limit(load_options, monkeypatch):
+    lengths = []
+
+    def never_ends(self, input_ids, max_new_tokens, **decoding):
+        lengths.append(len(input_ids[0]) + max_new_tokens)
+        return SimpleNamespace(tolist=lambda: [ids + [ord("z")] * max_new_tokens for ids in input_ids])
+
+    monkeypatch.setattr(ReversingNetwork, "generate", never_ends)
+    requests = [Request("a", max_tokens=9), Request("abcdefg", max_tokens=9)]
+    replies = CausalLanguageModel("some/model").load()(requests)
+    assert replies == [Reply("azzzzzzzz", "truncated"), Reply("abcdefgzz", "truncated")]
+    assert lengths == [9, 9]
+
+
 def test_spaces_at_the_start_of_prompt_and_completion_are_kept(load_options):
     assert CausalLanguageModel("some/model").load()([Request(" ab ")]) == [Reply(" ab  ba ")]
 
@@ -106,15 +127,7 @@ def test_the_fingerprint_tells_models_precisions_and_decodings_apart():
         CausalLanguageModel("a", "2bit")
 
 
-def test_without_a_named_model_the_job_is_a_dry_run_and_says_so(spark, sample_dir):
-    problems = {row["row_id"]: row["problem"] for row in stored(sample_dir, "dataset_rows")}
-    found = jobs.translate_with_local_model(spark, sample_dir).where("problem_error IS NULL")
-    assert {row.model_id for row in found.collect()} == {"stand-in"}
-    for row in found.collect():
-        assert row.problem_Vietnamese == plain.translation(problems[row.row_id])
-
-
-def test_a_named_model_that_cannot_be_loaded_fails_the_job(spark, sample_dir, configure, tmp_path):
-    configure({"spark.sparklingo.model": str(tmp_path / "no-weights")})
+def test_a_model_that_cannot_be_loaded_fails_the_job(spark, tmp_path):
+    translator = dry_run(model=CausalLanguageModel(str(tmp_path / "no-weights")))
     with pytest.raises(PythonException, match="no-weights"):
-        jobs.translate_with_local_model(spark, sample_dir)
+        TranslationJob(["text"], translator, str(tmp_path), ["id"]).run(texts(spark, ["cell"]))
