@@ -11,7 +11,7 @@ from sparklingo.operators.translate import Translator, translate_columns
 from sparklingo.plans.job import TranslationJob, translate_dataset
 from sparklingo.plans.result import RunResult
 from sparklingo.session import build_session
-from sparklingo.sources.publish import publish_dataset, read_published
+from sparklingo.sources.publish import publish_dataset, read_published, release_path
 from sparklingo.sources.splits import read_split, require_split, snapshot_dataset
 
 __all__ = [
@@ -35,6 +35,7 @@ __all__ = [
     "publish_dataset",
     "read_published",
     "read_split",
+    "release_path",
     "render_prompt",
     "require_split",
     "snapshot_dataset",

@@ -91,7 +91,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        _remove(spark, folder)
+        filesystem.remove_own(spark, folder)
 
 
 @contextmanager
@@ -104,7 +104,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_tables.reset(token)
         for folder in owned:
-            _remove(spark, folder)
+            filesystem.remove_own(spark, folder)
 
 
 def materialize(df: DataFrame, label: str, *, keep: bool = False) -> DataFrame:
@@ -151,11 +151,6 @@ def _application_folder(spark: SparkSession) -> str:
     return folders[shared]
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    system, location = filesystem.locate(spark, folder)
-    system.delete(location, True)
-
-
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

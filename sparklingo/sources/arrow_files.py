@@ -21,12 +21,12 @@ from sparklingo.sources.formats import FILE_ORDER
 
 def read_arrow(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str | None = None,
     *,
     skip_unreadable: bool = False,
 ) -> DataFrame:
-    """The rows of the `.arrow` files in a folder or glob, with the `FILE_ORDER` columns.
+    """The rows of the `.arrow` files at some paths or globs, with the `FILE_ORDER` columns.
 
     Without `schema`, that of one of the files is used. A file that is damaged or lacks a column
     stops the read, or with `skip_unreadable` gives no rows at all.
@@ -62,7 +62,7 @@ def _rows_of(name: str, content: pa.Buffer, schema: pa.Schema) -> pa.Table:
     return pa.table([*rows.columns, *order], names=[*schema.names, *FILE_ORDER])
 
 
-def _schema_of_one(files: DataFrame, path: str) -> StructType:
+def _schema_of_one(files: DataFrame, path: str | list[str]) -> StructType:
     @F.arrow_udf("binary")
     def schema_of(contents: pa.Array) -> pa.Array:
         schemas = (pa.ipc.open_stream(content.as_buffer()).schema for content in contents)

@@ -38,10 +38,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a Hadoop glob."""
-    system, location = locate(spark, pattern)
-    return bool(system.globStatus(location))
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    system, source = locate(spark, old)
+    target = locate(spark, new)[1]
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"{old} could not become {new}.")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made, under a random name, in this run."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)
 
 
 def usage(spark: SparkSession, path: str) -> Usage:
@@ -51,12 +59,12 @@ def usage(spark: SparkSession, path: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in `folder`; none if it does not exist."""
+def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """The names in `folder`, each with whether it is a folder; none if `folder` is none."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
+    if not system.isDirectory(location):
         return []
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+    return [(item.getPath().getName(), item.isDirectory()) for item in system.listStatus(location)]
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:

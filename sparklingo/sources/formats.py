@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sparklingo.functions.names import column
+from sparklingo.sources.column_types import common_type, kind_of_text
 
 _PROVIDERS = {"parquet": "parquet", "jsonl": "json", "csv": "csv", "text": "text"}
 FORMATS = tuple(_PROVIDERS)
@@ -39,6 +44,14 @@ def _provider(file_format: str) -> str:
     return _PROVIDERS[file_format]
 
 
+def check_writable(df: DataFrame, file_format: str) -> None:
+    """Reject a format that could not hold some column of `df` and give it back."""
+    if _provider(file_format) == "csv":
+        for name, kind in df.dtypes:
+            if "<" in kind or kind in ("binary", "variant"):
+                raise ValueError(f"CSV cannot hold the column {name!r}, which is of type {kind}.")
+
+
 def writer(df: DataFrame, file_format: str) -> DataFrameWriter:
     """A UTF-8 writer that refuses an existing path. In CSV, null is bare and empty is quoted."""
     return df.write.format(_provider(file_format)).options(**_WRITE_OPTIONS.get(file_format, {}))
@@ -56,6 +69,23 @@ def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     return spark.read.format(_provider(file_format)).options(**options)
 
 
+def infer_schema(spark: SparkSession, paths: Sequence[str], file_format: str) -> StructType:
+    """The columns of some files in their own order, and the types that fit all their values."""
+    found = reader(spark, file_format).load(paths)
+    if file_format == "csv" and found.columns:
+        kinds = found.agg(*(common_type(kind_of_text(column(name))) for name in found.columns))
+        typed = (column(name).cast(kind) for name, kind in zip(found.columns, kinds.first()))
+        return found.select(*typed).schema
+    if file_format == "jsonl":
+        # Spark sorts the columns of JSON by name.
+        lines = with_file_order(spark.read.text(paths), "text")
+        keys = F.json_object_keys(F.ltrim("value", F.lit("\ufeff")))
+        names = lines.select(*FILE_ORDER, F.posexplode(keys).alias("at", "name"))
+        first = dict(names.groupBy("name").agg(F.min(F.struct(*FILE_ORDER, "at"))).collect())
+        return StructType(sorted(found.schema, key=lambda field: first.get(field.name, ())))
+    return found.schema
+
+
 def with_file_order(rows: DataFrame, file_format: str = "parquet") -> DataFrame:
     """Add the `FILE_ORDER` columns to rows that come straight from files."""
     file = rows.metadataColumn("_metadata")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklingo.operators.reshape import latest_rows
-from sparklingo.sources.versions import Version, VersionedFolder
+from sparklingo.sources.versions import FOLD_AFTER, Version, VersionedFolder
 
 BATCH = "_batch"
 
@@ -20,6 +21,9 @@ class KeyedTable:
     `precedence`, then the one from the latest batch. Writes are merged like the digits of a
     counter: every `fold_after` of one size become one of the next. So after n batches a read
     opens, and a row has been rewritten in, a number of folders that grows only with log n.
+
+    Each value of the `folder_by` columns, which are part of the key, gets a subfolder, so that a
+    filter on them reads no other rows.
     """
 
     def __init__(
@@ -28,7 +32,8 @@ class KeyedTable:
         root: str,
         key: Sequence[str],
         precedence: Sequence[str | Column] = (),
-        fold_after: int = 16,
+        fold_after: int = FOLD_AFTER,
+        folder_by: Sequence[str] = (),
     ):
         if fold_after < 2:
             raise ValueError("It takes at least two writes to fold.")
@@ -36,6 +41,7 @@ class KeyedTable:
         self._key = key
         self._precedence = [*precedence, BATCH]
         self._fold_after = fold_after
+        self._folder_by = folder_by
 
     def last_batch(self) -> int | None:
         """The number of the last batch applied; None while the table does not exist."""
@@ -53,19 +59,28 @@ class KeyedTable:
             span *= self._fold_after
         folded = [version for version in live if version.number > number - span]
         if folded:
-            rows = self._winners(self._folder.read(*folded).unionByName(rows))
-        self._folder.commit(rows, notes={"batch": batch, "follows": number - span})
+            rows = self._winners(self._read(folded).unionByName(rows))
+        if self._folder_by:
+            rows = rows.hint("rebalance", *self._folder_by)
+        notes = {"batch": batch, "follows": number - span}
+        self._folder.commit(rows, partition_by=self._folder_by, notes=notes)
 
     def read(self, *, with_batch: bool = False) -> DataFrame:
         """The current rows, on request with the `_batch` that wrote each of them."""
         live = self._live_versions()
         if not live:
             raise FileNotFoundError(f"No table at {self._folder.root}.")
-        rows = self._folder.read(*live)
+        rows = self._read(live)
         if len(live) > 1:
             rows = self._winners(rows)
         return rows if with_batch else rows.drop(BATCH)
 
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        """Spark finds subfolders below one root only, so versions with such are read one by one."""
+        if self._folder_by:
+            return reduce(DataFrame.unionByName, map(self._folder.read, versions))
+        return self._folder.read(*versions)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self._key, self._precedence)
 

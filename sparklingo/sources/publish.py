@@ -1,23 +1,52 @@
-"""Publishing: a table as sorted shards that replace the previous release in one step."""
+"""Publishing: a table as sorted shards at a fixed path, which any reader of the format can open.
+
+    <destination>/data/          the current release, and nothing else
+    <destination>/_releases/     the one being written, and those that were replaced
+
+Both folders belong to the library, and nothing else in the destination is touched. A release is
+written aside and then renamed into place. On a store that renames folders file by file, readers
+should wait until publishing has ended.
+"""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sparklingo.functions.names import column
+from sparklingo.functions.names import column, div
 from sparklingo.operators.joins import skew_join
 from sparklingo.operators.numbering import number_rows
-from sparklingo.session import materialize, task_count
-from sparklingo.sources.versions import Version, VersionedFolder
+from sparklingo.session import SMALL_BATCHES, default_settings, materialize, task_count
+from sparklingo.sources import filesystem, formats
 
 ROWS_PER_SHARD = 100_000
 # Spark pads task numbers in file names to five digits, so more would not sort as text.
 _MAX_TASKS = 99_999
 _FOLDER = "shard_group"
+_DESCRIPTION = "_RELEASE"
+
+
+def release_path(destination: str) -> str:
+    """Where the shards of the current release lie."""
+    return f"{destination}/data"
+
+
+def is_published(spark: SparkSession, destination: str) -> bool:
+    """Whether `destination` has a complete release."""
+    return filesystem.exists(spark, f"{release_path(destination)}/{_DESCRIPTION}")
+
+
+def check_destination(spark: SparkSession, destination: str) -> None:
+    """Refuse a destination in which something that is no release has a release's place."""
+    if filesystem.exists(spark, release_path(destination)) and not is_published(spark, destination):
+        raise FileExistsError(f"{release_path(destination)} is not a release, and is left alone.")
 
 
 def publish_dataset(
@@ -29,10 +58,10 @@ def publish_dataset(
     folder_by: Sequence[str] = (),
     file_format: str = "parquet",
     n_rows: int | None = None,
+    rank: str | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> Version:
-    """Write `df` so that its shards, read in order of name, follow `order_by`.
+) -> str:
+    """Write `df` so that its shards, read in order of name, follow `order_by`; return their folder.
 
     Readers see the earlier release until this one is complete, and never a mix of both.
     `drop` names columns that only serve the ordering. Each combination of the `folder_by`
@@ -40,43 +69,39 @@ def publish_dataset(
     prune on the leading `order_by` columns. With `n_rows`, the number of tasks follows the size
     of the table instead of the session's shuffle width.
 
-    The sort samples `df` first, and so computes it twice. Model calls belong in a table that is
-    written beforehand, or in `finish`, which is applied once to the rows of each task.
+    The sort samples `df` first, and so computes it twice: model calls belong in a table that is
+    written beforehand. A column `rank`, which rises with the order from 0 to below `n_rows`,
+    makes that sample needless.
     """
     keys = [column(name) for name in (*folder_by, *order_by)]
-    if n_rows is None:
-        ranges = df.repartitionByRange(*keys)
+    tasks = max(task_count(df.sparkSession), math.ceil((n_rows or 0) / rows_per_shard), 2)
+    tasks = min(tasks, _MAX_TASKS)
+    if n_rows and rank and not folder_by:
+        ranges = df.repartitionById(tasks, div(column(rank) * tasks, n_rows).cast("int"))
     else:
-        tasks = max(task_count(df.sparkSession), math.ceil(n_rows / rows_per_shard), 2)
-        ranges = df.repartitionByRange(min(tasks, _MAX_TASKS), *keys)
-    if finish:
-        ranges = finish(ranges)
+        ranges = df.repartitionByRange(*([] if n_rows is None else [tasks]), *keys)
     if folder_by:
         ranges = ranges.withColumn(_FOLDER, _folder_name(keys[: len(folder_by)]))
         keys.insert(0, F.col(_FOLDER))
-    return VersionedFolder(df.sparkSession, destination).commit(
-        ranges.sortWithinPartitions(*keys).drop(*drop),
-        file_format=file_format,
-        partition_by=[_FOLDER] if folder_by else [],
-        rows_per_file=rows_per_shard,
-        notes={"folder_by": list(folder_by)},
-    )
+    ordered = ranges.sortWithinPartitions(*keys).drop(*drop)
+    _release(ordered, destination, file_format, folder_by, rows_per_shard)
+    return release_path(destination)
 
 
 def save_table(df: DataFrame, destination: str, file_format: str = "parquet") -> DataFrame:
     """Publish a table as its tasks hold it, without a shuffle, and read it back."""
-    folder = VersionedFolder(df.sparkSession, destination)
-    return folder.read(folder.commit(df, file_format=file_format))
+    _release(df, destination, file_format)
+    return read_published(df.sparkSession, destination)
 
 
 def read_published(spark: SparkSession, destination: str, **equal_to: object) -> DataFrame:
-    """Read the current release, or only its rows with the given column values."""
-    folder = VersionedFolder(spark, destination)
-    release = folder.latest()
-    if release is None:
+    """Read the current release with its own schema, or only its rows with the given values."""
+    if not is_published(spark, destination):
         raise FileNotFoundError(f"Nothing is published at {destination}.")
-    rows = folder.read(release)
-    folder_by = release.notes.get("folder_by")
+    path = release_path(destination)
+    release = json.loads(filesystem.read_file(spark, f"{path}/{_DESCRIPTION}"))
+    schema, folder_by = StructType.fromJson(release["schema"]), release["folder_by"]
+    rows = formats.reader(spark, release["format"]).load(path, schema=schema)
     if folder_by and all(name in equal_to for name in folder_by):
         wanted = _folder_name([F.lit(equal_to[name]) for name in folder_by])
         rows = rows.where(F.col(_FOLDER) == wanted)
@@ -85,9 +110,9 @@ def read_published(spark: SparkSession, destination: str, **equal_to: object) ->
     return rows.drop(_FOLDER)
 
 
-def read_in_shard_order(spark: SparkSession, destination: str) -> DataFrame:
-    """Read a Parquet release with the `shard_no` and `position` at which each row is found."""
-    rows = read_published(spark, destination).withColumns(
+def in_shard_order(shards_read: DataFrame) -> DataFrame:
+    """Add to a plain read of Parquet shards the `shard_no` and `position` where each row is found."""
+    rows = shards_read.withColumns(
         {"_shard": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     )
     shards = materialize(rows.groupBy("_shard").agg(F.count("*").alias("_size")), "shards")
@@ -99,6 +124,38 @@ def read_in_shard_order(spark: SparkSession, destination: str) -> DataFrame:
     )
 
 
+def _release(
+    df: DataFrame,
+    destination: str,
+    file_format: str,
+    folder_by: Sequence[str] = (),
+    rows_per_file: int = 0,
+) -> None:
+    """Write a draft, and only then let it take the place of the current release."""
+    spark, current = df.sparkSession, release_path(destination)
+    check_destination(spark, destination)
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft, replaced = (f"{destination}/_releases/{kind}-{name}" for kind in ("draft", "replaced"))
+    writer = formats.writer(df, file_format).option("maxRecordsPerFile", rows_per_file)
+    try:
+        with default_settings(spark, SMALL_BATCHES):
+            writer.partitionBy([_FOLDER] if folder_by else []).save(draft)
+    except Exception:
+        filesystem.remove_own(spark, draft)
+        raise
+    release = {"format": file_format, "schema": df.schema.jsonValue(), "folder_by": list(folder_by)}
+    filesystem.write_file(spark, f"{draft}/{_DESCRIPTION}", json.dumps(release).encode())
+
+    if is_published(spark, destination):
+        filesystem.rename(spark, current, replaced)
+    try:
+        filesystem.rename(spark, draft, current)
+    except Exception:
+        if filesystem.exists(spark, replaced):
+            filesystem.rename(spark, replaced, current)
+        raise
+
+
 def _folder_name(values: Sequence[Column]) -> Column:
     """A readable name that is valid on any file system; the hash keeps look-alikes apart."""
     texts = [value.cast("string") for value in values]

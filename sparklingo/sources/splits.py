@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 from sparklingo.errors import MissingSplitError
 from sparklingo.sources import filesystem, formats
 from sparklingo.sources.arrow_files import read_arrow
-from sparklingo.sources.publish import publish_dataset, read_published
+from sparklingo.sources.layouts import find_split, list_splits
+from sparklingo.sources.publish import is_published, publish_dataset, read_published
 from sparklingo.sources.versions import VersionedFolder
 
 SPLIT_KEY = ("dataset", "config", "split")
@@ -58,24 +58,18 @@ def read_split(
     They lie in a folder named after the split or, as in a dataset downloaded from a hub, are
     named after it: `train.jsonl`, or `data/train-00000-of-00002.parquet`.
 
-    A malformed record stops the read. Without `schema`, one is inferred from the files.
-    A job reads its source several times, and only in Parquet can it read just the columns that
-    it needs; for a large split in another format, use `snapshot_split`.
+    A malformed record stops the read. Without `schema`, the columns, their order and their types
+    are those of the files. A job reads its source several times, and only in Parquet can it read
+    just the columns that it needs; for a large split in another format, use `snapshot_folder`.
     """
-    path = _find_split(spark, root if config is None else f"{root}/{config}", split)
+    paths = find_split(spark, root if config is None else f"{root}/{config}", split, file_format)
     if file_format == "arrow":
-        return read_arrow(spark, path, schema)
-    rows = formats.reader(spark, file_format).load(path, schema=schema)
+        return read_arrow(spark, paths, schema)
+    columns = schema or formats.infer_schema(spark, paths, file_format)
+    rows = formats.reader(spark, file_format).load(paths, schema=columns)
     return formats.with_file_order(rows, file_format)
 
 
-def _find_split(spark: SparkSession, root: str, split: str) -> str:
-    for folder, name in product((root, f"{root}/data"), (split, f"{split}-*", f"{split}.*")):
-        if filesystem.has_match(spark, f"{folder}/{name}"):
-            return f"{folder}/{name}"
-    raise MissingSplitError(f"No split {split!r} at {root}.")
-
-
 def snapshot_dataset(
     table: DataFrame,
     destination: str,
@@ -92,23 +86,35 @@ def snapshot_dataset(
     so be read alone, without a small file for each of a growing number of datasets.
     """
     spark = table.sparkSession
-    if refresh or VersionedFolder(spark, destination).latest() is None:
+    if refresh or not is_published(spark, destination):
         publish_dataset(table, destination, [*SPLIT_KEY, *order_by], folder_by=["config", "split"])
     return read_published(spark, destination)
 
 
-def snapshot_split(
+def snapshot_folder(
     spark: SparkSession,
     snapshot_dir: str,
     root: str,
     split: str = DEFAULT_SPLIT,
     config: str | None = None,
     file_format: str = "parquet",
+    schema: str | None = None,
 ) -> DataFrame:
-    """`read_split` through a Parquet copy below `snapshot_dir`, which is made on first use."""
-    folder = VersionedFolder(spark, snapshot_path(snapshot_dir, root, config, split, file_format))
-    version = folder.latest() or folder.commit(read_split(spark, root, split, config, file_format))
-    return folder.read(version)
+    """Copy every split below `root` as Parquet, each with its own schema, and read one from there.
+
+    Complete copies are reused, even if the source is gone. `schema` is that of the chosen split.
+    """
+
+    def copy(its_config: str | None, its_split: str) -> DataFrame:
+        declared = schema if (its_config, its_split) == (config, split) else None
+        source = (root, its_split, its_config, file_format, declared)
+        folder = VersionedFolder(spark, snapshot_path(snapshot_dir, *source))
+        return folder.read(folder.latest() or folder.commit(read_split(spark, *source)))
+
+    chosen = copy(config, split)
+    for other in list_splits(spark, root, file_format, with_configs=config is not None):
+        copy(*other)
+    return chosen
 
 
 def snapshot_path(snapshot_dir: str, *source: str | None) -> str:

@@ -51,6 +51,8 @@ SCHEMAS = {
         candidate_id bigint, segment_id bigint, model_id string, quantization string,
         candidate_text string, rating int""",
 }
+# Rows that a later version of dataset_rows adds, replaces or removes.
+SCHEMAS["row_edits"] = f"{SCHEMAS['dataset_rows']}, removed boolean"
 
 # The text columns of dataset_rows that runs translate.
 TEXT_COLUMNS = ("problem", "solution")

@@ -2,9 +2,8 @@
 
 Spark's file readers coerce wrong types and cannot say which line of which file was bad. These
 parsers keep every record with its number, its `raw` text and a `valid` flag, so bad ones can be
-set aside. They are column expressions throughout, and the records of a large file are shared out
-before they are decoded. `fields` declares the schema, as a mapping from name to "bigint" or
-"string".
+set aside. The records of a large file are shared out before they are decoded. `fields` declares
+the schema, as a mapping from name to "bigint" or "string".
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 
 from sparklingo.operators.numbering import number_rows
 from sparklingo.session import deal_out
+from sparklingo.sources.column_types import kind_of_text
+from sparklingo.sources.json_objects import with_members
 from sparklingo.sources.publish import save_table
 
 UPLOAD_FIELDS = {"id": "bigint", "problem": "string", "solution": "string"}
@@ -42,33 +43,15 @@ def parse_jsonl(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row per line that holds more than spaces and tabs, with `line_no` and the fields.
 
     A line is valid if it is exactly one strict JSON object whose declared fields are absent,
-    null or of the declared type. Other fields are ignored. Spark's parser also refuses a line
-    with a thousand levels of nesting, a thousand digits in a number or 20 MB in a string.
+    null or of the declared type. Other fields are ignored.
     """
     _check_types(fields)
-    lines = _one_row_each(files, F.split(_content(), r"\r?\n"), "line_no")
-    lines = deal_out(lines.where(F.col("raw").rlike(r"[^ \t]")), "file_id", "line_no")
-    # The JSON parser ignores whatever follows the first value. Parsing [line, hash of line]
-    # and finding the hash in second place shows that the line held one value and no more.
-    seal = F.xxhash64("raw").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "raw", F.lit(',"'), seal, F.lit('"]')))
-    lines = lines.withColumn("_json", sealed)
-
-    def has_type(name: str, declared: str) -> Column:
-        found = F.schema_of_variant(F.try_variant_get("_json", f'$[0]["{name}"]', "variant"))
-        return found.isNull() | found.isin("VOID", declared.upper())
-
-    checks = [
-        F.try_variant_get("_json", "$[1]", "string").eqNullSafe(seal),
-        F.col("raw").rlike(r"\A\s*\{"),
-        ~_has_broken_escape(F.col("raw")),
-        *(has_type(name, declared) for name, declared in fields.items()),
-    ]
-    values = {
-        name: F.try_variant_get("_json", f'$[0]["{name}"]', declared)
-        for name, declared in fields.items()
-    }
-    return _with_fields(lines, checks, values).drop("_json")
+    checks, values = [F.isnotnull("members")], {}
+    for name, declared in fields.items():
+        member = F.get("members", (F.array_position("members.name", name) - 1).cast("int"))
+        checks.append(member["kind"].isNull() | (member["kind"] == declared))
+        values[name] = member["text"].try_cast(declared)
+    return _with_fields(_json_lines(files, "line_no"), checks, values).drop("members")
 
 
 def parse_csv(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -78,22 +61,33 @@ def parse_csv(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     fields as the header and its integers are well formed. Absent and empty fields are null.
     """
     _check_types(fields)
-    files = files.withColumn("content", F.regexp_extract_all(_content(), F.lit(_CSV_RECORD), 0))
-    header = _csv_fields(F.get("content", 0))
-    layout = F.array(F.size(header), *(F.array_position(header, name) for name in fields))
-    body = F.slice("content", 2, F.size("content"))
-    records = _one_row_each(files.withColumn("_layout", layout), body, "record_no")
-    records = deal_out(records, "file_id", "record_no")
-    records = records.withColumn("_fields", _csv_fields(F.col("raw")))
-
-    checks, values = [F.size("_fields") == F.col("_layout")[0]], {}
-    for index, (name, declared) in enumerate(fields.items(), start=1):
-        place = F.col("_layout")[index].cast("int") - 1
+    checks, values = [F.size("_fields") == F.size("_header")], {}
+    for name, declared in fields.items():
+        place = F.array_position("_header", name).cast("int") - 1
         text = F.nullif(F.get("_fields", place), F.lit(""))
         values[name] = text.try_cast(declared)
         if declared == "bigint":
             checks.append(text.isNull() | (text.rlike(r"\A-?[0-9]+\z") & values[name].isNotNull()))
-    return _with_fields(records, checks, values).drop("_layout", "_fields")
+    return _with_fields(_csv_records(files), checks, values).drop("_header", "_fields")
+
+
+def parse_any(files: DataFrame) -> DataFrame:
+    """The records of the JSON Lines and CSV files, without a schema: `record_no` and `members`.
+
+    See `with_members`. A CSV field is of the kind that its text suggests, and null if empty.
+    Blank lines that are no records are left out.
+    """
+
+    def member(name: Column, field: Column) -> Column:
+        text = F.when(field != "", field)
+        return F.struct(name.alias("name"), kind_of_text(text).alias("kind"), text.alias("text"))
+
+    members = F.when(F.size("_fields") == F.size("_header"), F.zip_with("_header", "_fields", member))
+    tables = _csv_records(with_ending(files, ".csv")).withColumn("members", members)
+    tables = tables.where((F.size("_header") == 1) | F.col("raw").rlike(r"[^ \t]"))
+    lines = _json_lines(with_ending(files, ".jsonl"), "record_no")
+    records = lines.unionByName(tables.drop("_header", "_fields"))
+    return records.withColumn("valid", F.isnotnull("members"))
 
 
 def quarantine(records: DataFrame, number: str, destination: str) -> DataFrame:
@@ -127,10 +121,17 @@ def _one_row_each(files: DataFrame, records: Column, number: str) -> DataFrame:
     return rows.withColumn(number, F.col(number).cast("long") + 1)
 
 
-def _has_broken_escape(line: Column) -> Column:
-    """The JSON parser takes some letters outside ASCII for the hex digits of a Unicode escape."""
-    without_pairs = F.replace(line, F.lit("\\\\"), F.lit("_"))
-    return line.contains("\\u") & without_pairs.rlike(r"\\u(?!\p{XDigit}{4})")
+def _json_lines(files: DataFrame, number: str) -> DataFrame:
+    lines = _one_row_each(files, F.split(_content(), r"\r?\n"), number)
+    return with_members(deal_out(lines.where(F.col("raw").rlike(r"[^ \t]")), "file_id", number))
+
+
+def _csv_records(files: DataFrame) -> DataFrame:
+    """Each record after the header, with its `_fields` and those of its file's `_header`."""
+    files = files.withColumn("content", F.regexp_extract_all(_content(), F.lit(_CSV_RECORD), 0))
+    headed = files.withColumn("_header", _csv_fields(F.get("content", 0)))
+    records = _one_row_each(headed, F.slice("content", 2, F.size("content")), "record_no")
+    return deal_out(records, "file_id", "record_no").withColumn("_fields", _csv_fields(F.col("raw")))
 
 
 def _csv_fields(record: Column) -> Column:

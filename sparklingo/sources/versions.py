@@ -1,7 +1,7 @@
 """All-or-nothing writes: every write gets a folder of its own and counts once it is marked.
 
-Nothing is overwritten or removed. A write that stops half-way leaves a folder without a
-marker, which no reader looks at.
+Nothing is overwritten. A write that stops half-way leaves a folder without a marker, which no
+reader looks at.
 
     <root>/v000001-3fa9c1d2/part-...
     <root>/_committed/000001.json
@@ -12,14 +12,18 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sparklingo.session import SMALL_BATCHES, default_settings
 from sparklingo.sources import filesystem, formats
 
+FOLD_AFTER = 16
+_FILE_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Version:
@@ -39,10 +43,6 @@ class VersionedFolder:
         self.spark, self.root = spark, root
         self._last_seen = 0
 
-    def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        return [self.version(number) for number in sorted(self._numbers())]
-
     def latest(self) -> Version | None:
         """The last finished write, if there is one."""
         number = self._last_number()
@@ -68,7 +68,8 @@ class VersionedFolder:
         folder = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
         version = Version(number, f"{self.root}/{folder}", file_format, df.schema, notes or {})
         writer = formats.writer(df, file_format).option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy(*partition_by).save(version.path)
+        with default_settings(df.sparkSession, SMALL_BATCHES):
+            writer.partitionBy(*partition_by).save(version.path)
         marker = {
             "folder": folder,
             "format": file_format,
@@ -85,15 +86,61 @@ class VersionedFolder:
         return reader.load([version.path for version in versions])
 
     def _last_number(self) -> int:
-        """Lists the markers only once, since a stream adds one with every batch."""
-        self._last_seen = self._last_seen or max(self._numbers(), default=0)
-        while filesystem.exists(self.spark, self._marker_path(self._last_seen + 1)):
-            self._last_seen += 1
+        """Found in doubling and then halving steps, since a listing would grow with every write."""
+        step, doubling = 1, True
+        while step:
+            if filesystem.exists(self.spark, self._marker_path(self._last_seen + step)):
+                self._last_seen += step
+            else:
+                doubling = False
+            step = step * 2 if doubling else step // 2
         return self._last_seen
 
-    def _numbers(self) -> list[int]:
-        names = filesystem.list_names(self.spark, f"{self.root}/_committed")
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
     def _marker_path(self, number: int) -> str:
         return f"{self.root}/_committed/{number:06d}.json"
+
+
+class FoldedLog:
+    """Rows that arrive in many small writes and are read from few large files.
+
+    Writes are merged like the digits of a counter: every `FOLD_AFTER` of one size become one of
+    the next. The newest marker lists all `parts` that still count, so opening the log reads one
+    marker, and after n writes the number of parts has grown only with log n.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, skip_corrupt: bool = False):
+        self._folder, self._skip_corrupt = VersionedFolder(spark, root), skip_corrupt
+        self._made_here: set[str] = set()
+        self.parts: list[Version] = []
+        if newest := self._folder.latest():
+            for folder, notes in newest.notes["earlier"]:
+                self.parts.append(replace(newest, path=f"{root}/{folder}", notes=notes))
+            self.parts.append(replace(newest, notes=newest.notes["own"]))
+
+    def append(self, rows: DataFrame, **notes: Any) -> Version:
+        """Add rows, all or none."""
+        return self._commit(rows, self.parts, {**notes, "level": 0})
+
+    def fold(self) -> None:
+        """Merge what is due. Of the parts that this replaces, those written by this object go."""
+        spark = self._folder.spark
+        while len(due := self.parts[-FOLD_AFTER:]) == FOLD_AFTER:
+            notes = due[-1].notes
+            if due[0].notes["level"] > notes["level"]:
+                return
+            n_bytes = sum(filesystem.usage(spark, part.path).n_bytes for part in due)
+            merged = self.read(*due).coalesce(1 + n_bytes // _FILE_BYTES)
+            self._commit(merged, self.parts[:-FOLD_AFTER], {**notes, "level": notes["level"] + 1})
+            for path in self._made_here & {part.path for part in due}:
+                filesystem.remove_own(spark, path)
+
+    def read(self, *parts: Version) -> DataFrame:
+        """The rows of some parts, by default of all."""
+        return self._folder.read(*(parts or self.parts), skip_corrupt=self._skip_corrupt)
+
+    def _commit(self, rows: DataFrame, earlier: list[Version], notes: dict[str, Any]) -> Version:
+        listed = [(part.path.rpartition("/")[2], part.notes) for part in earlier]
+        written = self._folder.commit(rows, notes={"own": notes, "earlier": listed})
+        self.parts = [*earlier, replace(written, notes=notes)]
+        self._made_here.add(written.path)
+        return self.parts[-1]

@@ -59,6 +59,7 @@ ODD_JSON_LINES = [
     '{"problem": "\\u004\u0131"}',
     '{"problem": "\\\\underline"}',
     '{"other": NaN}',
+    '{"b": [1, {"c": null}], "a": 1.5, "A": true, "": null}',
     '{"id": 1} // note',
     '\r {"\\u0069d":\r2} \t',
     '\ufeff{"id": 3}',
@@ -83,6 +84,7 @@ def write(folder: Path, seed: int = 0) -> None:
         "model_outputs": maker.model_outputs(rows),
         "eval_segments": maker.eval_segments(),
         "eval_candidates": maker.eval_candidates(),
+        "row_edits": maker.row_edits(rows),
     }
     for name, records in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
@@ -232,6 +234,15 @@ class _Maker(Random):
             ))
         return self.twice_over([(index, *call, self.time()) for index, call in enumerate(calls)])
 
+    def row_edits(self, rows: list[tuple]) -> list[tuple]:
+        """Swapped, new and borrowed cells, moves, removals, and rows that come before all others."""
+        edits = [(-777_000 - at, *self.choice(rows)[1:], at == 0) for at in range(6)]
+        for row in self.sample(rows, 40):
+            place = self.pick(row[1:4], row[1:4], self.choice(rows)[1:4])
+            cells = self.pick(row[4:6], row[5:3:-1], (self.text(), None), self.choice(rows)[4:6])
+            edits.append((row[0], *place, *cells, *row[6:], self.random() < 0.2))
+        return edits
+
     def eval_segments(self) -> list[tuple]:
         return [(index, "en", self.pick("vi", ""), self.text(), self.text()) for index in range(40)]
 

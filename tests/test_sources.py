@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +25,7 @@ from sparklingo.sources import filesystem
 from sparklingo.sources.formats import FILE_ORDER
 from sparklingo.sources.keyed import KeyedTable
 from sparklingo.sources.publish import save_table
-from sparklingo.sources.splits import SPLIT_FORMATS, SPLIT_KEY, read_saved_split
+from sparklingo.sources.splits import SPLIT_FORMATS, SPLIT_KEY, read_saved_split, snapshot_folder
 from sparklingo.sources.tables import read_table, table_path
 from sparklingo.sources.versions import VersionedFolder
 from tests.frames import frame, plan_of, records, shuffles, stored, texts, values, write_arrow
@@ -59,9 +60,44 @@ def test_a_split_is_read_in_the_order_of_its_files(spark, tmp_path, configure, f
 
 @pytest.mark.parametrize("layout", ["{}.parquet", "data/{}-00000-of-00001.parquet", "data/{}/a"])
 def test_a_split_is_found_by_the_names_of_its_files(spark, tmp_path, layout):
-    for split in ("train", "train_small", "test"):
+    for split in ("train", "train_small", "train-hard", "train.hard", "train-2k", "test", "tr*"):
         write_texts(tmp_path / layout.format(split), "parquet", [split])
     assert [row.text for row in read_split(spark, str(tmp_path)).collect()] == ["train"]
+    assert [row.text for row in read_split(spark, str(tmp_path), "tr*").collect()] == ["tr*"]
+
+
+def test_a_split_that_is_there_twice_is_an_error(spark, tmp_path):
+    for name in ("train.parquet", "data/train-00000-of-00001.parquet"):
+        write_texts(tmp_path / name, "parquet", ["text"])
+    with pytest.raises(ValueError, match="is both"):
+        read_split(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("file_format", "content"),
+    [
+        ("csv", "z,n,code,ok,a\nx,1,007,,2\n,,8,true,0.5"),
+        ("jsonl", '{"z":"x","n":1,"code":"007","ok":null,"a":2}\n{"a":0.5,"ok":true,"code":"8"}'),
+    ],
+)
+def test_columns_keep_their_order_and_get_their_types(spark, tmp_path, file_format, content):
+    (tmp_path / f"train.{file_format}").write_text(content)
+    rows = read_split(spark, str(tmp_path), file_format=file_format).drop(*FILE_ORDER)
+    assert rows.schema.simpleString() == "struct<z:string,n:bigint,code:string,ok:boolean,a:double>"
+    assert rows.collect() == [("x", 1, "007", None, 2), (None, None, "8", True, 0.5)]
+
+
+def test_a_snapshot_of_a_folder_holds_all_its_splits(spark, tmp_path):
+    def read(split, config):
+        found = snapshot_folder(spark, f"{tmp_path}/copy", f"{tmp_path}/source", split, config)
+        return [row.text for row in found.collect()]
+
+    names = ["main/train.parquet", "main/test/a.parquet", "other/data/train-0.parquet"]
+    for content in ("first", "edited"):
+        for name in names:
+            write_texts(tmp_path / "source" / name, "parquet", [content])
+        assert read("train", "main") == ["first"]
+    assert read("test", "main") == read("train", "other") == ["first"]
 
 
 def test_arrow_files_keep_nested_values_and_leave_out_caches(spark, tmp_path):
@@ -88,7 +124,7 @@ def test_a_missing_split_is_an_error(spark, tmp_path, sample_dir):
 def test_shards_are_bounded_and_give_back_the_order_by_name(spark, tmp_path):
     rows = spark.range(1000).withColumn("rank", -F.col("id")).repartition(7)
     release = publish_dataset(rows, str(tmp_path), ["rank"], drop=["rank"], rows_per_shard=64)
-    shards = [pq.read_table(path) for path in sorted(Path(release.path).glob("*.parquet"))]
+    shards = [pq.read_table(path) for path in sorted(Path(release).glob("*.parquet"))]
     assert max(map(len, shards)) <= 64
     assert pa.concat_tables(shards).to_pydict() == {"id": list(range(999, -1, -1))}
 
@@ -105,15 +141,34 @@ def test_published_rows_are_found_at_their_rank(spark, data_dir):
 
 
 def test_a_release_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    def seen_by_any_reader():
+        recursive = spark.read.option("recursiveFileLookup", True)
+        tables = [
+            spark.read.parquet(f"{tmp_path}/data").toArrow(),
+            recursive.parquet(destination).toArrow(),
+            pq.read_table(destination),
+            pa.table(duckdb.read_parquet(f"{tmp_path}/data/**/*.parquet")),
+        ]
+        [cells] = {tuple(sorted(table["text"].to_pylist())) for table in tables}
+        return cells
+
     destination = str(tmp_path)
-    (tmp_path / "notes.txt").write_text("not ours")
+    (tmp_path / "_notes.txt").write_text("not ours")
     publish_dataset(texts(spark, ["old", "older"]), destination, ["id"])
     with pytest.raises(PySparkException):
         publish_dataset(failing(spark.range(3)), destination, ["id"])
-    assert values(read_published(spark, destination), "text") == ["old", "older"]
+    assert seen_by_any_reader() == ("old", "older")
     publish_dataset(texts(spark, ["new"]), destination, ["id"])
+    assert seen_by_any_reader() == ("new",)
     assert values(read_published(spark, destination), "text") == ["new"]
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / "_notes.txt").exists()
+
+
+def test_a_folder_of_the_callers_is_never_replaced(spark, tmp_path):
+    write_texts(tmp_path / "data" / "train.parquet", "parquet", ["not ours"])
+    with pytest.raises(FileExistsError):
+        publish_dataset(texts(spark, ["new"]), str(tmp_path), ["id"])
+    assert [path.name for path in tmp_path.rglob("*")] == ["data", "train.parquet"]
 
 
 def test_a_reader_sees_what_another_writer_commits(spark, tmp_path):
@@ -176,7 +231,7 @@ def test_a_snapshot_keeps_every_value_and_gives_each_split_alone(spark, odd_dir,
 
 def test_each_folder_of_a_snapshot_holds_one_split_in_order(spark, odd_dir, tmp_path):
     snapshot_dataset(read_table(spark, odd_dir, "dataset_rows"), str(tmp_path))
-    folders = list(tmp_path.glob("v*/shard_group=*"))
+    folders = list(tmp_path.glob("data/shard_group=*"))
     assert len(folders) == 4
     for folder in folders:
         shards = pa.concat_tables(map(pq.read_table, sorted(folder.glob("*.parquet"))))

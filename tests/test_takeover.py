@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pyarrow.parquet as pq
 import pytest
 
@@ -92,9 +93,11 @@ def test_incomplete_datasets_are_refused_with_the_reason(spark, source, old, tmp
         "orphan": "unknown_run",
         "doubled": "rows_differ",
     }
+    assert len(pq.read_table(destination)) == 3
     shorter = source.where("row_id < 2 AND dataset = 'torn'")
     again = takeover.merge_and_publish(shorter, old, destination, refusals, chunk_size=2)
     assert values(again, "problem", by="position") == ["torn 0", "torn 1"]
+    assert len(pq.read_table(destination)) == spark.read.parquet(f"{destination}/data").count() == 2
 
 
 def test_merged_datasets_are_published_in_order(spark, sample_dir):
@@ -115,4 +118,4 @@ def test_compacting_gives_one_file_and_lists_what_it_left_out(spark, old, tmp_pa
         "torn": "unreadable",
         "orphan": "unknown_run",
     }
-    assert takeover.compact_checkpoints(old, *paths).collect() == table.collect()
+    assert table.collect() == takeover.compact_checkpoints(old, *paths).collect()

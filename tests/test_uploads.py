@@ -4,7 +4,7 @@ import csv
 import io
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from sparklingo import read_published
 from sparklingo.queries import files, jobs
 from sparklingo.sources import uploads
+from sparklingo.sources.json_objects import parse_members
 from sparklingo.sources.tables import SCHEMAS
+from sparklingo.sources.upload_snapshot import UploadSnapshot
 from tests import plain
 from tests.frames import frame, stored
 
@@ -38,10 +40,14 @@ def json_fields(line):
     return fields if good_key and all(isinstance(cell, str | None) for cell in cells) else None
 
 
-def csv_records(content):
+def csv_rows(content):
     # Python ends a record at a lone CR too, so those are hidden from it.
     hidden = io.StringIO(re.sub("\r(?!\n)", "\ue000", content), newline="")
-    rows = [[cell.replace("\ue000", "\r") for cell in row] for row in csv.reader(hidden) if row]
+    return [[cell.replace("\ue000", "\r") for cell in row] for row in csv.reader(hidden) if row]
+
+
+def csv_records(content):
+    rows = csv_rows(content)
     return [(number, csv_fields(rows[0], row)) for number, row in enumerate(rows[1:], start=1)]
 
 
@@ -96,7 +102,7 @@ def test_translating_uploads_again_adds_no_row_twice(spark, odd_dir, tmp_path):
 
 def test_translated_lines_are_written_in_source_order(spark, odd_dir, tmp_path):
     n_lines = jobs.translate_uploaded_files(spark, odd_dir, str(tmp_path)).count()
-    for folder in tmp_path.glob("published/v*/shard_group=*"):
+    for folder in tmp_path.glob("published/data/shard_group=*"):
         content = b"".join(shard.read_bytes() for shard in sorted(folder.glob("*.json")))
         lines = [json.loads(line) for line in content.splitlines()]
         places = [(line["dataset"], line["file_name"], line["line_no"]) for line in lines]
@@ -137,3 +143,78 @@ def test_bad_lines_are_set_aside_with_their_file_number_and_text(spark, tmp_path
 def test_only_integers_and_strings_can_be_declared(spark):
     with pytest.raises(ValueError, match="double"):
         uploads.parse_csv(one_file(spark, ""), {"score": "double"})
+
+
+def test_lines_beyond_the_limits_of_sparks_parser_are_judged_all_the_same(spark):
+    huge, deep = "x" * 20_000_001, "[" * 100_000 + "]" * 100_000
+    valid = [f'{{"id": 1, "problem": "{huge}"}}', f'{{"n": {"9" * 5000}, "id": 2}}']
+    valid += [f'{{"deep": {deep}, "id": 3, "problem": "\\u00e9"}}']
+    invalid = [f'{{"id": {"9" * 1001}}}', f'{{"deep": {deep[:-1]}}}', f'{{"problem": {deep}}}']
+    lines = uploads.parse_jsonl(one_file(spark, "\n".join(valid + invalid)), uploads.UPLOAD_FIELDS)
+    found = sorted(lines.selectExpr("line_no", "valid", "id", "length(problem)").collect())
+    assert found[:3] == [(1, True, 1, len(huge)), (2, True, 2, None), (3, True, 3, 1)]
+    assert [line.valid for line in found[3:]] == [False] * 3
+
+
+JSON_PIECES = [*"{}[]:, 0-", '"a"', '"b":', '{"c":', "1", "1.5", "null", "true", '"\\n"', "\\", "[]"]
+
+
+@settings(max_examples=3000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(JSON_PIECES), max_size=7).map("".join))
+def test_the_second_parser_is_as_strict_as_pythons(inner):
+    for line in (inner, f'{{"k":{inner}}}', f'{{"k":[{inner}]}}'):
+        members = parse_members(line)
+        assert (members is None) == (json_fields(line) is None)
+        if members is not None:
+            assert {name: kind for name, kind, _ in members} == kinds_in(json.loads(line))
+
+
+def kinds_in(record):
+    kinds = {bool: "boolean", int: "double", float: "double", str: "string", type(None): None}
+    return {
+        name: "bigint" if type(value) is int and value in LONGS else kinds.get(type(value), "nested")
+        for name, value in record.items()
+    }
+
+
+def as_literal(field):
+    is_literal = re.fullmatch(r"true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?", field)
+    return json.loads(field) if is_literal else field or None
+
+
+def test_each_split_has_its_own_columns_in_order_of_appearance(spark, data_dir):
+    splits = defaultdict(list)
+    for file, content in uploaded(data_dir, (".jsonl", ".csv")):
+        if file["file_name"].endswith(".csv"):
+            header, *rows = csv_rows(content) or [[]]
+            found = [dict(zip(header, map(as_literal, r))) for r in rows if len(r) == len(header)]
+        else:
+            lines = re.split("\r?\n", content)
+            found = [json.loads(line) for line in lines if parse_members(line) is not None]
+        splits[file["dataset"], file["config"], file["split"]] += map(kinds_in, found)
+
+    expected = []
+    for split, found in splits.items():
+        for number, name in enumerate(dict.fromkeys(name for record in found for name in record)):
+            kinds = [record[name] for record in found if record.get(name)]
+            numbers = set(kinds) == {"bigint", "double"}
+            kind = kinds[0] if len(set(kinds)) == 1 else "double" if numbers else "string"
+            expected.append((*split, name, number, kind, len(found), len(kinds)))
+    assert sorted(files.snapshot_uploaded_splits(spark, data_dir).collect()) == sorted(expected)
+
+
+def test_a_split_is_read_alone_from_the_copy_with_its_own_types(spark, tmp_path):
+    contents = [
+        ("train", "b.jsonl", '{"tags": ["x"], "n": 2.5}\nnot JSON'),
+        ("train", "a.csv", "z,n,ok\n007,1,true\nragged\n"),
+        ("test", "a.csv", "other\n1"),
+    ]
+    rows = [(at, "d", "default", *file) for at, file in enumerate(contents)]
+    table = frame(spark, SCHEMAS["dataset_files"], rows)
+    UploadSnapshot.take(table, str(tmp_path))
+    train = UploadSnapshot.take(table.limit(0), str(tmp_path)).read_split("d")
+    assert train.dtypes == [("z", "string"), ("n", "double"), ("ok", "boolean"), ("tags", "variant")]
+    found = train.selectExpr("z", "n", "ok", "to_json(tags)").collect()
+    assert found == [("007", 1.0, True, None), (None, 2.5, None, '["x"]')]
+    set_aside = read_published(spark, f"{tmp_path}/quarantine").select("file_name", "raw")
+    assert sorted(set_aside.collect()) == [("a.csv", "ragged"), ("b.jsonl", "not JSON")]
