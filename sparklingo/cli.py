@@ -21,10 +21,12 @@ from sparklingo.plans.result import RunResult
 from sparklingo.plans.takeover import read_arrow_chunks
 from sparklingo.session import build_session
 from sparklingo.sources import splits
-from sparklingo.sources.formats import FILE_ORDER
+from sparklingo.sources.formats import FILE_ORDER, check_writable
+from sparklingo.sources.publish import check_destination
 
 EXIT_INCOMPLETE = 1
 EXIT_REJECTED = 2
+_MISTAKES = (AnalysisException, FileExistsError, FileNotFoundError, MissingSplitError, ValueError)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -38,6 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--subset", help="the split to translate (default: %(default)s)")
     add("--config", help="the configuration of the dataset")
     add("--format", choices=splits.SPLIT_FORMATS, default="parquet", help="of a dataset folder")
+    add("--schema", help='of a dataset folder, as in "id bigint, text string"; default: inferred')
     add("--snapshot_dir", "--download_dataset_dir", help="work from a copy kept in this folder")
     add("--column_names", "--column_name", nargs="+", required=True, help="what to translate")
 
@@ -109,8 +112,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> RunResult:
         on_error=options.on_error or ("chunk" if options.compatibility else "row"),
         on_corrupt="skip" if options.skip_corrupt else "fail",
     )
+    rows = _table_split(spark, options) if options.table else _folder_split(spark, options)
+    if options.push:
+        check_writable(rows, options.output_format)
+        check_destination(spark, options.repo_id)
     return job.run(
-        _table_split(spark, options) if options.table else _folder_split(spark, options),
+        rows,
         start_chunk=options.start_inter,
         retry_errors=options.retry_errors,
         wave_rows=options.wave_rows,
@@ -127,7 +134,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel("ERROR" if options.warning_skip else "WARN")
     try:
         result = run(spark, options)
-    except (AnalysisException, FileNotFoundError, MissingSplitError, ValueError) as error:
+    except _MISTAKES as error:
         print(f"sparklingo: {error}", file=sys.stderr)
         return EXIT_REJECTED
     result.report().orderBy("status").show()
@@ -161,10 +168,10 @@ def _table_split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _folder_split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    wanted = (options.dataset, options.subset, options.config, options.format)
+    wanted = (options.dataset, options.subset, options.config, options.format, options.schema)
     if not options.snapshot_dir:
         return splits.read_split(spark, *wanted)
-    return splits.snapshot_split(spark, options.snapshot_dir, *wanted)
+    return splits.snapshot_folder(spark, options.snapshot_dir, *wanted)
 
 
 def _template(spark: SparkSession, options: argparse.Namespace) -> str:

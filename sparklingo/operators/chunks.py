@@ -59,9 +59,9 @@ def plan_chunks(
     )
 
 
-def slice_rows(df: DataFrame, start: int, end: int) -> DataFrame:
-    """The numbered rows from position `start` up to but excluding `end`."""
-    return df.where((F.col("position") >= start) & (F.col("position") < end))
+def slice_rows(df: DataFrame, start: int, end: int, by: str = "position") -> DataFrame:
+    """The numbered rows from `start` up to but excluding `end`."""
+    return df.where((column(by) >= start) & (column(by) < end))
 
 
 def join_slices(df: DataFrame, slices: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -74,19 +74,6 @@ def join_slices(df: DataFrame, slices: DataFrame, within: Sequence[str]) -> Data
     return skew_join(wanted, df, [*within, "position"])
 
 
-def resume_from(df: DataFrame, start_chunk: int = 0) -> DataFrame:
-    """Leave out the chunks below `start_chunk`, whether or not they are done."""
-    if start_chunk < 0:
-        raise ValueError(f"The first chunk cannot be {start_chunk}.")
-    return df.where(F.col("chunk_no") >= start_chunk)
-
-
-def pending_chunks(df: DataFrame, done: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The rows or chunks of `df` whose chunk is not listed in `done`."""
-    key = [*within, "chunk_no"]
-    return skew_join(df, done.select(*map(column, key)), key, "left_anti", nulls_match=True)
-
-
 def restore_order(df: DataFrame, within: Sequence[str] = (), by: str = "position") -> DataFrame:
     """Sort saved rows back into source order, whichever run or task wrote them."""
     return df.orderBy(*map(column, within), column(by))

@@ -15,10 +15,11 @@ WORDS_PER_PIECE = 500
 def translate_messages(
     df: DataFrame, messages: str, translator: Translator, field: str = "content"
 ) -> DataFrame:
-    """Append a copy of a list of structs with `field` translated, and `n_translated`.
+    """Append a copy of a list of structs with `field` translated, `n_translated` and `errors`.
 
     The turns are translated where they are, with no shuffle, so their order, their other fields,
     null turns and null lists all stay. `n_translated` counts the turns that the model answered.
+    A turn that could not be translated gets null, and `errors` maps its index to the reason.
     """
     turns, results = column(messages), F.col(RESULTS)
     texts = results["translation"]
@@ -26,10 +27,13 @@ def translate_messages(
     answered = F.filter(
         turns, lambda turn, at: has_content(turn[field]) & results[at]["error"].isNull()
     )
+    reasons = F.transform(results, lambda result, at: F.struct(at, result["error"]))
+    errors = F.map_filter(F.map_from_entries(reasons), lambda _, error: error.isNotNull())
     return (
         translate_list(df, turns[field], translator)
         .withColumn(translator.output_name(messages), translated)
         .withColumn("n_translated", F.zeroifnull(F.array_size(answered)).cast("long"))
+        .withColumn("errors", F.coalesce(errors, F.create_map()))
         .drop(RESULTS)
     )
 

@@ -56,6 +56,7 @@ class Numbering:
     """`number_rows` in two steps: creating this runs the counting passes, and `rows` uses them.
 
     `tie_break` orders rows that are equal in `order_by`, without being read in those passes.
+    `n_rows` spares the first of them if the caller has counted already.
     """
 
     def __init__(
@@ -66,10 +67,11 @@ class Numbering:
         name: str = "position",
         totals: Mapping[str, str] | None = None,
         tie_break: Sequence[str] = (),
+        n_rows: int | None = None,
     ):
         if not order_by:
             raise ValueError("Numbering rows needs at least one column to order by.")
-        self.n_rows = df.count()
+        self.n_rows = df.count() if n_rows is None else n_rows
         self._name, self._totals = name, dict(totals or {})
         self._group, self._order = _columns(within), _columns([*order_by, *tie_break])
         ranges = _KeyRanges(df, self._group, _columns(order_by), self.n_rows, MAX_SAMPLES)

@@ -146,14 +146,24 @@ def with_prompts(df: DataFrame, cells: Sequence[Column], translator: Translator)
 
 
 def translate_prompted(
-    df: DataFrame, columns: Sequence[str], translator: Translator, errors_column: str | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    translator: Translator,
+    errors_column: str | None = None,
+    known: Column | None = None,
 ) -> DataFrame:
-    """The second half of `translate_columns`, for rows that carry their `_prompts` already."""
+    """The second half of `translate_columns`, for rows that carry their `_prompts` already.
+
+    `known` is a list with an entry for each column: a translation from elsewhere, or null.
+    """
     added, failures = {}, []
     for index, name in enumerate(columns):
         cell, reply = column(name), F.get(_REPLIES, index)
-        added[translator.output_name(name)] = translator.translation(cell, reply)
-        error = translator.error(cell, reply)
+        translation, error = translator.translation(cell, reply), translator.error(cell, reply)
+        if known is not None:
+            translation = F.coalesce(known[index], translation)
+            error = F.when(known[index].isNull(), error)
+        added[translator.output_name(name)] = translation
         why = F.struct(error.alias("error"), reply["detail"].alias("detail"))
         failures.append(F.when(error.isNotNull(), F.struct(F.lit(name), why)))
     if errors_column:
@@ -216,8 +226,3 @@ def check_columns(schema: StructType, columns: Sequence[str], translator: Transl
             problems.append(f"{translator.output_name(name)!r} exists already")
     if problems:
         raise errors.ColumnChoiceError(f"Cannot translate these columns: {'; '.join(problems)}.")
-
-
-def _outcome(**given: Column) -> Column:
-    absent = F.lit(None).cast("string")
-    return F.struct(*(given.get(name, absent).alias(name) for name in ("text", "error", "detail")))

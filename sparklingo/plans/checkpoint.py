@@ -2,8 +2,8 @@
 
 One folder per chunk would mean fifty million folders for a billion rows. So one write saves a
 whole wave of chunks, and every row carries its chunk, its run, its errors and a digest of its
-source. What has been done is worked out from those few columns of the saved rows themselves;
-there is no second record that could disagree with them.
+source. What has been done is worked out from those few columns of the saved rows themselves, so
+no log can claim a chunk that is not there. Waves are merged into larger files as they pile up.
 """
 
 from __future__ import annotations
@@ -13,16 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklingo.errors import BACKEND_ERROR
 from sparklingo.functions.names import column
 from sparklingo.sources.formats import EXACT_TIMES
-from sparklingo.sources.versions import Version, VersionedFolder
+from sparklingo.sources.versions import FoldedLog, Version, VersionedFolder
 
 POSITION = "_position"
 CHUNK_NO = "_chunk_no"
 DIGEST = "_digest"
 ERRORS = "_errors"
 RUN = "_run"
-BOOKKEEPING = (POSITION, CHUNK_NO, DIGEST, ERRORS, RUN)
+# How many of a row's cells the run that saved it sent to the model.
+SENT = "_n_sent"
+# How many rows of the whole source came before a row's chunk when it was numbered.
+CHUNK_START = "_chunk_start"
+# The hashes by which a row's cells are recognised wherever their text turns up again.
+CELL_KEYS = "_cell_keys"
+INTERNAL = (DIGEST, CHUNK_START, CELL_KEYS)
+BOOKKEEPING = (POSITION, CHUNK_NO, ERRORS, RUN, SENT, *INTERNAL)
 ERRORS_TYPE = "map<string,struct<error:string,detail:string>>"
 
 
@@ -41,43 +49,58 @@ class Checkpoint:
         self.root = root
         self.chunk_key = [*within, CHUNK_NO]
         self._skip_corrupt = on_corrupt == "skip"
-        self._waves = VersionedFolder(spark, f"{root}/chunks")
+        self._waves = FoldedLog(spark, f"{root}/chunks", skip_corrupt=self._skip_corrupt)
         self._logs = VersionedFolder(spark, f"{root}/logs")
 
     def waves(self) -> list[Version]:
-        """The writes that were completed; a half-written one is not among them."""
-        return self._waves.versions()
+        """The completed writes that hold all saved rows; a half-written one is not among them."""
+        return self._waves.parts
 
     def next_run(self) -> int:
         """The number of the run about to start, counted from 1."""
-        latest = (self._waves.latest(), self._logs.latest())
+        latest = (*self.waves()[-1:], self._logs.latest())
         return 1 + max((version.notes["run"] for version in latest if version), default=0)
 
     def write_chunks(self, rows: DataFrame, run: int) -> Version:
         """Save whole chunks, with all their columns, as one wave."""
-        return self._waves.commit(rows.withColumn(RUN, F.lit(run)), notes={"run": run})
+        return self._waves.append(rows.withColumn(RUN, F.lit(run)), run=run)
 
-    def read_chunks(self, waves: Sequence[Version]) -> DataFrame:
-        """All rows of these waves, in one scan."""
-        return self._waves.read(*waves, skip_corrupt=self._skip_corrupt)
+    def compact(self) -> None:
+        """Merge waves into fewer files, if enough of them have piled up."""
+        self._waves.fold()
 
-    def attempts(self, waves: Sequence[Version]) -> DataFrame:
-        """One row per chunk and run that wrote it: its contents, errors and first error."""
+    def read_chunks(self, *waves: Version) -> DataFrame:
+        """The rows of these waves, by default of all, in one scan."""
+        return self._waves.read(*waves)
+
+    def attempts(self, *waves: Version) -> DataFrame:
+        """One row per chunk and run that wrote it: its contents, errors and first error.
+
+        `n_faults` counts the errors that lie with the model or its machine and not with the cell.
+        """
+        faults = F.filter(F.map_values(ERRORS), lambda why: why["error"] == BACKEND_ERROR)
         entry = F.get(F.map_entries(ERRORS), 0)
         message = F.concat_ws(": ", entry["key"], entry["value"]["error"], entry["value"]["detail"])
-        rows = self.read_chunks(waves)
+        rows = self.read_chunks(*waves)
         if self._skip_corrupt:
             # Touch every column: damage in any of them would later cost the merge these rows.
             rows = rows.where(row_digest(rows) != 0)
         return rows.groupBy(*map(column, self.chunk_key), RUN).agg(
             *chunk_contents(),
+            F.max(CHUNK_START).alias(CHUNK_START),
             F.sum(F.size(ERRORS)).alias("n_errors"),
+            F.sum(F.size(faults)).alias("n_faults"),
             F.min_by(message, F.when(F.size(ERRORS) > 0, F.col(POSITION))).alias("error"),
         )
 
-    def write_log(self, log: DataFrame, run: int) -> DataFrame:
-        """Keep the state of each chunk at the start or the end of a run, and read that back."""
-        return self._logs.read(self._logs.commit(log, notes={"run": run}))
+    def write_log(self, log: DataFrame, run: int, source_version: str) -> DataFrame:
+        """Keep the state of each chunk at the start of a run, and read that back."""
+        return self._logs.read(self._logs.commit(log, notes={"run": run, "source": source_version}))
+
+    def last_log(self, source_version: str) -> DataFrame | None:
+        """The latest such log, if it was made from this version of the source."""
+        log = self._logs.latest()
+        return self._logs.read(log) if log and log.notes["source"] == source_version else None
 
 
 def chunk_contents() -> list[Column]:

@@ -10,20 +10,25 @@ from pyspark.sql import functions as F
 from sparklingo.functions.names import column
 from sparklingo.functions.text import has_content
 from sparklingo.operators.reshape import to_cells
-from sparklingo.operators.translate import Translator, check_columns, translate_text
-from sparklingo.session import deal_out, materialize, task_count
+from sparklingo.operators.translate import Translator, check_columns
+from sparklingo.plans.saved_cells import translate_in_waves
+from sparklingo.session import task_count, work_folder
 
 
 def translate_distinct_once(
-    df: DataFrame, key: Sequence[str], columns: Sequence[str], translator: Translator
+    df: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    translator: Translator,
+    checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """One row per cell, with its `translation`, `error` and the `n_sharing` cells of equal text.
 
-    Equal texts are merged before the shuffle and translated once, into a written table, so no
-    later action pays again. Cells fetch their result by the SHA-256 of their text. They are
-    salted, and a result is repeated for just the salts that its cells use: a stock text is
-    handed out by every task, and a rare one travels once. Null and blank cells need no call,
-    so their `n_sharing` is 0.
+    Equal texts are merged before the shuffle and translated once, in saved waves, so no later
+    action pays again, nor a rerun with the same `checkpoint_dir`. Cells fetch their result by the
+    SHA-256 of their text. They are salted, and a result is repeated for just the salts that its
+    cells use: a stock text is handed out by every task, and a rare one travels once. Null and
+    blank cells need no call, so their `n_sharing` is 0.
     """
     check_columns(df.schema, columns, translator)
     tasks, text, keys = task_count(df.sparkSession), F.col("text"), [column(name) for name in key]
@@ -33,16 +38,17 @@ def translate_distinct_once(
     texts = cells.groupBy("text").agg(
         F.count("*").alias("_copies"), F.collect_set("_salt").alias("_salts")
     )
-    results = translate_text(deal_out(texts, text), text, translator).select(
+    folder = checkpoint_dir or work_folder(df.sparkSession, "distinct-texts")
+    n_cells = df.count() * len(columns)
+    salted = translate_in_waves(texts, [], "text", translator, folder, at_most=n_cells).select(
         digest,
-        "_salts",
+        F.explode("_salts").alias("_salt"),
         "translation",
         "error",
         F.when(has_content(text), F.col("_copies")).otherwise(0).alias("n_sharing"),
     )
-    salted = materialize(results, "distinct-texts").withColumn("_salt", F.explode("_salts"))
     return (
         cells.select(*keys, "column_name", digest, "_salt")
-        .join(salted.drop("_salts"), ["_digest", "_salt"])
+        .join(salted, ["_digest", "_salt"])
         .drop("_digest", "_salt")
     )

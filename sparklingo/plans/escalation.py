@@ -12,11 +12,8 @@ from pyspark.sql import functions as F
 from sparklingo.errors import OVER_BUDGET, TRUNCATED
 from sparklingo.functions.names import column
 from sparklingo.functions.text import has_content
-from sparklingo.operators.translate import Translator, check_columns, translate_text
-from sparklingo.plans.checkpoint import row_digest
-from sparklingo.session import task_count
-from sparklingo.sources import filesystem
-from sparklingo.sources.versions import VersionedFolder
+from sparklingo.operators.translate import Translator, check_columns
+from sparklingo.plans.saved_cells import translate_in_waves
 
 TOKEN_LIMITS = (200, 800, 3200, 12800)
 
@@ -31,30 +28,27 @@ def retry_truncated_cells(
     """Translate a column under each of `limits` in turn, sending on only what was cut off.
 
     Adds the translation, its `error`, the number of `attempts`, and `gave_up` for a cell that the
-    last limit still cuts off. Each attempt is saved below `work_dir`, and a rerun on the same
-    rows starts after the last saved attempt. Cut-off text is never returned.
+    last limit still cuts off. Each attempt is saved in waves below `work_dir`, and a rerun sends
+    no row again under a limit that it has been tried with. Cut-off text is never returned.
     """
     check_columns(df.schema, [text_column], translator)
     if not limits or list(limits) != sorted(set(limits)):
         raise ValueError("The token limits must rise.")
     if translator.compatibility:
         raise ValueError("The compatibility rules keep cut-off text, so nothing would be retried.")
-    spark, text = df.sparkSession, column(text_column)
+    needs_call = has_content(column(text_column)).cast("int")
 
-    finished, waiting, root = [], df, f"{work_dir}/{_folder_of(df)}"
+    finished, waiting, n_waiting = [], df, df.count()
     for attempt, limit in enumerate(limits, start=1):
-        limited = replace(translator, max_tokens=limit)
-        # An attempt depends on those before it, so its folder lies within theirs.
-        root = f"{root}/limit-{limit}-{limited.fingerprint}"
-        folder = VersionedFolder(spark, root)
-        version = folder.latest() or folder.commit(translate_text(waiting, text, limited))
-        tried = folder.read(version).withColumn("attempts", attempt * has_content(text).cast("int"))
-        cut_off = tried.where(_is_cut_off())
-        if attempt == len(limits) or cut_off.isEmpty():
+        limited, folder = replace(translator, max_tokens=limit), f"{work_dir}/limit-{limit}"
+        tried = translate_in_waves(
+            waiting, df.columns, text_column, limited, folder, at_most=n_waiting
+        ).withColumn("attempts", attempt * needs_call)
+        waiting = tried.where(_is_cut_off()).select(*map(column, df.columns))
+        if attempt == len(limits) or not (n_waiting := waiting.count()):
             finished.append(tried)
             break
         finished.append(tried.where(~_is_cut_off()))
-        waiting = cut_off.select(*map(column, df.columns)).repartition(task_count(spark))
 
     return (
         reduce(DataFrame.unionByName, finished)
@@ -63,11 +57,5 @@ def retry_truncated_cells(
     )
 
 
-def _folder_of(df: DataFrame) -> str:
-    """A name that changes with any row, so that an edited table never gets older results."""
-    contents = df.agg(F.sum(row_digest(df).cast("decimal(38,0)"))).first()[0]
-    return filesystem.folder_name("rows", [df.dtypes, str(contents)])
-
-
 def _is_cut_off() -> Column:
     return F.col("error").isNotNull() & F.col("error").isin(TRUNCATED, OVER_BUDGET)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from contextlib import closing
 from dataclasses import dataclass
 from itertools import islice, takewhile
 
@@ -23,20 +22,41 @@ from sparklingo.operators.translate import (
     translate_prompted,
     with_prompts,
 )
-from sparklingo.plans import ledger
-from sparklingo.plans.checkpoint import BOOKKEEPING, ERRORS, ERRORS_TYPE, RUN, Checkpoint
-from sparklingo.plans.ledger import CHUNK_START, Ledger
+from sparklingo.plans import ledger, recall
+from sparklingo.plans.checkpoint import (
+    BOOKKEEPING,
+    CELL_KEYS,
+    DIGEST,
+    ERRORS,
+    ERRORS_TYPE,
+    POSITION,
+    RUN,
+    SENT,
+    Checkpoint,
+)
+from sparklingo.plans.events import ChunkEvents
+from sparklingo.plans.ledger import Ledger, Visit
 from sparklingo.plans.result import RunResult
-from sparklingo.plans.waves import ChunkedSource
-from sparklingo.session import task_count
+from sparklingo.plans.waves import STRETCH, ChunkedSource, StagedSource, cells_per_wave, pending_waves
+from sparklingo.session import deal_out
 from sparklingo.sources import filesystem
 from sparklingo.sources.formats import FILE_ORDER
 
 logger = logging.getLogger(__name__)
 
-# How long a wave is meant to take, unless its size is given.
-WAVE_SECONDS = 20 * 60
-ERROR_POLICIES = ("row", "chunk", "fail")
+# Under each policy: whether a chunk with so many errors and model faults has to be done again.
+_SPOILED: dict[str, ledger.Spoiled] = {
+    "row": lambda n_errors, n_faults: n_faults > 0,
+    "keep": lambda n_errors, n_faults: F.lit(False),
+    "chunk": lambda n_errors, n_faults: n_errors > 0,
+    "fail": lambda n_errors, n_faults: n_errors > 0,
+}
+ERROR_POLICIES = tuple(_SPOILED)
+# With this share of the rows pending, the key ranges divide the work evenly enough. A smaller
+# share often lies in a few of them, such as the end of the table, and is shuffled once more.
+_NEARLY_ALL = 0.8
+# Raised whenever the files of a checkpoint change in form, so that older ones are not misread.
+_LAYOUT = 2
 # The run number of chunks that were translated elsewhere.
 ADOPTED = 0
 
@@ -50,8 +70,10 @@ class TranslationJob:
     datasets at once. `name` says which source this is; together with all other settings it picks
     the job's folder below `checkpoint_dir`, so jobs that differ never see each other's chunks.
 
-    `on_error` decides what a cell without translation costs: with "row" only itself, with
-    "chunk" its whole chunk, which stays pending, and with "fail" the run.
+    `on_error` decides what a cell without translation costs. With "row", a cell that is too long
+    or cut off costs only itself, but one on which the model fails leaves its chunk pending. With
+    "keep" even that chunk counts as saved, with "chunk" any error leaves it pending, and with
+    "fail" any error ends the run.
     """
 
     columns: Sequence[str]
@@ -75,59 +97,83 @@ class TranslationJob:
         *,
         start_chunk: int = 0,
         stop_chunk: int | None = None,
+        stop_share: float = 1.0,
         retry_errors: bool = False,
         wave_rows: int | None = None,
         max_waves: int | None = None,
         adopt: DataFrame | None = None,
+        chunked: ChunkedSource | None = None,
     ) -> RunResult:
         """Translate and save the chunks that the checkpoint lacks, or holds for other rows.
 
-        Only chunks from `start_chunk` up to but excluding `stop_chunk` are visited; saved ones
-        outside that range still belong to the result. With `retry_errors`, chunks saved with
-        untranslated cells are done again. Progress is saved in source order, about `wave_rows`
-        rows at a time, so a crash loses one wave at most; `max_waves` ends the run early.
+        Only chunks from `start_chunk` up to but excluding `stop_chunk`, and within the first
+        `stop_share` of each group's chunks, are visited; other saved ones still belong to the
+        result. With `retry_errors`, chunks saved with untranslated cells are done again. Progress
+        is saved and logged in source order, about `wave_rows` rows at a time, so a crash loses one
+        wave at most; `max_waves` ends the run early. Text that an earlier run has translated for
+        the same group is looked up, not sent again.
 
         `adopt` offers an empty checkpoint rows that were translated elsewhere. Besides the
         translated columns they have the `within` columns, `_chunk_no`, and `_position` or source
         columns to match them by. A chunk is kept, as run 0, if it has exactly the source's rows.
+        `chunked` is the result of `chunk`, if several jobs share it.
         """
-        if wave_rows is None:
-            wave_rows = self.default_wave_rows(source.sparkSession)
-        if start_chunk < 0 or wave_rows < 1:
-            raise ValueError("The first chunk cannot be negative, and a wave needs a row.")
-        chunked, checkpoint = self.chunk(source), self.checkpoint(source)
-        run, earlier = checkpoint.next_run(), checkpoint.waves()
-        if adopt is not None and not earlier:
-            earlier = [checkpoint.write_chunks(self._adopted(adopt, chunked.rows()), ADOPTED)]
+        spark, visit = source.sparkSession, Visit(start_chunk, stop_chunk, stop_share)
+        wave_rows = self.default_wave_rows(spark) if wave_rows is None else wave_rows
+        if wave_rows < 1:
+            raise ValueError("A wave needs a row.")
+        wave_rows = max(wave_rows, self.chunk_size)
+        self.check(source)
+        chunked, checkpoint = chunked or self.chunk(source), self.checkpoint(source)
+        run, resumed = checkpoint.next_run(), bool(checkpoint.waves())
+        events = ChunkEvents(spark, f"{checkpoint.root}/events", self.within)
+        staging = f"{checkpoint.root}/staged"
+        staged = found = StagedSource.find(spark, staging, chunked)
+        if adopt is not None and not resumed:
+            staged = staged or StagedSource.write(staging, chunked.rows(), chunked, wave_rows)
+            checkpoint.write_chunks(self._adopted(adopt, staged.rows()), ADOPTED)
 
         # A first run over everything has nothing to compare with, and is spared that pass.
         state = None
-        if earlier or not chunked.n_rows or (start_chunk, stop_chunk, max_waves) != (0, None, None):
-            unsaved = ledger.unsaved_status(start_chunk, stop_chunk)
-            retried = F.lit(retry_errors) & (unsaved == ledger.PENDING)
-            errors_count = F.lit(self.on_error != "row") | retried
-            before = ledger.reconcile(checkpoint, earlier, chunked.rows(), unsaved, errors_count)
-            state = Ledger(checkpoint.write_log(before, run))
-
-        saved = []
-        with closing(chunked.waves(state, wave_rows)) as waves:
-            for wave in islice(waves, max_waves):
-                saved.append(checkpoint.write_chunks(self._translate(wave), run))
-                logger.info("Run %d of %s saved wave %d.", run, self.name, len(saved))
-        if saved:
-            after = ledger.after_run(checkpoint, state, saved, self.on_error == "chunk")
-            state = Ledger(checkpoint.write_log(after, run))
-
-        written = [*earlier, *saved]
-        rows = checkpoint.read_chunks(written) if written else self._no_rows(chunked.rows())
-        return RunResult(run, rows, state, self.within, chunked.n_rows)
-
-    def chunk(self, source: DataFrame) -> ChunkedSource:
-        """Check the source against the job, and work out each row's position and chunk."""
+        if checkpoint.waves() or (visit, max_waves) != (Visit(), None) or not chunked.n_rows:
+            policy = "chunk" if retry_errors else self.on_error
+            state = self._state(checkpoint, run, chunked, staged or chunked, visit, policy)
+            skipped = F.col("reached") & (F.col("status") == ledger.SKIPPED)
+            events.append(state.chunks.where(skipped), run)
+
+        def with_known(rows: DataFrame) -> DataFrame:
+            return self._with_known(rows, checkpoint.read_chunks()) if resumed else rows
+
+        n_pending = chunked.n_rows if state is None else state.totals.pending_rows
+        if n_pending > wave_rows and not staged:
+            staged = StagedSource.write(staging, with_known(chunked.rows()), chunked, wave_rows)
+        evenly_spread = not (staged or resumed) and n_pending >= _NEARLY_ALL * chunked.n_rows
+        waves = pending_waves(staged or chunked, chunked.n_rows, state, wave_rows)
+        for number, rows in enumerate(islice(waves, max_waves), start=1):
+            rows = rows if staged else with_known(rows)
+            rows = rows if evenly_spread else deal_out(rows, POSITION, DIGEST)
+            written = checkpoint.attempts(checkpoint.write_chunks(self._translate(rows), run))
+            events.append(ledger.judged(written, _SPOILED[self.on_error]), run)
+            checkpoint.compact()
+            logger.info("Run %d of %s saved wave %d.", run, self.name, number)
+        if n_pending:
+            state = Ledger(ledger.after_run(state, events.outcomes(run), checkpoint.chunk_key, run))
+
+        rows = checkpoint.read_chunks() if checkpoint.waves() else self._no_rows(chunked.rows())
+        result = RunResult(run, rows, state, events, chunked.n_rows, freshly_numbered=not resumed)
+        if staged is not found and not result.missing_rows:
+            filesystem.remove_own(spark, staged.copy.path)
+        return result
+
+    def check(self, source: DataFrame) -> None:
+        """Reject a source that does not suit the job."""
         check_columns(source.schema, self.columns, self.translator)
-        taken = {*BOOKKEEPING, CHUNK_START, PROMPTS} & {name.lower() for name in source.columns}
-        if taken:
+        needed = {*BOOKKEEPING, *recall.HELPERS, PROMPTS, STRETCH}
+        if taken := needed & {name.lower() for name in source.columns}:
             raise ColumnChoiceError(f"The job needs these column names: {sorted(taken)}.")
+
+    def chunk(self, source: DataFrame) -> ChunkedSource:
+        """Work out each row's position and chunk."""
         if self.translator.prompts_need_python:
             # Made ahead of the shuffle, they leave the model's stage to one worker per task. They
             # also enter the digest, which tells apart two functions that differ on a few cells.
@@ -142,7 +188,7 @@ class TranslationJob:
         """This job's own part of the checkpoint folder."""
         settings = [
             [self.name, source.dtypes, list(self.within), list(self.order_by)],
-            [list(self.columns), self.translator.fingerprint, self.chunk_size, self.on_error],
+            [list(self.columns), self.translator.fingerprint, self.chunk_size, _LAYOUT],
         ]
         folder = filesystem.folder_name(f"{self.name} {self.translator.trg}", settings)
         root = f"{self.checkpoint_dir}/{folder}"
@@ -154,29 +200,69 @@ class TranslationJob:
         return [self.translator.output_name(name) for name in self.columns]
 
     def default_wave_rows(self, spark: SparkSession) -> int:
-        """The rows that all tasks together get through in about `WAVE_SECONDS`."""
-        cells = self.translator.model.cells_per_second * WAVE_SECONDS * task_count(spark)
-        return math.ceil(cells / max(len(self.columns), 1))
+        """The rows whose cells fill a wave."""
+        return math.ceil(cells_per_wave(spark, self.translator.model) / max(len(self.columns), 1))
+
+    def _state(
+        self,
+        checkpoint: Checkpoint,
+        run: int,
+        chunked: ChunkedSource,
+        numbered: ChunkedSource | StagedSource,
+        visit: Visit,
+        policy: str,
+    ) -> Ledger:
+        """Hold the source against the saved rows. An unchanged one is not numbered for this."""
+        key, log = checkpoint.chunk_key, checkpoint.last_log(chunked.version)
+        plan = ledger.plan_of_log(log, key) if log else ledger.plan_of_rows(numbered.rows(), key)
+
+        def spoiled(n_errors: Column, n_faults: Column) -> Column:
+            now, usually = (_SPOILED[name](n_errors, n_faults) for name in (policy, self.on_error))
+            return F.when(F.col("unsaved") == ledger.PENDING, now).otherwise(usually)
+
+        attempts = checkpoint.attempts() if checkpoint.waves() else None
+        before = ledger.reconcile(visit.mark(plan, self.within), attempts, key, spoiled)
+        return Ledger(checkpoint.write_log(before, run, chunked.version))
 
     def _adopted(self, offered: DataFrame, rows: DataFrame) -> DataFrame:
         """The offered rows as a wave. One that matches no source row spoils its chunk's digest."""
         key = [name for name in offered.columns if name not in self.outputs]
         matched = skew_join(offered, rows, key, "left", nulls_match=True)
-        return _without_errors(matched.select(*map(column, [*rows.columns, *self.outputs])))
+        return self._as_saved(matched.select(*map(column, [*rows.columns, *self.outputs])))
 
     def _with_prompts(self, rows: DataFrame) -> DataFrame:
         return with_prompts(rows, [column(name) for name in self.columns], self.translator)
 
+    def _cell_keys(self) -> list[Column]:
+        """A caller's prompt function may change, so there it is the prompt that has to recur."""
+        by_prompt = self.translator.prompts_need_python
+        texts = (F.get(PROMPTS, at) if by_prompt else column(n) for at, n in enumerate(self.columns))
+        return [F.unhex(F.md5(text)) for text in texts]
+
+    def _with_known(self, rows: DataFrame, saved: DataFrame) -> DataFrame:
+        answers = recall.saved_answers(saved, self.within, self.columns, self.outputs)
+        return recall.with_known(rows, answers, self.within, self._cell_keys())
+
     def _translate(self, wave: DataFrame) -> DataFrame:
         prompted = wave if self.translator.prompts_need_python else self._with_prompts(wave)
-        rows = translate_prompted(prompted, self.columns, self.translator, ERRORS)
+        rows = prompted.withColumn(CELL_KEYS, F.array(*self._cell_keys()))
+        known = F.col(recall.KNOWN) if recall.KNOWN in wave.columns else None
+        if known is not None:
+            unknown = F.zip_with(PROMPTS, known, lambda prompt, text: F.when(text.isNull(), prompt))
+            rows = rows.withColumn(PROMPTS, unknown)
+        rows = rows.withColumn(SENT, F.size(F.array_compact(PROMPTS)))
+        rows = translate_prompted(rows, self.columns, self.translator, ERRORS, known)
         if self.on_error == "fail":
             rows = rows.withColumn(ERRORS, _raising(F.col(ERRORS)))
-        return rows
+        return rows.drop(recall.KNOWN)
+
+    def _as_saved(self, rows: DataFrame) -> DataFrame:
+        added = {CELL_KEYS: F.array(*self._cell_keys()), ERRORS: F.create_map().cast(ERRORS_TYPE)}
+        return rows.withColumns(added | {SENT: F.lit(0)}).drop(PROMPTS)
 
     def _no_rows(self, rows: DataFrame) -> DataFrame:
         outputs = dict.fromkeys(self.outputs, F.lit(None).cast("string"))
-        return _without_errors(rows.limit(0).withColumns(outputs)).withColumn(RUN, F.lit(0))
+        return self._as_saved(rows.limit(0).withColumns(outputs)).withColumn(RUN, F.lit(0))
 
 
 def translate_dataset(
@@ -194,10 +280,6 @@ def translate_dataset(
     return result.table(allow_partial=allow_partial)
 
 
-def _without_errors(rows: DataFrame) -> DataFrame:
-    return rows.drop(CHUNK_START, PROMPTS).withColumn(ERRORS, F.create_map().cast(ERRORS_TYPE))
-
-
 def _raising(errors: Column) -> Column:
     message = F.concat(F.lit("A cell could not be translated: "), F.to_json(errors))
     return F.when(F.size(errors) > 0, F.raise_error(message)).otherwise(errors)

@@ -6,7 +6,7 @@ runs whose rows for this chunk must not be read: they failed, were redone or are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from sparklingo.functions.names import column
 from sparklingo.operators.joins import skew_join
-from sparklingo.plans.checkpoint import CHUNK_NO, DIGEST, RUN, Checkpoint, chunk_contents
-from sparklingo.sources.versions import Version
+from sparklingo.plans.checkpoint import CHUNK_NO, CHUNK_START, DIGEST, RUN, chunk_contents
 
 SAVED = "saved"
 SKIPPED = "skipped"
@@ -31,8 +30,11 @@ OBSOLETE = "obsolete"
 DONE = (SAVED, SKIPPED)
 MISSING = (FAILED, BEFORE_START, AFTER_STOP, PENDING)
 
-# How many rows of the whole source come before a chunk.
-CHUNK_START = "_chunk_start"
+# What is noted of each chunk besides its key.
+OUTCOME = ("status", "n_rows", "n_errors", "error", DIGEST, CHUNK_START)
+
+# From a chunk's numbers of errors and of model faults: whether it has to be done again.
+Spoiled = Callable[[Column, Column], Column]
 
 
 class Totals(NamedTuple):
@@ -78,47 +80,70 @@ class Ledger:
         return Totals(**totals.first().asDict())
 
 
-def unsaved_status(start_chunk: int, stop_chunk: int | None) -> Column:
-    """The status of a chunk that is not saved: pending only if the run is to visit it."""
-    return (
-        F.when(F.col(CHUNK_NO) < start_chunk, BEFORE_START)
-        .when(F.col(CHUNK_NO) >= F.lit(stop_chunk), AFTER_STOP)
-        .otherwise(PENDING)
-    )
+@dataclass(frozen=True)
+class Visit:
+    """The chunks of each group that a run is to reach."""
+
+    start_chunk: int = 0
+    stop_chunk: int | None = None
+    stop_share: float = 1.0
+
+    def __post_init__(self) -> None:
+        if self.start_chunk < 0 or not 0 <= self.stop_share <= 1:
+            raise ValueError("The first chunk cannot be negative, and a share lies from 0 to 1.")
+
+    def mark(self, plan: DataFrame, within: Sequence[str]) -> DataFrame:
+        """Add `unsaved`, the status of a chunk if it is not saved: pending only if it is reached."""
+        stop = F.lit(self.stop_chunk)
+        if self.stop_share < 1:
+            plan = plan.withColumn("_group", F.struct(F.lit(0), *map(column, within)))
+            stops = plan.groupBy("_group").agg(F.floor(F.count("*") * self.stop_share).alias("_stop"))
+            plan, stop = skew_join(plan, stops, ["_group"]), F.least(stop, "_stop")
+        chunk_no = F.col(CHUNK_NO)
+        outside = F.when(chunk_no < self.start_chunk, BEFORE_START).when(chunk_no >= stop, AFTER_STOP)
+        return plan.withColumn("unsaved", outside.otherwise(PENDING)).drop("_group", "_stop")
+
+
+def plan_of_rows(rows: DataFrame, chunk_key: Sequence[str]) -> DataFrame:
+    """The contents of each chunk of numbered source rows."""
+    return rows.groupBy(*map(column, chunk_key), CHUNK_START).agg(*chunk_contents())
+
+
+def plan_of_log(log: DataFrame, chunk_key: Sequence[str]) -> DataFrame:
+    """The same, taken from the ledger of an earlier run on the same source."""
+    planned = log.where(F.col("status") != OBSOLETE)
+    return planned.select(*map(column, chunk_key), CHUNK_START, "n_rows", DIGEST)
 
 
 def reconcile(
-    checkpoint: Checkpoint,
-    waves: Sequence[Version],
-    rows: DataFrame,
-    unsaved: Column,
-    errors_count: Column,
+    plan: DataFrame, attempts: DataFrame | None, chunk_key: Sequence[str], spoiled: Spoiled
 ) -> DataFrame:
-    """The state before a run: the numbered source `rows`, held against what `waves` saved.
+    """The state before a run: a plan that `Visit.mark` has seen, held against what is saved.
 
-    A chunk is skipped if some run saved exactly its rows, and did so without errors wherever
-    `errors_count` is true. Of several such runs the last is kept.
+    A chunk is skipped if some run saved exactly its rows and that attempt is not `spoiled`. Of
+    several such runs the last is kept. `reached` says whether the run is to get to the chunk.
     """
-    key = [column(name) for name in checkpoint.chunk_key]
-    plan = rows.groupBy(*key, CHUNK_START).agg(*chunk_contents())
-    nothing = {RUN: "int", "n_errors": "long", "error": "string"}
+    key = [column(name) for name in chunk_key]
+    nothing = {RUN: "int", "n_errors": "long", "n_faults": "long", "error": "string"}
     entries = plan.withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
-    if waves:
-        entries = entries.unionByName(checkpoint.attempts(waves), allowMissingColumns=True)
+    if attempts is not None:
+        entries = entries.unionByName(attempts.drop(CHUNK_START), allowMissingColumns=True)
 
     # A chunk has one attempt per run at most, so these lists are short.
     contents, in_plan = F.struct("n_rows", DIGEST), F.col(RUN).isNull()
-    attempt = F.struct(RUN, contents.alias("contents"), "n_errors", "error")
+    attempt = F.struct(RUN, contents.alias("contents"), "n_errors", "n_faults", "error")
     chunks = entries.groupBy(*key).agg(
         F.max(CHUNK_START).alias(CHUNK_START),
+        F.max("unsaved").alias("unsaved"),
         F.max(F.when(in_plan, contents)).alias("planned"),
         F.collect_list(F.when(~in_plan, attempt)).alias("attempts"),
     )
 
     def is_sound(saved: Column) -> Column:
-        return (saved["contents"] == F.col("planned")) & ((saved["n_errors"] == 0) | ~errors_count)
+        is_current = saved["contents"] == F.col("planned")
+        return is_current & ~spoiled(saved["n_errors"], saved["n_faults"])
 
-    kept = F.col("kept")
+    kept, unsaved = F.col("kept"), F.col("unsaved")
     status = F.when(F.isnull("planned"), OBSOLETE).when(kept.isNull(), unsaved).otherwise(SKIPPED)
     return chunks.withColumn("kept", F.array_max(F.filter("attempts", is_sound))).select(
         *key,
@@ -126,31 +151,34 @@ def reconcile(
         F.zeroifnull("planned.n_rows").alias("n_rows"),
         F.zeroifnull(kept["n_errors"]).alias("n_errors"),
         kept["error"].alias("error"),
-        F.array_except(F.col("attempts")[RUN], F.array(kept[RUN])).alias("discarded"),
+        F.col("planned")[DIGEST].alias(DIGEST),
         CHUNK_START,
+        F.array_except(F.col("attempts")[RUN], F.array(kept[RUN])).alias("discarded"),
+        unsaved.eqNullSafe(PENDING).alias("reached"),
     )
 
 
+def judged(attempts: DataFrame, spoiled: Spoiled) -> DataFrame:
+    """Add the `status` of chunks that have just been written."""
+    failed = spoiled(F.col("n_errors"), F.col("n_faults"))
+    return attempts.withColumn("status", F.when(failed, FAILED).otherwise(SAVED))
+
+
 def after_run(
-    checkpoint: Checkpoint, before: Ledger | None, waves: Sequence[Version], errors_fail: bool
+    before: Ledger | None, outcomes: DataFrame, chunk_key: Sequence[str], run: int
 ) -> DataFrame:
-    """The state once a run has written `waves`; `before` is None if they hold every chunk."""
-    key = [column(name) for name in checkpoint.chunk_key]
-    failed = F.lit(errors_fail) & (F.col("n_errors") > 0)
-    status = F.when(failed, FAILED).otherwise(SAVED).alias("status")
-    outcome = ("n_rows", "n_errors", "error")
-    discarded = F.when(failed, F.array(RUN)).otherwise(F.array()).alias("discarded")
-    written = checkpoint.attempts(waves)
+    """The state once a run has had these `outcomes`; `before` is None if they cover every chunk."""
+    discarded = F.when(F.col("status") == FAILED, F.array(F.lit(run))).otherwise(F.array())
+    outcomes = outcomes.withColumn("discarded", discarded)
     if before is None:
-        unknown_start = F.lit(None).cast("long").alias(CHUNK_START)
-        return written.select(*key, status, *outcome, discarded, unknown_start)
+        return outcomes
 
     new = F.col("_new")
-    written = written.select(*key, F.struct(status, *outcome, discarded).alias("_new"))
-    after = {name: new[name] for name in ("status", *outcome)}
+    outcomes = outcomes.select(*map(column, chunk_key), F.struct(*OUTCOME, "discarded").alias("_new"))
+    after = {name: new[name] for name in OUTCOME}
     after["discarded"] = F.concat("discarded", new["discarded"])
     return (
-        skew_join(before.chunks, written, checkpoint.chunk_key, "left", nulls_match=True)
+        skew_join(before.chunks, outcomes, chunk_key, "left", nulls_match=True)
         .withColumns({name: F.nvl2(new, value, F.col(name)) for name, value in after.items()})
         .drop("_new")
     )

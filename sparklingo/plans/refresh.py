@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklingo.operators.reshape import to_cells
-from sparklingo.operators.translate import Translator, check_columns, translate_text
-from sparklingo.session import deal_out
+from sparklingo.operators.translate import Translator, check_columns
+from sparklingo.plans.saved_cells import translate_in_waves
 from sparklingo.sources import filesystem
 from sparklingo.sources.keyed import BATCH, KeyedTable
 
@@ -25,7 +25,8 @@ class TranslationStore:
     def __init__(self, spark: SparkSession, root: str, translator: Translator, key: Sequence[str]):
         self._translator, self._key, self._cell = translator, list(key), [*key, "column_name"]
         language = filesystem.folder_name(translator.trg, translator.trg)
-        self._table = KeyedTable(spark, f"{root}/{language}", self._cell)
+        self._root = f"{root}/{language}"
+        self._table = KeyedTable(spark, self._root, self._cell)
 
     def seed(self, cells: DataFrame) -> None:
         """Start the store from translations made elsewhere, unless it exists already."""
@@ -40,7 +41,8 @@ class TranslationStore:
         """Merge the changes of `source` into the store, and return each cell with its `action`.
 
         Only inserted and updated cells reach the model, and only changes are written. A cell
-        whose last translation failed is tried again, as an update.
+        whose last translation failed is tried again, as an update. A refresh that is stopped
+        leaves the store as it was, and the next one goes on from its last saved wave.
         """
         check_columns(source.schema, columns, self._translator)
         current = to_cells(source, self._key, columns)
@@ -54,15 +56,18 @@ class TranslationStore:
             .when(old.isNull(), INSERTED)
             .when(~old["text"].eqNullSafe(F.col("text")) | old["error"].isNotNull(), UPDATED)
         )
-        # One shuffle serves the join and shares the changed cells out among the model's tasks.
         changes = (
-            deal_out(current.withColumn("_in_source", F.lit(True)), *self._cell)
+            current.withColumn("_in_source", F.lit(True))
             .join(stored, self._cell, "full")
             .select(*self._cell, "text", action.alias("action"))
             .where(F.col("action").isNotNull())
         )
         batch = self._table.last_batch() + 1
-        self._table.upsert(translate_text(changes, F.col("text"), self._translator), batch)
+        progress, n_cells = f"{self._root}/_refresh-{batch}", source.count() * len(columns)
+        translated = translate_in_waves(
+            changes, self._cell, "text", self._translator, progress, at_most=n_cells
+        )
+        self._table.upsert(translated, batch)
 
         changed = F.col(BATCH) == batch
         return (

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparklingo.errors import BACKEND_ERROR, IncompleteResultError
 from sparklingo.functions.names import column
 from sparklingo.operators.joins import skew_join
 from sparklingo.operators.runs import (
@@ -17,9 +18,10 @@ from sparklingo.operators.runs import (
     requestable_rows,
     with_split_rows,
 )
-from sparklingo.operators.translate import Translator, translate_text
-from sparklingo.plans.checkpoint import CHUNK_NO, ERRORS, POSITION, RUN
+from sparklingo.operators.translate import Translator
+from sparklingo.plans.checkpoint import CHUNK_NO, ERRORS, POSITION, RUN, SENT
 from sparklingo.plans.job import TranslationJob
+from sparklingo.plans.saved_cells import translate_in_waves
 from sparklingo.session import materialize
 from sparklingo.sources.publish import publish_dataset, read_published, save_table
 
@@ -33,6 +35,9 @@ def translate_requests(
     translator: Translator,
     destination: str,
     unserved: str,
+    checkpoint_dir: str,
+    *,
+    allow_partial: bool = False,
 ) -> DataFrame:
     """Translate every cell that some run asks for, once per language pair, and publish it.
 
@@ -40,6 +45,9 @@ def translate_requests(
     `translator`. Equal requests are merged, and counted in `n_runs`, before they meet the rows.
     The release has a folder per target language, sorted by dataset. Runs that give no rows are
     written to `unserved` with the reason.
+
+    Progress is saved in waves below `checkpoint_dir`, so a rerun pays only for what is new. While
+    the model has failed on some cell, nothing is published unless `allow_partial` is set.
     """
     wanted = F.array_intersect(chosen_columns(), F.lit(list(columns)))
     reason = (
@@ -59,15 +67,19 @@ def translate_requests(
     text = F.coalesce(*(F.when(F.col("column_name") == name, column(name)) for name in columns))
     cells = skew_join(requestable_rows(rows), requests, RUN_SPLIT)
     as_requested = replace(translator, src=F.col("src_language"), trg=F.col("trg_language"))
-    publish_dataset(
+    n_cells = requests.agg(F.zeroifnull(F.sum("split_rows"))).first()[0]
+    translated = translate_in_waves(
         cells.select("row_id", *requests.columns, text.alias("_text")).drop("split_rows"),
-        destination,
-        [*RUN_SPLIT, "row_id", "column_name", "src_language"],
-        drop=["_text"],
-        folder_by=["trg_language"],
-        n_rows=requests.agg(F.zeroifnull(F.sum("split_rows"))).first()[0],
-        finish=lambda shard: translate_text(shard, F.col("_text"), as_requested),
-    )
+        ["row_id", "column_name", *_LANGUAGES],
+        "_text",
+        as_requested,
+        checkpoint_dir,
+        at_most=n_cells,
+    ).drop("_text")
+    if not allow_partial and not translated.where(F.col("error") == BACKEND_ERROR).isEmpty():
+        raise IncompleteResultError("The model failed on some cells.")
+    order = [*RUN_SPLIT, "row_id", "column_name", "src_language"]
+    publish_dataset(translated, destination, order, folder_by=["trg_language"], n_rows=n_cells)
     return read_published(rows.sparkSession, destination)
 
 
@@ -77,16 +89,25 @@ def translate_into_languages(
     """Run `job` once per target language, and put the results side by side with `_position`.
 
     Each language has its own chunks in the job's checkpoint folder, so languages can be run in
-    any order or added later.
+    any order or added later. `_errors` says, by translated column, why cells have no translation.
     """
     if not languages:
         raise ValueError("Name at least one target language.")
     first, *others = (
         replace(job, translator=replace(job.translator, trg=language)) for language in languages
     )
+    # Prompts that are made in Python enter the digests, and so tie the numbering to a language.
+    chunked = None if job.translator.prompts_need_python else first.chunk(source)
+
+    def merged(one: TranslationJob) -> DataFrame:
+        suffix = F.lit(one.translator.output_name(""))
+        errors = F.transform_keys(ERRORS, lambda name, _: F.concat(name, suffix))
+        return one.run(source, chunked=chunked).merged().withColumn(ERRORS, errors)
+
     key = [*job.within, POSITION]
-    table = first.run(source).merged().drop(CHUNK_NO, ERRORS, RUN)
+    table = merged(first).drop(CHUNK_NO, RUN, SENT)
     for other in others:
-        more = other.run(source).merged().select(*map(column, [*key, *other.outputs]))
-        table = skew_join(table, more, key, nulls_match=True)
+        more = merged(other).select(*map(column, [*key, *other.outputs]), F.col(ERRORS).alias("_more"))
+        joined = skew_join(table, more, key, nulls_match=True)
+        table = joined.withColumn(ERRORS, F.map_concat(ERRORS, "_more")).drop("_more")
     return table

@@ -13,8 +13,17 @@ from sparklingo.errors import IncompleteResultError
 from sparklingo.functions.names import column
 from sparklingo.operators.chunks import restore_order
 from sparklingo.operators.joins import broadcast_if_few, skew_join
-from sparklingo.plans.checkpoint import BOOKKEEPING, CHUNK_NO, DIGEST, ERRORS, POSITION, RUN
-from sparklingo.plans.ledger import CHUNK_START, MISSING, Ledger
+from sparklingo.plans.checkpoint import (
+    BOOKKEEPING,
+    CHUNK_NO,
+    CHUNK_START,
+    ERRORS,
+    INTERNAL,
+    POSITION,
+    RUN,
+)
+from sparklingo.plans.events import ChunkEvents
+from sparklingo.plans.ledger import MISSING, Ledger
 from sparklingo.sources.publish import publish_dataset, read_published
 
 logger = logging.getLogger(__name__)
@@ -22,13 +31,22 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class RunResult:
-    """What a checkpoint holds after run `number`. Nothing here calls the model."""
+    """What a checkpoint holds after run `number`. Nothing here calls the model.
+
+    The rows are `freshly_numbered` if this run saved them all, so that they know their rank.
+    """
 
     number: int
     saved_rows: DataFrame
     ledger: Ledger
-    within: Sequence[str]
+    events: ChunkEvents
     source_rows: int
+    freshly_numbered: bool
+
+    @property
+    def within(self) -> Sequence[str]:
+        """The columns by whose groups the rows are numbered."""
+        return self.events.within
 
     @property
     def missing_rows(self) -> int:
@@ -37,7 +55,7 @@ class RunResult:
 
     def log(self) -> DataFrame:
         """One row per chunk with its `status`, `n_rows`, `n_errors` and first `error`."""
-        return self.ledger.chunks.drop("discarded", CHUNK_START)
+        return self.ledger.chunks.drop("discarded", "reached", *INTERNAL)
 
     def report(self) -> DataFrame:
         """Chunks, rows and untranslated cells by status."""
@@ -52,29 +70,12 @@ class RunResult:
         return self.log().where(F.col("status").isin(*MISSING))
 
     def merged(self, *, allow_partial: bool = False) -> DataFrame:
-        """Every saved chunk once, with the columns `_position`, `_chunk_no`, `_errors`, `_run`.
+        """Every saved chunk once, with `_position`, `_chunk_no`, `_errors`, `_run` and `_n_sent`.
 
         Gaps are refused unless `allow_partial` is set. This is a plain scan unless some run's
         rows have to be left out.
         """
-        totals = self.ledger.totals
-        if self.missing_rows:
-            message = (
-                f"{self.missing_rows} of {self.source_rows} rows are missing, "
-                f"in {totals.missing_chunks} chunks from chunk {totals.first_gap} on."
-            )
-            if not allow_partial:
-                raise IncompleteResultError(message)
-            logger.warning(message)
-        if totals.done_errors:
-            logger.warning("%d saved cells have no translation.", totals.done_errors)
-        rows = self.saved_rows.drop(DIGEST)
-        if not totals.discarded:
-            return rows
-        key = [*self.within, CHUNK_NO]
-        discarded = self.ledger.chunks.select(*map(column, key), F.explode("discarded").alias(RUN))
-        discarded = broadcast_if_few(discarded, totals.discarded)
-        return skew_join(rows, discarded, [*key, RUN], "left_anti", nulls_match=True)
+        return self._current_rows(allow_partial).drop(*INTERNAL)
 
     def table(self, *, allow_partial: bool = False, bookkeeping: bool = False) -> DataFrame:
         """The merged rows in source order, with the job's own columns only on request."""
@@ -98,12 +99,32 @@ class RunResult:
     ) -> DataFrame:
         """Publish the merged table in source order, and return it as read from `destination`."""
         publish_dataset(
-            self.merged(allow_partial=allow_partial),
+            self._current_rows(allow_partial),
             destination,
             [*self.within, POSITION],
-            drop=() if bookkeeping else BOOKKEEPING,
+            drop=INTERNAL if bookkeeping else BOOKKEEPING,
             folder_by=folder_by,
             file_format=file_format,
             n_rows=self.source_rows,
+            rank=CHUNK_START if self.freshly_numbered else None,
         )
         return read_published(self.saved_rows.sparkSession, destination)
+
+    def _current_rows(self, allow_partial: bool) -> DataFrame:
+        totals = self.ledger.totals
+        if self.missing_rows:
+            message = (
+                f"{self.missing_rows} of {self.source_rows} rows are missing, "
+                f"in {totals.missing_chunks} chunks from chunk {totals.first_gap} on."
+            )
+            if not allow_partial:
+                raise IncompleteResultError(message)
+            logger.warning(message)
+        if totals.done_errors:
+            logger.warning("%d saved cells have no translation.", totals.done_errors)
+        if not totals.discarded:
+            return self.saved_rows
+        key = [*self.within, CHUNK_NO]
+        discarded = self.ledger.chunks.select(*map(column, key), F.explode("discarded").alias(RUN))
+        discarded = broadcast_if_few(discarded, totals.discarded)
+        return skew_join(self.saved_rows, discarded, [*key, RUN], "left_anti", nulls_match=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sparklingo.operators.translate import Translator
 from sparklingo.plans.job import TranslationJob
-from sparklingo.session import materialize
+from sparklingo.session import materialize, scratch_tables
 from sparklingo.sources import uploads
 from sparklingo.sources.splits import SPLIT_KEY
 
@@ -30,8 +30,10 @@ def translate_uploads(
     The release has a folder per configuration and split, in order of dataset, file and line. A
     rerun skips the saved chunks and replaces both tables, so it adds no row twice.
     """
-    lines = materialize(uploads.parse_jsonl(uploads.with_ending(files, ".jsonl"), fields), "lines")
-    uploads.quarantine(lines, "line_no", quarantine)
     job = TranslationJob(columns, translator, checkpoint_dir, _LINE_ORDER, SPLIT_KEY, "uploads")
-    result = job.run(lines.where("valid").select(*SPLIT_KEY, *_LINE_ORDER, *fields))
-    return result.publish(destination, file_format="jsonl", folder_by=["config", "split"])
+    with scratch_tables(files.sparkSession):
+        parsed = uploads.parse_jsonl(uploads.with_ending(files, ".jsonl"), fields)
+        lines = materialize(parsed, "lines")
+        uploads.quarantine(lines, "line_no", quarantine)
+        result = job.run(lines.where("valid").select(*SPLIT_KEY, *_LINE_ORDER, *fields))
+        return result.publish(destination, file_format="jsonl", folder_by=["config", "split"])

@@ -5,27 +5,41 @@ A wave is the unit of one write, so it bounds the model time that a crash can co
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklingo.functions.names import column, div
+from sparklingo.functions.names import div
+from sparklingo.models import Model
+from sparklingo.operators.chunks import slice_rows
 from sparklingo.operators.joins import broadcast_if_few, skew_join
 from sparklingo.operators.numbering import Numbering, number_rows
-from sparklingo.plans.checkpoint import CHUNK_NO, DIGEST, POSITION, row_digest
-from sparklingo.plans.ledger import CHUNK_START, Ledger
-from sparklingo.session import deal_out, scratch_folder
+from sparklingo.plans.checkpoint import CHUNK_NO, CHUNK_START, DIGEST, POSITION, row_digest
+from sparklingo.plans.ledger import Ledger
+from sparklingo.session import task_count
 from sparklingo.sources import filesystem
 from sparklingo.sources.formats import FILE_ORDER
+from sparklingo.sources.versions import Version, VersionedFolder
 
-# With this share of the rows pending, the key ranges divide the work evenly enough. A smaller
-# share often lies in a few of them, such as the end of the table, and is shuffled once more.
-_NEARLY_ALL = 0.8
+# How long a wave is meant to take, unless its size is given.
+WAVE_SECONDS = 20 * 60
+STRETCH = "_stretch"
+
+
+def cells_per_wave(spark: SparkSession, model: Model) -> int:
+    """The cells that all tasks together get through in about `WAVE_SECONDS`."""
+    return math.ceil(model.cells_per_second * WAVE_SECONDS * task_count(spark))
 
 
 class ChunkedSource:
-    """Source rows with their `_digest`, `_position` and `_chunk_no`."""
+    """Source rows with their `_digest`, `_position`, `_chunk_no` and `_chunk_start`.
+
+    Nothing is read until it is needed, and no pass over the source is made twice.
+    """
 
     def __init__(
         self,
@@ -35,56 +49,101 @@ class ChunkedSource:
         tie_break: Sequence[str],
         chunk_size: int,
     ):
-        self._chunk_key, self._chunk_size = [*within, CHUNK_NO], chunk_size
+        self._order, self._ties = (order_by, within, POSITION), [*tie_break, DIGEST]
+        self._chunk_size = chunk_size
         # Where a row was read from is not part of its content: files may be moved between runs.
         self._helpers = [name for name in FILE_ORDER if name in source.columns]
-        digested = source.withColumn(DIGEST, row_digest(source.drop(*self._helpers)))
-        ties = [*tie_break, DIGEST]
-        self._numbering = Numbering(digested, order_by, within, POSITION, tie_break=ties)
-        self.n_rows = self._numbering.n_rows
+        self._digested = source.withColumn(DIGEST, row_digest(source.drop(*self._helpers)))
+
+    @cached_property
+    def n_rows(self) -> int:
+        """The size of the source."""
+        return self._digested.count()
+
+    @cached_property
+    def version(self) -> str:
+        """A name that changes with any row or with their order. It takes a scan but no sort."""
+        stamp = F.xxhash64(DIGEST, *self._helpers).cast("decimal(38,0)")
+        self.n_rows, total = self._digested.agg(F.count("*"), F.sum(stamp)).first()
+        return f"{self.n_rows}:{total}"
 
     def rows(self, start: int = 0, stop: int | None = None) -> DataFrame:
-        """All rows, or a stretch of them. `_chunk_start` counts the rows before a row's chunk."""
+        """All rows, or the stretch between two chunk starts."""
         rows = self._numbering.span(CHUNK_START, start, self.n_rows if stop is None else stop)
         position, size = F.col(POSITION), self._chunk_size
         chunk = {CHUNK_NO: div(position, size), CHUNK_START: F.col(CHUNK_START) - position % size}
         return rows.withColumns(chunk).drop(*self._helpers)
 
-    def waves(self, ledger: Ledger | None, wave_rows: int) -> Iterator[DataFrame]:
-        """The chunks pending in `ledger`, or all, in order and about `wave_rows` at a time."""
-        n_rows = self.n_rows if ledger is None else ledger.totals.pending_rows
-        if not n_rows:
-            return
-        several = n_rows > wave_rows
-        rows = self.rows() if ledger is None else self._pending(ledger, recount=several)
-        if several:
-            yield from _staged(rows, wave_rows)
-        elif n_rows >= _NEARLY_ALL * self.n_rows:
-            yield rows.drop(CHUNK_START)
-        else:
-            yield deal_out(rows.drop(CHUNK_START), POSITION, DIGEST)
-
-    def _pending(self, ledger: Ledger, *, recount: bool) -> DataFrame:
-        """The pending rows. With `recount`, `_chunk_start` counts only pending rows."""
-        totals, key = ledger.totals, self._chunk_key
-        start, stop = totals.pending_start, totals.pending_stop
-        rows = self.rows(start, stop)
-        if totals.pending_rows == stop - start:
-            # One stretch is what a stopped run leaves, and it needs no join.
-            return rows.withColumn(CHUNK_START, F.col(CHUNK_START) - start)
-        chunks = ledger.pending().select(*map(column, key), "n_rows")
-        if recount:
-            chunks = number_rows(chunks, key, name=POSITION, totals={CHUNK_START: "n_rows"})
-        chunks = broadcast_if_few(chunks.drop("n_rows", POSITION), totals.pending_chunks)
-        return skew_join(rows.drop(CHUNK_START), chunks, key, nulls_match=True)
-
-
-def _staged(rows: DataFrame, wave_rows: int) -> Iterator[DataFrame]:
-    """Write the rows into a folder per wave first, so that the source is read only once."""
-    spark, schema = rows.sparkSession, rows.drop(CHUNK_START).schema
-    by_wave = rows.withColumn(CHUNK_START, div(F.col(CHUNK_START), wave_rows) * wave_rows)
-    with scratch_folder(spark, "waves") as folder:
-        by_wave.write.partitionBy(CHUNK_START).parquet(folder)
-        names = [name for name in filesystem.list_names(spark, folder) if "=" in name]
-        for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
-            yield deal_out(spark.read.schema(schema).parquet(f"{folder}/{name}"), POSITION, DIGEST)
+    @cached_property
+    def _numbering(self) -> Numbering:
+        return Numbering(self._digested, *self._order, tie_break=self._ties, n_rows=self.n_rows)
+
+
+@dataclass(frozen=True)
+class StagedSource:
+    """Numbered rows in a folder per stretch, so that each wave reads little more than its own.
+
+    The copy stays in the checkpoint until the job is done. A restart on an unchanged source
+    neither numbers nor copies it again.
+    """
+
+    spark: SparkSession
+    copy: Version
+
+    @classmethod
+    def write(cls, root: str, rows: DataFrame, source: ChunkedSource, width: int) -> StagedSource:
+        """Copy `rows`, which are all those of `source`, in stretches of `width`."""
+        placed = rows.withColumn(STRETCH, div(F.col(CHUNK_START), width))
+        notes = {"source": source.version, "n_rows": source.n_rows, "width": width}
+        folder = VersionedFolder(rows.sparkSession, root)
+        return cls(rows.sparkSession, folder.commit(placed, partition_by=[STRETCH], notes=notes))
+
+    @classmethod
+    def find(cls, spark: SparkSession, root: str, source: ChunkedSource) -> StagedSource | None:
+        """The copy that an earlier run made of exactly this source, if it is still there."""
+        copy = VersionedFolder(spark, root).latest()
+        if copy and filesystem.exists(spark, copy.path) and copy.notes["source"] == source.version:
+            return cls(spark, copy)
+        return None
+
+    def rows(self, start: int = 0, stop: int | None = None) -> DataFrame:
+        """All rows, or those of the chunks that start from `start` up to but excluding `stop`."""
+        width, stop = self.copy.notes["width"], self.copy.notes["n_rows"] if stop is None else stop
+        stretches = range(start // width, math.ceil(stop / width))
+        paths = [f"{self.copy.path}/{STRETCH}={stretch}" for stretch in stretches]
+        # No chunk need start in a stretch that is shorter than a chunk.
+        paths = [path for path in paths if filesystem.exists(self.spark, path)]
+        rows = self.spark.read.schema(self.copy.schema).parquet(*paths).drop(STRETCH)
+        return slice_rows(rows, start, stop, by=CHUNK_START)
+
+
+def pending_waves(
+    source: ChunkedSource | StagedSource, n_rows: int, ledger: Ledger | None, wave_rows: int
+) -> Iterator[DataFrame]:
+    """The chunks pending in `ledger`, or all `n_rows`, in order and about `wave_rows` at a time."""
+    start, stop, n_pending = 0, n_rows, n_rows
+    if ledger is not None:
+        totals = ledger.totals
+        start, stop, n_pending = totals.pending_start, totals.pending_stop, totals.pending_rows
+    if not n_pending:
+        return
+    if n_pending == stop - start:
+        # One stretch is what a stopped run leaves, and it needs no join.
+        for first in range(start, stop, wave_rows):
+            yield source.rows(first, min(first + wave_rows, stop))
+        return
+    chunks = ledger.pending().select(CHUNK_START, "n_rows")
+    whole = [(start, stop, ledger.totals.pending_chunks)]
+    for first, end, n_chunks in _spans(chunks, wave_rows) if n_pending > wave_rows else whole:
+        wanted = slice_rows(chunks, first, end, by=CHUNK_START).select(CHUNK_START)
+        wanted = broadcast_if_few(wanted, n_chunks)
+        yield skew_join(source.rows(first, end), wanted, [CHUNK_START], "left_semi")
+
+
+def _spans(chunks: DataFrame, wave_rows: int) -> list[tuple[int, int, int]]:
+    """For each wave of scattered chunks: where it begins and ends, and how many chunks it has."""
+    start = F.col(CHUNK_START)
+    counted = number_rows(chunks, [CHUNK_START], totals={"before": "n_rows"})
+    waves = counted.groupBy(div(F.col("before"), wave_rows).alias("wave"))
+    spans = waves.agg(F.min(start), F.max(start + F.col("n_rows")), F.count("*"))
+    return sorted(spans.drop("wave").collect())

@@ -1,10 +1,11 @@
 """The command line, from its options to the published files."""
 
 import json
+import shlex
 
 import pytest
 
-from sparklingo import cli, read_published
+from sparklingo import StandInModel, cli, read_published
 from sparklingo.sources.tables import table_path
 from tests import plain
 from tests.frames import stored, write_arrow
@@ -20,12 +21,12 @@ def command(spark, tmp_path):
         --dataset {tmp_path}/data --format arrow --column_names problem --writer_batch_size 2
         --model_id stand-in --src_language English --trg_language French
         --checkpoint_dir {tmp_path}/work --repo_id {tmp_path}/out --output_format jsonl"""
-    yield lambda more="": cli.main(f"{usual} {more}".split())
+    yield lambda more="": cli.main(shlex.split(f"{usual} {more}"))
     spark.sparkContext.setLogLevel("OFF")
 
 
 def published(tmp_path):
-    shards = sorted(max((tmp_path / "out").glob("v*")).glob("*.json"))
+    shards = sorted(tmp_path.glob("out/data/*.json"))
     lines = [line for shard in shards for line in shard.read_text().splitlines()]
     return [json.loads(line).get("problem_French") for line in lines]
 
@@ -56,6 +57,21 @@ def test_older_chunk_folders_are_taken_over(command, tmp_path):
     assert published(tmp_path) == ["[French] uni", None, "trois", "quatre", "[French] fovi"]
 
 
+def test_a_dead_model_fails_the_command_and_a_plain_rerun_mends_it(command, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(cli, "model_for", lambda *_: StandInModel(max_cell_chars=0))
+        assert command() == cli.EXIT_INCOMPLETE
+    assert not (tmp_path / "out").exists()
+    assert command() == 0
+    assert published(tmp_path) == [plain.translation(cell, "French") for cell in CELLS]
+
+
+def test_a_declared_schema_replaces_the_inferred_one(spark, command, tmp_path):
+    (tmp_path / "data" / "test.csv").write_text("id,problem\n9,12\n")
+    assert command("--subset test --format csv --schema 'id int, problem string'") == 0
+    assert read_published(spark, str(tmp_path / "out")).collect() == [(9, "12", "[French] 12")]
+
+
 def test_push_false_publishes_nothing(command, tmp_path):
     assert command("--push False") == 0
     assert not (tmp_path / "out").exists()
@@ -77,6 +93,7 @@ def test_one_dataset_of_a_table_is_translated(spark, command, tmp_path, odd_dir)
     [
         "--subset test",
         "--table {templates}/nowhere",
+        "--table {rows} --dataset Hot/sums --output_format csv",
         "--column_names nope",
         "--column_names problem problem",
         "--writer_batch_size 0",
@@ -85,8 +102,8 @@ def test_one_dataset_of_a_table_is_translated(spark, command, tmp_path, odd_dir)
     ],
 )
 def test_mistakes_are_rejected_before_anything_is_written(command, tmp_path, odd_dir, mistake):
-    templates = table_path(odd_dir, "prompt_templates")
-    assert command(mistake.format(templates=templates)) == cli.EXIT_REJECTED
+    templates, rows = table_path(odd_dir, "prompt_templates"), table_path(odd_dir, "dataset_rows")
+    assert command(mistake.format(templates=templates, rows=rows)) == cli.EXIT_REJECTED
     assert not (tmp_path / "work").exists()
 
 

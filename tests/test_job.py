@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from sparklingo import (
 )
 from sparklingo.models import ParrotModel
 from sparklingo.operators import joins
+from sparklingo.operators.runs import run_report
+from sparklingo.plans import waves
 from sparklingo.plans.requests import translate_into_languages
 from sparklingo.queries.presets import dry_run
-from sparklingo.session import work_folder
-from sparklingo.sources import filesystem
-from sparklingo.sources.tables import read_table
+from sparklingo.sources import filesystem, versions
+from sparklingo.sources.tables import SCHEMAS, read_table
 from tests import plain
 from tests.doubles import CrashingModel
 from tests.frames import frame, records, texts, values
@@ -75,7 +77,8 @@ def test_a_clean_run_pays_once_and_a_rerun_not_at_all(spark, source, job, model,
     assert sent(model) == []
 
 
-def test_a_failed_cell_costs_only_itself_and_is_retried_on_request(source, job, model):
+def test_a_failed_cell_can_be_kept_and_is_retried_on_request(source, job, model):
+    job = replace(job, on_error="keep")
     result = short_of_memory(job).run(source)
     assert result.table().collect() == [*TRANSLATED[:25], (25, CELLS[25], None), *TRANSLATED[26:]]
     [failure] = result.untranslated().collect()
@@ -85,11 +88,12 @@ def test_a_failed_cell_costs_only_itself_and_is_retried_on_request(source, job,
 
     assert job.run(source).report().collect() == [("skipped", 3, 45, 1)]
     assert job.run(source, retry_errors=True).table().collect() == TRANSLATED
-    assert sent(model) == list(range(20, 40))
+    assert sent(model) == [25]
 
 
-def test_a_failed_chunk_is_a_gap_until_a_rerun_fills_it(source, job, model, tmp_path):
-    job = replace(job, on_error="chunk")
+@pytest.mark.parametrize("settings", [{}, {"on_error": "chunk"}])
+def test_a_failed_chunk_is_a_gap_until_a_rerun_fills_it(source, job, model, tmp_path, settings):
+    job = replace(job, **settings)
     result = short_of_memory(job).run(source)
     [gap] = result.gaps().collect()
     assert (gap["_chunk_no"], gap.status) == (1, "failed")
@@ -103,7 +107,7 @@ def test_a_failed_chunk_is_a_gap_until_a_rerun_fills_it(source, job, model, tmp_
     result = job.run(source)
     assert statuses(result) == ["skipped", "saved", "skipped"]
     assert result.table().collect() == TRANSLATED
-    assert sent(model) == list(range(20, 40))
+    assert sent(model) == [25]
 
 
 def test_a_failed_cell_can_stop_the_run_without_costing_earlier_waves(source, job, model):
@@ -164,19 +168,26 @@ def file_of_chunk_1(job, source):
     return max(parts, key=lambda part: part.stat().st_size)
 
 
+def overwrite(part, content):
+    """Damage a saved file, and return the positions of the rows that it held."""
+    lost = sorted(pq.read_table(part)["id"].to_pylist())
+    part.write_bytes(content)
+    return lost
+
+
 def test_a_lost_file_is_noticed_and_its_chunks_are_redone(source, job, model):
-    file_of_chunk_1(job, source).write_bytes(b"")
+    lost = overwrite(file_of_chunk_1(job, source), b"")
     assert job.run(source).table().collect() == TRANSLATED
-    assert sent(model) == list(range(20, 40))
+    assert sent(model) == lost != []
 
 
 def test_a_corrupt_file_stops_the_job_unless_its_chunks_may_be_redone(source, job, model):
     # Deliberately corrupted for the test.
-    file_of_chunk_1(job, source).write_bytes(b"no longer Parquet")
+    lost = overwrite(file_of_chunk_1(job, source), b"no longer Parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         job.run(source)
     assert replace(job, on_corrupt="skip").run(source).table().collect() == TRANSLATED
-    assert sent(model) == list(range(20, 40))
+    assert sent(model) == lost != []
 
 
 def test_damage_to_the_texts_alone_is_noticed_too(spark, job):
@@ -200,7 +211,7 @@ def test_scattered_chunks_are_gathered_into_full_waves(
     job.run(source.replace({CELLS[position]: None for position in (0, 12, 30, 44)}))
     sent(model)
     first_wave = job.run(source, wave_rows=10, max_waves=1)
-    assert (sent(model), first_wave.missing_rows) == ([*range(5), *range(10, 15)], 10)
+    assert (sent(model), first_wave.missing_rows) == ([0, 12], 10)
     assert job.run(source, wave_rows=10).table().collect() == TRANSLATED
 
 
@@ -208,13 +219,21 @@ def test_only_the_chunks_that_an_edit_touches_are_redone(source, job, model):
     job.run(source.where("id < 30"))
     sent(model)
     assert job.run(source).table().collect() == TRANSLATED
-    assert sent(model) == list(range(20, 45))
+    assert sent(model) == list(range(30, 45))
 
     shortened = job.run(source.where("id < 30"))
     assert statuses(shortened) == ["skipped", "skipped", "obsolete"]
     assert shortened.table().collect() == TRANSLATED[:30]
 
 
+def test_a_new_first_row_costs_only_its_own_cell(source, job, model):
+    job.run(source.where("id > 0"))
+    sent(model)
+    result = job.run(source)
+    assert (statuses(result), sent(model)) == (["saved"] * 3, [0])
+    assert result.table().collect() == TRANSLATED
+
+
 def test_jobs_that_differ_never_share_a_checkpoint(spark, job):
     source = frame(spark, "id long, text string, title string", [])
     jobs = [
@@ -250,6 +269,12 @@ def test_a_language_can_be_added_without_paying_for_the_first_again(source, job,
     assert sorted(model.take_prompts()) == sorted(french)
 
 
+def test_the_errors_of_every_language_are_returned(source, job):
+    both = translate_into_languages(source, with_translator(job, max_tokens=41), ["X", "Y"])
+    [errors] = filter(None, values(both, "_errors"))
+    assert errors == dict.fromkeys(["text_X", "text_Y"], ("over_budget", None))
+
+
 def test_rows_without_a_unique_key_keep_their_positions(spark, job):
     rows = frame(spark, "id long, text string", [(7, cell) for cell in CELLS + CELLS[:1] * 40])
     first = job.run(rows).table().collect()
@@ -286,12 +311,44 @@ def test_an_empty_source_gives_an_empty_table(spark, job, tmp_path):
     assert table.collect() == read_published(spark, str(tmp_path / "out")).collect() == []
 
 
-def test_the_staged_copy_of_the_source_is_removed(spark, source, job):
-    shared = work_folder(spark, "any").rpartition("/")[0]
-    before = set(filesystem.list_names(spark, shared))
+def test_the_staged_copy_of_the_source_is_removed_by_the_run_that_made_and_finished_it(source, job):
+    job.run(source, wave_rows=20)
+    assert not list(Path(job.checkpoint(source).root).glob("staged/**/*.parquet"))
+
+
+def test_a_restart_neither_numbers_nor_stages_an_unchanged_source(source, job, monkeypatch):
     job.run(source, wave_rows=20, max_waves=1)
-    added = set(filesystem.list_names(spark, shared)) - before
-    assert not any(name.startswith("waves-") for name in added)
+    monkeypatch.delattr(waves, "Numbering")
+    monkeypatch.delattr(waves.StagedSource, "write")
+    assert job.run(source, wave_rows=20).table().collect() == TRANSLATED
+    assert statuses(job.run(source)) == ["skipped"] * 3
+
+
+def test_many_waves_leave_few_files_and_one_marker_to_read(source, job, monkeypatch):
+    monkeypatch.setattr(versions, "FOLD_AFTER", 3)
+    job = replace(job, chunk_size=5)
+    job.run(source, wave_rows=5, max_waves=4)
+    assert job.run(source, wave_rows=5).table().collect() == TRANSLATED
+
+    opened, read_file = [], filesystem.read_file
+    monkeypatch.setattr(filesystem, "read_file", lambda *args: opened.append(args) or read_file(*args))
+    assert len(job.checkpoint(source).read_chunks().inputFiles()) == len(opened) == 1
+
+
+def test_the_live_log_agrees_with_each_runs_own_report(spark, source, job):
+    results = [short_of_memory(job).run(source, wave_rows=20, max_waves=2), job.run(source)]
+    events = spark.read.schema(SCHEMAS["chunk_events"]).parquet(results[0].events.path)
+    assert events.select("event_id").distinct().count() == events.count() == 5
+    assert [row.status for row in events.where("detail IS NOT NULL").collect()] == ["failed"]
+
+    run_ids = dict(events.select("run_no", "run_id").collect())
+    runs = frame(spark, SCHEMAS["translation_runs"], [(run, None, "d") for run in run_ids.values()])
+    rows = source.selectExpr("id AS row_id", "'d' dataset", "'default' config", "'train' split")
+    reports = {row["run_id"]: row for row in records(run_report(runs, rows, events))}
+    for result in results:
+        own = {row.status: row.n_chunks for row in result.report().collect()}
+        logged = reports[run_ids[result.number]]
+        assert all(logged[s] == own.get(s, 0) for s in ("saved", "failed", "skipped", "pending"))
 
 
 def test_mistakes_are_rejected_before_any_model_call(source, job, model):

@@ -1,5 +1,6 @@
 """Random histories of edits, failures and partial runs, against a few lines of plain Python."""
 
+import string
 from collections import defaultdict
 from dataclasses import replace
 from itertools import groupby
@@ -29,14 +30,15 @@ def test_every_run_pays_for_exactly_what_is_not_saved(spark, model, tmp_path, se
     random = Random(seed)
 
     def new_row():
-        return random.choice("aab"), random.randrange(30), random.choice([*"xyz" * 4, TOO_LONG])
+        text = random.choice([*string.ascii_letters, *[TOO_LONG] * 4])
+        return random.choice("aab"), random.randrange(30), text
 
     job = TranslationJob(["text"], dry_run(), str(tmp_path / "job"), ["id", "text"], ["part"])
     job = replace(job, chunk_size=3, on_error="chunk")
     rows, saved = [new_row() for _ in range(40)] + [new_row()] * random.choice([2, 60]), set()
+    answered = set()
     for _ in range(6):
-        rows = random.sample(rows, len(rows) - random.randrange(2))
-        rows += [new_row() for _ in range(random.randrange(2))]
+        rows = [*random.sample(rows, len(rows) - random.randrange(2)), new_row()]
         start, stop = random.choice([0, 0, 2]), random.choice([5, 99, 99])
         fails = random.random() < 0.5
         inner = StandInModel(max_cell_chars=1 if fails else None)
@@ -50,10 +52,11 @@ def test_every_run_pays_for_exactly_what_is_not_saved(spark, model, tmp_path, se
 
         chunks = chunks_of(rows, job.chunk_size)
         visited = [chunk for chunk in chunks if chunk not in saved and start <= chunk[0] < stop]
-        cells = {chunk: [row[2] for row in chunk[1]] for chunk in visited}
-        saved |= {chunk for chunk in visited if not (fails and TOO_LONG in cells[chunk])}
-        prompts = [plain.prompt(cell) for chunk in visited for cell in cells[chunk]]
-        assert sorted(model.take_prompts()) == sorted(prompts)
+        cells = {c: [row[::2] for row in c[1] if row[::2] not in answered] for c in visited}
+        saved |= {c for c in visited if not (fails and TOO_LONG in [text for _, text in cells[c]])}
+        new = [cell for chunk in visited for cell in cells[chunk]]
+        assert sorted(model.take_prompts()) == sorted(plain.prompt(cell) for _, cell in new)
+        answered |= {(part, cell) for part, cell in new if not (fails and cell == TOO_LONG)}
         kept = [row for chunk in chunks if chunk in saved for row in chunk[1]]
         table = result.table(allow_partial=True).collect()
         assert table == [(*row, plain.translation(row[2])) for row in kept]

@@ -121,10 +121,8 @@ def test_a_plan_covers_each_row_once(spark, n_rows, size, last):
 
 def test_rows_are_chosen_by_position_and_chunk(spark):
     rows = chunks.assign_chunks(spark.range(0, 70, 10), ["id"], chunk_size=3)
-    done = frame(spark, "chunk_no long", [(1,), (1,), (9,)])
     assert values(chunks.slice_rows(rows, 5, 99), "id") == [50, 60]
-    assert values(chunks.resume_from(rows, 2), "id") == [60]
-    assert values(chunks.pending_chunks(rows, done), "id") == [0, 10, 20, 60]
+    assert values(chunks.slice_rows(rows, 1, 2, by="chunk_no"), "id") == [30, 40, 50]
     restored = chunks.restore_order(rows.repartition(3))
     assert [row.id for row in restored.collect()] == values(rows, "id")
 
@@ -132,8 +130,6 @@ def test_rows_are_chosen_by_position_and_chunk(spark):
 def test_impossible_chunks_are_rejected(spark):
     with pytest.raises(ValueError):
         chunks.assign_chunks(spark.range(3), ["id"], chunk_size=0)
-    with pytest.raises(ValueError):
-        chunks.resume_from(spark.range(3), -1)
 
 
 def test_one_long_range_is_spelt_out_by_many_tasks(spark):

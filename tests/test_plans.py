@@ -5,12 +5,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from sparklingo import StandInModel, read_published
+from sparklingo import IncompleteResultError, StandInModel, read_published
+from sparklingo.plans import saved_cells
 from sparklingo.plans.escalation import retry_truncated_cells
 from sparklingo.plans.refresh import TranslationStore
 from sparklingo.plans.requests import translate_requests
+from sparklingo.plans.saved_cells import translate_in_waves
 from sparklingo.queries.presets import dry_run
 from sparklingo.sources.tables import SCHEMAS, TEXT_COLUMNS
+from sparklingo.sources.versions import FoldedLog
 from tests import plain
 from tests.frames import frame, texts, values
 
@@ -85,10 +88,30 @@ def test_equal_requests_are_served_once_and_idle_ones_listed(spark, model, tmp_p
     runs = [(run_id, None, *request) for run_id, request in enumerate(requests)]
     runs = frame(spark, SCHEMAS["translation_runs"], runs)
     destination, unserved = str(tmp_path / "out"), str(tmp_path / "unserved")
-    translate_requests(runs, rows, TEXT_COLUMNS, dry_run(model=model), destination, unserved)
-
-    assert len(model.take_prompts()) == 2
+    folders = destination, unserved, str(tmp_path / "checkpoint")
+    dead = dry_run(model=StandInModel(max_cell_chars=0))
+    with pytest.raises(IncompleteResultError):
+        translate_requests(runs, rows, TEXT_COLUMNS, dead, *folders)
+    for n_calls in (2, 0):
+        translate_requests(runs, rows, TEXT_COLUMNS, dry_run(model=model), *folders)
+        assert len(model.take_prompts()) == n_calls
     french = read_published(spark, destination, trg_language="French", dataset="d")
     assert french.select("n_runs", "translation").collect() == [(2, "[French] cet")]
     reasons = values(read_published(spark, unserved), "reason", by="run_id")
     assert reasons == ["missing_split", "no_text_column", "blank_language"]
+
+
+def test_cells_saved_before_a_stop_are_not_sent_again(spark, model, tmp_path, monkeypatch):
+    def stop(log):
+        raise KeyboardInterrupt
+
+    cells = [f"cell {index}" for index in range(40)]
+    job = texts(spark, cells), ["id"], "text", dry_run(model=model), str(tmp_path / "cells")
+    monkeypatch.setattr(saved_cells, "cells_per_wave", lambda *_: 15)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(FoldedLog, "fold", stop)
+        translate_in_waves(*job)
+    first_wave = model.take_prompts()
+    assert 0 < len(first_wave) < 25
+    assert values(translate_in_waves(*job), "translation") == list(map(plain.translation, cells))
+    assert sorted(first_wave + model.take_prompts()) == sorted(map(plain.prompt, cells))

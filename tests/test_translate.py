@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sparklingo import ColumnChoiceError, Reply, StandInModel, Translator, translate_columns
 from sparklingo.operators.batching import translate_in_length_batches
-from sparklingo.operators.distinct import translate_distinct_once
 from sparklingo.operators.nested import translate_long_cells, translate_messages
 from sparklingo.operators.translate import translate_text
+from sparklingo.plans.distinct import translate_distinct_once
 from sparklingo.queries import cells as cell_queries
 from sparklingo.queries.presets import dry_run
 from sparklingo.sources.tables import read_table
@@ -167,6 +167,9 @@ def test_a_chat_keeps_its_shape(spark):
     turns = [None, (None, None), ("user", "[X] cet"), ("user", "[X] cet"), ("bot", "")]
     assert values(translated, "chat_X") == [None, [], turns]
     assert values(translated, "n_translated") == [0, 0, 2]
+    assert values(translated, "errors") == [{}, {}, {}]
+    failed = translate_messages(df, "chat", dry_run(model=StandInModel(max_cell_chars=0)))
+    assert values(failed, "errors") == [{}, {}, {2: "backend_error", 3: "backend_error"}]
 
 
 def is_lawful(lengths):
