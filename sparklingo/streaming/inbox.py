@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sparklingo.session import SHUFFLE_WIDTH, task_count
+from sparklingo.session import SHUFFLE_WIDTH, SMALL_BATCHES, default_settings, task_count
 from sparklingo.sources import filesystem
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
@@ -35,23 +39,15 @@ def backfill(
     return read_inbox(spark, path, schema, max(1, filesystem.usage(spark, path).n_files // batches))
 
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> StreamingQuery:
-    """Look for new files every `interval`; with None, work off what is there and then stop."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
-
-
-@contextmanager
-def state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Queries started within get a state store per core, unless the session sets a shuffle width.
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, interval: str | None
+) -> StreamingQuery:
+    """Look for new files every `interval`; with None, work off what is there and then stop.
 
-    Adaptive execution cannot resize state, so Spark's default of 200 would stay for good.
+    Unless the session has chosen otherwise, the query keeps its state in RocksDB, off the heap,
+    with a store per core: adaptive execution cannot resize state, so the default of 200 would stay.
     """
-    if spark.conf.get(SHUFFLE_WIDTH, None) is not None:
-        yield
-        return
-    spark.conf.set(SHUFFLE_WIDTH, task_count(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_WIDTH)
+    settings = SMALL_BATCHES | _STATE_ON_DISK | {SHUFFLE_WIDTH: str(task_count(spark))}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with default_settings(spark, settings):
+        return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()

@@ -2,35 +2,43 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparklingo.functions.names import div, rows_in_chunk
 from sparklingo.operators.calls import CELL, CHUNK, call_failed
 from sparklingo.operators.joins import skew_join
-from sparklingo.operators.numbering import number_rows
+from sparklingo.operators.numbering import Numbering
 from sparklingo.operators.runs import RUN_SPLIT, chosen_columns, requestable_rows, with_split_rows
-from sparklingo.session import materialize
+from sparklingo.session import materialize, work_folder
+from sparklingo.sources import filesystem
 from sparklingo.sources.keyed import KeyedTable
-from sparklingo.streaming.inbox import start, state_sized_to_cluster
+from sparklingo.streaming.inbox import start
 
 _RUN = ("run_id", *RUN_SPLIT)
+_RANGE = "range_no"
+ROWS_PER_RANGE = 250_000
+_MAX_RANGES = 50_000
 
 
 class ChunkCompletion:
     """Per run and chunk: the cells expected, the cells done, and when the last of them was.
 
     The state is a table with one row per finished cell, so no task ever holds a whole chunk,
-    whatever size its run chose. Each batch recounts only the chunks that it touched.
+    whatever size its run chose. It and the positions of the source rows lie in folders by range:
+    a stretch of `rows_per_range` rows of a split, or several small splits. A batch reads only the
+    ranges of the chunks that it touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._root = root
-        earliest = -F.unix_micros("done_at")
-        self._cells = KeyedTable(spark, f"{root}/cells", CELL, [earliest])
+    def __init__(self, spark: SparkSession, root: str, rows_per_range: int = ROWS_PER_RANGE):
+        self._spark, self._root, self._rows_per_range = spark, root, rows_per_range
+        earliest = [-F.unix_micros("done_at")]
+        self._cells = KeyedTable(spark, f"{root}/cells", [_RANGE, *CELL], earliest, folder_by=[_RANGE])
         self.table = KeyedTable(spark, f"{root}/status", CHUNK)
 
     def follow(
@@ -40,18 +48,52 @@ class ChunkCompletion:
         plans = with_split_rows(runs, rows).select(
             *_RUN, "split_rows", "writer_batch_size", chosen_columns().alias("chosen")
         )
-        keys = requestable_rows(rows).select(*RUN_SPLIT, "row_id")
-        apply = partial(
-            self._apply,
-            materialize(plans, "run-plans"),
-            materialize(number_rows(keys, ["row_id"], RUN_SPLIT), "positions"),
-        )
-        return start(calls.writeStream.foreachBatch(apply), f"{self._root}/checkpoint", interval)
-
-    def _apply(self, plans: DataFrame, positions: DataFrame, calls: DataFrame, batch: int) -> None:
-        self._cells.upsert(_finished_cells(calls, plans, positions), batch)
-        touched = calls.select(*CHUNK).distinct()
-        self.table.upsert(_chunk_status(touched, self._cells.read(), plans), batch)
+        numbering = Numbering(requestable_rows(rows).select(*RUN_SPLIT, "row_id"), ["row_id"], RUN_SPLIT)
+        ranges, folder = self._ranges(numbering.n_rows), work_folder(self._spark, "positions")
+        placed = numbering.rows().withColumn(_RANGE, ranges.holding(F.col("position")))
+        placed.hint("rebalance", _RANGE).write.partitionBy(_RANGE).parquet(folder)
+        positions = self._spark.read.schema(placed.schema).parquet(folder)
+        apply = partial(self._apply, materialize(plans, "run-plans"), positions, ranges)
+        writer = calls.writeStream.foreachBatch(apply)
+        return start(self._spark, writer, f"{self._root}/checkpoint", interval)
+
+    def _ranges(self, n_rows: int) -> _Ranges:
+        """The layout is chosen at the first start, and has to stay as long as the state does."""
+        path, width = f"{self._root}/ranges.json", self._rows_per_range
+        if not filesystem.exists(self._spark, path):
+            layout = [width, min(1 + n_rows // width, _MAX_RANGES)]
+            filesystem.write_file(self._spark, path, json.dumps(layout).encode())
+        return _Ranges(*json.loads(filesystem.read_file(self._spark, path)))
+
+    def _apply(
+        self, plans: DataFrame, positions: DataFrame, ranges: _Ranges, calls: DataFrame, batch: int
+    ) -> None:
+        chunks = calls.select(*CHUNK).distinct()
+        spanned = skew_join(chunks, plans, ["run_id"]).select(F.explode(ranges.of_chunk()))
+        touched = F.col(_RANGE).isin([number for (number,) in spanned.distinct().collect()])
+        finished = _finished_cells(calls, plans, positions.where(touched).drop(_RANGE))
+        self._cells.upsert(finished.select(ranges.of_chunk()[0].alias(_RANGE), *CELL, "done_at"), batch)
+        cells = self._cells.read().where(touched).drop(_RANGE)
+        self.table.upsert(_chunk_status(chunks, cells, plans), batch)
+
+
+class _Ranges(NamedTuple):
+    """Stretches of `width` rows, dealt in turn into `n_ranges` from where their split hashes to."""
+
+    width: int
+    n_ranges: int
+
+    def holding(self, position: Column) -> Column:
+        first = F.pmod(F.xxhash64(*RUN_SPLIT), F.lit(self.n_ranges))
+        return ((first + div(position, self.width)) % self.n_ranges).cast("int")
+
+    def of_chunk(self) -> Column:
+        """The ranges of a planned chunk's rows, in order; null for any other chunk."""
+        size = F.col("writer_batch_size")
+        n_rows = rows_in_chunk(F.col("chunk_no"), F.col("split_rows"), size)
+        first = F.try_multiply(F.col("chunk_no"), size)
+        starts = F.sequence(first - first % self.width, first + n_rows - 1, F.lit(self.width))
+        return F.when(n_rows > 0, F.transform(starts, lambda start: self.holding(start)))
 
 
 def _finished_cells(calls: DataFrame, plans: DataFrame, positions: DataFrame) -> DataFrame:
@@ -62,7 +104,7 @@ def _finished_cells(calls: DataFrame, plans: DataFrame, positions: DataFrame) ->
     size = F.col("writer_batch_size")
     in_chunk = F.when(size >= 1, div(F.col("position"), size)) == F.col("chunk_no")
     expected = in_chunk & F.array_contains("chosen", F.col("column_name"))
-    return placed.where(expected).select(*CELL, "done_at")
+    return placed.where(expected)
 
 
 def _chunk_status(chunks: DataFrame, cells: DataFrame, plans: DataFrame) -> DataFrame:
@@ -112,8 +154,7 @@ class RunProgress:
             .withColumn("hour_start", F.col("hour_start.start"))
         )
         writer = progress.writeStream.outputMode("update").foreachBatch(self._apply)
-        with state_sized_to_cluster(events.sparkSession):
-            return start(writer, f"{self._root}/checkpoint", interval)
+        return start(events.sparkSession, writer, f"{self._root}/checkpoint", interval)
 
     def _apply(self, changed: DataFrame, batch: int) -> None:
         if self.table.last_batch() == batch:

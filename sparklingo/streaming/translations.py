@@ -12,6 +12,7 @@ from sparklingo.operators.calls import RECENCY, call_error, call_translation
 from sparklingo.operators.reshape import latest_rows
 from sparklingo.operators.translate import Translator, translate_columns
 from sparklingo.plans.checkpoint import ERRORS
+from sparklingo.session import task_count
 from sparklingo.sources.keyed import KeyedTable
 from sparklingo.streaming.inbox import start
 
@@ -28,11 +29,13 @@ def translate_stream(
 ) -> StreamingQuery:
     """Append arriving rows, with their translations and `_errors`, to a Parquet table.
 
-    The job keeps no state, and Spark's file sink adds each batch exactly once.
+    The job keeps no state, and Spark's file sink adds each batch exactly once. Rows are shared
+    out first, since a file that arrives in one piece would otherwise keep one model busy alone.
     """
-    translated = translate_columns(rows, columns, translator, ERRORS)
+    spread = rows.repartition(task_count(rows.sparkSession))
+    translated = translate_columns(spread, columns, translator, ERRORS)
     writer = translated.writeStream.format("parquet").option("path", destination)
-    return start(writer, checkpoint_dir, interval)
+    return start(rows.sparkSession, writer, checkpoint_dir, interval)
 
 
 class LatestTranslations:
@@ -50,7 +53,7 @@ class LatestTranslations:
     def follow(self, calls: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start upserting a stream with the schema of model_outputs."""
         writer = calls.writeStream.foreachBatch(self.apply)
-        return start(writer, f"{self._root}/checkpoint", interval)
+        return start(calls.sparkSession, writer, f"{self._root}/checkpoint", interval)
 
     def apply(self, calls: DataFrame, batch: int) -> None:
         """Apply one batch; doing so again changes nothing."""

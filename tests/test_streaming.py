@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sparklingo.queries import streams
@@ -74,7 +75,7 @@ def test_the_latest_good_call_wins_and_bad_ones_are_set_aside_once(spark, odd_di
 
 
 def test_chunks_are_completed_across_batches(spark, odd_dir, tmp_path):
-    completion = ChunkCompletion(spark, str(tmp_path))
+    completion = ChunkCompletion(spark, str(tmp_path), rows_per_range=13)
     static = read_tables(spark, odd_dir, "translation_runs", "dataset_rows")
     follow_with_a_stop(
         spark, odd_dir, "model_outputs", tmp_path, lambda calls: completion.follow(calls, *static)
@@ -99,7 +100,7 @@ def test_a_chosen_lateness_drops_only_older_events(spark, tmp_path):
     assert dict(progress.table.read().select("last_chunk", "n_events").collect()) == {15: 1, 20: 1}
 
 
-def test_state_is_sized_to_the_cluster(spark, odd_dir, tmp_path, configure):
+def test_state_is_kept_off_the_heap_and_sized_to_the_cluster(spark, odd_dir, tmp_path, configure):
     configure({SHUFFLE_WIDTH: None})
     read_table(spark, odd_dir, "chunk_events").write.parquet(str(tmp_path / "inbox"))
     events = read_inbox(spark, str(tmp_path / "inbox"), SCHEMAS["chunk_events"])
@@ -107,4 +108,36 @@ def test_state_is_sized_to_the_cluster(spark, odd_dir, tmp_path, configure):
     query.awaitTermination()
     stores = {state.numShufflePartitions for state in query.lastProgress.stateOperators}
     assert stores == {spark.sparkContext.defaultParallelism}
+    assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
     assert spark.conf.get(SHUFFLE_WIDTH, None) is None
+
+
+def test_one_large_file_is_translated_by_several_tasks(spark, tmp_path):
+    inbox, table, checkpoint = (str(tmp_path / name) for name in ("inbox", "table", "checkpoint"))
+    texts(spark, ["same"] * 400).coalesce(1).write.parquet(inbox)
+    rows = read_inbox(spark, inbox, TEXTS)
+    translate_stream(rows, ["text"], dry_run(), table, checkpoint).awaitTermination()
+    per_task = spark.read.parquet(table).groupBy("_metadata.file_name").count()
+    assert [row[1] for row in per_task.collect()] == [100] * 4
+
+
+def test_a_small_batch_reads_only_its_part_of_the_history(spark, tmp_path):
+    rows = frame(spark, SCHEMAS["dataset_rows"], [(at, "d", "default", "train") for at in range(60)])
+    runs = frame(spark, SCHEMAS["translation_runs"], [(1, None, "d", None, ["problem"])])
+    completion, inbox = ChunkCompletion(spark, str(tmp_path), 20), str(tmp_path / "inbox")
+
+    def deliver(row_ids):
+        outcome = None, None, "answer", None, 1, datetime(2026, 1, 1, tzinfo=UTC)
+        calls = [(at, 1, at // 20, at, "problem", *outcome) for at in row_ids]
+        frame(spark, SCHEMAS["model_outputs"], calls).coalesce(1).write.mode("append").parquet(inbox)
+        stream = read_inbox(spark, inbox, SCHEMAS["model_outputs"])
+        completion.follow(stream, runs, rows).awaitTermination()
+
+    deliver(range(50))
+    # Deliberately corrupted for the test: reading the cells of another chunk would now fail.
+    others = [path for path in tmp_path.glob("cells/v*/*/*.parquet") if len(pq.read_table(path)) == 20]
+    for path in others:
+        path.write_bytes(b"no longer Parquet")
+    deliver(range(50, 60))
+    assert len(others) == 2
+    assert values(completion.table.read(), "n_done", by="chunk_no") == [20] * 3
