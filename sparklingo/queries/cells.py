@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklingo.models import StandInModel
-from sparklingo.operators import batching, distinct, nested, translate
-from sparklingo.plans import escalation
+from sparklingo.operators import batching, nested, translate
+from sparklingo.plans import distinct, escalation
 from sparklingo.plans.refresh import TranslationStore
 from sparklingo.plans.takeover import latest_translations
 from sparklingo.queries import sql
@@ -93,9 +93,15 @@ FROM documents LEFT JOIN joined USING (doc_id)
 
 
 def translate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Translate the turns inside the nested chat column, keeping its shape."""
+    """Translate the turns inside the nested chat column, keeping its shape.
+
+    The result has no place for errors, so a turn that cannot be translated stops the job.
+    """
     rows = read_table(spark, data_dir, "dataset_rows", spread=True).select("row_id", "messages")
-    return nested.translate_messages(rows, "messages", dry_run()).drop("messages")
+    failure = F.format_string("Row %s has untranslated turns: %s", "row_id", F.to_json("errors"))
+    checked = F.when(F.size("errors") > 0, F.raise_error(failure)).otherwise(F.col("n_translated"))
+    translated = nested.translate_messages(rows, "messages", dry_run())
+    return translated.withColumn("n_translated", checked).drop("messages", "errors")
 
 
 TRANSLATED_MESSAGES_SQL = f"""

@@ -11,6 +11,7 @@ from sparklingo.operators.numbering import number_rows
 from sparklingo.session import materialize, work_folder
 from sparklingo.sources import publish, splits, uploads
 from sparklingo.sources.tables import TEXT_COLUMNS, read_table
+from sparklingo.sources.upload_snapshot import UploadSnapshot
 
 
 def read_split_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +67,23 @@ FROM dataset_rows GROUP BY ALL
 """
 
 
+def snapshot_uploaded_splits(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
+    """Copy all uploaded JSON Lines and CSV splits, and list the columns found in each."""
+    work = work or work_folder(spark, "snapshot-uploads")
+    return UploadSnapshot.take(read_table(spark, data_dir, "dataset_files"), f"{work}/copy").columns()
+
+
 def publish_ordered_shards(
     spark: SparkSession, data_dir: str, work: str | None = None
 ) -> DataFrame:
     """Publish all rows as sorted shards of bounded size, and say where each row is found."""
     work = work or work_folder(spark, "shards")
     rows, destination = read_table(spark, data_dir, "dataset_rows"), f"{work}/published"
-    publish.publish_dataset(rows, destination, [*splits.SPLIT_KEY, "row_id"], n_rows=rows.count())
-    found = publish.read_in_shard_order(spark, destination)
+    order = [*splits.SPLIT_KEY, "row_id"]
+    shards = publish.publish_dataset(rows, destination, order, n_rows=rows.count())
+    found = publish.in_shard_order(spark.read.parquet(shards))
     return found.select("row_id", *splits.SPLIT_KEY, "shard_no", "position")
 
 

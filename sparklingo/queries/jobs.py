@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklingo.functions.tokens import DEFAULT_MAX_TOKENS
-from sparklingo.models import STAND_IN, ParrotModel, model_for
+from sparklingo.models import ParrotModel
 from sparklingo.plans.checkpoint import ERRORS, POSITION
 from sparklingo.plans.job import TranslationJob
 from sparklingo.plans.requests import translate_into_languages, translate_requests
@@ -19,6 +21,7 @@ from sparklingo.sources.splits import (
     DEFAULT_CONFIG,
     SPLIT_KEY,
     read_saved_split,
+    read_split,
     require_split,
     snapshot_dataset,
 )
@@ -105,33 +108,12 @@ FROM {sql.TRAIN_ROWS}
 """
 
 
-def translate_with_local_model(
-    spark: SparkSession, data_dir: str, work: str | None = None
+def translate_folder(
+    spark: SparkSession, root: str, file_format: str, columns: Sequence[str], work: str
 ) -> DataFrame:
-    """Run the main job with the model that the session names, loaded on the executors' GPUs.
-
-    The settings are `spark.sparklingo.model` (an id or path), `spark.sparklingo.quantization`
-    (none, 8bit or 4bit) and `spark.sparklingo.batchSize`. A named model that cannot be loaded
-    fails the job. If none is named this is a dry run, and `model_id` says "stand-in".
-    """
-    model_id = spark.conf.get("spark.sparklingo.model", STAND_IN)
-    quantization = spark.conf.get("spark.sparklingo.quantization", "none")
-    translator = dry_run(
-        model=model_for(model_id, quantization),
-        max_tokens=DEFAULT_MAX_TOKENS,
-        batch_size=int(spark.conf.get("spark.sparklingo.batchSize", "8")),
-    )
-    work = work or work_folder(spark, "translate-local-model")
-    result = train_job(work, translator).run(train_rows(spark, data_dir))
-    return with_plain_names(result.publish(f"{work}/published", bookkeeping=True)).select(
-        "row_id",
-        "dataset",
-        "position",
-        F.lit(model_id).alias("model_id"),
-        F.lit(quantization).alias("quantization"),
-        *TRANSLATED,
-        *(F.col(ERRORS)[name]["error"].alias(f"{name}_error") for name in TEXT_COLUMNS),
-    )
+    """Translate the train split of a folder of files, keeping their column order and types."""
+    job = TranslationJob(columns, dry_run(), f"{work}/checkpoint", name=f"{root}/train")
+    return job.run(read_split(spark, root, file_format=file_format)).publish(f"{work}/published")
 
 
 def translate_documents(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -224,9 +206,8 @@ def translate_requested_jobs(
     """Work off all requested runs at once, translating a cell once however many runs want it."""
     work = work or work_folder(spark, "translate-requests")
     runs, rows = read_tables(spark, data_dir, "translation_runs", "dataset_rows")
-    cells = translate_requests(
-        runs, rows, TEXT_COLUMNS, dry_run(), f"{work}/published", f"{work}/unserved"
-    )
+    folders = (f"{work}/{name}" for name in ("published", "unserved", "checkpoint"))
+    cells = translate_requests(runs, rows, TEXT_COLUMNS, dry_run(), *folders)
     return cells.select(
         "row_id", "column_name", "src_language", "trg_language", "n_runs", "translation"
     )

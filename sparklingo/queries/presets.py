@@ -37,6 +37,13 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_split(read_table(spark, data_dir, "dataset_rows"))
 
 
+def edited_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later version of dataset_rows: each row of row_edits adds, replaces or removes one."""
+    rows, edits = read_tables(spark, data_dir, "dataset_rows", "row_edits")
+    untouched = rows.join(edits.select("row_id"), "row_id", "left_anti")
+    return untouched.unionByName(edits.where("NOT removed").drop("removed"))
+
+
 def chunk_folders(spark: SparkSession, data_dir: str) -> ChunkFolders:
     """The checkpoints that earlier runs left in the workspace."""
     return ChunkFolders(

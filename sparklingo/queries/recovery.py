@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklingo.errors import IncompleteResultError
 from sparklingo.models import StandInModel
 from sparklingo.plans import takeover
+from sparklingo.plans.checkpoint import RUN, SENT
 from sparklingo.plans.job import ADOPTED
 from sparklingo.queries import sql
 from sparklingo.queries.presets import (
     TRANSLATED,
     chunk_folders,
     dry_run,
+    edited_rows,
     train_job,
     train_rows,
     with_plain_names,
 )
 from sparklingo.session import work_folder
+from sparklingo.sources.splits import select_split
+
+logger = logging.getLogger(__name__)
 
 
 def resume_from_saved_chunks(
@@ -100,6 +107,67 @@ FROM {sql.TRAIN_ROWS}
 """
 
 
+def resume_after_source_edit(
+    spark: SparkSession, data_dir: str, work: str | None = None
+) -> DataFrame:
+    """Finish the main job, then rerun it on the edited source; `new_cells` are those paid for."""
+    work = work or work_folder(spark, "resume-edited")
+    job = train_job(work, dry_run())
+    job.run(train_rows(spark, data_dir))
+    result = job.run(select_split(edited_rows(spark, data_dir)))
+    new_cells = F.when(F.col(RUN) == result.number, F.col(SENT)).otherwise(0)
+    published = result.publish(f"{work}/published", bookkeeping=True)
+    return with_plain_names(published.withColumn("new_cells", new_cells)).select(
+        "row_id", "dataset", "position", "chunk_no", "score", "new_cells", *TRANSLATED
+    )
+
+
+def _is_new_sql(cell: str) -> str:
+    earlier = f"SELECT 1 FROM known k WHERE k.dataset = e.dataset AND k.cell = e.{cell}"
+    return f"coalesce(NOT {sql.is_blank(cell)} AND NOT EXISTS ({earlier}), false)::INTEGER"
+
+
+RESUMED_AFTER_EDITS_SQL = f"""
+WITH known AS (SELECT dataset, cell FROM {sql.CELLS} WHERE config = 'default' AND split = 'train'),
+edited AS (
+    SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY row_id) - 1 AS position
+    FROM {sql.EDITED_ROWS} WHERE config = 'default' AND split = 'train')
+SELECT row_id, dataset, position, position // 20 AS chunk_no, score,
+    {_is_new_sql("problem")} + {_is_new_sql("solution")} AS new_cells, {sql.both_translated()}
+FROM edited e
+"""
+
+
+def translate_with_live_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse an outage, a run that is cut off half-way and a sound one; return the job's log."""
+    work, source = work_folder(spark, "live-log"), train_rows(spark, data_dir)
+    for max_cell_chars, share in ((0, 1.0), (1000, 0.5), (None, 1.0)):
+        job = train_job(work, dry_run(model=StandInModel(max_cell_chars)))
+        result = job.run(source, stop_share=share)
+        try:
+            result.publish(f"{work}/published")
+        except IncompleteResultError as error:
+            logger.info("Run %d published nothing. %s", result.number, error)
+    columns = ["run_no", "dataset", "chunk_no", "status", "n_rows", "detail", "logged_at"]
+    return result.events.read().select(*columns)
+
+
+CHUNK_EVENTS_SQL = f"""
+WITH chunks AS (
+    SELECT dataset, chunk_no, count(*) AS n_rows,
+        chunk_no < count(*) OVER (PARTITION BY dataset) // 2 AS early,
+        max(greatest(0, if({sql.is_blank("problem")}, 0, length(problem)),
+            if({sql.is_blank("solution")}, 0, length(solution)))) AS longest
+    FROM {sql.TRAIN_ROWS} GROUP BY dataset, chunk_no),
+visits AS (
+    SELECT *, CASE WHEN longest = 0 THEN 1 WHEN early AND longest <= 1000 THEN 2 ELSE 3 END AS saver
+    FROM chunks, (SELECT unnest([1, 2, 3]) AS run_no) WHERE early OR run_no <> 2)
+SELECT run_no, dataset, chunk_no,
+    ['failed', 'saved', 'skipped'][sign(run_no - saver) + 2] AS status, n_rows
+FROM visits
+"""
+
+
 def translate_compatibility_mode(
     spark: SparkSession, data_dir: str, work: str | None = None
 ) -> DataFrame:

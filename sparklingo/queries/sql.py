@@ -17,6 +17,10 @@ NUMBERED_ROWS = """(
 
 TRAIN_ROWS = f"(SELECT * FROM {NUMBERED_ROWS} WHERE config = 'default' AND split = 'train')"
 
+EDITED_ROWS = """(
+    SELECT * FROM dataset_rows ANTI JOIN row_edits USING (row_id)
+    UNION ALL SELECT * EXCLUDE (removed) FROM row_edits WHERE NOT removed)"""
+
 CELLS = """(
     SELECT row_id, dataset, config, split, 'problem' AS column_name, problem AS cell
     FROM dataset_rows

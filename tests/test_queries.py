@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sparklingo.queries import (
     calls,
@@ -34,6 +35,7 @@ STATEMENTS = {
     recovery.resume_from_saved_chunks: recovery.RESUMED_FROM_FOLDERS_SQL,
     recovery.resume_from_start_chunk: recovery.RESUMED_AT_CHUNK_SQL,
     recovery.rerun_failed_chunks: recovery.RERUN_AFTER_FAILURES_SQL,
+    recovery.resume_after_source_edit: recovery.RESUMED_AFTER_EDITS_SQL,
     recovery.translate_compatibility_mode: recovery.TRANSLATED_BY_OLDER_RULES_SQL,
     recovery.merge_and_publish: recovery.COMPLETE_DATASETS_SQL,
     files.read_split_text: files.TEXT_LINES_SQL,
@@ -80,16 +82,37 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during a test, which is where a job does its work."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def noting(writer, df):
+        plans.append(plan_of(df))
+        create(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, odd_dir, query):
+def test_query_matches_its_sql(spark, data_dir, odd_dir, query, written_plans):
     result = query(spark, data_dir)
-    plan = plan_of(result)
+    plan = "".join([*written_plans, plan_of(result)])
     assert not re.search(UNSCALABLE_STEPS, plan)
     # In the odd workspace a step may be counted at so few rows that one task is right.
     assert "SinglePartition" not in plan or data_dir == odd_dir
     assert_matches_sql(result, STATEMENTS[query], data_dir)
 
 
+def test_the_live_log_has_every_chunk_that_each_run_reached(spark, data_dir):
+    log = recovery.translate_with_live_log(spark, data_dir)
+    assert_matches_sql(log.drop("detail", "logged_at"), recovery.CHUNK_EVENTS_SQL, data_dir)
+    events = sorted(log.collect(), key=lambda event: event.logged_at)
+    assert [event.run_no for event in events] == sorted(event.run_no for event in events)
+    assert all((event.detail is not None) == (event.status == "failed") for event in events)
+
+
 def test_the_odd_workspace_gives_every_statement_something_to_find(odd_dir):
     assert [query.__name__ for query, sql in STATEMENTS.items() if not run_sql(sql, odd_dir)] == []
 
