@@ -1,7 +1,8 @@
 """An exact n-gram Jaccard self-join by grouped prefix filtering (Bouros, Ge and Mamoulis, 2012).
 
 Two sets can only reach the threshold if their prefixes, the first few of their rarest shingles,
-share one. That depends on nothing but prefix and size, so:
+share one, and with every shingle by which the prefixes are made longer they must share one more
+(Wang, Li and Feng, 2012). That depends on nothing but prefix and size, so:
 
 1. documents with the same prefix and size collapse into a *group*, whose *members* are its
    distinct sets;
@@ -41,6 +42,8 @@ from sparklingo.session import materialize, scratch_tables
 BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 1 << 19
 _MATRIX_CELLS = 1 << 22
+# A prefix is longer than it must be by one shingle, and by one more for every so many in its set.
+_EXTRA_EVERY = 32
 
 _SIGNATURE = pa.schema(
     {
@@ -86,7 +89,7 @@ def jaccard_join(
         signatures = materialize(_signatures(texts, shingler, least), "signatures")
         linkable = signatures.where("size > 0 AND doc_id IS NOT NULL")
         members = materialize(_members(linkable), "members")
-        visits = _visits(members, _partner_homes(_shared_postings(linkable, least)), block_members)
+        visits = _visits(members, _partner_homes(_shared_postings(linkable), least), block_members)
         linked = materialize(_verify(visits, texts, shingler, least), "links")
         copies = skew_join(linkable, members.where("copies > 1"), ["set_key", "size"])
         roots = connected_components(linked["member", "root"].union(copies["doc_id", "member"]))
@@ -116,7 +119,8 @@ def drop_near_duplicates(
 
 
 def _prefix(keys: np.ndarray, least: Fraction) -> np.ndarray:
-    return keys[: len(keys) * (least.denominator - least.numerator) // least.denominator + 1]
+    may_lack = len(keys) * (least.denominator - least.numerator) // least.denominator
+    return keys[: may_lack + 2 + len(keys) // _EXTRA_EVERY]
 
 
 def _group_key(keys: np.ndarray, least: Fraction) -> bytes:
@@ -153,27 +157,34 @@ def _members(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _shared_postings(signatures: DataFrame, least: Fraction) -> DataFrame:
-    """The prefix shingles of each group that some other group has too.
-
-    `reach` is the size of the largest set that could still link with the group if this were the
-    first shingle that they share. It states the size filter and the position filter in one.
-    """
+def _shared_postings(signatures: DataFrame) -> DataFrame:
+    """The prefix shingles of each group that the prefix of some other group has too."""
     groups = signatures.groupBy("group_key", "size").agg(F.first("prefix").alias("prefix"))
     postings = groups.select(
         F.xxhash64("group_key").alias("group"), "size", F.posexplode("prefix").alias("at", "token")
     )
     shared = postings.groupBy("token").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
-    size = F.col("size")
-    reach = div((size - F.col("at")) * (least.numerator + least.denominator), least.numerator) - size
-    found = skew_join(postings, shared, ["token"])
-    return materialize(found.withColumn("reach", reach).drop("at"), "postings")
+    return materialize(skew_join(postings, shared, ["token"]), "postings")
+
 
+def _partner_homes(postings: DataFrame, least: Fraction) -> DataFrame:
+    """Each `group` with its `home` and every `other` home in which it may have a partner.
 
-def _partner_homes(postings: DataFrame) -> DataFrame:
-    """Each `group` with its `home` and every `other` home in which it may have a partner."""
-    busiest = F.max(F.struct("n_groups", "token"))["token"]
-    placed = skew_join(postings, postings.groupBy("group").agg(busiest.alias("home")), ["group"])
+    A group that shares only the odd phrase falls short of the shingles that its longer prefix
+    demands. For the others, `reach` is the size of the largest set that could still link if this
+    were the first shingle in common, which states the size and the position filter in one.
+    """
+    size, (part, whole) = F.col("size"), least.as_integer_ratio()
+    smallest_partner = div(size * part + whole - 1, whole)
+    demanded = F.least(2 + div(smallest_partner, _EXTRA_EVERY), smallest_partner)
+    homes = (
+        postings.groupBy("group", "size")
+        .agg(F.max(F.struct("n_groups", "token")).alias("busiest"), F.count("*").alias("n_shared"))
+        .where(F.col("n_shared") >= demanded)
+        .select("group", F.col("busiest.token").alias("home"))
+    )
+    reaching = postings.withColumn("reach", div((size - F.col("at")) * (part + whole), part) - size)
+    placed = skew_join(reaching.where(F.col("reach") >= smallest_partner), homes, ["group"])
     offers = placed.groupBy("token", F.col("home").alias("other")).agg(
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
@@ -298,11 +309,12 @@ def _per_document(
     members = skew_join(members, counts, ["set_key"], "left")
     classes = skew_join(members, roots.toDF("member", "root"), ["member"], "left").select(
         "set_key",
+        "size",
         F.coalesce("root", "member").alias("root"),
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
     )
     named = F.isnotnull("doc_id")
-    return skew_join(signatures, classes, ["set_key"], "left").select(
+    return skew_join(signatures, classes, ["set_key", "size"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(named, F.coalesce("root", "doc_id")).alias("component_id"),
