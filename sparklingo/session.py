@@ -38,7 +38,8 @@ SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 # Once a table is written nothing reads the shuffles that made it, so their disk can be freed.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+# The tables of each open `scratch_tables` block, the innermost last.
+_owners: ContextVar[tuple[list[str], ...]] = ContextVar("owners", default=())
 _contexts_with_package = weakref.WeakSet()
 _application_folders = weakref.WeakKeyDictionary()
 
@@ -98,11 +99,11 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def scratch_tables(spark: SparkSession) -> Iterator[None]:
     """Own the tables that `materialize` writes inside a block, and remove them when it ends."""
     owned: list[str] = []
-    token = _scratch_tables.set(owned)
+    token = _owners.set((*_owners.get(), owned))
     try:
         yield
     finally:
-        _scratch_tables.reset(token)
+        _owners.reset(token)
         for folder in owned:
             filesystem.remove_own(spark, folder)
 
@@ -110,13 +111,13 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
 def materialize(df: DataFrame, label: str, *, keep: bool = False) -> DataFrame:
     """Compute `df` once into a table in the shared folder, where it outlives any executor.
 
-    The table belongs to the innermost `scratch_tables` block. Outside any, or with `keep`, it
-    stays until the application ends.
+    The table belongs to the innermost `scratch_tables` block, or with `keep` to the one around
+    that. Where there is none, it stays until the application ends.
     """
-    spark, owner = df.sparkSession, _scratch_tables.get()
+    spark, owners = df.sparkSession, _owners.get()[:-1] if keep else _owners.get()
     path = work_folder(spark, label)
-    if owner is not None and not keep:
-        owner.append(path)
+    if owners:
+        owners[-1].append(path)
     with default_settings(spark, SMALL_BATCHES | _FREE_SHUFFLES):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from sparklingo.session import (
     scratch_tables,
     work_folder,
 )
+from sparklingo.sources import filesystem
 
 ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -26,6 +27,10 @@ def session(spark, tmp_path):
     )
 
 
+def is_stored(table):
+    return all(filesystem.exists(table.sparkSession, file) for file in table.inputFiles())
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(session, tmp_path):
     first, second = work_folder(session, "step"), work_folder(session, "step")
     (own,) = tmp_path.iterdir()
@@ -41,11 +46,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_scratch_tables_go_with_their_block_unless_they_are_kept(spark):
     with scratch_tables(spark):
-        step = materialize(spark.range(3), "step")
-        result = materialize(step, "result", keep=True)
-    assert result.count() == 3
-    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
-        step.collect()
+        with scratch_tables(spark):
+            step = materialize(spark.range(3), "step")
+            result = materialize(step, "result", keep=True)
+        assert (is_stored(step), is_stored(result)) == (False, True)
+    assert not is_stored(result)
 
 
 @pytest.mark.parametrize(("chosen", "used"), [(None, "524288"), ("2097152", "2097152")])
