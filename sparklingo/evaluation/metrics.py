@@ -101,13 +101,14 @@ def compare_quantizations(segments: DataFrame, candidates: DataFrame) -> DataFra
     scored = _with_references(_latest_candidates(candidates), segments).withColumns(texts)
     edits = edit_distance(F.col("_found"), F.col("_wanted"))
     is_full = F.col("quantization") == FULL_PRECISION
+    system = F.struct("quantization", "_quantized")
     # A model has one candidate per passage and precision, so these lists are short.
     distances = (
         scored.withColumn("_quantized", edits)
         .groupBy("model_id", "segment_id", "trg_language", F.size("_wanted").alias("_words"))
         .agg(
             F.max(F.when(is_full, F.col("_quantized"))).alias("_full"),
-            F.collect_list(F.when(~is_full, F.struct("quantization", "_quantized"))).alias("_others"),
+            F.collect_list(F.when(~is_full, system)).alias("_others"),
         )
         .where(F.isnotnull("_full"))
         .select("*", F.inline("_others"))

@@ -39,7 +39,7 @@ class LanguageDetector:
         Equal examples count once, or a stock text would drown out the rest of its language.
         """
         text, label = column(text_column).alias("text"), column(label_column).alias("language")
-        examples = df.select(text, label).where(has_content(F.col("text")) & F.isnotnull("language"))
+        examples = df.select(text, label).dropna().where(has_content(F.col("text")))
         # The empty piece, which every example has once, counts the examples.
         found = F.explode(F.array_append(_pieces(F.col("text")), "")).alias("piece")
         pieces = deal_out(examples.distinct(), "text").select("language", found)

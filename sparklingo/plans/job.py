@@ -37,7 +37,13 @@ from sparklingo.plans.checkpoint import (
 from sparklingo.plans.events import ChunkEvents
 from sparklingo.plans.ledger import Ledger, Visit
 from sparklingo.plans.result import RunResult
-from sparklingo.plans.waves import STRETCH, ChunkedSource, StagedSource, cells_per_wave, pending_waves
+from sparklingo.plans.waves import (
+    STRETCH,
+    ChunkedSource,
+    StagedSource,
+    cells_per_wave,
+    pending_waves,
+)
 from sparklingo.session import deal_out
 from sparklingo.sources import filesystem
 from sparklingo.sources.formats import FILE_ORDER
@@ -235,8 +241,9 @@ class TranslationJob:
 
     def _cell_keys(self) -> list[Column]:
         """A caller's prompt function may change, so there it is the prompt that has to recur."""
-        by_prompt = self.translator.prompts_need_python
-        texts = (F.get(PROMPTS, at) if by_prompt else column(n) for at, n in enumerate(self.columns))
+        texts = [column(name) for name in self.columns]
+        if self.translator.prompts_need_python:
+            texts = [F.get(PROMPTS, index) for index in range(len(texts))]
         return [F.unhex(F.md5(text)) for text in texts]
 
     def _with_known(self, rows: DataFrame, saved: DataFrame) -> DataFrame:

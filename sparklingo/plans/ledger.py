@@ -93,15 +93,16 @@ class Visit:
             raise ValueError("The first chunk cannot be negative, and a share lies from 0 to 1.")
 
     def mark(self, plan: DataFrame, within: Sequence[str]) -> DataFrame:
-        """Add `unsaved`, the status of a chunk if it is not saved: pending only if it is reached."""
+        """Add `unsaved`, a chunk's status if it is not saved: pending only if it is reached."""
         stop = F.lit(self.stop_chunk)
         if self.stop_share < 1:
             plan = plan.withColumn("_group", F.struct(F.lit(0), *map(column, within)))
-            stops = plan.groupBy("_group").agg(F.floor(F.count("*") * self.stop_share).alias("_stop"))
+            n_reached = F.floor(F.count("*") * self.stop_share)
+            stops = plan.groupBy("_group").agg(n_reached.alias("_stop"))
             plan, stop = skew_join(plan, stops, ["_group"]), F.least(stop, "_stop")
-        chunk_no = F.col(CHUNK_NO)
-        outside = F.when(chunk_no < self.start_chunk, BEFORE_START).when(chunk_no >= stop, AFTER_STOP)
-        return plan.withColumn("unsaved", outside.otherwise(PENDING)).drop("_group", "_stop")
+        early, late = F.col(CHUNK_NO) < self.start_chunk, F.col(CHUNK_NO) >= stop
+        status = F.when(early, BEFORE_START).when(late, AFTER_STOP).otherwise(PENDING)
+        return plan.withColumn("unsaved", status).drop("_group", "_stop")
 
 
 def plan_of_rows(rows: DataFrame, chunk_key: Sequence[str]) -> DataFrame:
@@ -173,8 +174,8 @@ def after_run(
     if before is None:
         return outcomes
 
-    new = F.col("_new")
-    outcomes = outcomes.select(*map(column, chunk_key), F.struct(*OUTCOME, "discarded").alias("_new"))
+    new, outcome = F.col("_new"), F.struct(*OUTCOME, "discarded")
+    outcomes = outcomes.select(*map(column, chunk_key), outcome.alias("_new"))
     after = {name: new[name] for name in OUTCOME}
     after["discarded"] = F.concat("discarded", new["discarded"])
     return (

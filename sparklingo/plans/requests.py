@@ -107,7 +107,8 @@ def translate_into_languages(
     key = [*job.within, POSITION]
     table = merged(first).drop(CHUNK_NO, RUN, SENT)
     for other in others:
-        more = merged(other).select(*map(column, [*key, *other.outputs]), F.col(ERRORS).alias("_more"))
+        more = merged(other).select(*map(column, [*key, *other.outputs, ERRORS]))
+        more = more.withColumnRenamed(ERRORS, "_more")
         joined = skew_join(table, more, key, nulls_match=True)
         table = joined.withColumn(ERRORS, F.map_concat(ERRORS, "_more")).drop("_more")
     return table

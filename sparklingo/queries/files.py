@@ -72,7 +72,8 @@ def snapshot_uploaded_splits(
 ) -> DataFrame:
     """Copy all uploaded JSON Lines and CSV splits, and list the columns found in each."""
     work = work or work_folder(spark, "snapshot-uploads")
-    return UploadSnapshot.take(read_table(spark, data_dir, "dataset_files"), f"{work}/copy").columns()
+    files = read_table(spark, data_dir, "dataset_files")
+    return UploadSnapshot.take(files, f"{work}/copy").columns()
 
 
 def publish_ordered_shards(

@@ -45,7 +45,8 @@ def with_members(lines: DataFrame) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"'), seal, F.lit('"]')))
     is_strict = (F.try_variant_get("_json", "$[1]", "string") == seal) & ~_has_broken_escape(raw)
     values = F.when(is_strict, F.try_variant_get("_json", "$[0]", "map<string,variant>"))
-    members = F.transform(F.json_object_keys(raw), lambda name: _member(name, F.col("_values")[name]))
+    names = F.json_object_keys(raw)
+    members = F.transform(names, lambda name: _member(name, F.col("_values")[name]))
     second_try = without_limits(F.when(F.isnull("_json") & (F.length(raw) > _LONG_LINE), raw))
     return (
         lines.withColumn("_json", sealed)

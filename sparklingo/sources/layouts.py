@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from sparklingo.errors import MissingSplitError
 from sparklingo.sources import filesystem
 
-_ENDINGS = {"parquet": "parquet", "jsonl": "jsonl?", "csv": "csv", "text": "te?xt", "arrow": "arrow"}
+# Patterns for the parts of a file's name: each format's ending, a compression and a shard number.
+_ENDINGS = dict(parquet="parquet", jsonl="jsonl?", csv="csv", text="te?xt", arrow="arrow")
 _CODEC = r"(?:\.(?:gz|bz2|zstd?|lz4|snappy|deflate))?"
 _SHARD = "-[0-9]+(?:-of-[0-9]+(?:-[0-9a-f]+)?)?"
 
@@ -65,4 +66,5 @@ def _has_files(spark: SparkSession, folder: str, file_format: str) -> bool:
 
 
 def _visible(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
-    return sorted(entry for entry in filesystem.list_entries(spark, folder) if entry[0][0] not in "._")
+    entries = filesystem.list_entries(spark, folder)
+    return sorted(entry for entry in entries if not entry[0].startswith((".", "_")))

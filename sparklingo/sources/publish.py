@@ -111,7 +111,7 @@ def read_published(spark: SparkSession, destination: str, **equal_to: object) ->
 
 
 def in_shard_order(shards_read: DataFrame) -> DataFrame:
-    """Add to a plain read of Parquet shards the `shard_no` and `position` where each row is found."""
+    """Add to a plain read of Parquet shards the `shard_no` and `position` of each row."""
     rows = shards_read.withColumns(
         {"_shard": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     )

@@ -64,7 +64,7 @@ class UploadSnapshot:
 
 
 def _columns(records: DataFrame) -> DataFrame:
-    members = records.select(*SPLIT_KEY, *_SOURCE_ORDER, F.posexplode("members").alias("at", "member"))
+    members = records.select("*", F.posexplode("members").alias("at", "member"))
     columns = members.groupBy(*SPLIT_KEY, F.col("member.name").alias("column_name")).agg(
         F.min(F.struct(*_SOURCE_ORDER, "at")).alias("first"),
         common_type(F.col("member.kind")).alias("column_type"),

@@ -82,7 +82,8 @@ def parse_any(files: DataFrame) -> DataFrame:
         text = F.when(field != "", field)
         return F.struct(name.alias("name"), kind_of_text(text).alias("kind"), text.alias("text"))
 
-    members = F.when(F.size("_fields") == F.size("_header"), F.zip_with("_header", "_fields", member))
+    as_wide = F.size("_fields") == F.size("_header")
+    members = F.when(as_wide, F.zip_with("_header", "_fields", member))
     tables = _csv_records(with_ending(files, ".csv")).withColumn("members", members)
     tables = tables.where((F.size("_header") == 1) | F.col("raw").rlike(r"[^ \t]"))
     lines = _json_lines(with_ending(files, ".jsonl"), "record_no")
@@ -131,7 +132,8 @@ def _csv_records(files: DataFrame) -> DataFrame:
     files = files.withColumn("content", F.regexp_extract_all(_content(), F.lit(_CSV_RECORD), 0))
     headed = files.withColumn("_header", _csv_fields(F.get("content", 0)))
     records = _one_row_each(headed, F.slice("content", 2, F.size("content")), "record_no")
-    return deal_out(records, "file_id", "record_no").withColumn("_fields", _csv_fields(F.col("raw")))
+    records = deal_out(records, "file_id", "record_no")
+    return records.withColumn("_fields", _csv_fields(F.col("raw")))
 
 
 def _csv_fields(record: Column) -> Column:

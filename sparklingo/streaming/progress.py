@@ -37,8 +37,8 @@ class ChunkCompletion:
 
     def __init__(self, spark: SparkSession, root: str, rows_per_range: int = ROWS_PER_RANGE):
         self._spark, self._root, self._rows_per_range = spark, root, rows_per_range
-        earliest = [-F.unix_micros("done_at")]
-        self._cells = KeyedTable(spark, f"{root}/cells", [_RANGE, *CELL], earliest, folder_by=[_RANGE])
+        key, earliest = [_RANGE, *CELL], [-F.unix_micros("done_at")]
+        self._cells = KeyedTable(spark, f"{root}/cells", key, earliest, folder_by=[_RANGE])
         self.table = KeyedTable(spark, f"{root}/status", CHUNK)
 
     def follow(
@@ -48,7 +48,8 @@ class ChunkCompletion:
         plans = with_split_rows(runs, rows).select(
             *_RUN, "split_rows", "writer_batch_size", chosen_columns().alias("chosen")
         )
-        numbering = Numbering(requestable_rows(rows).select(*RUN_SPLIT, "row_id"), ["row_id"], RUN_SPLIT)
+        keys = requestable_rows(rows).select(*RUN_SPLIT, "row_id")
+        numbering = Numbering(keys, ["row_id"], RUN_SPLIT)
         ranges, folder = self._ranges(numbering.n_rows), work_folder(self._spark, "positions")
         placed = numbering.rows().withColumn(_RANGE, ranges.holding(F.col("position")))
         placed.hint("rebalance", _RANGE).write.partitionBy(_RANGE).parquet(folder)
@@ -72,7 +73,8 @@ class ChunkCompletion:
         spanned = skew_join(chunks, plans, ["run_id"]).select(F.explode(ranges.of_chunk()))
         touched = F.col(_RANGE).isin([number for (number,) in spanned.distinct().collect()])
         finished = _finished_cells(calls, plans, positions.where(touched).drop(_RANGE))
-        self._cells.upsert(finished.select(ranges.of_chunk()[0].alias(_RANGE), *CELL, "done_at"), batch)
+        first_range = ranges.of_chunk()[0].alias(_RANGE)
+        self._cells.upsert(finished.select(first_range, *CELL, "done_at"), batch)
         cells = self._cells.read().where(touched).drop(_RANGE)
         self.table.upsert(_chunk_status(chunks, cells, plans), batch)
 

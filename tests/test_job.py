@@ -330,8 +330,8 @@ def test_many_waves_leave_few_files_and_one_marker_to_read(source, job, monkeypa
     job.run(source, wave_rows=5, max_waves=4)
     assert job.run(source, wave_rows=5).table().collect() == TRANSLATED
 
-    opened, read_file = [], filesystem.read_file
-    monkeypatch.setattr(filesystem, "read_file", lambda *args: opened.append(args) or read_file(*args))
+    opened, read = [], filesystem.read_file
+    monkeypatch.setattr(filesystem, "read_file", lambda *args: opened.append(args) or read(*args))
     assert len(job.checkpoint(source).read_chunks().inputFiles()) == len(opened) == 1
 
 

@@ -99,7 +99,8 @@ def test_no_padded_batch_outgrows_the_limit(load_options, monkeypatch):
 
     def never_ends(self, input_ids, max_new_tokens, **decoding):
         lengths.append(len(input_ids[0]) + max_new_tokens)
-        return SimpleNamespace(tolist=lambda: [ids + [ord("z")] * max_new_tokens for ids in input_ids])
+        rows = [ids + [ord("z")] * max_new_tokens for ids in input_ids]
+        return SimpleNamespace(tolist=lambda: rows)
 
     monkeypatch.setattr(ReversingNetwork, "generate", never_ends)
     requests = [Request("a", max_tokens=9), Request("abcdefg", max_tokens=9)]

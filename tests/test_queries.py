@@ -84,7 +84,7 @@ STATEMENTS = {
 
 @pytest.fixture
 def written_plans(monkeypatch):
-    """The plans of all tables that are written during a test, which is where a job does its work."""
+    """The plans of all tables written during a test, which is where a job does its work."""
     plans, create = [], DataFrameWriter.__init__
 
     def noting(writer, df):

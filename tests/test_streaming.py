@@ -108,7 +108,8 @@ def test_state_is_kept_off_the_heap_and_sized_to_the_cluster(spark, odd_dir, tmp
     query.awaitTermination()
     stores = {state.numShufflePartitions for state in query.lastProgress.stateOperators}
     assert stores == {spark.sparkContext.defaultParallelism}
-    assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+    for state in query.lastProgress.stateOperators:
+        assert "rocksdbGetCount" in state.customMetrics
     assert spark.conf.get(SHUFFLE_WIDTH, None) is None
 
 
@@ -122,20 +123,22 @@ def test_one_large_file_is_translated_by_several_tasks(spark, tmp_path):
 
 
 def test_a_small_batch_reads_only_its_part_of_the_history(spark, tmp_path):
-    rows = frame(spark, SCHEMAS["dataset_rows"], [(at, "d", "default", "train") for at in range(60)])
+    rows = frame(spark, SCHEMAS["dataset_rows"], [(n, "d", "default", "train") for n in range(60)])
     runs = frame(spark, SCHEMAS["translation_runs"], [(1, None, "d", None, ["problem"])])
     completion, inbox = ChunkCompletion(spark, str(tmp_path), 20), str(tmp_path / "inbox")
 
     def deliver(row_ids):
         outcome = None, None, "answer", None, 1, datetime(2026, 1, 1, tzinfo=UTC)
         calls = [(at, 1, at // 20, at, "problem", *outcome) for at in row_ids]
-        frame(spark, SCHEMAS["model_outputs"], calls).coalesce(1).write.mode("append").parquet(inbox)
+        one_file = frame(spark, SCHEMAS["model_outputs"], calls).coalesce(1)
+        one_file.write.mode("append").parquet(inbox)
         stream = read_inbox(spark, inbox, SCHEMAS["model_outputs"])
         completion.follow(stream, runs, rows).awaitTermination()
 
     deliver(range(50))
     # Deliberately corrupted for the test: reading the cells of another chunk would now fail.
-    others = [path for path in tmp_path.glob("cells/v*/*/*.parquet") if len(pq.read_table(path)) == 20]
+    history = tmp_path.glob("cells/v*/*/*.parquet")
+    others = [path for path in history if len(pq.read_table(path)) == 20]
     for path in others:
         path.write_bytes(b"no longer Parquet")
     deliver(range(50, 60))

@@ -156,11 +156,11 @@ def test_lines_beyond_the_limits_of_sparks_parser_are_judged_all_the_same(spark)
     assert [line.valid for line in found[3:]] == [False] * 3
 
 
-JSON_PIECES = [*"{}[]:, 0-", '"a"', '"b":', '{"c":', "1", "1.5", "null", "true", '"\\n"', "\\", "[]"]
+PIECES = [*"{}[]:, 0-", '"a"', '"b":', '{"c":', "1", "1.5", "null", "true", '"\\n"', "\\", "[]"]
 
 
 @settings(max_examples=3000, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(JSON_PIECES), max_size=7).map("".join))
+@given(st.lists(st.sampled_from(PIECES), max_size=7).map("".join))
 def test_the_second_parser_is_as_strict_as_pythons(inner):
     for line in (inner, f'{{"k":{inner}}}', f'{{"k":[{inner}]}}'):
         members = parse_members(line)
@@ -171,10 +171,8 @@ def test_the_second_parser_is_as_strict_as_pythons(inner):
 
 def kinds_in(record):
     kinds = {bool: "boolean", int: "double", float: "double", str: "string", type(None): None}
-    return {
-        name: "bigint" if type(value) is int and value in LONGS else kinds.get(type(value), "nested")
-        for name, value in record.items()
-    }
+    longs = {name: "bigint" for name, n in record.items() if type(n) is int and n in LONGS}
+    return {name: kinds.get(type(value), "nested") for name, value in record.items()} | longs
 
 
 def as_literal(field):
