@@ -29,7 +29,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights, keeping the total size."""
+    """Repeat or leave out documents until the sources have their weights, at the same size."""
     sizes = mixing.measure(docs)
     mix = mixing.mix_sources(sizes, mixing.cyclic_weights(sizes, queries.WEIGHT_CYCLE))
     return mix.apply(docs, placed=False)
