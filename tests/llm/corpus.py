@@ -42,7 +42,8 @@ def lower(text: str | None) -> str:
 
 def prose(random: Random, n_words: int) -> str:
     """Sentences of made-up words."""
-    made = ["".join(random.choices("aeioubdklmnrst", k=random.randint(2, 8))) for _ in range(n_words)]
+    letters = "aeioubdklmnrst"
+    made = ["".join(random.choices(letters, k=random.randint(2, 8))) for _ in range(n_words)]
     sentences = [" ".join(made[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12)]
     return "".join(sentence + random.choice("  \n") for sentence in sentences).strip()
 

@@ -1,7 +1,7 @@
 """Suffix-array matches against a scan of every window."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -87,7 +87,7 @@ def test_only_contaminated_rows_go(spark):
     rows = [(1, "the answer"), (1, "clean"), (None, "The, answer."), (None, None), (2, "the")] * 2
     table = with_clashing_columns(frame(spark, DOCUMENTS, rows + [(3, "answer")]))
     kept = records(decontaminate(table, frame(spark, ITEMS, [(None, "THE ANSWER")])))
-    assert sorted(row["text"] or "" for row in kept) == ["", "", "answer", *["clean"] * 2, *["the"] * 2]
+    assert Counter(row["text"] for row in kept) == {None: 2, "answer": 1, "clean": 2, "the": 2}
     assert has_clashing_columns(kept) and list(kept[0]) == table.columns
 
 

@@ -24,10 +24,11 @@ def all_pairs(texts: dict, n: int, percent: int) -> list[tuple]:
     sets = {}
     for doc_id, text in texts.items():
         found = words(lower(text))
-        sets[doc_id] = {tuple(found[at : at + n]) for at in range(max(len(found) - n + 1, 1))} - {()}
+        starts = range(max(len(found) - n + 1, 1) if found else 0)
+        sets[doc_id] = {tuple(found[at : at + n]) for at in starts}
     links = {doc_id: set() for doc_id in texts}
     for one, other in combinations(texts, 2):
-        if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
+        if 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]) > 0:
             links[one].add(other)
             links[other].add(one)
     roots = {}
@@ -36,7 +37,7 @@ def all_pairs(texts: dict, n: int, percent: int) -> list[tuple]:
         while reached := reached - set(roots):
             roots |= dict.fromkeys(reached, root)
             reached = set().union(*(links[doc_id] for doc_id in reached))
-    return sorted((doc_id, len(sets[doc_id]), roots[doc_id], len(links[doc_id])) for doc_id in texts)
+    return sorted((doc, len(sets[doc]), roots[doc], len(links[doc])) for doc in texts)
 
 
 def edited(random: Random, text: str, n_edits: int) -> str:
@@ -92,4 +93,5 @@ def test_a_shuffled_path_and_a_hub_are_two_components(spark):
     path = Random(0).sample(range(60), 60)
     edges = [*pairwise(path), *((999, leaf) for leaf in range(100, 150)), (7, 7), (999, 100)]
     found = connected_components(frame(spark, "a long, b long", edges)).collect()
-    assert dict(found) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 150), 999], 100)
+    around_hub = dict.fromkeys([*range(101, 150), 999], 100)
+    assert dict(found) == dict.fromkeys(range(1, 60), 0) | around_hub

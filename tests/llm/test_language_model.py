@@ -33,7 +33,9 @@ def add_one_score(text: str | None, counts: Counter, mass: int) -> float:
 
 def trigram_scores(training: list, texts: list) -> list[float]:
     lines = [(" begin", *tokens(text)) for text in training]
-    counts = Counter(l[at : at + n] for l in lines for n in (1, 2, 3) for at in range(len(l) - n + 1))
+    counts = Counter(
+        line[at : at + n] for line in lines for n in (1, 2, 3) for at in range(len(line) - n + 1)
+    )
     unigrams = Counter(token for line in lines for token in line[1:])
 
     def rounded(ngram: tuple) -> float:
@@ -64,7 +66,8 @@ def chained_texts(seed: int, n_texts: int) -> list[str]:
 
 def test_base_scores_are_exact(spark, corpus_dir, corpus):
     held_out = {row["doc_id"]: zlib.crc32(str(row["doc_id"]).encode()) % 7 == 2 for row in corpus}
-    counts = Counter(t for row in corpus if not held_out[row["doc_id"]] for t in tokens(row["text"]))
+    training = [row["text"] for row in corpus if not held_out[row["doc_id"]]]
+    counts = Counter(token for text in training for token in tokens(text))
     total = counts.total()
     found = by_id(records(queries.language_model_scores(spark, corpus_dir)))
     assert len(found) == len(corpus)
@@ -81,7 +84,8 @@ def test_words_beyond_the_broadcast_are_found_by_the_join(spark):
     training = [*chained_texts(0, 20), "one"]
     rows = [(None, text) for text in [*chained_texts(1, 5), *ODD_TEXTS] * 2]
     model = UnigramModel.fit(documents(spark, training))
-    found = model.score(with_clashing_columns(frame(spark, DOCUMENTS, rows)), max_words=80).collect()
+    table = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+    found = model.score(table, max_words=80).collect()
     counts = Counter(token for text in training for token in tokens(text))
     expected = [add_one_score(text, counts, counts.total() + len(counts) + 1) for _, text in rows]
     assert sorted(row.score for row in found) == pytest.approx(sorted(expected))
@@ -89,7 +93,8 @@ def test_words_beyond_the_broadcast_are_found_by_the_join(spark):
 
 
 def test_a_roomy_filter_gives_the_scores_of_rounded_counts(spark):
-    training, texts = [*chained_texts(0, 80), *ODD_TEXTS], [*chained_texts(1, 10), *ODD_TEXTS, "new"]
+    training = [*chained_texts(0, 80), *ODD_TEXTS]
+    texts = [*chained_texts(1, 10), *ODD_TEXTS, "new"]
     model = BloomLanguageModel.fit(documents(spark, training), bits_per_entry=48, segment_keys=4000)
     found = values(model.score(documents(spark, texts)), "score", by="doc_id")
     assert found == pytest.approx(trigram_scores(training, texts))

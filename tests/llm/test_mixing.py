@@ -68,7 +68,7 @@ def test_shards_are_even_and_each_mirrors_the_mixture(spark):
 
 
 def test_the_mixed_corpus_keeps_all_columns_and_repeated_rows(spark):
-    rows = [(1, "a b", "en", "x"), (1, "a b", "en", "x"), (None, "c", None, None), (2, None, "en", "x")]
+    rows = [*[(1, "a b", "en", "x")] * 2, (None, "c", None, None), (2, None, "en", "x")]
     table = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     sizes = measure(table)
     mixed = records(mix_sources(sizes, cyclic_weights(sizes, [1]), share=9).apply(table))

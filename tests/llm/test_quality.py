@@ -32,7 +32,8 @@ def counted(text: str | None) -> list[int]:
     times = Counter(windows)
     repeats = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return [len(found), len("".join(found)), len(symbols), len(lines) - len(set(lines)), len(repeats)]
+    n_dup_lines = len(lines) - len(set(lines))
+    return [len(found), len("".join(found)), len(symbols), n_dup_lines, len(repeats)]
 
 
 def test_counts_of_repetitive_and_odd_texts(spark):
@@ -52,8 +53,9 @@ def test_labelled_junk_goes_and_labelled_prose_stays(spark, corpus_dir, corpus,
         assert [got[name] for name in COUNTS] == expected
         assert got["base_failed"] == (expected[0] < 10 or 100 * expected[4] > 20 * expected[0])
         assert not (got["base_failed"] and got["kept"])
-    labels = [row for row in stored(sample_dir, "labels") if not found[row["doc_id"]]["base_failed"]]
-    assert {(row["quality"], found[row["doc_id"]]["kept"]) for row in labels} == {(0, False), (1, True)}
+    labelled = [row | found[row["doc_id"]] for row in stored(sample_dir, "labels")]
+    verdicts = {(row["quality"], row["kept"]) for row in labelled if not row["base_failed"]}
+    assert verdicts == {(0, False), (1, True)}
 
 
 def test_estimates_ignore_two_fifths_of_clustered_outliers(spark):

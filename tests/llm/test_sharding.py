@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from sparklingo.llm import queries
 from sparklingo.llm.sharding import SlotMapStore, shard_documents
 from tests.frames import frame, plan_of, records
-from tests.llm.corpus import DOCUMENTS, by_id, documents, has_clashing_columns, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    by_id,
+    documents,
+    has_clashing_columns,
+    with_clashing_columns,
+)
 
 
 def loads(rows: list[dict], position: str = "position") -> list[int]:

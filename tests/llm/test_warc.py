@@ -25,9 +25,9 @@ def crawl(spark, tmp_path_factory):
     rows = [(at, "http://hot.test/", "same " * 30, NOON) for at in range(200)]
     hosts = ["a.test", "blog.a.test", "a.test:8080", "ab.test"]
     rows += [(at, f"http://{hosts[at % 4]}/{at}", f"page {at}", NOON) for at in range(200, 600)]
-    folder, pages = tmp_path_factory.mktemp("crawl 100%"), frame(spark, PAGES, rows)
-    archive = write_archive(with_clashing_columns(pages), str(folder), file_bytes=9000, block_lines=7)
-    return folder, archive
+    folder = tmp_path_factory.mktemp("crawl 100%")
+    pages = with_clashing_columns(frame(spark, PAGES, rows))
+    return folder, write_archive(pages, str(folder), file_bytes=9000, block_lines=7)
 
 
 def test_every_page_reads_back_with_its_payload(spark, sample_dir, tmp_path):
@@ -35,7 +35,7 @@ def test_every_page_reads_back_with_its_payload(spark, sample_dir, tmp_path):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 9
     payloads = [None, "", "x" * 99, "é" * 50, tricky, "long " * 400_000, rows[0][2]] * 2
     long_url = "http://a.test/" + "p" * 3000
-    addresses = [None, "", "http://a.test/\r\nWARC-Type: x", "  \U0001f600", long_url, long_url + "q"]
+    addresses = [None, "", "a.test/\r\nWARC-Type: x", "  \U0001f600", long_url, long_url + "q"]
     rows += [(-at, addresses[at % 6], html) for at, html in enumerate(payloads, start=1)]
     data_dir = write_table(tmp_path, "pages", **dict(zip(["page_id", "url", "html"], zip(*rows))))
 
@@ -64,7 +64,8 @@ def test_the_files_are_plain_warc(crawl):
 
 def test_the_directory_is_sparse_and_its_blocks_are_sorted(crawl):
     index, lines = crawl[0] / "index", []
-    blocks = [b for path in index.glob("*.idx.gz") for b in json.loads(gzip.decompress(path.read_bytes()))]
+    pages = [json.loads(gzip.decompress(path.read_bytes())) for path in index.glob("*.idx.gz")]
+    blocks = sum(pages, [])
     for _, _, file, offset, length in sorted(blocks):
         lines += gzip.decompress((index / file).read_bytes()[offset : offset + length]).splitlines()
     assert len(lines) == 600 and len(blocks) < 100
@@ -73,7 +74,7 @@ def test_the_directory_is_sparse_and_its_blocks_are_sorted(crawl):
 
 def test_lookups_find_all_captures_and_no_others(spark, crawl):
     archive = crawl[1]
-    wanted = ["HTTPS://www.hot.test#x", "http://hot.test/", "a.test/204", "a.test/20", "zz.zz", None]
+    wanted = ["HTTPS://www.hot.test#x", "http://hot.test/", "a.test/204", "a.test/20", "z.z", None]
     found = records(archive.read(archive.captures_of(frame(spark, "url string", zip(wanted)))))
     assert sorted(row["page_id"] for row in found) == [*range(200), 204]
     assert {(row["payload"], row["refers_to"], row["fetched_at"]) for row in found} == {
