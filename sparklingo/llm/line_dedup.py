@@ -49,7 +49,8 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = 3, min_chars: int
 
     removed, lines = F.col("removed_lines"), F.split("text", "\n")
     numbered = F.when(removed.isNull(), F.array()).otherwise(_line_numbers(lines, removed))
-    marked = attach(documents, repeats, on).withColumn("removed_lines", numbered)
+    # Runs of numbers pack so well that the table's size on disk would invite a far larger broadcast.
+    marked = attach(documents, repeats.hint("merge"), on).withColumn("removed_lines", numbered)
     shorter = F.array_join(let(lines, lambda lines: _without(lines, removed)), "\n")
     return marked.withColumn("text", F.when(F.size(removed) > 0, shorter).otherwise(F.col("text")))
 
