@@ -93,9 +93,9 @@ class Checkpoint:
             F.min_by(message, F.when(F.size(ERRORS) > 0, F.col(POSITION))).alias("error"),
         )
 
-    def write_log(self, log: DataFrame, run: int, source_version: str) -> DataFrame:
-        """Keep the state of each chunk at the start of a run, and read that back."""
-        return self._logs.read(self._logs.commit(log, notes={"run": run, "source": source_version}))
+    def write_log(self, log: DataFrame, run: int, source_version: str) -> None:
+        """Keep the state of each chunk at the start of a run."""
+        self._logs.commit(log, notes={"run": run, "source": source_version})
 
     def last_log(self, source_version: str) -> DataFrame | None:
         """The latest such log, if it was made from this version of the source."""

@@ -7,7 +7,6 @@ It is a plain Parquet table with the columns of chunk_events, so `run_report`, `
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,33 +19,35 @@ from sparklingo.plans.ledger import FAILED, OUTCOME
 _ROW_BITS = 44
 
 
-@dataclass(frozen=True)
 class ChunkEvents:
-    """The table at `path`, with a folder for each `run_no`."""
+    """The table at `path`, to which `run` adds a folder of its own."""
 
-    spark: SparkSession
-    path: str
-    within: Sequence[str]
+    def __init__(self, spark: SparkSession, path: str, within: Sequence[str], run: int):
+        self.path, self.within = path, within
+        self._spark, self._run, self._folder = spark, run, f"{path}/run_no={run}"
+        self._schema = None
 
-    def append(self, chunks: DataFrame, run: int) -> None:
+    def append(self, chunks: DataFrame) -> None:
         """Log chunks with their `status`. Each group of a run gets a `run_id` of its own."""
         group = [column(name) for name in self.within]
-        run_id = F.xxhash64(F.lit(self.path), F.lit(run), *group, *map(F.isnull, group))
-        chunks.select(
-            (F.col(CHUNK_START) + (run << _ROW_BITS)).alias("event_id"),
+        run_id = F.xxhash64(F.lit(self._folder), *group, *map(F.isnull, group))
+        events = chunks.select(
+            (F.col(CHUNK_START) + (self._run << _ROW_BITS)).alias("event_id"),
             F.shiftrightunsigned(run_id, 1).alias("run_id"),
             F.col(CHUNK_NO).alias("chunk_no"),
             F.when(F.col("status") == FAILED, F.col("error")).alias("detail"),
             F.current_timestamp().alias("logged_at"),
             *group,
             *OUTCOME,
-        ).write.parquet(f"{self.path}/run_no={run}", mode="append")
+        )
+        events.write.parquet(self._folder, mode="append")
+        self._schema = events.schema
 
     def read(self) -> DataFrame:
-        """The events of all runs so far."""
-        return self.spark.read.parquet(self.path)
+        """The events of all runs so far, with their `run_no`."""
+        return self._spark.read.parquet(self.path)
 
-    def outcomes(self, run: int) -> DataFrame:
-        """The chunks that one run has logged, with the columns in which they were given."""
-        events = self.spark.read.parquet(f"{self.path}/run_no={run}")
+    def outcomes(self) -> DataFrame:
+        """The chunks that this run has logged, with the columns in which they were given."""
+        events = self._spark.read.load(self._folder, "parquet", self._schema)
         return events.select(*map(column, self.within), F.col("chunk_no").alias(CHUNK_NO), *OUTCOME)

@@ -132,7 +132,7 @@ class TranslationJob:
         self.check(source)
         chunked, checkpoint = chunked or self.chunk(source), self.checkpoint(source)
         run, resumed = checkpoint.next_run(), bool(checkpoint.waves())
-        events = ChunkEvents(spark, f"{checkpoint.root}/events", self.within)
+        events = ChunkEvents(spark, f"{checkpoint.root}/events", self.within, run)
         staging = f"{checkpoint.root}/staged"
         staged = found = StagedSource.find(spark, staging, chunked)
         if adopt is not None and not resumed:
@@ -144,8 +144,8 @@ class TranslationJob:
         if checkpoint.waves() or (visit, max_waves) != (Visit(), None) or not chunked.n_rows:
             policy = "chunk" if retry_errors else self.on_error
             state = self._state(checkpoint, run, chunked, staged or chunked, visit, policy)
-            skipped = F.col("reached") & (F.col("status") == ledger.SKIPPED)
-            events.append(state.chunks.where(skipped), run)
+            if state.totals.done_rows or not state.totals.pending_rows:
+                events.append(state.skipped())
 
         def with_known(rows: DataFrame) -> DataFrame:
             return self._with_known(rows, checkpoint.read_chunks()) if resumed else rows
@@ -155,15 +155,17 @@ class TranslationJob:
             staged = StagedSource.write(staging, with_known(chunked.rows()), chunked, wave_rows)
         evenly_spread = not (staged or resumed) and n_pending >= _NEARLY_ALL * chunked.n_rows
         waves = pending_waves(staged or chunked, chunked.n_rows, state, wave_rows)
-        for number, rows in enumerate(islice(waves, max_waves), start=1):
+        saved = []
+        for rows in islice(waves, max_waves):
             rows = rows if staged else with_known(rows)
             rows = rows if evenly_spread else deal_out(rows, POSITION, DIGEST)
             written = checkpoint.attempts(checkpoint.write_chunks(self._translate(rows), run))
-            events.append(ledger.judged(written, _SPOILED[self.on_error]), run)
+            outcomes = ledger.judged(written, _SPOILED[self.on_error])
+            saved.append(ledger.summed_up(outcomes, events.append))
             checkpoint.compact()
-            logger.info("Run %d of %s saved wave %d.", run, self.name, number)
-        if n_pending:
-            state = Ledger(ledger.after_run(state, events.outcomes(run), checkpoint.chunk_key, run))
+            logger.info("Run %d of %s saved wave %d.", run, self.name, len(saved))
+        if saved:
+            state = ledger.after_run(state, events.outcomes(), saved, checkpoint.chunk_key)
 
         rows = checkpoint.read_chunks() if checkpoint.waves() else self._no_rows(chunked.rows())
         result = RunResult(run, rows, state, events, chunked.n_rows, freshly_numbered=not resumed)
@@ -228,7 +230,8 @@ class TranslationJob:
 
         attempts = checkpoint.attempts() if checkpoint.waves() else None
         before = ledger.reconcile(visit.mark(plan, self.within), attempts, key, spoiled)
-        return Ledger(checkpoint.write_log(before, run, chunked.version))
+        totals = ledger.summed_up(before, lambda df: checkpoint.write_log(df, run, chunked.version))
+        return Ledger(checkpoint.last_log(chunked.version), totals)
 
     def _adopted(self, offered: DataFrame, rows: DataFrame) -> DataFrame:
         """The offered rows as a wave. One that matches no source row spoils its chunk's digest."""

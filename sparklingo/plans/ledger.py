@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import column
@@ -31,7 +30,7 @@ DONE = (SAVED, SKIPPED)
 MISSING = (FAILED, BEFORE_START, AFTER_STOP, PENDING)
 
 # What is noted of each chunk besides its key.
-OUTCOME = ("status", "n_rows", "n_errors", "error", DIGEST, CHUNK_START)
+OUTCOME = ("status", "n_rows", "n_errors", "error", "discarded", DIGEST, CHUNK_START)
 
 # From a chunk's numbers of errors and of model faults: whether it has to be done again.
 Spoiled = Callable[[Column, Column], Column]
@@ -40,44 +39,29 @@ Spoiled = Callable[[Column, Column], Column]
 class Totals(NamedTuple):
     """A ledger in a few numbers. The pending rows lie from `pending_start` up to `pending_stop`."""
 
-    done_rows: int
-    done_errors: int
-    missing_chunks: int
-    first_gap: int | None
-    pending_chunks: int
-    pending_rows: int
-    pending_start: int | None
-    pending_stop: int | None
-    discarded: int
+    done_rows: int = 0
+    done_errors: int = 0
+    discarded: int = 0
+    pending_chunks: int = 0
+    pending_rows: int = 0
+    pending_start: int | None = None
+    pending_stop: int | None = None
 
 
 @dataclass(frozen=True, eq=False)
 class Ledger:
-    """A written table of chunk states."""
+    """A table of chunk states, and its totals."""
 
     chunks: DataFrame
+    totals: Totals
 
     def pending(self) -> DataFrame:
         """The chunks that the run is to translate."""
         return self.chunks.where(F.col("status") == PENDING)
 
-    @cached_property
-    def totals(self) -> Totals:
-        """Summed up on first use, in one pass."""
-        status, n_rows, start = F.col("status"), F.col("n_rows"), F.col(CHUNK_START)
-        done, missing, pending = status.isin(*DONE), status.isin(*MISSING), status == PENDING
-        totals = self.chunks.agg(
-            F.zeroifnull(F.sum(F.when(done, n_rows))).alias("done_rows"),
-            F.zeroifnull(F.sum(F.when(done, F.col("n_errors")))).alias("done_errors"),
-            F.count_if(missing).alias("missing_chunks"),
-            F.min(F.when(missing, F.col(CHUNK_NO))).alias("first_gap"),
-            F.count_if(pending).alias("pending_chunks"),
-            F.zeroifnull(F.sum(F.when(pending, n_rows))).alias("pending_rows"),
-            F.min(F.when(pending, start)).alias("pending_start"),
-            F.max(F.when(pending, start + n_rows)).alias("pending_stop"),
-            F.zeroifnull(F.sum(F.size("discarded"))).alias("discarded"),
-        )
-        return Totals(**totals.first().asDict())
+    def skipped(self) -> DataFrame:
+        """The chunks that the run reaches and finds saved."""
+        return self.chunks.where(F.col("reached") & (F.col("status") == SKIPPED))
 
 
 @dataclass(frozen=True)
@@ -105,6 +89,24 @@ class Visit:
         return plan.withColumn("unsaved", status).drop("_group", "_stop")
 
 
+def summed_up(chunks: DataFrame, write: Callable[[DataFrame], object]) -> Totals:
+    """Have `write` store chunk states, and add them up on their way there."""
+    status, n_rows, start = F.col("status"), F.col("n_rows"), F.col(CHUNK_START)
+    done, pending, sums = status.isin(*DONE), status == PENDING, Observation()
+    observed = chunks.observe(
+        sums,
+        F.zeroifnull(F.sum(F.when(done, n_rows))).alias("done_rows"),
+        F.zeroifnull(F.sum(F.when(done, F.col("n_errors")))).alias("done_errors"),
+        F.zeroifnull(F.sum(F.size("discarded"))).alias("discarded"),
+        F.count_if(pending).alias("pending_chunks"),
+        F.zeroifnull(F.sum(F.when(pending, n_rows))).alias("pending_rows"),
+        F.min(F.when(pending, start)).alias("pending_start"),
+        F.max(F.when(pending, start + n_rows)).alias("pending_stop"),
+    )
+    write(observed)
+    return Totals(**sums.get)
+
+
 def plan_of_rows(rows: DataFrame, chunk_key: Sequence[str]) -> DataFrame:
     """The contents of each chunk of numbered source rows."""
     return rows.groupBy(*map(column, chunk_key), CHUNK_START).agg(*chunk_contents())
@@ -160,26 +162,27 @@ def reconcile(
 
 
 def judged(attempts: DataFrame, spoiled: Spoiled) -> DataFrame:
-    """Add the `status` of chunks that have just been written."""
+    """The states of chunks that have just been written."""
     failed = spoiled(F.col("n_errors"), F.col("n_faults"))
-    return attempts.withColumn("status", F.when(failed, FAILED).otherwise(SAVED))
+    discarded = F.when(failed, F.array(RUN)).otherwise(F.array())
+    status = F.when(failed, FAILED).otherwise(SAVED)
+    return attempts.withColumns({"status": status, "discarded": discarded})
 
 
 def after_run(
-    before: Ledger | None, outcomes: DataFrame, chunk_key: Sequence[str], run: int
-) -> DataFrame:
-    """The state once a run has had these `outcomes`; `before` is None if they cover every chunk."""
-    discarded = F.when(F.col("status") == FAILED, F.array(F.lit(run))).otherwise(F.array())
-    outcomes = outcomes.withColumn("discarded", discarded)
+    before: Ledger | None, outcomes: DataFrame, waves: Sequence[Totals], chunk_key: Sequence[str]
+) -> Ledger:
+    """The state once a run has written `waves`; `before` is None if they hold every chunk."""
+    parts = [*waves, before.totals] if before else waves
+    totals = Totals(*map(sum, zip(*((p.done_rows, p.done_errors, p.discarded) for p in parts))))
     if before is None:
-        return outcomes
+        return Ledger(outcomes, totals)
 
-    new, outcome = F.col("_new"), F.struct(*OUTCOME, "discarded")
-    outcomes = outcomes.select(*map(column, chunk_key), outcome.alias("_new"))
+    new, written = F.col("_new"), outcomes.where(F.col("status") != SKIPPED)
+    written = written.select(*map(column, chunk_key), F.struct(*OUTCOME).alias("_new"))
     after = {name: new[name] for name in OUTCOME}
     after["discarded"] = F.concat("discarded", new["discarded"])
-    return (
-        skew_join(before.chunks, outcomes, chunk_key, "left", nulls_match=True)
-        .withColumns({name: F.nvl2(new, value, F.col(name)) for name, value in after.items()})
-        .drop("_new")
+    chunks = skew_join(before.chunks, written, chunk_key, "left", nulls_match=True).withColumns(
+        {name: F.nvl2(new, value, F.col(name)) for name, value in after.items()}
     )
+    return Ledger(chunks.drop("_new"), totals)

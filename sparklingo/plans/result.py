@@ -113,13 +113,11 @@ class RunResult:
     def _current_rows(self, allow_partial: bool) -> DataFrame:
         totals = self.ledger.totals
         if self.missing_rows:
-            message = (
-                f"{self.missing_rows} of {self.source_rows} rows are missing, "
-                f"in {totals.missing_chunks} chunks from chunk {totals.first_gap} on."
-            )
+            missing = f"{self.missing_rows} of {self.source_rows} rows are missing"
             if not allow_partial:
-                raise IncompleteResultError(message)
-            logger.warning(message)
+                n_gaps, first = self.gaps().agg(F.count("*"), F.min(CHUNK_NO)).first()
+                raise IncompleteResultError(f"{missing}, in {n_gaps} chunks from chunk {first} on.")
+            logger.warning("%s.", missing)
         if totals.done_errors:
             logger.warning("%d saved cells have no translation.", totals.done_errors)
         if not totals.discarded:
