@@ -65,14 +65,14 @@ def find_contamination(
     texts = documents.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"
     )
-    blocks = _blocks(benchmark, block_bytes)
-    found = _search(texts, next(blocks), window)
-    later = [materialize(_search(texts, b, window).where("size(matches) > 0"), "hits") for b in blocks]
+    passes = (_search(texts, block, window) for block in _blocks(benchmark, block_bytes))
+    found = next(passes)
+    later = [materialize(hits.where("size(matches) > 0"), "hits") for hits in passes]
     if later:
         more = reduce(DataFrame.union, later).groupBy(*_ROW_KEY)
         more = more.agg(F.flatten(F.collect_set("matches")).alias("more"))
-        both = F.nvl2("more", F.concat("matches", "more"), "matches")
-        found = skew_join(found, more, _ROW_KEY, "left", nulls_match=True).withColumn("matches", both)
+        found = skew_join(found, more, _ROW_KEY, "left", nulls_match=True)
+        found = found.withColumn("matches", F.nvl2("more", F.concat("matches", "more"), "matches"))
 
     found = found.withColumn("matches", F.array_distinct(F.sort_array("matches")))
     return found.select(

@@ -21,7 +21,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparklingo.llm import bloom
 from sparklingo.llm.frames import Batches, as_batches, map_batches
-from sparklingo.llm.words import SLAB_BYTES, chain, offsets, run_starts, slabs, split_words
+from sparklingo.llm.words import (
+    ROW_BYTES,
+    SLAB_BYTES,
+    chain,
+    offsets,
+    run_starts,
+    slabs,
+    split_words,
+)
 from sparklingo.operators.joins import skew_join
 from sparklingo.session import materialize
 
@@ -172,9 +180,9 @@ class BloomLanguageModel:
             yield from as_batches(((key[0].as_py(), *part[:2]) for part in parts), _MESSAGE)
 
         def answer(key: tuple, questions: pa.Table, stored: pa.Table) -> pa.Table:
-            segment, bits = key[0].as_py(), b"".join(stored["bits"].to_pylist())
-            held = bloom.Segments(layout, np.frombuffer(bits, np.uint8), offsets([len(bits)]), segment)
-            asked = questions["content"].to_pylist()
+            segment, asked = key[0].as_py(), questions["content"].to_pylist()
+            bits = np.frombuffer(b"".join(stored["bits"].to_pylist()), np.uint8)
+            held = bloom.Segments(layout, bits, offsets([len(bits)]), segment)
             levels = held.levels(segment << 32 | bloom.unpack(b"".join(asked)))
             parts = np.split(levels, offsets([len(part) // 4 for part in asked]))[1:-1]
             columns = [questions["slab"], questions["segment"], [part.tobytes() for part in parts]]
@@ -186,12 +194,14 @@ class BloomLanguageModel:
             scored = smoothing.score(batch, layout, lambda _: np.frombuffer(levels, np.uint8))
             return pa.Table.from_batches([scored])
 
-        n_bytes = rows.agg(F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + 64))).first()[0]
+        row_bytes = F.zeroifnull(F.octet_length("text")) + ROW_BYTES
+        n_bytes = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
         slab = F.pmod(F.xxhash64(*ROW_KEY), F.lit(1 + n_bytes // SLAB_BYTES))
         distinct = rows.distinct().withColumn("slab", slab)
         message = from_arrow_schema(_MESSAGE)
         questions = distinct.groupBy("slab").applyInArrow(ask, message).groupBy("segment")
-        answers = questions.cogroup(self.counts.table.groupBy("segment")).applyInArrow(answer, message)
+        segments = self.counts.table.groupBy("segment")
+        answers = questions.cogroup(segments).applyInArrow(answer, message)
         paired = distinct.groupBy("slab").cogroup(answers.groupBy("slab"))
         scores = paired.applyInArrow(score, from_arrow_schema(_SCORED))
         return skew_join(rows.select(*ROW_KEY), scores, ROW_KEY, nulls_match=True)

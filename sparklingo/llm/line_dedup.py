@@ -24,7 +24,9 @@ from sparklingo.session import materialize, scratch_tables
 _LAST_ID = 2**63 - 1
 
 
-def drop_repeated_lines(documents: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 200
+) -> DataFrame:
     """Every row, with later repeats cut out of its `text`, and their numbers in `removed_lines`.
 
     A run of consecutive lines is a repeat if it has `min_lines` lines or `min_chars` characters
@@ -49,7 +51,7 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = 3, min_chars: int
 
     removed, lines = F.col("removed_lines"), F.split("text", "\n")
     numbered = F.when(removed.isNull(), F.array()).otherwise(_line_numbers(lines, removed))
-    # Runs of numbers pack so well that the table's size on disk would invite a far larger broadcast.
+    # Runs of numbers pack so well that their size on disk would invite a far larger broadcast.
     marked = attach(documents, repeats.hint("merge"), on).withColumn("removed_lines", numbered)
     shorter = F.array_join(let(lines, lambda lines: _without(lines, removed)), "\n")
     return marked.withColumn("text", F.when(F.size(removed) > 0, shorter).otherwise(F.col("text")))
@@ -80,8 +82,9 @@ def _fingerprints(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame
             return ((n_lines == min_lines) | (chars >= min_chars)) & (shortened < min_chars)
 
         is_minimum = F.array_position(inside, F.array_min(inside)) == window["back"] + 1
-        counts = F.aggregate(F.slice(lengths, first + 1, n_lines), F.lit(0), add, is_just_long_enough)
-        return F.when((first >= 0) & (last < F.size(hashes)), is_minimum & counts)
+        own_lengths = F.slice(lengths, first + 1, n_lines)
+        is_window = F.aggregate(own_lengths, F.lit(0), add, is_just_long_enough)
+        return F.when((first >= 0) & (last < F.size(hashes)), is_minimum & is_window)
 
     def fingerprint(own: Column, at: Column) -> Column:
         first = F.greatest(at - min_lines + 1, F.lit(0))
@@ -90,7 +93,7 @@ def _fingerprints(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame
             own.alias("hash"),
             F.reverse(F.slice(hashes, first + 1, at - first)).alias("before"),
             F.slice(hashes, at + 2, min_lines - 1).alias("after"),
-            F.filter(_window_shapes(min_lines), lambda window: chooses(window, at)).alias("windows"),
+            F.filter(_window_shapes(min_lines), lambda shape: chooses(shape, at)).alias("windows"),
         )
 
     chosen = F.filter(F.transform(hashes, fingerprint), lambda line: F.size(line["windows"]) > 0)

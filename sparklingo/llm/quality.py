@@ -112,7 +112,7 @@ def drop_low_quality(documents: DataFrame, confidence: float = 0.9999) -> DataFr
 
 
 def _cohorts() -> Column:
-    """The ids of the three cohorts that a row belongs to, from the narrowest to the whole corpus."""
+    """The ids of a row's three cohorts, from the narrowest to the whole corpus."""
     names = F.array(F.col("lang").cast("string"), F.col("source").cast("string"))
     return F.array(*(F.xxhash64(F.to_json(F.slice(names, 1, depth))) for depth in (2, 1, 0)))
 

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklingo.llm import decontamination, jaccard, line_dedup, mixing, pii, quality, sharding, warc
+from sparklingo.llm import (
+    decontamination,
+    jaccard,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    sharding,
+    warc,
+)
 from sparklingo.llm.language_model import ROW_KEY, BloomLanguageModel, UnigramModel
 from sparklingo.operators.joins import skew_join
 from sparklingo.session import work_folder

@@ -63,7 +63,8 @@ class RobustModel:
             best = searches.withColumn("place", place).where("place = 1")
             cutoff = chi_square_quantile(_REWEIGHTED_SHARE, len(self._floors))
             plausible = self.distances(rows, best, n_searches).where(F.col("distance") <= cutoff)
-            final = self._estimate(plausible.groupBy("cohort").agg(*self._sums()), _REWEIGHTED_SHARE)
+            moments = plausible.groupBy("cohort").agg(*self._sums())
+            final = self._estimate(moments, _REWEIGHTED_SHARE)
             return materialize(final.select("cohort", *self.columns), "estimates", keep=True)
 
     def distances(self, rows: DataFrame, estimates: DataFrame, n_estimates: int) -> DataFrame:

@@ -177,9 +177,8 @@ def _best_move(
         gap = loads[giver] - loads[taker]
         if gap * len(loads) <= TOLERANCE * sum(loads):
             break
-        fitting = [(abs(2 * sizes[slot] - gap), slot) for slot in held[giver] if 0 < sizes[slot] < gap]
-        if fitting:
-            return min(fitting)[1], giver, taker
+        if fitting := sorted(slot for slot in held[giver] if 0 < sizes[slot] < gap):
+            return min(fitting, key=lambda slot: abs(2 * sizes[slot] - gap)), giver, taker
     return None
 
 

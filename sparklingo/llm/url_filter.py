@@ -56,7 +56,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         ends = events.select(
             *history, (F.col("position") - 1).alias("position"), F.col("valid_from").alias("next")
         )
-        intervals = skew_join(events, ends, [*history, "position"], "left", nulls_match=True).select(
+        followed = skew_join(events, ends, [*history, "position"], "left", nulls_match=True)
+        intervals = followed.select(
             *history,
             "n_labels",
             "n_segments",
@@ -123,8 +124,9 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """
     first = F.zeroifnull(F.min(F.nullif("valid_from", F.lit(_EVER))))
     last = F.greatest(F.max("valid_from"), first)
+    step = div(last - first, F.count("*")) + 1
     grids = intervals.groupBy("pattern").agg(
-        first.alias("first"), last.alias("last"), (div(last - first, F.count("*")) + 1).alias("step")
+        first.alias("first"), last.alias("last"), step.alias("step")
     )
 
     def cell(time: Column) -> Column:

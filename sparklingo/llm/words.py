@@ -14,7 +14,7 @@ from sparklingo.llm.frames import WHITE_SPACE, Batches
 
 SLAB_BYTES = 4 * 1024 * 1024
 # Charged for every row besides its text, so that a slab of empty texts is bounded too.
-_ROW_BYTES = 64
+ROW_BYTES = 64
 # Odd multipliers of the SplitMix64 generator.
 _GOLDEN, _MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -47,7 +47,7 @@ def slabs(batches: Batches, slab_bytes: int = SLAB_BYTES) -> Batches:
     held, room = [], slab_bytes
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        ends = np.cumsum(sizes + _ROW_BYTES)
+        ends = np.cumsum(sizes + ROW_BYTES)
         start = taken = 0
         while start < len(batch):
             stop = min(int(np.searchsorted(ends, taken + room)) + 1, len(batch))
