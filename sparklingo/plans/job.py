@@ -2,69 +2,29 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice, takewhile
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sparklingo.errors import ColumnChoiceError
 from sparklingo.functions.names import column
 from sparklingo.operators.chunks import CHUNK_SIZE, check_chunk_size
-from sparklingo.operators.joins import skew_join
-from sparklingo.operators.translate import (
-    PROMPTS,
-    Translator,
-    check_columns,
-    translate_prompted,
-    with_prompts,
-)
-from sparklingo.plans import ledger, recall
-from sparklingo.plans.checkpoint import (
-    BOOKKEEPING,
-    CELL_KEYS,
-    DIGEST,
-    ERRORS,
-    ERRORS_TYPE,
-    POSITION,
-    RUN,
-    SENT,
-    Checkpoint,
-)
-from sparklingo.plans.events import ChunkEvents
-from sparklingo.plans.ledger import Ledger, Visit
+from sparklingo.operators.translate import PROMPTS, Translator, check_columns, with_prompts
+from sparklingo.plans import recall
+from sparklingo.plans.checkpoint import BOOKKEEPING, Checkpoint
+from sparklingo.plans.ledger import SPOILED, Visit
 from sparklingo.plans.result import RunResult
-from sparklingo.plans.waves import (
-    STRETCH,
-    ChunkedSource,
-    StagedSource,
-    cells_per_wave,
-    pending_waves,
-)
-from sparklingo.session import deal_out
+from sparklingo.plans.run import Run
+from sparklingo.plans.waves import STRETCH, ChunkedSource, cells_per_wave
 from sparklingo.sources import filesystem
 from sparklingo.sources.formats import FILE_ORDER
 
-logger = logging.getLogger(__name__)
-
-# Under each policy: whether a chunk with so many errors and model faults has to be done again.
-_SPOILED: dict[str, ledger.Spoiled] = {
-    "row": lambda n_errors, n_faults: n_faults > 0,
-    "keep": lambda n_errors, n_faults: F.lit(False),
-    "chunk": lambda n_errors, n_faults: n_errors > 0,
-    "fail": lambda n_errors, n_faults: n_errors > 0,
-}
-ERROR_POLICIES = tuple(_SPOILED)
-# With this share of the rows pending, the key ranges divide the work evenly enough. A smaller
-# share often lies in a few of them, such as the end of the table, and is shuffled once more.
-_NEARLY_ALL = 0.8
+ERROR_POLICIES = tuple(SPOILED)
 # Raised whenever the files of a checkpoint change in form, so that older ones are not misread.
 _LAYOUT = 2
-# The run number of chunks that were translated elsewhere.
-ADOPTED = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -124,54 +84,19 @@ class TranslationJob:
         columns to match them by. A chunk is kept, as run 0, if it has exactly the source's rows.
         `chunked` is the result of `chunk`, if several jobs share it.
         """
-        spark, visit = source.sparkSession, Visit(start_chunk, stop_chunk, stop_share)
-        wave_rows = self.default_wave_rows(spark) if wave_rows is None else wave_rows
+        visit = Visit(start_chunk, stop_chunk, stop_share)
+        wave_rows = self.default_wave_rows(source.sparkSession) if wave_rows is None else wave_rows
         if wave_rows < 1:
             raise ValueError("A wave needs a row.")
-        wave_rows = max(wave_rows, self.chunk_size)
         self.check(source)
-        chunked, checkpoint = chunked or self.chunk(source), self.checkpoint(source)
-        run, resumed = checkpoint.next_run(), bool(checkpoint.waves())
-        events = ChunkEvents(spark, f"{checkpoint.root}/events", self.within, run)
-        staging = f"{checkpoint.root}/staged"
-        staged = found = StagedSource.find(spark, staging, chunked)
-        if adopt is not None and not resumed:
-            staged = staged or StagedSource.write(staging, chunked.rows(), chunked, wave_rows)
-            checkpoint.write_chunks(self._adopted(adopt, staged.rows()), ADOPTED)
-
+        run = Run(self, chunked or self.chunk(source), self.checkpoint(source), wave_rows)
+        if adopt is not None:
+            run.adopt(adopt)
         # A first run over everything has nothing to compare with, and is spared that pass.
-        state = None
-        if checkpoint.waves() or (visit, max_waves) != (Visit(), None) or not chunked.n_rows:
-            policy = "chunk" if retry_errors else self.on_error
-            state = self._state(checkpoint, run, chunked, staged or chunked, visit, policy)
-            if state.totals.done_rows or not state.totals.pending_rows:
-                events.append(state.skipped())
-
-        def with_known(rows: DataFrame) -> DataFrame:
-            return self._with_known(rows, checkpoint.read_chunks()) if resumed else rows
-
-        n_pending = chunked.n_rows if state is None else state.totals.pending_rows
-        if n_pending > wave_rows and not staged:
-            staged = StagedSource.write(staging, with_known(chunked.rows()), chunked, wave_rows)
-        evenly_spread = not (staged or resumed) and n_pending >= _NEARLY_ALL * chunked.n_rows
-        waves = pending_waves(staged or chunked, chunked.n_rows, state, wave_rows)
-        saved = []
-        for rows in islice(waves, max_waves):
-            rows = rows if staged else with_known(rows)
-            rows = rows if evenly_spread else deal_out(rows, POSITION, DIGEST)
-            written = checkpoint.attempts(checkpoint.write_chunks(self._translate(rows), run))
-            outcomes = ledger.judged(written, _SPOILED[self.on_error])
-            saved.append(ledger.summed_up(outcomes, events.append))
-            checkpoint.compact()
-            logger.info("Run %d of %s saved wave %d.", run, self.name, len(saved))
-        if saved:
-            state = ledger.after_run(state, events.outcomes(), saved, checkpoint.chunk_key)
-
-        rows = checkpoint.read_chunks() if checkpoint.waves() else self._no_rows(chunked.rows())
-        result = RunResult(run, rows, state, events, chunked.n_rows, freshly_numbered=not resumed)
-        if staged is not found and not result.missing_rows:
-            filesystem.remove_own(spark, staged.copy.path)
-        return result
+        if (visit, max_waves) != (Visit(), None) or not run.starts_afresh:
+            run.reconcile(visit, retry_errors=retry_errors)
+        run.save_waves(max_waves)
+        return run.finish()
 
     def check(self, source: DataFrame) -> None:
         """Reject a source that does not suit the job."""
@@ -185,13 +110,17 @@ class TranslationJob:
         if self.translator.prompts_need_python:
             # Made ahead of the shuffle, they leave the model's stage to one worker per task. They
             # also enter the digest, which tells apart two functions that differ on a few cells.
-            source = self._with_prompts(source)
+            source = self.with_prompts(source)
         # Where the texts merely break ties, the counting passes need not read them.
         keys = list(takewhile(lambda name: name not in self.columns, self.order_by))
         n_keys = len(keys or self.order_by)
         order_by, tie_break = self.order_by[:n_keys], self.order_by[n_keys:]
         return ChunkedSource(source, self.within, order_by, tie_break, self.chunk_size)
 
+    def with_prompts(self, rows: DataFrame) -> DataFrame:
+        """Add what is to be sent for each of the chosen columns."""
+        return with_prompts(rows, [column(name) for name in self.columns], self.translator)
+
     def checkpoint(self, source: DataFrame) -> Checkpoint:
         """This job's own part of the checkpoint folder."""
         settings = [
@@ -211,69 +140,6 @@ class TranslationJob:
         """The rows whose cells fill a wave."""
         return math.ceil(cells_per_wave(spark, self.translator.model) / max(len(self.columns), 1))
 
-    def _state(
-        self,
-        checkpoint: Checkpoint,
-        run: int,
-        chunked: ChunkedSource,
-        numbered: ChunkedSource | StagedSource,
-        visit: Visit,
-        policy: str,
-    ) -> Ledger:
-        """Hold the source against the saved rows. An unchanged one is not numbered for this."""
-        key, log = checkpoint.chunk_key, checkpoint.last_log(chunked.version)
-        plan = ledger.plan_of_log(log, key) if log else ledger.plan_of_rows(numbered.rows(), key)
-
-        def spoiled(n_errors: Column, n_faults: Column) -> Column:
-            now, usually = (_SPOILED[name](n_errors, n_faults) for name in (policy, self.on_error))
-            return F.when(F.col("unsaved") == ledger.PENDING, now).otherwise(usually)
-
-        attempts = checkpoint.attempts() if checkpoint.waves() else None
-        before = ledger.reconcile(visit.mark(plan, self.within), attempts, key, spoiled)
-        totals = ledger.summed_up(before, lambda df: checkpoint.write_log(df, run, chunked.version))
-        return Ledger(checkpoint.last_log(chunked.version), totals)
-
-    def _adopted(self, offered: DataFrame, rows: DataFrame) -> DataFrame:
-        """The offered rows as a wave. One that matches no source row spoils its chunk's digest."""
-        key = [name for name in offered.columns if name not in self.outputs]
-        matched = skew_join(offered, rows, key, "left", nulls_match=True)
-        return self._as_saved(matched.select(*map(column, [*rows.columns, *self.outputs])))
-
-    def _with_prompts(self, rows: DataFrame) -> DataFrame:
-        return with_prompts(rows, [column(name) for name in self.columns], self.translator)
-
-    def _cell_keys(self) -> list[Column]:
-        """A caller's prompt function may change, so there it is the prompt that has to recur."""
-        texts = [column(name) for name in self.columns]
-        if self.translator.prompts_need_python:
-            texts = [F.get(PROMPTS, index) for index in range(len(texts))]
-        return [F.unhex(F.md5(text)) for text in texts]
-
-    def _with_known(self, rows: DataFrame, saved: DataFrame) -> DataFrame:
-        answers = recall.saved_answers(saved, self.within, self.columns, self.outputs)
-        return recall.with_known(rows, answers, self.within, self._cell_keys())
-
-    def _translate(self, wave: DataFrame) -> DataFrame:
-        prompted = wave if self.translator.prompts_need_python else self._with_prompts(wave)
-        rows = prompted.withColumn(CELL_KEYS, F.array(*self._cell_keys()))
-        known = F.col(recall.KNOWN) if recall.KNOWN in wave.columns else None
-        if known is not None:
-            unknown = F.zip_with(PROMPTS, known, lambda prompt, text: F.when(text.isNull(), prompt))
-            rows = rows.withColumn(PROMPTS, unknown)
-        rows = rows.withColumn(SENT, F.size(F.array_compact(PROMPTS)))
-        rows = translate_prompted(rows, self.columns, self.translator, ERRORS, known)
-        if self.on_error == "fail":
-            rows = rows.withColumn(ERRORS, _raising(F.col(ERRORS)))
-        return rows.drop(recall.KNOWN)
-
-    def _as_saved(self, rows: DataFrame) -> DataFrame:
-        added = {CELL_KEYS: F.array(*self._cell_keys()), ERRORS: F.create_map().cast(ERRORS_TYPE)}
-        return rows.withColumns(added | {SENT: F.lit(0)}).drop(PROMPTS)
-
-    def _no_rows(self, rows: DataFrame) -> DataFrame:
-        outputs = dict.fromkeys(self.outputs, F.lit(None).cast("string"))
-        return self._as_saved(rows.limit(0).withColumns(outputs)).withColumn(RUN, F.lit(0))
-
 
 def translate_dataset(
     source: DataFrame,
@@ -288,8 +154,3 @@ def translate_dataset(
     if destination is not None:
         result.publish(destination, allow_partial=allow_partial)
     return result.table(allow_partial=allow_partial)
-
-
-def _raising(errors: Column) -> Column:
-    message = F.concat(F.lit("A cell could not be translated: "), F.to_json(errors))
-    return F.when(F.size(errors) > 0, F.raise_error(message)).otherwise(errors)

@@ -34,6 +34,12 @@ OUTCOME = ("status", "n_rows", "n_errors", "error", "discarded", DIGEST, CHUNK_S
 
 # From a chunk's numbers of errors and of model faults: whether it has to be done again.
 Spoiled = Callable[[Column, Column], Column]
+SPOILED: dict[str, Spoiled] = {
+    "row": lambda n_errors, n_faults: n_faults > 0,
+    "keep": lambda n_errors, n_faults: F.lit(False),
+    "chunk": lambda n_errors, n_faults: n_errors > 0,
+    "fail": lambda n_errors, n_faults: n_errors > 0,
+}
 
 
 class Totals(NamedTuple):

@@ -12,7 +12,7 @@ from sparklingo.errors import IncompleteResultError
 from sparklingo.models import StandInModel
 from sparklingo.plans import takeover
 from sparklingo.plans.checkpoint import RUN, SENT
-from sparklingo.plans.job import ADOPTED
+from sparklingo.plans.run import ADOPTED
 from sparklingo.queries import sql
 from sparklingo.queries.presets import (
     TRANSLATED,
