@@ -6,7 +6,8 @@ and is too high by d with a probability that falls geometrically in d.
 
 Keys are dealt into *segments* of bounded size. Each is a filter of its own, built by one task
 from exact counts and sized for what it holds, so the error rate is the same for any corpus. A
-key's *address* is its segment followed by a 32-bit fingerprint.
+key's *address* is its segment followed by a 32-bit fingerprint. An entry sets three bits in each
+of a few machine words, so one probe tests three bits with one access to memory.
 """
 
 from __future__ import annotations
@@ -35,15 +36,15 @@ _SEGMENT = pa.schema({"segment": pa.int64(), "n_bytes": pa.int64(), "bits": pa.b
 
 @dataclass(frozen=True)
 class Layout:
-    """What turns a key into bit positions. Eight bits per entry give 2% of false positives."""
+    """What turns a key into bit positions. Eight bits per entry give 2.5% false positives."""
 
     n_segments: int
     bits_per_entry: int
 
     @property
     def n_probes(self) -> int:
-        """The number of bits per entry that makes false positives rarest."""
-        return max(1, int(self.bits_per_entry * math.log(2)))
+        """The number of words per entry that makes false positives rarest."""
+        return max(1, round(self.bits_per_entry * math.log(2) / 3))
 
     def addresses(self, keys: np.ndarray) -> np.ndarray:
         """The address of each 64-bit hash."""
@@ -52,7 +53,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class Segments:
-    """Consecutive segments in memory, from number `first` on, with their bounds in `bits`."""
+    """Consecutive segments in memory, from number `first` on, with their byte bounds in `bits`."""
 
     layout: Layout
     bits: np.ndarray
@@ -61,22 +62,20 @@ class Segments:
 
     def levels(self, addresses: np.ndarray) -> np.ndarray:
         """For each address, the last level up to which every membership probe succeeds."""
-        pieces = np.array_split(addresses, 1 + len(addresses) // 65_536)
+        pieces = np.array_split(addresses, 1 + len(addresses) // 32_768)
         return np.concatenate([self._levels(piece) for piece in pieces])
 
     def _levels(self, addresses: np.ndarray) -> np.ndarray:
         segment = (addresses >> 32).view(np.int64) - self.first
-        starts, sizes = 8 * self.bounds[segment], 8 * np.diff(self.bounds)[segment]
-        levels = np.zeros(len(addresses), np.uint8)
+        starts, sizes = (self.bounds // 8)[segment], (np.diff(self.bounds) // 8)[segment]
+        words, levels = self.bits.view(np.uint64), np.zeros(len(addresses), np.uint8)
         alive = np.flatnonzero(sizes)
         for level in count(1):
             if not len(alive):
                 return levels
-            hashes = chain(addresses[alive], level)
             for probe in range(self.layout.n_probes):
-                at = starts[alive] + _position(hashes, probe, sizes[alive])
-                found = np.flatnonzero(self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-                alive, hashes = alive[found], hashes[found]
+                word, mask = _probe(addresses[alive], level, probe, sizes[alive])
+                alive = alive[np.flatnonzero(words[starts[alive] + word] & mask == mask)]
             levels[alive] = level
 
 
@@ -170,15 +169,18 @@ def _add_up(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _entered(addresses: np.ndarray, levels: np.ndarray, layout: Layout) -> bytes:
-    bits = np.zeros(64 * (8 + int(levels.sum()) * layout.bits_per_entry // 64), bool)
+    words = np.zeros(8 + int(levels.sum()) * layout.bits_per_entry // 64, np.uint64)
     for level in range(1, int(levels.max()) + 1):
         addresses, levels = addresses[levels >= level], levels[levels >= level]
-        hashes = chain(addresses, level)
         for probe in range(layout.n_probes):
-            bits[_position(hashes, probe, len(bits))] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+            np.bitwise_or.at(words, *_probe(addresses, level, probe, len(words)))
+    return words.tobytes()
 
 
-def _position(hashes: np.ndarray, probe: int, n_bits: np.ndarray | int) -> np.ndarray:
-    """Double hashing: the two halves of one hash give every probe."""
-    return (hashes + probe * (hashes >> 32) & 0xFFFFFFFF).view(np.int64) * n_bits >> 32
+def _probe(
+    addresses: np.ndarray, level: int, probe: int, n_words: np.ndarray | int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The word that one probe looks at for each address, and the bits that it wants there."""
+    hashes = chain(addresses, level << 8 | probe)
+    mask = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
+    return (hashes >> 32).view(np.int64) * n_words >> 32, mask
