@@ -75,9 +75,11 @@ def train_detector(
     """
     opening = F.left("text", F.lit(_CARRIER_CHARS)).alias("opening")
     clean = documents.select("doc_id", opening).where(~F.col("opening").rlike("[0-9@]"))
-    sample = clean.orderBy(F.xxhash64(F.lit(seed), "doc_id", "opening")).limit(n_carriers).collect()
-    carriers = [row.opening for row in sample]
-    return SemiMarkovCRF.fit(list(planted_examples(carriers, n_examples, seed)))
+    # Thinned out first, or every task would send as many rows as are wanted from all together.
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "opening"), F.lit(documents.count() + 1))
+    sample = clean.where(draw < 4 * n_carriers).orderBy(draw, "opening").limit(n_carriers)
+    carriers = [row.opening for row in sample.collect()]
+    return SemiMarkovCRF.fit(list(planted_examples(carriers, n_examples, seed)), WORD_CLASSES)
 
 
 def find_personal_data(documents: DataFrame, detector: SemiMarkovCRF) -> DataFrame:
