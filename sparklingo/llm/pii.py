@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparklingo.llm.pii_examples import planted_examples
+from sparklingo.llm.pii_examples import WORD_CLASSES, planted_examples
 from sparklingo.llm.semi_crf import SemiMarkovCRF, Span
 from sparklingo.llm.words import slabs
 from sparklingo.session import prepare_workers

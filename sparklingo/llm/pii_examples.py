@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from random import Random
 
@@ -59,19 +60,12 @@ _ENTITIES = {
         ],
     ),
     "name": (
-        [
-            *(f"{title} {{}}" for title in ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Mrs")),
-            *(f"{title} {{}}" for title in ("Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")),
-            "my name is {}",
-            "Name: {}",
-            "Dear {},",
-            "Sincerely, {}",
-        ],
+        ["{title} {}", "{title}. {}", "my name is {}", "Name: {}", "Dear {},", "Sincerely, {}"],
         ["{Word} {Word}", "{Word} {Word}", "{Word} ^. {Word}", "{Word} {Word}-{Word}", "{Word}"],
     ),
     "secret": (
         ['{key} = "{}"', "{key} = '{}'", '"{key}": "{}"', "{key}: {}", "{key}={}", "Bearer {}"],
-        ["{hex}", "{hex}", "{HEX}", "{base62}", "{base62}", "{word}_{base62}"],
+        ["{hex}", "{hex}", "{HEX}", "{BASE36}", "{base62}", "{word}_{base62}"],
     ),
 }
 # Things that look like entities and are none.
@@ -84,15 +78,20 @@ _DECOYS = [
     *("commit {hex}", "sha256: {hex}", "the {key} {word}", "www.{word}.{domain}", "{word}#"),
     *("{word} at {word}", "{word} | {word} |", "{WORD}!! {WORD}!!", "{word}*** {word}%%%"),
 ]
+_STAMMERED = ["at", "dot", "{domain}", "{street}", "{number}"]
 _PARTS = {
     "domain": ["com", "org", "net", "de", "fr"],
     "street": ["Street", "Avenue", "Road", "Lane", "Drive", "Boulevard"],
     "key": ["token", "password", "secret", "api_key", "access_token", "TOKEN", "API_KEY"],
+    "title": "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split(),
     "number": ["#", "##", "##", "###", "####"],
 }
+# Words that share their weights, and that set the shape of a span apart from that of plain words.
+WORD_CLASSES = [["at"], ["dot"], *(_PARTS[name] for name in ("domain", "street", "title"))]
 _ALPHABETS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
+    "BASE36": string.digits + string.ascii_uppercase,
     "base62": string.digits + string.ascii_letters,
 }
 _FALLBACK_TEXT = "Some plain words, for a corpus that has none. They carry the examples instead."
@@ -102,14 +101,16 @@ def planted_examples(carriers: Sequence[str], n_examples: int, seed: int = 0) ->
     """Stretches of `carriers`, which must hold no personal data, with up to two insertions each."""
     random = Random(seed)
     lines = [line.split() for line in carriers if line.split()] or [_FALLBACK_TEXT.split()]
-    words = sorted({word.lower() for line in lines for word in line if word.isalpha()})
-    words = [word for word in words if 2 < len(word) < 20 and word.islower()] or ["word"]
+    # Entities are made of the rarer words, or the model would take some common word for a name.
+    counts = Counter(word for line in lines for word in line if word.isalpha() and word.islower())
+    rare = [word for word, _ in counts.most_common()[len(counts) // 4 :]]
+    words = [word for word in rare if 2 < len(word) < 20] or ["word"]
 
     def part(match: re.Match) -> str:
         if match[1] in _PARTS:
             return random.choice(_PARTS[match[1]])
         if match[1] in _ALPHABETS:
-            return "".join(random.choices(_ALPHABETS[match[1]], k=random.choice([24, 32, 40, 64])))
+            return "".join(random.choices(_ALPHABETS[match[1]], k=random.choice([20, 32, 40, 64])))
         word = random.choice(words)
         return {"word": word, "Word": word.capitalize(), "WORD": word.upper()}[match[1]]
 
@@ -123,9 +124,15 @@ def planted_examples(carriers: Sequence[str], n_examples: int, seed: int = 0) ->
         start = random.randrange(len(line))
         return "".join(f"{word} " for word in line[start : start + random.randint(0, most)])
 
+    def stammer() -> str:
+        """One word over and over, as in junk pages, so that no cue counts merely by its number."""
+        word = random.choice([fill(random.choice(_STAMMERED)), random.choice(random.choice(lines))])
+        return f"{random.choice([word, word.capitalize(), word.upper()])} " * random.randint(2, 16)
+
     for _ in range(n_examples):
-        n_insertions = random.choice([0, 1, 1, 2, 2])
-        text, spans = plain(6 if n_insertions else 24), []
+        n_insertions = random.choice([0, 0, 1, 1, 2, 2])
+        text = plain(6) + ("" if n_insertions else random.choice([plain(24), stammer()]))
+        spans = []
         for _ in range(n_insertions):
             kind = random.choice([*_ENTITIES, None, None])
             frames, formats = _ENTITIES.get(kind, (["{}"], _DECOYS))

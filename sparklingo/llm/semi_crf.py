@@ -1,7 +1,7 @@
 """A semi-Markov conditional random field for bounded entities (Sarawagi and Cohen, 2004).
 
-A line is segmented into plain tokens, which score 0, and entities of up to `MAX_SPAN_TOKENS`
-tokens. The score of an entity of some kind adds up weights for the words and shapes at its start,
+A line is segmented into plain tokens, which score 0, and entities no longer than those of their
+kind in training. The score of an entity adds up weights for the words and shapes at its start,
 inside it and at its end, for those around it, and for features of the whole span. Two entities
 that touch also get a weight for their pair of kinds. Dynamic programming picks the segmentation
 with the highest score, so boundaries and kinds are chosen together.
@@ -12,12 +12,19 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from sparklingo.llm.span_features import CONTEXT, MAX_SPAN_TOKENS, Tokens
+from sparklingo.llm.span_features import (
+    CONTEXT,
+    MAX_SPAN_TOKENS,
+    Lexicon,
+    Tokens,
+    features_without_digits,
+)
 from sparklingo.llm.words import offsets
 
 # The roles in which a token bears on a span: its first or one before that, inside, last, after.
@@ -65,14 +72,21 @@ class SemiMarkovCRF:
     """The weights of a trained model: a megabyte or so, bounded by the size of its training set."""
 
     kinds: Sequence[str]
+    lexicon: Lexicon
     words: _Table
     shapes: _Table
     wholes: Sequence[_Table]
     touching: np.ndarray
+    longest: np.ndarray
 
     @classmethod
     def fit(
-        cls, examples: Sequence[Example], epochs: int = 3, batch_size: int = 64, rate: float = 0.4
+        cls,
+        examples: Sequence[Example],
+        word_classes: Sequence[Sequence[str]] = (),
+        epochs: int = 3,
+        batch_size: int = 64,
+        rate: float = 0.4,
     ) -> SemiMarkovCRF:
         """Maximise the conditional likelihood of the examples' segmentations, with AdaGrad.
 
@@ -80,18 +94,24 @@ class SemiMarkovCRF:
         """
         kinds = sorted({span.kind for example in examples for span in example.spans})
         examples = sorted(examples, key=lambda example: len(example.text))
+        lexicon = Lexicon.of(word_classes)
         batches = [
-            _Batch.of(examples[start : start + batch_size], kinds)
+            _Batch.of(examples[start : start + batch_size], kinds, lexicon)
             for start in range(0, len(examples), batch_size)
         ]
         by_role = (_AFTER + 1, len(kinds))
         in_entities = zip(*([f[b.gold[:2]] for f in b.wholes] for b in batches))
+        longest = np.zeros(len(kinds), np.int64)
+        for _, length, kind in (batch.gold for batch in batches):
+            np.maximum.at(longest, kind, length + 1)
         model = cls(
             kinds,
+            lexicon,
             _Table.of(np.concatenate([batch.tokens.word for batch in batches]), 8, by_role),
             _Table.of(np.concatenate([batch.tokens.shape for batch in batches]), 2, by_role),
             [_Table.of(np.concatenate(seen), 2, (len(kinds),)) for seen in in_entities],
             np.zeros((len(kinds), len(kinds)), np.float32),
+            longest,
         )
         tables = [model.words, model.shapes, *model.wholes]
         weights = [*(table.weights for table in tables), model.touching]
@@ -106,7 +126,7 @@ class SemiMarkovCRF:
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of the best segmentation of each text."""
-        tokens, text_starts = _joined(texts)
+        tokens, text_starts = _joined(texts, self.lexicon)
         candidates = []
         for start in range(0, len(tokens), _WINDOW_TOKENS):
             candidates += self._candidates(tokens, start, min(start + _WINDOW_TOKENS, len(tokens)))
@@ -121,15 +141,16 @@ class SemiMarkovCRF:
         """Those spans that open from `start` up to `stop` and could be in the best segmentation.
 
         One that scores less than touching neighbours could make up for is always beaten by plain
-        text. A bound on the whole-span weights rules most such spans out without a look at them.
+        text. Where no digit is in reach, a bound on the whole-span weights rules out nearly all
+        such spans without a look at them.
         """
         needed = -2 * max(float(self.touching.max()), 0)
         opens, closes = self._boundary_scores(*self._token_rows(tokens, start, stop))
-        best_close = closes[: len(opens)].copy()
-        for step in range(1, MAX_SPAN_TOKENS):
-            np.maximum(best_close, closes[step : step + len(opens)], out=best_close)
-        bound = sum(table.weights.max(axis=0) for table in self.wholes)
-        hopeful = np.unique(np.flatnonzero(opens + best_close > needed - bound) // len(self.kinds))
+        at_best = np.full_like(opens, _IMPOSSIBLE)
+        for step, bound in enumerate(self._bounds_without_digits):
+            np.maximum(at_best, closes[step : step + len(opens)] + bound, out=at_best)
+        has_digits = tokens.digits(np.arange(start, stop), MAX_SPAN_TOKENS) > 0
+        hopeful = np.flatnonzero(has_digits | (opens + at_best > needed).any(axis=1))
         wholes = tokens.whole_span_features(start + hopeful)
         scores = self._span_scores(opens, closes, hopeful, self._whole_rows(wholes))
         scores[~tokens.allows(start + hopeful[:, None], _LENGTHS)] = _IMPOSSIBLE
@@ -138,6 +159,14 @@ class SemiMarkovCRF:
         columns = first, first + length + 1, kind, scores[at, length, kind]
         return list(zip(*(column.tolist() for column in columns)))
 
+    @cached_property
+    def _bounds_without_digits(self) -> np.ndarray:
+        """By length and kind: the most that its whole-span weights give a span with no digit."""
+        return sum(
+            table.weights.max(axis=0) if values is None else table.weights[table.rows(values)]
+            for table, values in zip(self.wholes, features_without_digits())
+        )
+
     def _token_rows(self, tokens: Tokens, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
         """The table rows of every token that bears on a span that opens in this stretch."""
         near = np.arange(start - CONTEXT, stop + MAX_SPAN_TOKENS).clip(0, len(tokens) - 1)
@@ -167,6 +196,7 @@ class SemiMarkovCRF:
         scores = opens[first, None] + closes.take(first[:, None] + _LENGTHS - 1, axis=0)
         for table, rows in zip(self.wholes, wholes):
             scores += table.weights.take(rows, axis=0)
+        scores[:, _LENGTHS[:, None] > self.longest] = _IMPOSSIBLE
         return scores
 
     def _gradient(self, batch: _Batch) -> list[np.ndarray]:
@@ -249,8 +279,8 @@ class _Batch:
     gold: tuple[np.ndarray, np.ndarray, np.ndarray]
 
     @classmethod
-    def of(cls, examples: Sequence[Example], kinds: Sequence[str]) -> _Batch:
-        tokens, text_starts = _joined([example.text for example in examples])
+    def of(cls, examples: Sequence[Example], kinds: Sequence[str], lexicon: Lexicon) -> _Batch:
+        tokens, text_starts = _joined([example.text for example in examples], lexicon)
         bounds = np.searchsorted(tokens.starts, text_starts)
         grid = np.minimum(bounds[:-1] + np.arange(np.diff(bounds).max())[:, None], bounds[1:] - 1)
         spans = sorted(
@@ -266,10 +296,10 @@ class _Batch:
         return cls(tokens, tokens.whole_span_features(np.arange(len(tokens))), grid, gold)
 
 
-def _joined(texts: Sequence[str]) -> tuple[Tokens, np.ndarray]:
+def _joined(texts: Sequence[str], lexicon: Lexicon) -> tuple[Tokens, np.ndarray]:
     """The tokens of texts that are set too far apart to affect each other, and where each starts."""
     starts = offsets([len(text) + len(_GAP) for text in texts]) + len(_GAP)
-    return Tokens.of(_GAP.join(["", *texts, ""])), starts
+    return lexicon.mark(Tokens.of(_GAP.join(["", *texts, ""]))), starts
 
 
 def _sum_by_row(table: _Table, rows: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -6,10 +6,12 @@ Everything is held in flat arrays, so the tokens of many texts are handled at on
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
+import pandas as pd
 
 from sparklingo.llm.words import chain, offsets
 
@@ -65,6 +67,10 @@ class Tokens:
         stop = np.minimum(first + length, len(self))
         return self.breaks_before[stop] == self.breaks_before[first]
 
+    def digits(self, first: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """The number of digits in the `length` tokens from each `first`."""
+        return self.digits_before.take(first + length, mode="clip") - self.digits_before[first]
+
     def whole_span_features(self, first: np.ndarray) -> list[np.ndarray]:
         """What only a span as a whole has, for each `first` token and each length.
 
@@ -76,13 +82,42 @@ class Tokens:
         shapes = self.shape[last]
         for step in range(1, MAX_SPAN_TOKENS):
             shapes[:, step] = chain(shapes[:, step - 1], shapes[:, step])
-        digits = np.minimum(self.digits_before[last + 1] - self.digits_before[first, None], 24)
+        digits = np.minimum(self.digits(first[:, None], lengths), 24)
         size = size_class(self.ends[last] - self.starts[first, None])
         n_tokens = np.broadcast_to(lengths, last.shape)
         features = n_tokens, shapes, digits, digits * MAX_SPAN_TOKENS + n_tokens, size
         return [feature.astype(np.uint64) for feature in features]
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Classes of words that play the same part, such as titles. A class is a shape of its own."""
+
+    words: pd.Index
+    classes: np.ndarray
+
+    @classmethod
+    def of(cls, word_classes: Sequence[Sequence[str]]) -> Lexicon:
+        """From lists of single words, in any case."""
+        class_of = {
+            Tokens.of(f"\n{word}\n").word[1]: number
+            for number, words in enumerate(word_classes, start=1)
+            for word in words
+        }
+        return cls(pd.Index(list(class_of), np.uint64), np.array([*class_of.values(), 0], np.uint64))
+
+    def mark(self, tokens: Tokens) -> Tokens:
+        """The tokens with each word's class worked into its shape."""
+        classes = self.classes[self.words.get_indexer(tokens.word)]
+        return replace(tokens, shape=tokens.shape + (classes << 16))
+
+
+def features_without_digits() -> list[np.ndarray | None]:
+    """Each whole-span feature of a span with no digit, by length; None where that leaves it open."""
+    lengths = np.arange(1, MAX_SPAN_TOKENS + 1, dtype=np.uint64)
+    return [lengths, None, np.zeros_like(lengths), lengths, None]
+
+
 def size_class(length: np.ndarray) -> np.ndarray:
     """A coarse size for each number of characters."""
     return np.searchsorted(_SIZES, np.arange(_SIZES[-1] + 1), "right").take(length, mode="clip")
