@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,8 @@ from sparklingo.session import prepare_workers
 
 N_EXAMPLES = 6000
 N_CARRIERS = 2000
-_CARRIER_CHARS = 300
+# A stretch of a line, from one word boundary to another.
+_STRETCH = r"(?<!\S)\S.{0,300}(?!\S)"
 _SLAB_BYTES = 128 * 1024
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
@@ -44,7 +46,7 @@ def _is_phone(match: re.Match) -> bool:
 # Per kind: a pattern, and the test that a match has to pass. The first two patterns also consume
 # runs that lead nowhere, so that a long run is scanned once and not from each of its characters.
 _RULES = {
-    "email": (r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?", lambda match: match[1]),
+    "email": (r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?", itemgetter(1)),
     "ip": (r"[0-9][0-9]*+((?:\.[0-9]++){3})?", lambda match: match[1] and _is_ip(match)),
     "card": (r"[0-9](?:[ -]?[0-9])++", _is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
@@ -69,16 +71,16 @@ def train_detector(
 ) -> SemiMarkovCRF:
     """Fit a model on `n_examples` labelled snippets, in the application.
 
-    They are made by planting invented entities in the openings of `n_carriers` documents, chosen
-    by a hash among those whose opening has no digit or `@`. With labelled text of your own, call
-    `SemiMarkovCRF.fit` instead.
+    They are made by planting invented entities in up to `n_carriers` stretches of the corpus that
+    have no digit or `@`, chosen by a hash. With labelled text of your own, call `SemiMarkovCRF.fit`
+    instead.
     """
-    opening = F.left("text", F.lit(_CARRIER_CHARS)).alias("opening")
-    clean = documents.select("doc_id", opening).where(~F.col("opening").rlike("[0-9@]"))
     # Thinned out first, or every task would send as many rows as are wanted from all together.
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "opening"), F.lit(documents.count() + 1))
-    sample = clean.where(draw < 4 * n_carriers).orderBy(draw, "opening").limit(n_carriers)
-    carriers = [row.opening for row in sample.collect()]
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(documents.count() + 1))
+    stretch = F.explode(F.regexp_extract_all("text", F.lit(_STRETCH), 0)).alias("stretch")
+    clean = documents.where(draw < n_carriers).select(stretch).where("stretch NOT RLIKE '[0-9@]'")
+    sample = clean.distinct().orderBy(F.xxhash64(F.lit(seed), "stretch")).limit(n_carriers)
+    carriers = [row.stretch for row in sample.collect()]
     return SemiMarkovCRF.fit(list(planted_examples(carriers, n_examples, seed)), WORD_CLASSES)
 
 

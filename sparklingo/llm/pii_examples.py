@@ -139,5 +139,6 @@ def planted_examples(carriers: Sequence[str], n_examples: int, seed: int = 0) ->
             before, after = fill(random.choice(frames)).split("{}")
             value, start = fill(random.choice(formats)), len(text + before)
             spans += [Span(kind, start, start + len(value))] if kind else []
-            text += before + value + after + random.choice([" ", " ", " ", ". ", ", ", "! "]) + plain(4)
+            gap = random.choice([" ", " ", " ", ". ", ", ", "! "])
+            text += before + value + after + gap + plain(4)
         yield Example(text, spans)

@@ -297,7 +297,7 @@ class _Batch:
 
 
 def _joined(texts: Sequence[str], lexicon: Lexicon) -> tuple[Tokens, np.ndarray]:
-    """The tokens of texts that are set too far apart to affect each other, and where each starts."""
+    """The tokens of texts set too far apart to affect each other, and where each starts."""
     starts = offsets([len(text) + len(_GAP) for text in texts]) + len(_GAP)
     return lexicon.mark(Tokens.of(_GAP.join(["", *texts, ""]))), starts
 

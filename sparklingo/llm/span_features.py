@@ -104,7 +104,8 @@ class Lexicon:
             for number, words in enumerate(word_classes, start=1)
             for word in words
         }
-        return cls(pd.Index(list(class_of), np.uint64), np.array([*class_of.values(), 0], np.uint64))
+        classes = np.array([*class_of.values(), 0], np.uint64)
+        return cls(pd.Index(list(class_of), np.uint64), classes)
 
     def mark(self, tokens: Tokens) -> Tokens:
         """The tokens with each word's class worked into its shape."""
@@ -113,7 +114,7 @@ class Lexicon:
 
 
 def features_without_digits() -> list[np.ndarray | None]:
-    """Each whole-span feature of a span with no digit, by length; None where that leaves it open."""
+    """Each whole-span feature of a span with no digit, by length; None if it is still open."""
     lengths = np.arange(1, MAX_SPAN_TOKENS + 1, dtype=np.uint64)
     return [lengths, None, np.zeros_like(lengths), lengths, None]
 
