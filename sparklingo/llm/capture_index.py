@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sparklingo.llm.frames import Batches, as_batches, map_batches
 from sparklingo.llm.member_files import MemberFolder
-from sparklingo.session import task_count
+from sparklingo.session import deal_out, task_count
 
 BLOCK_LINES = 3000
 # Each task sorts about this many lines. Beyond `_MAX_TASKS` they get more, and their sorts spill.
@@ -105,7 +105,7 @@ class CaptureIndex:
 
         wanted = prefixes.select("prefix").where(F.length("prefix") > 0).distinct()
         routed = map_batches(wanted, lambda batches: as_batches(route(batches), _ROUTED), _ROUTED)
-        ordered = routed.repartition("page").sortWithinPartitions("page", "low")
+        ordered = deal_out(routed, "page").sortWithinPartitions("page", "low")
         return map_batches(ordered, lambda batches: as_batches(look_up(batches), _ENTRY), _ENTRY)
 
 

@@ -26,7 +26,7 @@ from sparklingo.llm.capture_index import BLOCK_LINES, CaptureIndex
 from sparklingo.llm.frames import Batches, as_batches, map_batches
 from sparklingo.llm.member_files import MemberFolder
 from sparklingo.operators.joins import skew_join
-from sparklingo.session import materialize, scratch_tables
+from sparklingo.session import deal_out, materialize, scratch_tables
 from sparklingo.sources import filesystem
 
 FILE_BYTES = 1_000_000_000
@@ -120,11 +120,9 @@ class Archive:
                     ids = head["WARC-Record-ID"], head.get("WARC-Refers-To")
                     yield *ids, entry["url"], head["WARC-Date"], head["WARC-Type"], payload
 
-        ordered = (
-            entries.select("url", *_LOCATION, "original")
-            .repartition("file", div(F.col("offset"), _STRETCH_BYTES))
-            .sortWithinPartitions("file", "offset")
-        )
+        stretch = div(F.col("offset"), _STRETCH_BYTES)
+        wanted = deal_out(entries.select("url", *_LOCATION, "original"), "file", stretch)
+        ordered = wanted.sortWithinPartitions("file", "offset")
         found = map_batches(ordered, lambda batches: as_batches(records(batches), _RECORD, 64), _RECORD)
         return found.select(
             _page_id("id").alias("page_id"),
