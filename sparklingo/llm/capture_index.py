@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklingo.llm.frames import Batches, as_batches, map_batches
+from sparklingo.llm.frames import Batches, map_to_rows
 from sparklingo.llm.member_files import MemberFolder
 from sparklingo.session import deal_out, task_count
 
@@ -73,8 +73,7 @@ class CaptureIndex:
         n_tasks = min(max(task_count(self.spark), entries.count() // _LINES_PER_TASK), _MAX_TASKS)
         lines = entries.select(F.concat_ws(" ", "key", "timestamp", "fields").alias("line"))
         ordered = lines.repartitionByRange(n_tasks, "line").sortWithinPartitions("line")
-        written = map_batches(ordered, lambda batches: as_batches(pages(batches), _PAGE), _PAGE)
-        written.write.parquet(f"{folder}/pages")
+        map_to_rows(ordered, pages, _PAGE).write.parquet(f"{folder}/pages")
 
     def starting_with(self, prefixes: DataFrame) -> DataFrame:
         """`key`, `timestamp` and `fields` of the lines that begin with each distinct `prefix`.
@@ -94,7 +93,7 @@ class CaptureIndex:
         def look_up(batches: Batches) -> Iterator[list[str]]:
             with MemberFolder(folder) as files:
                 read_page = lru_cache(1)(lambda *place: json.loads(files.read(*place)))
-                read_block = lru_cache(2)(lambda *place: files.read(*place).decode().split("\n")[:-1])
+                read_block = lru_cache(2)(lambda *place: _lines(files.read(*place)))
                 for batch in batches:
                     for page, low, high in zip(*batch.to_pydict().values()):
                         directory = read_page(*pages.value[page][2:])
@@ -104,9 +103,13 @@ class CaptureIndex:
                             yield from (line.split(" ", 2) for line in found)
 
         wanted = prefixes.select("prefix").where(F.length("prefix") > 0).distinct()
-        routed = map_batches(wanted, lambda batches: as_batches(route(batches), _ROUTED), _ROUTED)
+        routed = map_to_rows(wanted, route, _ROUTED)
         ordered = deal_out(routed, "page").sortWithinPartitions("page", "low")
-        return map_batches(ordered, lambda batches: as_batches(look_up(batches), _ENTRY), _ENTRY)
+        return map_to_rows(ordered, look_up, _ENTRY)
+
+
+def _lines(block: bytes) -> list[str]:
+    return block.decode().split("\n")[:-1]
 
 
 def _covering(directory: Sequence[Sequence], low: str, high: str) -> range:

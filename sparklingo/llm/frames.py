@@ -52,7 +52,14 @@ def map_batches(
     return df.mapInArrow(function, from_arrow_schema(schema))
 
 
-def as_batches(rows: Iterable[tuple], schema: pa.Schema, batch_rows: int = 1024) -> Batches:
+def map_to_rows(
+    df: DataFrame, function: Callable[[Batches], Iterable[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """`map_batches` for a function that yields one tuple at a time."""
+    return map_batches(df, lambda batches: as_batches(function(batches), schema), schema)
+
+
+def as_batches(rows: Iterable[tuple], schema: pa.Schema, batch_rows: int = 128) -> Batches:
     """Pack a stream of tuples into Arrow batches."""
     rows = iter(rows)
     while batch := list(islice(rows, batch_rows)):

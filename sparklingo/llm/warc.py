@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sparklingo.functions.names import div
 from sparklingo.llm import urls
 from sparklingo.llm.capture_index import BLOCK_LINES, CaptureIndex
-from sparklingo.llm.frames import Batches, as_batches, map_batches
+from sparklingo.llm.frames import Batches, map_to_rows
 from sparklingo.llm.member_files import MemberFolder
 from sparklingo.operators.joins import skew_join
 from sparklingo.session import deal_out, materialize, scratch_tables
@@ -32,7 +32,7 @@ from sparklingo.sources import filesystem
 FILE_BYTES = 1_000_000_000
 # A revisit record is no smaller than a response with a payload of under this many bytes.
 MIN_REVISIT_BYTES = 100
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _END = b"\r\n\r\n"
 # One task reads the wanted records of this much of a file.
 _STRETCH_BYTES = 8 * 1024 * 1024
@@ -115,7 +115,7 @@ class Archive:
                     head, payload = _parse(files.read(*(entry[name] for name in _LOCATION)))
                     if head["WARC-Type"] == "revisit":
                         payload = original(**entry["original"])
-                    if head["WARC-Payload-Digest"] != f"sha256:{hashlib.sha256(payload).hexdigest()}":
+                    if hashlib.sha256(payload).hexdigest() not in head["WARC-Payload-Digest"]:
                         raise ValueError(f"The payload of {head['WARC-Record-ID']} is damaged.")
                     ids = head["WARC-Record-ID"], head.get("WARC-Refers-To")
                     yield *ids, entry["url"], head["WARC-Date"], head["WARC-Type"], payload
@@ -123,8 +123,7 @@ class Archive:
         stretch = div(F.col("offset"), _STRETCH_BYTES)
         wanted = deal_out(entries.select("url", *_LOCATION, "original"), "file", stretch)
         ordered = wanted.sortWithinPartitions("file", "offset")
-        found = map_batches(ordered, lambda batches: as_batches(records(batches), _RECORD, 64), _RECORD)
-        return found.select(
+        return map_to_rows(ordered, records, _RECORD).select(
             _page_id("id").alias("page_id"),
             "url",
             F.col("date").cast("timestamp").alias("fetched_at"),
@@ -154,31 +153,31 @@ def _captures(pages: DataFrame, crawl: str) -> DataFrame:
 
 
 def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add the `original` of each payload that repeats. Only digests are aggregated."""
+    """Add the `original` that each revisit refers to. Only digests are aggregated."""
+    first = F.min(F.struct("rank", "id", "url", "date"))
     repeated = (
         captures.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.min(F.struct("rank", "id", "url", "date")).alias("original"), F.count("*").alias("n"))
+        .agg(first.alias("original"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    return skew_join(captures, materialize(repeated.drop("n"), "originals"), ["digest"], "left")
+    joined = skew_join(captures, materialize(repeated.drop("n"), "originals"), ["digest"], "left")
+    return joined.withColumn("original", F.expr("if(original.id != id, original, NULL)"))
 
 
 def _write_records(captures: DataFrame, folder: str, file_bytes: int) -> DataFrame:
     def members(batches: Batches) -> Iterator[tuple[tuple, bytes]]:
         for batch in batches:
             for row in batch.to_pylist():
-                original = row["original"] if row["original"] else {"id": row["id"]}
-                original = None if original["id"] == row["id"] else original
-                label = row["id"], original and original["id"], row["url"], row["date"], row["digest"]
-                yield label, _record(row, original)
+                refers_to = row["original"] and row["original"]["id"]
+                yield (row["id"], refers_to, row["url"], row["date"], row["digest"]), _record(row)
 
     def written(batches: Batches) -> Iterator[tuple]:
         with MemberFolder(folder) as files:
             for placed in files.write(members(batches), ".warc.gz", file_bytes):
                 yield from ((*label, *location) for label, location in placed)
 
-    return map_batches(captures, lambda batches: as_batches(written(batches), _WRITTEN), _WRITTEN)
+    return map_to_rows(captures, written, _WRITTEN)
 
 
 def _index_entries(written: DataFrame) -> DataFrame:
@@ -197,8 +196,9 @@ def _index_entries(written: DataFrame) -> DataFrame:
     return materialize(entries, "index-entries")
 
 
-def _record(capture: dict, original: dict | None) -> bytes:
-    block = _HTTP_HEAD % len(capture["payload"]) + (b"" if original else capture["payload"])
+def _record(capture: dict) -> bytes:
+    original = capture["original"]
+    block = _HTTP_HEAD % len(capture["payload"]) + _END + (b"" if original else capture["payload"])
     head = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": capture["id"],
