@@ -160,11 +160,13 @@ def _members(signatures: DataFrame) -> DataFrame:
 def _shared_postings(signatures: DataFrame) -> DataFrame:
     """The prefix shingles of each group that the prefix of some other group has too."""
     groups = signatures.groupBy("group_key", "size").agg(F.first("prefix").alias("prefix"))
-    postings = groups.select(
-        F.xxhash64("group_key").alias("group"), "size", F.posexplode("prefix").alias("at", "token")
-    )
-    shared = postings.groupBy("token").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
-    return materialize(skew_join(postings, shared, ["token"]), "postings")
+    group, tokens = F.xxhash64("group_key").alias("group"), F.posexplode("prefix")
+    with scratch_tables(signatures.sparkSession):
+        # Each step is written, so the disk holds one of these three large shuffles at a time.
+        postings = materialize(groups, "groups").select(group, "size", tokens.alias("at", "token"))
+        counts = postings.groupBy("token").agg(F.count("*").alias("n_groups"))
+        shared = materialize(counts.where("n_groups > 1"), "shared-shingles")
+        return materialize(skew_join(postings, shared, ["token"]), "postings", keep=True)
 
 
 def _partner_homes(postings: DataFrame, least: Fraction) -> DataFrame:
