@@ -13,8 +13,8 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +29,13 @@ TOLERANCE = 0.01
 _UNPLACED = -1
 
 
+class Tally(NamedTuple):
+    """The rows and the bytes that a table has in each slot."""
+
+    counts: list[int]
+    sizes: list[int]
+
+
 @dataclass(frozen=True)
 class SlotMap:
     """The shard of each virtual slot.
@@ -55,22 +62,27 @@ class SlotMap:
         key = F.when(is_scattered, F.xxhash64("doc_id", by_text)).otherwise(by_text)
         return F.pmod(key, F.lit(len(self.shards))).cast("int")
 
-    def rebalanced(self, documents: DataFrame, n_shards: int) -> SlotMap:
-        """This map, edited so that `documents` fill `n_shards` shards with near equal bytes."""
+    def shard(self, slot: Column) -> Column:
+        """The shard that holds a virtual slot."""
+        return F.get(_constants(self.shards), slot).cast("int")
+
+    def rebalanced(self, documents: DataFrame, n_shards: int) -> tuple[SlotMap, Tally]:
+        """This map edited so that `documents` fill `n_shards` evenly, and their tally under it."""
         if not 1 <= n_shards <= len(self.shards):
             raise ValueError("There must be a shard, and no more shards than slots.")
-        slot_map, (counts, sizes) = self, self._tally(documents)
-        fair = sum(sizes) / n_shards
-        heavy = [slot for slot, size in enumerate(sizes) if size > fair and counts[slot] > 1]
+        slot_map, tally = self, self._tally(documents)
+        fair = sum(tally.sizes) / n_shards
+        heavy = [slot for slot, (n, size) in enumerate(zip(*tally)) if size > fair and n > 1]
         if heavy:
             texts = documents.where(self.slot().isin(heavy)).groupBy(F.xxhash64("text"))
             too_many = texts.agg(F.sum(_size()).alias("size")).where(F.col("size") > fair).collect()
             scattered = {*self.scattered, *(text_hash for text_hash, _ in too_many)}
             slot_map = replace(self, scattered=tuple(sorted(scattered)))
-            sizes = slot_map._tally(documents)[1]
-        return replace(slot_map, n_shards=n_shards, shards=_balance(self.shards, sizes, n_shards))
+            tally = slot_map._tally(documents)
+        shards = _balance(self.shards, tally.sizes, n_shards)
+        return replace(slot_map, n_shards=n_shards, shards=shards), tally
 
-    def assign(self, documents: DataFrame) -> DataFrame:
+    def assign(self, documents: DataFrame, tally: Tally | None = None) -> DataFrame:
         """Add `size`, `virtual_slot`, `shard` and `position`, which counts from 0 in each shard.
 
         A shard lists its slots in order, and a slot its rows by a hash of id and text. Rows are
@@ -78,14 +90,14 @@ class SlotMap:
         ids and repeated rows are placed like any others, with a position each.
         """
         filled, firsts = [0] * self.n_shards, []
-        for shard, count in zip(self.shards, self._tally(documents)[0]):
+        for shard, count in zip(self.shards, (tally or self._tally(documents)).counts):
             firsts.append(filled[shard])
             filled[shard] += count
         slot = F.col("virtual_slot")
         in_slot = Window.partitionBy(slot).orderBy(F.xxhash64("doc_id", "text"), "doc_id")
         return documents.withColumns({"size": _size(), "virtual_slot": self.slot()}).withColumns(
             {
-                "shard": F.get(_constants(self.shards), slot).cast("int"),
+                "shard": self.shard(slot),
                 "position": F.get(_constants(firsts), slot) + F.row_number().over(in_slot) - 1,
             }
         )
@@ -94,13 +106,12 @@ class SlotMap:
         """The slots that lie in another shard than they did in `earlier`."""
         return [slot for slot, shard in enumerate(self.shards) if shard != earlier.shards[slot]]
 
-    def _tally(self, documents: DataFrame) -> tuple[list[int], list[int]]:
-        """The rows and bytes of each slot."""
+    def _tally(self, documents: DataFrame) -> Tally:
         counts, sizes = [0] * len(self.shards), [0] * len(self.shards)
         totals = documents.groupBy(self.slot()).agg(F.count("*"), F.sum(_size()))
         for slot, count, size in totals.collect():
             counts[slot], sizes[slot] = count, size
-        return counts, sizes
+        return Tally(counts, sizes)
 
 
 class SlotMapStore:
@@ -119,9 +130,9 @@ class SlotMapStore:
 
     def save(self, slot_map: SlotMap) -> int:
         """Store a map as a table of `virtual_slot` and `shard`, and return its version number."""
-        table = pa.table({"virtual_slot": range(len(slot_map.shards)), "shard": slot_map.shards})
+        slots = self._spark.range(len(slot_map.shards), numPartitions=1).toDF("virtual_slot")
+        entries = slots.withColumn("shard", slot_map.shard(F.col("virtual_slot").cast("int")))
         notes = {"n_shards": slot_map.n_shards, "scattered": slot_map.scattered}
-        entries = self._spark.createDataFrame(table).coalesce(1)
         return self._versions.commit(entries, notes=notes).number
 
 
@@ -135,10 +146,10 @@ def shard_documents(
     """
     store = SlotMapStore(documents.sparkSession, map_folder)
     stored = store.load() or SlotMap.empty(n_slots)
-    slot_map = stored.rebalanced(documents, n_shards)
+    slot_map, tally = stored.rebalanced(documents, n_shards)
     if slot_map != stored:
         store.save(slot_map)
-    return slot_map.assign(documents)
+    return slot_map.assign(documents, tally)
 
 
 def _balance(before: Sequence[int], sizes: Sequence[int], n_shards: int) -> tuple[int, ...]:
