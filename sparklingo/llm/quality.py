@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparklingo.llm.frames import WHITE_SPACE, WORD, attach, let
 from sparklingo.llm.robust import RobustModel, chi_square_quantile
 from sparklingo.operators.joins import broadcast_if_few, skew_join
-from sparklingo.session import materialize
+from sparklingo.session import materialize, scratch_tables
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -81,9 +81,23 @@ def judge_quality(
     failing that the whole corpus. Repeated rows all count and get the same verdict, other
     columns are ignored, and an empty table gives an empty result.
     """
+    with scratch_tables(documents.sparkSession):
+        counted = materialize(text_statistics(documents), "text-statistics")
+        return materialize(_verdicts(counted, confidence, min_cohort), "verdicts", keep=True)
+
+
+def drop_low_quality(documents: DataFrame, confidence: float = 0.9999) -> DataFrame:
+    """`documents` with all their columns, less the rows that `judge_quality` does not keep."""
+    verdicts = judge_quality(documents, confidence).where("NOT kept")
+    content = F.xxhash64("text_key", _cohorts()[0]).alias("content")
+    rejected = materialize(verdicts.select("doc_id", content), "rejected")
+    on = {"doc_id": F.col("doc_id"), "content": F.xxhash64(F.xxhash64("text"), _cohorts()[0])}
+    return attach(documents, broadcast_if_few(rejected, rejected.count()), on, "left_anti")
+
+
+def _verdicts(counted: DataFrame, confidence: float, min_cohort: int) -> DataFrame:
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
-    counted = materialize(text_statistics(documents), "text-statistics")
     counted = counted.withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
     vectors = materialize(_vectors(counted.where("NOT base_failed"), min_cohort), "vectors")
 
@@ -102,15 +116,6 @@ def judge_quality(
     return judged.unionByName(failed, allowMissingColumns=True)
 
 
-def drop_low_quality(documents: DataFrame, confidence: float = 0.9999) -> DataFrame:
-    """`documents` with all their columns, less the rows that `judge_quality` does not keep."""
-    verdicts = judge_quality(documents, confidence).where("NOT kept")
-    content = F.xxhash64("text_key", _cohorts()[0]).alias("content")
-    rejected = materialize(verdicts.select("doc_id", content), "rejected")
-    on = {"doc_id": F.col("doc_id"), "content": F.xxhash64(F.xxhash64("text"), _cohorts()[0])}
-    return attach(documents, broadcast_if_few(rejected, rejected.count()), on, "left_anti")
-
-
 def _cohorts() -> Column:
     """The ids of a row's three cohorts, from the narrowest to the whole corpus."""
     names = F.array(F.col("lang").cast("string"), F.col("source").cast("string"))

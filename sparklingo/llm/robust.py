@@ -62,8 +62,9 @@ class RobustModel:
             place = F.row_number().over(Window.partitionBy("cohort").orderBy("log_det", "search"))
             best = searches.withColumn("place", place).where("place = 1")
             cutoff = chi_square_quantile(_REWEIGHTED_SHARE, len(self._floors))
-            plausible = self.distances(rows, best, n_searches).where(F.col("distance") <= cutoff)
-            moments = plausible.groupBy("cohort").agg(*self._sums())
+            # As a filter this would be pushed down, and the distance spelt out at great length.
+            plausible = self._sums(f"distance <= {cutoff}D")
+            moments = self.distances(rows, best, n_searches).groupBy("cohort").agg(*plausible)
             final = self._estimate(moments, _REWEIGHTED_SHARE)
             return materialize(final.select("cohort", *self.columns), "estimates", keep=True)
 
@@ -106,8 +107,9 @@ class RobustModel:
         estimates = self._estimate(totals, 0.5)
         return estimates.select("cohort", "search", *self.columns, "log_det", still_open)
 
-    def _sums(self) -> list[Column]:
-        return [F.expr(f"sum({value}) AS {name}") for name, value in self._moments.items()]
+    def _sums(self, condition: str = "true") -> list[Column]:
+        terms = self._moments.items()
+        return [F.expr(f"sum(if({condition}, {value}, 0)) AS {name}") for name, value in terms]
 
     def _estimate(self, moments: DataFrame, share: float) -> DataFrame:
         """Mean, Cholesky factor and `log_det` from the moments of the innermost `share` of rows.
