@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from sparklingo.functions.names import div
 from sparklingo.llm.components import connected_components
-from sparklingo.llm.frames import Batches, as_batches, attach, map_batches
+from sparklingo.llm.frames import Batches, attach, map_batches, map_to_rows
 from sparklingo.llm.shingles import Shingler
 from sparklingo.llm.words import offsets, slabs
 from sparklingo.operators.joins import broadcast_if_few, skew_join
@@ -226,13 +226,13 @@ def _visits(members: DataFrame, partners: DataFrame, block_members: int) -> Data
 def _verify(visits: DataFrame, texts: DataFrame, shingler: Shingler, least: Fraction) -> DataFrame:
     """Per tile and linked member: its number of links and the smallest member it reaches there."""
 
+    def with_sets(batches: Batches) -> Iterator[tuple]:
+        for slab in slabs(batches):
+            members = slab.drop_columns(["tile", "text"]).to_pylist()
+            yield from zip(slab["tile"].to_pylist(), members, shingler.sets(slab["text"]))
+
     def linked(batches: Batches) -> Iterator[tuple]:
-        rows = (
-            (visit.pop("tile"), visit, keys)
-            for slab in slabs(batches)
-            for visit, keys in zip(slab.drop_columns("text").to_pylist(), shingler.sets(slab["text"]))
-        )
-        for tile, found in groupby(rows, key=itemgetter(0)):
+        for tile, found in groupby(with_sets(batches), key=itemgetter(0)):
             _, members, sets = zip(*found)
             yield from _link_tile(members, sets, least, one_block=tile[:2] == tile[2:])
 
@@ -240,8 +240,7 @@ def _verify(visits: DataFrame, texts: DataFrame, shingler: Shingler, least: Frac
     wanted = broadcast_if_few(visits.select(*key), visits.count())
     needed = skew_join(texts.withColumnRenamed("doc_id", "member"), wanted, key, "left_semi")
     tiles = skew_join(visits, needed.distinct(), key).repartition("tile")
-    ordered = tiles.sortWithinPartitions("tile", "member")
-    return map_batches(ordered, lambda batches: as_batches(linked(batches), _LINKED), _LINKED)
+    return map_to_rows(tiles.sortWithinPartitions("tile", "member"), linked, _LINKED)
 
 
 def _link_tile(
