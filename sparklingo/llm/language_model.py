@@ -197,12 +197,11 @@ class BloomLanguageModel:
         row_bytes = F.zeroifnull(F.octet_length("text")) + ROW_BYTES
         n_bytes = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
         slab = F.pmod(F.xxhash64(*ROW_KEY), F.lit(1 + n_bytes // SLAB_BYTES))
-        distinct = rows.distinct().withColumn("slab", slab)
-        message = from_arrow_schema(_MESSAGE)
-        questions = distinct.groupBy("slab").applyInArrow(ask, message).groupBy("segment")
-        segments = self.counts.table.groupBy("segment")
-        answers = questions.cogroup(segments).applyInArrow(answer, message)
-        paired = distinct.groupBy("slab").cogroup(answers.groupBy("slab"))
+        dealt = rows.withColumn("slab", slab).repartition("slab").distinct().groupBy("slab")
+        message, segments = from_arrow_schema(_MESSAGE), self.counts.table.groupBy("segment")
+        questions = dealt.applyInArrow(ask, message).groupBy("segment")
+        answers = materialize(questions.cogroup(segments).applyInArrow(answer, message), "levels")
+        paired = dealt.cogroup(answers.groupBy("slab"))
         scores = paired.applyInArrow(score, from_arrow_schema(_SCORED))
         return skew_join(rows.select(*ROW_KEY), scores, ROW_KEY, nulls_match=True)
 
