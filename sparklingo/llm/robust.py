@@ -13,7 +13,7 @@ and keeps the innermost rings. Estimates stay in tables, and nothing but counts
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,12 +41,11 @@ class RobustModel:
         self._floors = floors
         self._axes = range(len(floors))
         self._pairs = [(row, column) for row in self._axes for column in range(row + 1)]
-        self._moments = {"n": "1"} | {f"s{i}": f"x{i}" for i in self._axes}
-        self._moments |= {f"s{i}_{j}": f"x{i} * x{j}" for i, j in self._pairs}
-        self.columns = [*(f"m{i}" for i in self._axes), *(f"l{i}_{j}" for i, j in self._pairs)]
+        products = (f"x{row} * x{column}" for row, column in self._pairs)
+        self._terms = ["1", *(f"x{axis}" for axis in self._axes), *products]
 
     def fit(self, rows: DataFrame) -> DataFrame:
-        """Each `cohort` with its mean `m0`, … and the Cholesky factor `l0_0`, … of its covariance.
+        """Each `cohort` with its `mean`, and its covariance's Cholesky `factor` row by row.
 
         As usual, the result is estimated once more from all rows that the half finds plausible.
         """
@@ -63,70 +62,85 @@ class RobustModel:
             best = searches.withColumn("place", place).where("place = 1")
             cutoff = chi_square_quantile(_REWEIGHTED_SHARE, len(self._floors))
             # As a filter this would be pushed down, and the distance spelt out at great length.
-            plausible = self._sums(f"distance <= {cutoff}D")
-            moments = self.distances(rows, best, n_searches).groupBy("cohort").agg(*plausible)
+            plausible = _moments(f"if(distance <= {cutoff}D, {term}, 0)" for term in self._terms)
+            moments = self.distances(rows, best, n_searches).groupBy("cohort").agg(plausible)
             final = self._estimate(moments, _REWEIGHTED_SHARE)
-            return materialize(final.select("cohort", *self.columns), "estimates", keep=True)
+            return materialize(final.select("cohort", "mean", "factor"), "estimates", keep=True)
 
     def distances(self, rows: DataFrame, estimates: DataFrame, n_estimates: int) -> DataFrame:
         """Join rows with their cohort's estimates, and add the squared Mahalanobis `distance`."""
-        few = n_estimates * len(self.columns) <= _MAX_BROADCAST_VALUES
+
+        def whitened(axis: int) -> str:
+            row = _row_start(axis)
+            explained = "".join(f" - factor[{row + other}] * z{other}" for other in range(axis))
+            return f"(x{axis} - mean[{axis}]{explained}) / factor[{row + axis}] AS z{axis}"
+
+        few = n_estimates * len(self._terms) <= _MAX_BROADCAST_VALUES
         joined = skew_join(rows, F.broadcast(estimates) if few else estimates, ["cohort"])
-        whitened = [
-            f"(x{i} - m{i}{''.join(f' - l{i}_{j} * z{j}' for j in range(i))}) / l{i}_{i} AS z{i}"
-            for i in self._axes
-        ]
-        distance = " + ".join(f"z{i} * z{i}" for i in self._axes)
-        return joined.selectExpr("*", *whitened, f"{distance} AS distance")
+        distance = " + ".join(f"z{axis} * z{axis}" for axis in self._axes)
+        return joined.selectExpr("*", *map(whitened, self._axes), f"{distance} AS distance")
 
     def _starts(self, rows: DataFrame) -> DataFrame:
-        """Medians are exact on rounded values, of which a cohort of any size has few."""
-        medians = [F.expr(f"median(rint(x{i} * 256)) / 256 AS median{i}") for i in self._axes]
-        classical = self._estimate(rows.groupBy("cohort").agg(*self._sums(), *medians), 1)
-        ball = {f"m{i}": f"median{i}" for i in self._axes}
-        ball |= {f"l{i}_{j}": f"{self._floors[i] if i == j else 0}D" for i, j in self._pairs}
-        both = classical.withColumn("search", F.explode(F.lit(["classical", "medians"])))
-        chosen = [f"if(search = 'medians', {ball[name]}, {name}) AS {name}" for name in ball]
-        return both.selectExpr("cohort", "search", *chosen, "double('inf') log_det", "true open")
+        """Medians are exact on coarsened values, of which a cohort of any size has few."""
+        medians = _array(f"median(rint(x{axis} * 256)) / 256" for axis in self._axes)
+        totals = rows.groupBy("cohort").agg(_moments(self._terms), F.expr(medians).alias("medians"))
+        ball = _array(f"{self._floors[row] * (row == column)}D" for row, column in self._pairs)
+        classical = "struct('classical' search, mean, factor)"
+        both = _array([classical, f"struct('medians' search, medians mean, {ball} factor)"])
+        return self._estimate(totals, 1).selectExpr(
+            "cohort", f"inline({both})", "double('inf') log_det", "true open"
+        )
 
     def _concentrate(self, rows: DataFrame, searches: DataFrame, n_searches: int) -> DataFrame:
         """One step. The ring in which the half ends counts in part, which also settles ties."""
         search = ["cohort", "search", F.col("log_det").alias("log_det_before")]
         ring = F.floor(F.log1p("distance") * _RINGS).alias("ring")
-        rings = self.distances(rows, searches, n_searches).groupBy(*search, ring).agg(*self._sums())
-        whole = Window.partitionBy("cohort", "search")
-        half = F.floor((F.sum("n").over(whole) + len(self._floors) + 1) / 2)
-        inside = F.sum("n").over(whole.orderBy("ring")) - F.col("n")
-        kept = rings.withColumn("part", F.least((half - inside) / F.col("n"), F.lit(1.0)))
+        measured = self.distances(rows, searches, n_searches)
+        rings = measured.groupBy(*search, ring).agg(_moments(self._terms))
+
+        whole, n = Window.partitionBy("cohort", "search"), F.col("moments")[0]
+        half = F.floor((F.sum(n).over(whole) + len(self._floors) + 1) / 2)
+        inside = F.sum(n).over(whole.orderBy("ring")) - n
         totals = (
-            kept.where("part > 0")
+            rings.withColumn("part", F.least((half - inside) / n, F.lit(1.0)))
+            .where("part > 0")
             .groupBy("cohort", "search", "log_det_before")
-            .agg(*(F.expr(f"sum(part * {name}) AS {name}") for name in self._moments))
+            .agg(_moments(f"part * moments[{at}]" for at in range(len(self._terms))))
         )
         still_open = (F.col("log_det") < F.col("log_det_before") - TOLERANCE).alias("open")
         estimates = self._estimate(totals, 0.5)
-        return estimates.select("cohort", "search", *self.columns, "log_det", still_open)
+        return estimates.select("cohort", "search", "mean", "factor", "log_det", still_open)
 
-    def _sums(self, condition: str = "true") -> list[Column]:
-        terms = self._moments.items()
-        return [F.expr(f"sum(if({condition}, {value}, 0)) AS {name}") for name, value in terms]
+    def _estimate(self, totals: DataFrame, share: float) -> DataFrame:
+        """`mean`, `factor` and `log_det` from the `moments` of the innermost `share` of rows.
 
-    def _estimate(self, moments: DataFrame, share: float) -> DataFrame:
-        """Mean, Cholesky factor and `log_det` from the moments of the innermost `share` of rows.
-
-        The covariance is widened by the factor that makes up for the trimming of normal data.
+        The covariance is widened by as much as makes up for the trimming of normal data. Each
+        entry (i, j) of the factor follows from it and from the entries before.
         """
         n_axes, widening = len(self._floors), 1.0
         if share < 1:
             widening = share / _chi_square_share(chi_square_quantile(share, n_axes), n_axes + 2)
-        terms = [f"s{i} / n AS m{i}" for i in self._axes]
-        for i, j in self._pairs:
-            rest = f"{widening}D * (s{i}_{j} / n - m{i} * m{j})"
-            rest += "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-            diagonal = f"sqrt(greatest({rest}, 0) + {self._floors[i] ** 2}D)"
-            terms.append(f"{diagonal if i == j else f'({rest}) / l{j}_{j}'} AS l{i}_{j}")
-        log_det = " + ".join(f"2 * ln(l{i}_{i})" for i in self._axes)
-        return moments.selectExpr("*", *terms, f"{log_det} AS log_det")
+        entries = _array(
+            f"struct({i} i, {j} j, {_row_start(i)} row_i, {_row_start(j)} row_j, "
+            f"{self._floors[i] ** 2}D least)"
+            for i, j in self._pairs
+        )
+        rest = f"""
+            {widening}D * (moments[{1 + n_axes} + size(done)] / moments[0] - mean[e.i] * mean[e.j])
+            - aggregate(
+                zip_with(slice(done, e.row_i + 1, e.j), slice(done, e.row_j + 1, e.j),
+                    (one, other) -> one * other),
+                0D, (total, product) -> total + product)"""
+        diagonal = f"sqrt(greatest({rest}, 0) + e.least)"
+        entry = f"if(e.i = e.j, {diagonal}, ({rest}) / done[e.row_j + e.j])"
+        log_det = " + ".join(f"2 * ln(factor[{_row_start(axis) + axis}])" for axis in self._axes)
+        return totals.selectExpr(
+            "*",
+            f"transform(slice(moments, 2, {n_axes}), total -> total / moments[0]) AS mean",
+            f"aggregate({entries}, array()::array<double>, "
+            f"(done, e) -> array_append(done, {entry})) AS factor",
+            f"{log_det} AS log_det",
+        )
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -138,6 +152,20 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
+def _moments(terms: Iterable[str]) -> Column:
+    """The sums of the terms in one array: a count, then values, then their products."""
+    return F.expr(_array(f"sum({term})" for term in terms)).alias("moments")
+
+
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
+def _row_start(row: int) -> int:
+    """Where a row of a lower triangle begins when the rows are laid end to end."""
+    return row * (row + 1) // 2
+
+
 def _chi_square_share(distance: float, degrees: int) -> float:
     """The series of the regularised lower incomplete gamma function."""
     x, powers = distance / 2, (degrees / 2 + k for k in range(500))

@@ -68,7 +68,7 @@ def test_estimates_ignore_two_fifths_of_clustered_outliers(spark):
     table, model = frame(spark, "cohort long, x0 double, x1 double", rows), RobustModel([0.01] * 2)
     estimates = model.fit(table)
 
-    for cohort, m0, m1, l00, l10, l11 in estimates.collect():
+    for cohort, (m0, m1), (l00, l10, l11) in estimates.collect():
         found = np.array([[l00, 0], [l10, l11]]) @ np.array([[l00, l10], [0, l11]])
         assert [m0, m1] == pytest.approx([50 * cohort, 1], abs=0.15)
         assert found == pytest.approx(covariance, rel=0.2)
