@@ -15,6 +15,8 @@ from sparklingo.sources import filesystem
 _ENDINGS = dict(parquet="parquet", jsonl="jsonl?", csv="csv", text="te?xt", arrow="arrow")
 _CODEC = r"(?:\.(?:gz|bz2|zstd?|lz4|snappy|deflate))?"
 _SHARD = "-[0-9]+(?:-of-[0-9]+(?:-[0-9a-f]+)?)?"
+# Files that describe a saved dataset, and are none of its splits.
+_METADATA = ("dataset_dict.json", "dataset_info.json", "dataset_infos.json", "state.json")
 
 
 def find_split(spark: SparkSession, root: str, split: str, file_format: str) -> list[str]:
@@ -67,4 +69,4 @@ def _has_files(spark: SparkSession, folder: str, file_format: str) -> bool:
 
 def _visible(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     entries = filesystem.list_entries(spark, folder)
-    return sorted(entry for entry in entries if not entry[0].startswith((".", "_")))
+    return sorted(entry for entry in entries if not entry[0].startswith((".", "_", *_METADATA)))

@@ -1,11 +1,10 @@
 """Publishing: a table as sorted shards at a fixed path, which any reader of the format can open.
 
-    <destination>/data/          the current release, and nothing else
+    <destination>/data/          the current release
     <destination>/_releases/     the one being written, and those that were replaced
 
-Both folders belong to the library, and nothing else in the destination is touched. A release is
-written aside and then renamed into place. On a store that renames folders file by file, readers
-should wait until publishing has ended.
+A release is written aside and then renamed into place; the caller's other files stay where they
+are. On a store that renames folders file by file, readers should wait until publishing has ended.
 """
 
 from __future__ import annotations
@@ -31,6 +30,8 @@ ROWS_PER_SHARD = 100_000
 _MAX_TASKS = 99_999
 _FOLDER = "shard_group"
 _DESCRIPTION = "_RELEASE"
+# How the names of a release's own files and folders begin.
+_OWN = ("part-", f"{_FOLDER}=", "_SUCCESS", _DESCRIPTION)
 
 
 def release_path(destination: str) -> str:
@@ -154,6 +155,9 @@ def _release(
         if filesystem.exists(spark, replaced):
             filesystem.rename(spark, replaced, current)
         raise
+    for other, _ in filesystem.list_entries(spark, replaced):
+        if not other.startswith(_OWN) and not filesystem.exists(spark, f"{current}/{other}"):
+            filesystem.rename(spark, f"{replaced}/{other}", f"{current}/{other}")
 
 
 def _folder_name(values: Sequence[Column]) -> Column:

@@ -24,6 +24,7 @@ from sparklingo.queries import files
 from sparklingo.sources import filesystem
 from sparklingo.sources.formats import FILE_ORDER
 from sparklingo.sources.keyed import KeyedTable
+from sparklingo.sources.layouts import list_splits
 from sparklingo.sources.publish import save_table
 from sparklingo.sources.splits import SPLIT_FORMATS, SPLIT_KEY, read_saved_split, snapshot_folder
 from sparklingo.sources.tables import read_table, table_path
@@ -100,6 +101,13 @@ def test_a_snapshot_of_a_folder_holds_all_its_splits(spark, tmp_path):
     assert read("test", "main") == read("train", "other") == ["first"]
 
 
+def test_files_that_describe_a_dataset_are_no_splits(spark, tmp_path):
+    for name in ("train.jsonl", "test.json.gz", "dataset_info.json", "README.md"):
+        (tmp_path / name).touch()
+    found = list_splits(spark, str(tmp_path), "jsonl", with_configs=False)
+    assert list(found) == [(None, "test"), (None, "train")]
+
+
 def test_arrow_files_keep_nested_values_and_leave_out_caches(spark, tmp_path):
     # The turn is made up for the test.
     columns = {"n": [1, None, 3], "chat": [[{"role": "user"}, None], [], None]}
@@ -153,7 +161,6 @@ def test_a_release_is_replaced_whole_or_not_at_all(spark, tmp_path):
         return cells
 
     destination = str(tmp_path)
-    (tmp_path / "_notes.txt").write_text("not ours")
     publish_dataset(texts(spark, ["old", "older"]), destination, ["id"])
     with pytest.raises(PySparkException):
         publish_dataset(failing(spark.range(3)), destination, ["id"])
@@ -161,7 +168,15 @@ def test_a_release_is_replaced_whole_or_not_at_all(spark, tmp_path):
     publish_dataset(texts(spark, ["new"]), destination, ["id"])
     assert seen_by_any_reader() == ("new",)
     assert values(read_published(spark, destination), "text") == ["new"]
-    assert (tmp_path / "_notes.txt").exists()
+
+
+def test_the_callers_files_outlast_a_release(spark, tmp_path):
+    publish_dataset(texts(spark, ["old"]), str(tmp_path), ["id"])
+    notes = [tmp_path / "notes.txt", tmp_path / "data" / "notes.txt"]
+    for path in notes:
+        path.write_text("not ours")
+    publish_dataset(texts(spark, ["new"]), str(tmp_path), ["id"])
+    assert [path.read_text() for path in notes] == ["not ours"] * 2
 
 
 def test_a_folder_of_the_callers_is_never_replaced(spark, tmp_path):
