@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparklingo.llm.frames import Batches, as_batches, map_batches
-from sparklingo.llm.words import chain, offsets, run_starts, slabs
+from sparklingo.llm.words import chain, offsets, pack, run_starts, slabs, unpack
 from sparklingo.session import materialize
 
 # Occurrences per segment. With at most this many distinct keys, 1 in 2,000 shares a fingerprint.
@@ -104,7 +104,7 @@ class LogFrequencyFilter:
                 found = layout.addresses(keys_of(slab["text"]))
                 addresses, counts = np.unique(found, return_counts=True)
                 rows = (
-                    (segment, fingerprints, zlib.compress(counts[part].astype(np.uint32), 1))
+                    (segment, fingerprints, zlib.compress(pack(counts[part]), 1))
                     for segment, fingerprints, part in by_segment(addresses)
                 )
                 yield from as_batches(rows, _COUNTS, batch_rows=16)
@@ -145,13 +145,7 @@ def by_segment(addresses: np.ndarray) -> Iterator[tuple[int, bytes, slice]]:
     """Cut sorted addresses into each segment's number, packed fingerprints and stretch."""
     cuts = [*np.flatnonzero(run_starts(addresses >> 32)).tolist(), len(addresses)]
     for start, stop in pairwise(cuts):
-        fingerprints = addresses[start:stop].astype(np.uint32).tobytes()
-        yield int(addresses[start] >> 32), fingerprints, slice(start, stop)
-
-
-def unpack(fingerprints: bytes) -> np.ndarray:
-    """Packed fingerprints as the lower halves of addresses."""
-    return np.frombuffer(fingerprints, np.uint32).astype(np.uint64)
+        yield int(addresses[start] >> 32), pack(addresses[start:stop]), slice(start, stop)
 
 
 def _add_up(batches: Batches) -> tuple[np.ndarray, np.ndarray]:

@@ -29,6 +29,7 @@ from sparklingo.llm.words import (
     run_starts,
     slabs,
     split_words,
+    unpack,
 )
 from sparklingo.operators.joins import skew_join
 from sparklingo.session import materialize
@@ -183,7 +184,7 @@ class BloomLanguageModel:
             segment, asked = key[0].as_py(), questions["content"].to_pylist()
             bits = np.frombuffer(b"".join(stored["bits"].to_pylist()), np.uint8)
             held = bloom.Segments(layout, bits, offsets([len(bits)]), segment)
-            levels = held.levels(segment << 32 | bloom.unpack(b"".join(asked)))
+            levels = held.levels(segment << 32 | np.concatenate([unpack(b""), *map(unpack, asked)]))
             parts = np.split(levels, offsets([len(part) // 4 for part in asked]))[1:-1]
             columns = [questions["slab"], questions["segment"], [part.tobytes() for part in parts]]
             return pa.table(columns, schema=_MESSAGE)

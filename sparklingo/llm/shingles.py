@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparklingo.llm.frames import Batches, map_batches
-from sparklingo.llm.words import chain, offsets, ranges, run_starts, slabs, split_words
+from sparklingo.llm.words import (
+    chain,
+    offsets,
+    pack,
+    ranges,
+    run_starts,
+    slabs,
+    split_words,
+    unpack,
+)
 
 # Shingles are counted in this many cells, one byte of which is broadcast, whatever the corpus.
 N_CELLS = 1 << 22
@@ -49,7 +58,7 @@ class Shingler:
         stripes = partial.groupBy("stripe").applyInArrow(_add_up, from_arrow_schema(_STRIPE))
         cells = np.zeros((_N_STRIPES, N_CELLS // _N_STRIPES), np.float32)
         for stripe, counts in stripes.collect():
-            cells[stripe] = _unpacked(counts)
+            cells[stripe] = unpack(zlib.decompress(counts))
         excess = np.maximum(cells.ravel() - np.median(cells), 0)
         commonness = np.minimum(8 * np.log2(1 + excess), 255).astype(np.uint8)
         return cls(n_words, documents.sparkSession.sparkContext.broadcast(commonness))
@@ -81,19 +90,12 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 
 
 def _add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(N_CELLS // _N_STRIPES, np.int64)
+    total = np.zeros(N_CELLS // _N_STRIPES, np.uint64)
     for batch in batches:
         for counts in batch["counts"].to_pylist():
-            total += _unpacked(counts)
-    yield _stripe_batch(key[0].as_py(), np.minimum(total, 2**32 - 1).astype(np.uint32))
+            total += unpack(zlib.decompress(counts))
+    yield _stripe_batch(key[0].as_py(), np.minimum(total, 2**32 - 1))
 
 
 def _stripe_batch(stripe: int, counts: np.ndarray) -> pa.RecordBatch:
-    """Byte by byte, most of the counts are zeros, which compress well and fast."""
-    planes = counts.view(np.uint8).reshape(-1, 4).T
-    return pa.record_batch([[stripe], [zlib.compress(planes.tobytes(), 1)]], schema=_STRIPE)
-
-
-def _unpacked(counts: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(counts), np.uint8).reshape(4, -1)
-    return planes.T.ravel().view(np.uint32)
+    return pa.record_batch([[stripe], [zlib.compress(pack(counts), 1)]], schema=_STRIPE)

@@ -103,3 +103,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     first = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=first[1:])
     return first
+
+
+def pack(values: np.ndarray) -> bytes:
+    """The low 32 bits of each value, byte plane by byte plane, so that the high ones compress."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The values that `pack` was given."""
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.ravel().view("<u4").astype(np.uint64)
