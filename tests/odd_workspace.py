@@ -235,7 +235,7 @@ class _Maker(Random):
         return self.twice_over([(index, *call, self.time()) for index, call in enumerate(calls)])
 
     def row_edits(self, rows: list[tuple]) -> list[tuple]:
-        """Swapped, new and borrowed cells, moves, removals, and rows that come before the others."""
+        """Swapped, new and borrowed cells, moves, removals, and new first rows."""
         edits = [(-777_000 - at, *self.choice(rows)[1:], at == 0) for at in range(6)]
         for row in self.sample(rows, 40):
             place = self.pick(row[1:4], row[1:4], self.choice(rows)[1:4])

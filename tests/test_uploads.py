@@ -211,7 +211,7 @@ def test_a_split_is_read_alone_from_the_copy_with_its_own_types(spark, tmp_path)
     table = frame(spark, SCHEMAS["dataset_files"], rows)
     UploadSnapshot.take(table, str(tmp_path))
     train = UploadSnapshot.take(table.limit(0), str(tmp_path)).read_split("d")
-    assert train.dtypes == [("z", "string"), ("n", "double"), ("ok", "boolean"), ("tags", "variant")]
+    assert train.schema.simpleString() == "struct<z:string,n:double,ok:boolean,tags:variant>"
     found = train.selectExpr("z", "n", "ok", "to_json(tags)").collect()
     assert found == [("007", 1.0, True, None), (None, 2.5, None, '["x"]')]
     set_aside = read_published(spark, f"{tmp_path}/quarantine").select("file_name", "raw")
