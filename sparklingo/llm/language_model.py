@@ -32,7 +32,7 @@ from sparklingo.llm.words import (
     unpack,
 )
 from sparklingo.operators.joins import skew_join
-from sparklingo.session import materialize
+from sparklingo.session import materialize, scratch_tables
 
 # The most that is sent to every worker: words with their counts, at 16 bytes, and filter bytes.
 MAX_BROADCAST_WORDS = 1 << 20
@@ -160,16 +160,20 @@ class BloomLanguageModel:
         A filter of up to `max_bytes` is broadcast. A larger one stays where it is, and the probes
         travel to its segments; the scores are the same.
         """
-        if self.counts.n_bytes > max_bytes:
-            return self._score_by_shuffle(_keyed(documents))
-        segments = documents.sparkSession.sparkContext.broadcast(self.counts.load())
+        fits = self.counts.n_bytes <= max_bytes
+        with scratch_tables(documents.sparkSession):
+            scores = (self._score_in_place if fits else self._score_by_shuffle)(_keyed(documents))
+            return materialize(scores, "scores", keep=True)
+
+    def _score_in_place(self, rows: DataFrame) -> DataFrame:
+        segments = rows.sparkSession.sparkContext.broadcast(self.counts.load())
         smoothing, layout = self.smoothing, self.counts.layout
 
         def score(batches: Batches) -> Batches:
             for slab in slabs(batches, SLAB_BYTES // 4):
                 yield smoothing.score(slab, layout, segments.value.levels)
 
-        return map_batches(_keyed(documents), score, _SCORED)
+        return map_batches(rows, score, _SCORED)
 
     def _score_by_shuffle(self, rows: DataFrame) -> DataFrame:
         """Each slab of documents asks the segments for its distinct n-grams, then is scored."""
