@@ -14,12 +14,16 @@ lives in a *home*, named after the most widely shared shingle of its prefix, and
 cut into *blocks*. Step 2 finds the homes in which a group may have a partner. Each pair of blocks
 that must meet is then a *tile* of bounded size, which finishes the filter and verifies by matrix
 products. Any two members meet in one tile at most, so links are counted exactly.
+
+The tiles of a crowded home would still be quadratically many. So its members are first held
+against its centre, and those whose links with each other follow from that move to a home of their
+own, a *core*, whose blocks meet all their partners but not each other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from itertools import groupby
 from operator import itemgetter
@@ -27,10 +31,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import div
+from sparklingo.llm.cliques import core_links, find_cliques, find_stars
 from sparklingo.llm.components import connected_components
 from sparklingo.llm.frames import Batches, attach, map_batches, map_to_rows
 from sparklingo.llm.shingles import Shingler
@@ -41,10 +46,13 @@ from sparklingo.session import materialize, scratch_tables
 # A block holds about this many members, or fewer if they have this many shingles together.
 BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 1 << 19
+# From this many blocks on, looking for a core moves fewer texts than a home's own tiles would.
+_CROWDED_BLOCKS = 3
 _MATRIX_CELLS = 1 << 22
 # A prefix is longer than it must be by one shingle, and by one more for every so many in its set.
 _EXTRA_EVERY = 32
 
+_MEMBER = ["set_key", "size", "member", "text_key", "copies"]
 _SIGNATURE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -65,6 +73,7 @@ def jaccard_join(
     shingle_words: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = True,
     block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
@@ -72,7 +81,8 @@ def jaccard_join(
     Texts are lower-cased from A to Z and split at ASCII white space. A text with fewer than
     `shingle_words` words is one shingle. Two documents link if the Jaccard similarity of their
     sets is `threshold` or more, compared in integers. `component_id` is the smallest id that
-    links lead to, and `n_links` counts the documents linked directly, copies included.
+    links lead to, and `n_links` counts the documents linked directly, copies included. Without
+    `count_links` that column is left out, and large clusters need far fewer comparisons.
 
     A null or wordless text has no shingle and links with nothing; nor does a row without an id,
     whose component is null. Rows that share an id are in one component. Shingles are told apart
@@ -89,11 +99,15 @@ def jaccard_join(
         signatures = materialize(_signatures(texts, shingler, least), "signatures")
         linkable = signatures.where("size > 0 AND doc_id IS NOT NULL")
         members = materialize(_members(linkable), "members")
-        visits = _visits(members, _partner_homes(_shared_postings(linkable), least), block_members)
-        linked = materialize(_verify(visits, texts, shingler, least), "links")
+        partners = _partner_homes(_shared_postings(linkable), least)
+        routes = materialize(skew_join(members, partners, ["group"]), "routes")
+        cores = find_cliques if count_links else find_stars
+        linked = materialize(_links(routes, texts, shingler, least, block_members, cores), "links")
         copies = skew_join(linkable, members.where("copies > 1"), ["set_key", "size"])
         roots = connected_components(linked["member", "root"].union(copies["doc_id", "member"]))
-        return materialize(_per_document(signatures, members, linked, roots), "classes", keep=True)
+        classes = _per_document(signatures, members, linked, roots)
+        classes = classes if count_links else classes.drop("n_links")
+        return materialize(classes, "classes", keep=True)
 
 
 def drop_near_duplicates(
@@ -104,8 +118,8 @@ def drop_near_duplicates(
     Of rows that share that id, one with the smallest text hash stays. Rows without an id all
     stay, and so do documents without words, since they are near nothing.
     """
-    classes = jaccard_join(documents, shingle_words, threshold).where("doc_id IS NOT NULL")
-    ids = classes.groupBy("doc_id", "component_id").count()
+    classes = jaccard_join(documents, shingle_words, threshold, count_links=False)
+    ids = classes.where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
     later = F.col("doc_id") != F.col("component_id")
     surplus = materialize(ids.where(later | (F.col("count") > 1)), "surplus")
     n_surplus, n_repeated = surplus.agg(F.count("*"), F.count_if(~later)).first()
@@ -197,20 +211,61 @@ def _partner_homes(postings: DataFrame, least: Fraction) -> DataFrame:
     return pairs.select("group", "home", "other").distinct()
 
 
-def _visits(members: DataFrame, partners: DataFrame, block_members: int) -> DataFrame:
-    """Expand groups into members, and give each one row per `tile` that it takes part in."""
-    routes = materialize(skew_join(members, partners, ["group"]), "routes")
+def _links(
+    routes: DataFrame,
+    texts: DataFrame,
+    shingler: Shingler,
+    least: Fraction,
+    block_members: int,
+    find_cores: Callable[[DataFrame, Shingler, Fraction], DataFrame],
+) -> DataFrame:
+    """The links of members, whose `routes` lead from their `home` to each `other` one."""
+    crowds = materialize(_crowds(routes, block_members), "crowds")
+    if crowds.isEmpty():
+        return _verify(_visits(routes, block_members), texts, shingler, least)
+    crowds = materialize(_with_texts(crowds, texts), "crowd-texts")
+    cores = materialize(find_cores(crowds, shingler, least), "cores")
+    visits = _visits(materialize(_rerouted(routes, cores), "routes"), block_members)
+    return _verify(visits, texts, shingler, least).unionByName(core_links(cores))
+
+
+def _block() -> Column:
+    return F.pmod(F.xxhash64("set_key"), "n_blocks")
+
+
+def _block_counts(members: DataFrame, place: str, block_members: int) -> DataFrame:
+    """The `n_blocks` that the distinct members of each `place` fill."""
     load = F.greatest("size", F.lit(math.ceil(BLOCK_SHINGLES / block_members)))
-    homes = (
-        routes.select("home", "set_key", "size")
-        .distinct()
-        .groupBy("home")
-        .agg(F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("n_blocks"))
-    )
+    places = members.select(place, "set_key", "size").distinct().groupBy(place)
+    return places.agg(F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("n_blocks"))
+
+
+def _crowds(routes: DataFrame, block_members: int) -> DataFrame:
+    """The members that visit a crowded home. The fullest one that they visit is their `crowd`."""
+    homes = _block_counts(routes, "home", block_members).withColumnRenamed("home", "other")
+    visitors = skew_join(routes, homes.where(F.col("n_blocks") >= _CROWDED_BLOCKS), ["other"])
+    fullest = F.max(F.struct("n_blocks", "other"))["other"]
+    crowds = visitors.groupBy(*_MEMBER).agg(fullest.alias("crowd"))
+    counted = skew_join(crowds, _block_counts(crowds, "crowd", block_members), ["crowd"])
+    return counted.withColumn("block", _block())
+
+
+def _rerouted(routes: DataFrame, cores: DataFrame) -> DataFrame:
+    """Make each core a home. Whoever visited a home now visits wherever its members went."""
+    moved = skew_join(routes, cores.select("set_key", "core"), ["set_key"], "left")
+    new_home = F.coalesce("core", "home")
+    moves = moved.select(F.col("home").alias("other"), new_home.alias("target")).distinct()
+    onward = skew_join(moved, moves, ["other"]).where("target IS DISTINCT FROM core")
+    ends = new_home.alias("home"), F.col("target").alias("other")
+    return onward.select(*_MEMBER, *ends).distinct()
+
+
+def _visits(routes: DataFrame, block_members: int) -> DataFrame:
+    """Give each member one row per `tile` that it takes part in."""
+    homes = _block_counts(routes, "home", block_members)
     routes = skew_join(routes, homes, ["home"])
     routes = skew_join(routes, homes.toDF("other", "n_other_blocks"), ["other"])
-    block = F.pmod(F.xxhash64("set_key"), "n_blocks")
-    own, other = F.array("home", block), F.array("other", "other_block")
+    own, other = F.array("home", _block()), F.array("other", "other_block")
     other_blocks = F.sequence(F.lit(0), F.col("n_other_blocks") - 1)
     visits = routes.withColumn("other_block", F.explode(other_blocks)).select(
         F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
@@ -236,11 +291,15 @@ def _verify(visits: DataFrame, texts: DataFrame, shingler: Shingler, least: Frac
             _, members, sets = zip(*found)
             yield from _link_tile(members, sets, least, one_block=tile[:2] == tile[2:])
 
+    tiles = _with_texts(visits, texts).repartition("tile")
+    return map_to_rows(tiles.sortWithinPartitions("tile", "member"), linked, _LINKED)
+
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     key = ["member", "text_key"]
-    wanted = broadcast_if_few(visits.select(*key), visits.count())
+    wanted = broadcast_if_few(members.select(*key), members.count())
     needed = skew_join(texts.withColumnRenamed("doc_id", "member"), wanted, key, "left_semi")
-    tiles = skew_join(visits, needed.distinct(), key).repartition("tile")
-    return map_to_rows(tiles.sortWithinPartitions("tile", "member"), linked, _LINKED)
+    return skew_join(members, needed.distinct(), key)
 
 
 def _link_tile(

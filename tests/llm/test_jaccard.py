@@ -5,12 +5,13 @@ from random import Random
 
 import pytest
 
-from sparklingo.llm import queries
+from sparklingo.llm import jaccard, queries
 from sparklingo.llm.components import connected_components
 from sparklingo.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.frames import frame, records
 from tests.llm.corpus import (
     DOCUMENTS,
+    ODD_TEXTS,
     documents,
     has_clashing_columns,
     lower,
@@ -73,6 +74,38 @@ def test_no_link_is_lost_or_counted_twice(spark, n, percent, block_members):
     assert sorted(found.collect()) == all_pairs(dict(enumerate(texts)), n, percent)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_with_a_core_and_a_fringe_have_the_classes_of_all_pairs(spark, count_links):
+    random = Random(7)
+    first = prose(random, 200)
+    originals = [first, edited(random, first, 6), prose(random, 90)]
+    texts = [edited(random, text, random.randint(0, 9)) for text in originals for _ in range(90)]
+    texts = [*texts, *random.sample(texts, 20), *ODD_TEXTS]
+    found = jaccard_join(documents(spark, texts), count_links=count_links, block_members=8)
+    expected = all_pairs(dict(enumerate(texts)), 5, 80)
+    assert sorted(found.collect()) == [row if count_links else row[:3] for row in expected]
+
+
+@pytest.mark.parametrize(("count_links", "n_edits"), [(True, 2), (False, 4)])
+def test_near_copies_of_one_text_are_not_compared_in_pairs(
+    spark, monkeypatch, count_links, n_edits
+):
+    def copy(number: int) -> str:
+        places = Random(number).sample(range(200), n_edits if number else 0)
+        return " ".join(f"x{number}" if at in places else f"w{at}" for at in range(200))
+
+    def counted(visits, *arguments):
+        n_visits.append(visits.count())
+        return verify(visits, *arguments)
+
+    texts, n_visits, verify = list(map(copy, range(200))), [], jaccard._verify
+    monkeypatch.setattr(jaccard, "_verify", counted)
+    found = jaccard_join(documents(spark, texts), count_links=count_links, block_members=16)
+    expected = all_pairs(dict(enumerate(texts)), 5, 80)
+    assert sorted(found.collect()) == [row if count_links else row[:3] for row in expected]
+    assert sum(n_visits) < len(texts)
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     def text(n_shingles: int, word: str = "w") -> str:
         return " ".join(f"{word}{at}" for at in range(n_shingles + 4))
