@@ -52,6 +52,7 @@ class Totals(NamedTuple):
     pending_rows: int = 0
     pending_start: int | None = None
     pending_stop: int | None = None
+    retried_chunks: int = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,6 +66,10 @@ class Ledger:
         """The chunks that the run is to translate."""
         return self.chunks.where(F.col("status") == PENDING)
 
+    def retried(self) -> DataFrame:
+        """The pending chunks of which an earlier run has left rows."""
+        return self.pending().where(F.size("discarded") > 0)
+
     def skipped(self) -> DataFrame:
         """The chunks that the run reaches and finds saved."""
         return self.chunks.where(F.col("reached") & (F.col("status") == SKIPPED))
@@ -108,6 +113,7 @@ def summed_up(chunks: DataFrame, write: Callable[[DataFrame], object]) -> Totals
         F.zeroifnull(F.sum(F.when(pending, n_rows))).alias("pending_rows"),
         F.min(F.when(pending, start)).alias("pending_start"),
         F.max(F.when(pending, start + n_rows)).alias("pending_stop"),
+        F.count_if(pending & (F.size("discarded") > 0)).alias("retried_chunks"),
     )
     write(observed)
     return Totals(**sums.get)

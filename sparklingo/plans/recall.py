@@ -42,10 +42,16 @@ def saved_answers(
 def with_known(
     rows: DataFrame, answers: DataFrame, within: Sequence[str], keys: Sequence[Column]
 ) -> DataFrame:
-    """Add `_known`: for each of a row's `keys`, its entry in `saved_answers`, or null."""
-    rows = rows.withColumn(KNOWN, F.array())
-    for key in keys:
+    """Add `_known`: for each of a row's `keys`, its entry in `saved_answers`, or null.
+
+    Where `answers` have none, an entry that the row has already stays.
+    """
+    if KNOWN not in rows.columns:
+        rows = rows.withColumn(KNOWN, F.lit(None).cast("array<string>"))
+    for index, key in enumerate(keys):
         keyed = rows.withColumn(_KEY, key)
         joined = skew_join(keyed, answers, [*within, _KEY], "left", nulls_match=True)
-        rows = joined.withColumn(KNOWN, F.concat(KNOWN, F.array(_ANSWER))).drop(_KEY, _ANSWER)
+        entries = [F.get(KNOWN, at) for at in range(len(keys))]
+        entries[index] = F.coalesce(_ANSWER, entries[index])
+        rows = joined.withColumn(KNOWN, F.array(*entries)).drop(_KEY, _ANSWER)
     return rows

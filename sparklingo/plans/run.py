@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import column
-from sparklingo.operators.joins import skew_join
+from sparklingo.operators.joins import broadcast_if_few, skew_join
 from sparklingo.operators.translate import PROMPTS, translate_prompted
 from sparklingo.plans import ledger, recall
 from sparklingo.plans.checkpoint import (
     CELL_KEYS,
+    CHUNK_START,
     DIGEST,
     ERRORS,
     ERRORS_TYPE,
@@ -27,8 +28,8 @@ from sparklingo.plans.checkpoint import (
 from sparklingo.plans.events import ChunkEvents
 from sparklingo.plans.ledger import SPOILED, Ledger, Visit
 from sparklingo.plans.result import RunResult
-from sparklingo.plans.waves import ChunkedSource, StagedSource, pending_waves
-from sparklingo.session import deal_out
+from sparklingo.plans.waves import ChunkedSource, RowsBetween, StagedSource, pending_waves
+from sparklingo.session import deal_out, scratch_folder
 from sparklingo.sources import filesystem
 
 if TYPE_CHECKING:
@@ -93,12 +94,10 @@ class Run:
     def save_waves(self, max_waves: int | None) -> None:
         """Translate and save what is pending. A chunk is logged from its rows as read back."""
         checkpoint, saved = self._checkpoint, []
-        for rows in islice(self._waves(), max_waves):
-            wave = checkpoint.write_chunks(self._translate(rows), self._number)
-            outcomes = ledger.judged(checkpoint.attempts(wave), SPOILED[self._job.on_error])
-            saved.append(ledger.summed_up(outcomes, self._events.append))
-            checkpoint.compact()
-            logger.info("Run %d of %s saved wave %d.", self._number, self._job.name, len(saved))
+        with scratch_folder(checkpoint.spark, "answers") as scratch:
+            for rows in islice(self._waves(scratch), max_waves):
+                saved.append(self._save(rows))
+                logger.info("Run %d of %s saved wave %d.", self._number, self._job.name, len(saved))
         if saved:
             outcomes = self._events.outcomes()
             self._ledger = ledger.after_run(self._ledger, outcomes, saved, checkpoint.chunk_key)
@@ -113,17 +112,44 @@ class Run:
             filesystem.remove_own(rows.sparkSession, self._staged.copy.path)
         return result
 
-    def _waves(self) -> Iterator[DataFrame]:
-        n_rows, state = self._source.n_rows, self._ledger
+    def _save(self, rows: DataFrame) -> ledger.Totals:
+        wave = self._checkpoint.write_chunks(self._translate(rows), self._number)
+        outcomes = ledger.judged(self._checkpoint.attempts(wave), SPOILED[self._job.on_error])
+        totals = ledger.summed_up(outcomes, self._events.append)
+        self._checkpoint.compact()
+        return totals
+
+    def _waves(self, scratch: str) -> Iterator[DataFrame]:
+        n_rows, state, width = self._source.n_rows, self._ledger, self._wave_rows
         n_pending = n_rows if state is None else state.totals.pending_rows
-        if self._staged or n_pending > self._wave_rows:
-            waves = pending_waves(self._stage(), n_rows, state, self._wave_rows)
+        if self._staged or n_pending > width:
+            waves = pending_waves(self._staged_rows(scratch), n_rows, state, width)
             return (deal_out(rows, POSITION, DIGEST) for rows in waves if rows.inputFiles())
-        waves = map(self._with_known, pending_waves(self._source, n_rows, state, self._wave_rows))
+        waves = map(self._with_known, pending_waves(self._source.rows, n_rows, state, width))
         if not self._resumed and n_pending >= _NEARLY_ALL * n_rows:
             return waves
         return (deal_out(rows, POSITION, DIGEST) for rows in waves)
 
+    def _staged_rows(self, scratch: str) -> RowsBetween:
+        """An earlier run's copy lacks the good cells of the chunks that have failed since.
+
+        Only those are laid out anew, in stretches too, so that each wave reads just its own.
+        """
+        staged, job = self._stage(), self._job
+        if not (self._found_staged and self._ledger and self._ledger.totals.retried_chunks):
+            return staged.rows
+        chunk = [*job.within, CHUNK_START]
+        retried = self._ledger.retried().select(CHUNK_START)
+        retried = broadcast_if_few(retried, self._ledger.totals.retried_chunks)
+        saved = skew_join(self._checkpoint.read_chunks(), retried, [CHUNK_START], "left_semi")
+        found = recall.saved_answers(saved, chunk, job.columns, job.outputs)
+        answers = StagedSource.write(
+            scratch, found.repartitionByRange(CHUNK_START), self._source, self._wave_rows
+        )
+        return lambda start, stop: recall.with_known(
+            staged.rows(start, stop), answers.rows(start, stop), chunk, self._cell_keys()
+        )
+
     def _stage(self) -> StagedSource:
         if not self._staged:
             folder, rows = f"{self._checkpoint.root}/staged", self._with_known(self._source.rows())

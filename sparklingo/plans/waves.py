@@ -6,7 +6,7 @@ A wave is the unit of one write, so it bounds the model time that a crash can co
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -29,6 +29,9 @@ from sparklingo.sources.versions import Version, VersionedFolder
 WAVE_SECONDS = 20 * 60
 STRETCH = "_stretch"
 
+# Gives the source rows between two chunk starts.
+RowsBetween = Callable[[int, int], DataFrame]
+
 
 def cells_per_wave(spark: SparkSession, model: Model) -> int:
     """The cells that all tasks together get through in about `WAVE_SECONDS`."""
@@ -118,7 +121,7 @@ class StagedSource:
 
 
 def pending_waves(
-    source: ChunkedSource | StagedSource, n_rows: int, ledger: Ledger | None, wave_rows: int
+    rows_between: RowsBetween, n_rows: int, ledger: Ledger | None, wave_rows: int
 ) -> Iterator[DataFrame]:
     """The chunks pending in `ledger`, or all `n_rows`, in order and about `wave_rows` at a time."""
     start, stop, n_pending = 0, n_rows, n_rows
@@ -130,14 +133,14 @@ def pending_waves(
     if n_pending == stop - start:
         # One stretch is what a stopped run leaves, and it needs no join.
         for first in range(start, stop, wave_rows):
-            yield source.rows(first, min(first + wave_rows, stop))
+            yield rows_between(first, min(first + wave_rows, stop))
         return
     chunks = ledger.pending().select(CHUNK_START, "n_rows")
     whole = [(start, stop, ledger.totals.pending_chunks)]
     for first, end, n_chunks in _spans(chunks, wave_rows) if n_pending > wave_rows else whole:
         wanted = slice_rows(chunks, first, end, by=CHUNK_START).select(CHUNK_START)
         wanted = broadcast_if_few(wanted, n_chunks)
-        yield skew_join(source.rows(first, end), wanted, [CHUNK_START], "left_semi")
+        yield skew_join(rows_between(first, end), wanted, [CHUNK_START], "left_semi")
 
 
 def _spans(chunks: DataFrame, wave_rows: int) -> list[tuple[int, int, int]]:

@@ -324,6 +324,29 @@ def test_a_restart_neither_numbers_nor_stages_an_unchanged_source(source, job, m
     assert statuses(job.run(source)) == ["skipped"] * 3
 
 
+def test_a_restart_from_a_staged_copy_pays_only_for_failed_and_unreached_cells(source, job, model):
+    short_of_memory(job).run(source, wave_rows=20, max_waves=2)
+    sent(model)
+    assert job.run(source, wave_rows=15).table().collect() == TRANSLATED
+    assert sent(model) == [25, *range(40, 45)]
+
+
+def test_a_restart_keeps_the_answers_that_were_staged_after_an_edit(source, job, model):
+    job.run(source.where("id BETWEEN 1 AND 9 OR id >= 40"))
+    short_of_memory(job).run(source, wave_rows=20, max_waves=2)
+    sent(model)
+    assert job.run(source, wave_rows=20).table().collect() == TRANSLATED
+    assert sent(model) == [25]
+
+
+def test_a_restart_after_a_dead_model_finds_no_answer_to_reuse(source, job, model):
+    dead = replace(model, inner=StandInModel(max_cell_chars=0))
+    with_translator(job, model=dead).run(source, wave_rows=20)
+    sent(model)
+    assert job.run(source).table().collect() == TRANSLATED
+    assert sent(model) == list(range(45))
+
+
 def test_many_waves_leave_few_files_and_one_marker_to_read(source, job, monkeypatch):
     monkeypatch.setattr(versions, "FOLD_AFTER", 3)
     job = replace(job, chunk_size=5)
