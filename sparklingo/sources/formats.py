@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from sparklingo.functions.names import column
 from sparklingo.sources.column_types import common_type, kind_of_text
@@ -77,12 +77,12 @@ def infer_schema(spark: SparkSession, paths: Sequence[str], file_format: str) ->
         typed = (column(name).cast(kind) for name, kind in zip(found.columns, kinds.first()))
         return found.select(*typed).schema
     if file_format == "jsonl":
-        # Spark sorts the columns of JSON by name.
+        # Spark sorts the fields of JSON objects by name, at every depth.
         lines = with_file_order(spark.read.text(paths), "text")
-        keys = F.json_object_keys(F.ltrim("value", F.lit("\ufeff")))
-        names = lines.select(*FILE_ORDER, F.posexplode(keys).alias("at", "name"))
-        first = dict(names.groupBy("name").agg(F.min(F.struct(*FILE_ORDER, "at"))).collect())
-        return StructType(sorted(found.schema, key=lambda field: first.get(field.name, ())))
+        keys = _key_paths(F.ltrim("value", F.lit("\ufeff")), found.schema)
+        places = lines.select(*FILE_ORDER, F.posexplode(keys).alias("at", "path"))
+        first = places.groupBy("path").agg(F.min(F.struct(*FILE_ORDER, "at"))).collect()
+        return _reordered(found.schema, {tuple(path): place for path, place in first})
     return found.schema
 
 
@@ -93,3 +93,32 @@ def with_file_order(rows: DataFrame, file_format: str = "parquet") -> DataFrame:
     record = file["row_index"] if file_format == "parquet" else F.monotonically_increasing_id()
     order = (file["file_path"], file["file_block_start"], record)
     return rows.withColumns(dict(zip(FILE_ORDER, order)))
+
+
+def _key_paths(text: Column, kind: DataType, above: tuple[str, ...] = ()) -> Column:
+    """The names that lead to each key of a JSON text; the keys of one object keep their order."""
+    if isinstance(kind, ArrayType):
+        items = F.from_json(text, "array<string>")
+        paths = F.flatten(F.transform(items, lambda one: _key_paths(one, kind.elementType, above)))
+    else:
+        own = F.transform(F.json_object_keys(text), lambda key: F.array(*map(F.lit, above), key))
+        members = F.from_json(text, "map<string,string>")
+        deeper = (
+            _key_paths(members[field.name], field.dataType, (*above, field.name))
+            for field in kind
+            if "struct<" in field.dataType.simpleString()
+        )
+        paths = F.concat(own, *deeper)
+    return F.coalesce(paths, F.array())
+
+
+def _reordered(kind: DataType, places: Mapping[tuple, tuple], above: tuple = ()) -> DataType:
+    """A type with the fields of all its structs sorted by the `places` of their paths."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_reordered(kind.elementType, places, above))
+    if not isinstance(kind, StructType):
+        return kind
+    ordered = StructType()
+    for field in sorted(kind, key=lambda field: places.get((*above, field.name), ())):
+        ordered.add(field.name, _reordered(field.dataType, places, (*above, field.name)))
+    return ordered

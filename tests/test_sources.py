@@ -88,6 +88,15 @@ def test_columns_keep_their_order_and_get_their_types(spark, tmp_path, file_form
     assert rows.collect() == [("x", 1, "007", None, 2), (None, None, "8", True, 0.5)]
 
 
+def test_the_fields_of_nested_json_objects_keep_their_order_too(spark, tmp_path):
+    # The chat turn is made up for the test.
+    turn = {"role": "user", "content": "hello"}
+    lines = [{"turns": None}, {"turns": [None, turn], "a.b": {"z": [[{"y": 1, "x": 2}]], "m": 3}}]
+    (tmp_path / "train.jsonl").write_text("\n".join(map(json.dumps, lines)))
+    rows = read_split(spark, str(tmp_path), file_format="jsonl").drop(*FILE_ORDER)
+    assert rows.toJSON().collect() == ["{}", json.dumps(lines[1], separators=(",", ":"))]
+
+
 def test_a_snapshot_of_a_folder_holds_all_its_splits(spark, tmp_path):
     def read(split, config):
         found = snapshot_folder(spark, f"{tmp_path}/copy", f"{tmp_path}/source", split, config)
