@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklingo.functions.names import div
-from sparklingo.llm.frames import Batches, attach, map_batches
+from sparklingo.llm.frames import Batches, map_batches
 from sparklingo.llm.suffix_array import SuffixArray
 from sparklingo.llm.words import Words, offsets, ranges, slabs, split_words
-from sparklingo.operators.joins import broadcast_if_few, skew_join
+from sparklingo.operators.joins import skew_join
 from sparklingo.operators.numbering import number_rows
-from sparklingo.session import materialize
+from sparklingo.session import materialize, prepare_workers
 
 # A benchmark is broadcast in blocks of this much text and one item more, with a pass for each.
 BLOCK_BYTES = 16 * 1024 * 1024
@@ -86,12 +86,21 @@ def find_contamination(
     )
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """`documents` with all their columns, less the rows that `find_contamination` marks."""
-    found = find_contamination(documents, benchmark, window).where("contaminated")
-    marked = materialize(found.select(*_ROW_KEY), "contaminated")
-    on = {"doc_id": F.col("doc_id"), "text_key": F.xxhash64("text")}
-    return attach(documents, broadcast_if_few(marked, marked.count()), on, "left_anti")
+def decontaminate(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, *, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """`documents` with all their columns, less the rows that `find_contamination` would mark.
+
+    A row is dropped by the task that found its match, so no list of ids is joined back.
+    """
+    if window < 1:
+        raise ValueError("A window needs a word.")
+    blocks = _blocks(benchmark, block_bytes)
+    clean = _without_matches(documents, next(blocks), window)
+    for block in blocks:
+        # Written between passes, so that no task holds more than one block.
+        clean = _without_matches(materialize(clean, "partly-clean"), block, window)
+    return clean
 
 
 @dataclass(frozen=True)
@@ -131,6 +140,18 @@ def _search(texts: DataFrame, items: _Items, window: int) -> DataFrame:
     return map_batches(texts, search, _SEARCHED)
 
 
+def _without_matches(documents: DataFrame, items: _Items, window: int) -> DataFrame:
+    prepare_workers(documents.sparkSession)
+    block = documents.sparkSession.sparkContext.broadcast(items)
+
+    @F.arrow_udf("int")
+    def n_matches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for shard in slabs(pa.record_batch({"text": texts}) for texts in columns):
+            yield _matches(_words(shard["text"]), block.value, window).value_lengths()
+
+    return documents.where(n_matches("text") == 0)
+
+
 def _matches(words: Words, items: _Items, window: int) -> pa.ListArray:
     """The matches of each document of one shard."""
     # Each document ends with a symbol of its own, and each item with -1, so no match spans two.

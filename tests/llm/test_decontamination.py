@@ -71,6 +71,16 @@ def test_repetitive_texts_and_short_items(spark, block_bytes):
     found = find_contamination(documents(spark, texts), benchmark, 5, block_bytes=block_bytes)
     rows = found.orderBy("doc_id").select("n_words", "n_hit", "items").collect()
     assert rows == scanned(texts, items, 5)
+    clean = decontaminate(documents(spark, texts), benchmark, 5, block_bytes=block_bytes)
+    assert sorted(by_id(records(clean))) == [at for at, row in enumerate(rows) if not row.n_hit]
+
+
+def test_documents_are_dropped_where_they_are_read(spark, corpus_dir):
+    table = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    clean = decontaminate(table, queries.read_benchmark(spark, corpus_dir))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
+    assert 0 < clean.count() < table.count()
 
 
 def test_a_match_is_reported_whole_with_its_place_on_both_sides(spark):
