@@ -172,13 +172,18 @@ def _members(signatures: DataFrame) -> DataFrame:
 
 
 def _shared_postings(signatures: DataFrame) -> DataFrame:
-    """The prefix shingles of each group that the prefix of some other group has too."""
-    groups = signatures.groupBy("group_key", "size").agg(F.first("prefix").alias("prefix"))
+    """The prefix shingles of each group that stand in the prefixes of two different sets.
+
+    A group with several members is its own partner, so it has a `weight` of two groups.
+    """
+    weight = F.when(F.min("set_key") != F.max("set_key"), 2).otherwise(1).alias("weight")
+    groups = signatures.groupBy("group_key", "size").agg(F.first("prefix").alias("prefix"), weight)
     group, tokens = F.xxhash64("group_key").alias("group"), F.posexplode("prefix")
     with scratch_tables(signatures.sparkSession):
         # Each step is written, so the disk holds one of these three large shuffles at a time.
-        postings = materialize(groups, "groups").select(group, "size", tokens.alias("at", "token"))
-        counts = postings.groupBy("token").agg(F.count("*").alias("n_groups"))
+        groups = materialize(groups, "groups")
+        postings = groups.select(group, "size", "weight", tokens.alias("at", "token"))
+        counts = postings.groupBy("token").agg(F.sum("weight").alias("n_groups"))
         shared = materialize(counts.where("n_groups > 1"), "shared-shingles")
         return materialize(skew_join(postings, shared, ["token"]), "postings", keep=True)
 
@@ -189,6 +194,7 @@ def _partner_homes(postings: DataFrame, least: Fraction) -> DataFrame:
     A group that shares only the odd phrase falls short of the shingles that its longer prefix
     demands. For the others, `reach` is the size of the largest set that could still link if this
     were the first shingle in common, which states the size and the position filter in one.
+    A group with several members passes all of these, and always visits its own home.
     """
     size, (part, whole) = F.col("size"), least.as_integer_ratio()
     smallest_partner = div(size * part + whole - 1, whole)
@@ -204,7 +210,7 @@ def _partner_homes(postings: DataFrame, least: Fraction) -> DataFrame:
     offers = placed.groupBy("token", F.col("home").alias("other")).agg(
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
-        F.count("*").alias("n_offers"),
+        F.sum("weight").alias("n_offers"),
     )
     possible = "least_size <= reach AND size <= most_reach AND (other != home OR n_offers > 1)"
     pairs = skew_join(placed, offers, ["token"]).where(possible)

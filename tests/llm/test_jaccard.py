@@ -3,11 +3,13 @@
 from itertools import combinations, pairwise
 from random import Random
 
+import numpy as np
 import pytest
 
 from sparklingo.llm import jaccard, queries
 from sparklingo.llm.components import connected_components
 from sparklingo.llm.jaccard import drop_near_duplicates, jaccard_join
+from sparklingo.llm.shingles import N_CELLS, Shingler
 from tests.frames import frame, records
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -106,6 +108,29 @@ def test_near_copies_of_one_text_are_not_compared_in_pairs(
     assert sum(n_visits) < len(texts)
 
 
+@pytest.mark.parametrize(("n", "percent", "count_links"), [(4, 85, True), (5, 80, False)])
+def test_sets_with_the_same_prefix_and_size_link_without_another_neighbour(
+    spark, monkeypatch, n, percent, count_links
+):
+    # In a large corpus, the counts no longer tell a shingle of one text from a shingle of two.
+    commonness = spark.sparkContext.broadcast(np.zeros(N_CELLS, np.uint8))
+    monkeypatch.setattr(Shingler, "fit", lambda _, n_words: Shingler(n_words, commonness))
+    # The texts and their altered copies are made up for the test.
+    random, texts = Random(n), []
+    for _ in range(100):
+        parts = prose(random, 200).split()
+        texts.append(" ".join(parts))
+        parts[random.randrange(200)] = "replaced"
+        texts.append(" ".join(parts))
+    opening = prose(random, 200)
+    texts += [*texts[:20:2], *(f"{opening} end{number}" for number in range(40))]
+    found = jaccard_join(
+        documents(spark, texts), n, percent / 100, count_links=count_links, block_members=8
+    )
+    expected = all_pairs(dict(enumerate(texts)), n, percent)
+    assert sorted(found.collect()) == [row if count_links else row[:3] for row in expected]
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     def text(n_shingles: int, word: str = "w") -> str:
         return " ".join(f"{word}{at}" for at in range(n_shingles + 4))
