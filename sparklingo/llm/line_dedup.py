@@ -8,6 +8,9 @@ Neighbouring fingerprints are at most a window apart, so their matches chain int
 
 A position is joined with the first position of its fingerprint only, never with all of them. So
 a line that a third of the corpus has costs no more than any other.
+
+A short line that repeats on its own fills no window. Such boilerplate is found by an exact count
+of the documents that have each line.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ _LAST_ID = 2**63 - 1
 
 
 def drop_repeated_lines(
-    documents: DataFrame, min_lines: int = 3, min_chars: int = 200
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 200, min_documents: int | None = None
 ) -> DataFrame:
     """Every row, with later repeats cut out of its `text`, and their numbers in `removed_lines`.
 
@@ -33,7 +36,8 @@ def drop_repeated_lines(
     and also starts at an earlier place: in a document with a smaller `doc_id`, or further up in
     the same one. Lines end at `\\n`, count from 0, and are compared by a 64-bit hash of what is
     left without the white space at their edges. Blank lines are skipped over, and go only with
-    the line above them.
+    the line above them. With `min_documents`, a line that stands in so many documents or more is
+    also a repeat, however short it is, at every place but its first.
 
     Null and empty texts stay as they are, and a text that is a repeat throughout becomes empty.
     Rows without an id come last. Rows that share an id go by a hash of their text, and those that
@@ -41,11 +45,15 @@ def drop_repeated_lines(
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("A repeat needs a line and a character.")
+    if min_documents is not None and min_documents < 1:
+        raise ValueError("A common line needs a document.")
     on = {"doc": F.coalesce("doc_id", F.lit(_LAST_ID)), "text_key": F.xxhash64("text")}
     texts = documents.select(*(value.alias(name) for name, value in on.items()), "text")
     with scratch_tables(documents.sparkSession):
         prints = materialize(_fingerprints(texts, min_lines, min_chars), "fingerprints")
         lines = _repeated_runs(prints).select(*on, F.explode(F.sequence("low", "high")).alias("at"))
+        if min_documents is not None:
+            lines = lines.unionByName(_common_lines(texts, min_documents))
         repeats = lines.groupBy(*on).agg(F.collect_set("at").alias("removed_lines"))
         repeats = materialize(repeats, "repeated-lines", keep=True)
 
@@ -57,15 +65,32 @@ def drop_repeated_lines(
     return marked.withColumn("text", F.when(F.size(removed) > 0, shorter).otherwise(F.col("text")))
 
 
+def _filled_lines() -> Column:
+    """The non-blank lines of `text`, without the white space at their edges."""
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    return F.array_remove(trimmed, "")
+
+
+def _common_lines(texts: DataFrame, min_documents: int) -> DataFrame:
+    """Every place but the first of each line that `min_documents` documents or more have."""
+    hashes = F.posexplode_outer(F.transform(_filled_lines(), lambda line: F.xxhash64(line)))
+    lines = texts.select("doc", "text_key", hashes.alias("at", "hash")).where("hash IS NOT NULL")
+    lines, place = materialize(lines, "lines"), F.struct("doc", "text_key", "at")
+    counts = lines.groupBy("hash").agg(
+        F.count_distinct("doc", "text_key").alias("n_documents"), F.min(place).alias("earliest")
+    )
+    copies = skew_join(lines, counts.where(F.col("n_documents") >= min_documents), ["hash"])
+    return copies.where(place != F.col("earliest")).select("doc", "text_key", "at")
+
+
 def _fingerprints(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """One row per chosen line: its place `at` among the non-blank lines, and its `hash`.
 
     `windows` are those that chose it, as their numbers of lines `back` and `ahead` of it.
     `before` and `after` are the hashes on either side, nearest first.
     """
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     hashes, lengths = F.col("hashes"), F.col("lengths")
-    lines = texts.withColumn("lines", F.array_remove(trimmed, "")).select(
+    lines = texts.withColumn("lines", _filled_lines()).select(
         "doc",
         "text_key",
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),

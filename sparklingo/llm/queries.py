@@ -24,6 +24,8 @@ PAGES = "page_id bigint, url string, html string"
 # Sources get these weights in turn, in the order of their names.
 WEIGHT_CYCLE = (5, 2, 1)
 N_SHARDS = 24
+# A line that stands in this many documents is boilerplate, however short it is.
+BOILERPLATE_DOCUMENTS = 50
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +137,9 @@ def shard_assignment(spark: SparkSession, data_dir: str, maps: str | None = None
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of three lines or 200 characters that came earlier."""
-    cleaned = line_dedup.drop_repeated_lines(read_documents(spark, data_dir))
+    """Every text without later copies of boilerplate, or of runs of 3 lines or 200 characters."""
+    documents = read_documents(spark, data_dir)
+    cleaned = line_dedup.drop_repeated_lines(documents, min_documents=BOILERPLATE_DOCUMENTS)
     n_removed = F.size("removed_lines").cast("long").alias("n_removed_lines")
     return cleaned.select("doc_id", n_removed, "text")
 

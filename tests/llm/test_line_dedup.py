@@ -13,6 +13,7 @@ from tests.llm.corpus import (
     documents,
     has_clashing_columns,
     with_clashing_columns,
+    write_table,
 )
 
 
@@ -52,6 +53,23 @@ def test_no_run_is_missed_when_a_few_lines_make_up_all_texts(spark, min_lines, m
     assert values(found, "text", by="doc_id") == walked(texts, min_lines, min_chars)
 
 
+def test_a_short_line_of_many_documents_stays_only_in_the_first(spark, tmp_path):
+    texts = [f"opening {number}\nAll rights reserved.\nending {number}" for number in range(50)]
+    folder = write_table(tmp_path, "documents", doc_id=list(range(50)), text=texts)
+    found = values(queries.documents_without_repeated_lines(spark, folder), "text", by="doc_id")
+    assert found == [texts[0], *(f"opening {number}\nending {number}" for number in range(1, 50))]
+
+
+def test_common_lines_are_counted_by_document_and_go_along_with_runs(spark):
+    rows = [(None, "menu"), (1, "menu\nrare\nx\nmenu\nrare"), (2, "rare"), (2, "rare")]
+    rows += [(3, "a\nb\nc\ny"), (4, " menu\r\n\nz\na\nb\nc"), (5, None), (6, "")]
+    table = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+    found = records(drop_repeated_lines(table, min_documents=3).orderBy("doc_id"))
+    expected = ["", "menu\nrare\nx\nrare", "rare", "rare", "a\nb\nc\ny", "z", None, ""]
+    assert [row["text"] for row in found] == expected
+    assert found[5]["removed_lines"] == [0, 1, 3, 4, 5] and has_clashing_columns(found)
+
+
 def test_null_ids_come_last_and_repeated_rows_count_once(spark):
     rows = [(None, "a\nb\nc"), (5, "a\nb\nc"), (5, "a\nb\nc"), (6, "x\na\n\nb\nc\ny")]
     table = with_clashing_columns(frame(spark, DOCUMENTS, rows))
