@@ -2,7 +2,8 @@
 
 Real personal data is rarely labelled, and a model should not memorise any. So every value here
 is drawn at random from a format. In a format, `#` is a digit, `^` a capital letter, `{Word}` and
-`{word}` are words of the corpus, and the other names are keys of `_PARTS`.
+`{word}` are words of the corpus, and the other names are keys of `_PARTS` or `_ALPHABETS`. The
+latter may have a length, as in `{hex:8}`.
 """
 
 from __future__ import annotations
@@ -61,11 +62,22 @@ _ENTITIES = {
     ),
     "name": (
         ["{title} {}", "{title}. {}", "my name is {}", "Name: {}", "Dear {},", "Sincerely, {}"],
-        ["{Word} {Word}", "{Word} {Word}", "{Word} ^. {Word}", "{Word} {Word}-{Word}", "{Word}"],
+        [
+            *("{Word} {Word}", "{Word} {Word}", "{Word} ^. {Word}", "{Word} {Word}-{Word}"),
+            *("{Word}", "{given} {family}", "{given} {family}", "{given} {middle} {family}"),
+        ],
     ),
     "secret": (
         ['{key} = "{}"', "{key} = '{}'", '"{key}": "{}"', "{key}: {}", "{key}={}", "Bearer {}"],
-        ["{hex}", "{hex}", "{HEX}", "{BASE36}", "{base62}", "{word}_{base62}"],
+        [
+            *("{hex}", "{hex}", "{HEX}", "{BASE36}", "{base62}", "{word}_{base62}"),
+            "{scope}{base62}",
+            "{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}",
+            "eyJ{base62}.eyJ{base62}.{base64url}",
+            "eyJ{base62}.eyJ{base62}.{piece}{dash}{base64url}",
+            "eyJ{base62}.eyJ{base62}{dash}{piece}.{base64url}",
+            "{base64}{padding}",
+        ],
     ),
 }
 # Things that look like entities and are none.
@@ -77,14 +89,29 @@ _DECOYS = [
     *("{number} {Word} {word}", "{Word} {street}", "{word}: {word}", '{word} = "{word}"'),
     *("commit {hex}", "sha256: {hex}", "the {key} {word}", "www.{word}.{domain}", "{word}#"),
     *("{word} at {word}", "{word} | {word} |", "{WORD}!! {WORD}!!", "{word}*** {word}%%%"),
+    *("{heading} {heading}", "{heading} {heading} {heading}"),
 ]
-_STAMMERED = ["at", "dot", "{domain}", "{street}", "{number}"]
+_STAMMERED = ["at", "dot", "{domain}", "{street}", "{number}", "{particle}"]
 _PARTS = {
     "domain": ["com", "org", "net", "de", "fr"],
     "street": ["Street", "Avenue", "Road", "Lane", "Drive", "Boulevard"],
     "key": ["token", "password", "secret", "api_key", "access_token", "TOKEN", "API_KEY"],
     "title": "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split(),
     "number": ["#", "##", "##", "###", "####"],
+    "given": ["{Word}", "{Word} {Word}", "{Word}-{Word}", "^. ^."],
+    "middle": ["{Word}", "^.", "^. ^."],
+    "family": ["{surname}", "{surname}", "{particle} {surname}"],
+    "surname": ["{Word}", "{Word}", "{Word}-{Word}", "O'{Word}"],
+    "particle": ["van", "von", "de", "van der", "de la"],
+    "heading": ["{Word} {Word} {Word} {Word}", "{Word} {Word} {Word} {Word} {Word}"],
+    "scope": ["sk_live_", "sk_test_", "{word}_{word}_", "{word}-{word}-", "{word}-{id}-{id}-"],
+    "id": ["##########", "############"],
+    "base64url": ["{base62}", "{piece}{dash}{piece}", "{piece}{dash}{piece}{dash}{piece}"],
+    "base64": ["{base62}", "{base62}{sign}{piece}", "{piece}{sign}{piece}{sign}{base62}"],
+    "piece": [f"{{base62:{length}}}" for length in (1, 2, 3, 4, 5, 7, 9, 11, 14, 18, 24, 36)],
+    "dash": ["-", "_"],
+    "sign": ["+", "/"],
+    "padding": ["", "=", "=="],
 }
 # Words that share their weights, and that set the shape of a span apart from that of plain words.
 WORD_CLASSES = [["at"], ["dot"], *(_PARTS[name] for name in ("domain", "street", "title"))]
@@ -108,15 +135,16 @@ def planted_examples(carriers: Sequence[str], n_examples: int, seed: int = 0) ->
 
     def part(match: re.Match) -> str:
         if match[1] in _PARTS:
-            return random.choice(_PARTS[match[1]])
+            return fill(random.choice(_PARTS[match[1]]))
         if match[1] in _ALPHABETS:
-            return "".join(random.choices(_ALPHABETS[match[1]], k=random.choice([20, 32, 40, 64])))
+            length = int(match[2] or random.choice([20, 32, 40, 64]))
+            return "".join(random.choices(_ALPHABETS[match[1]], k=length))
         word = random.choice(words)
         return {"word": word, "Word": word.capitalize(), "WORD": word.upper()}[match[1]]
 
     def fill(pattern: str) -> str:
         choices = {"#": string.digits, "^": string.ascii_uppercase}
-        spelt_out = re.sub(r"\{(\w+)\}", part, pattern)
+        spelt_out = re.sub(r"\{(\w+)(?::(\d+))?\}", part, pattern)
         return re.sub("[#^]", lambda match: random.choice(choices[match[0]]), spelt_out)
 
     def plain(most: int) -> str:

@@ -1,7 +1,7 @@
 """A semi-Markov conditional random field for bounded entities (Sarawagi and Cohen, 2004).
 
-A line is segmented into plain tokens, which score 0, and entities no longer than those of their
-kind in training. The score of an entity adds up weights for the words and shapes at its start,
+A line is segmented into plain tokens, which score 0, and entities of any kind with up to
+`MAX_SPAN_TOKENS`. The score of an entity adds up weights for the words and shapes at its start,
 inside it and at its end, for those around it, and for features of the whole span. Two entities
 that touch also get a weight for their pair of kinds. Dynamic programming picks the segmentation
 with the highest score, so boundaries and kinds are chosen together.
@@ -77,7 +77,6 @@ class SemiMarkovCRF:
     shapes: _Table
     wholes: Sequence[_Table]
     touching: np.ndarray
-    longest: np.ndarray
 
     @classmethod
     def fit(
@@ -101,9 +100,6 @@ class SemiMarkovCRF:
         ]
         by_role = (_AFTER + 1, len(kinds))
         in_entities = zip(*([f[b.gold[:2]] for f in b.wholes] for b in batches))
-        longest = np.zeros(len(kinds), np.int64)
-        for _, length, kind in (batch.gold for batch in batches):
-            np.maximum.at(longest, kind, length + 1)
         model = cls(
             kinds,
             lexicon,
@@ -111,7 +107,6 @@ class SemiMarkovCRF:
             _Table.of(np.concatenate([batch.tokens.shape for batch in batches]), 2, by_role),
             [_Table.of(np.concatenate(seen), 2, (len(kinds),)) for seen in in_entities],
             np.zeros((len(kinds), len(kinds)), np.float32),
-            longest,
         )
         tables = [model.words, model.shapes, *model.wholes]
         weights = [*(table.weights for table in tables), model.touching]
@@ -196,7 +191,6 @@ class SemiMarkovCRF:
         scores = opens[first, None] + closes.take(first[:, None] + _LENGTHS - 1, axis=0)
         for table, rows in zip(self.wholes, wholes):
             scores += table.weights.take(rows, axis=0)
-        scores[:, _LENGTHS[:, None] > self.longest] = _IMPOSSIBLE
         return scores
 
     def _gradient(self, batch: _Batch) -> list[np.ndarray]:
