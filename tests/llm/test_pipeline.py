@@ -1,11 +1,13 @@
 """Each stage of the pipeline, judged on what the stage before it kept."""
 
 from collections import Counter
+from random import Random
 
 import corpus_pipeline
 from sparklingo.llm import queries
 from sparklingo.session import materialize
 from tests.frames import records, stored
+from tests.llm.corpus import documents, prose
 from tests.llm.test_decontamination import scanned
 from tests.llm.test_jaccard import all_pairs
 from tests.llm.test_sharding import loads
@@ -33,6 +35,18 @@ def test_every_stage_takes_effect(spark, corpus_dir, corpus):
     assert ids(sharded) == ids(mixed) and len(loads(sharded)) == 24
 
 
+def test_only_the_first_of_two_near_copies_without_another_neighbour_stays(spark, corpus_dir):
+    # The texts are made up for the test. Others quote both endings, so the shingles in which the
+    # two copies differ are their commonest, and lie behind their equal prefixes.
+    random = Random(0)
+    body, endings = prose(random, 200), ["and so it ends well", "and so it ends badly"]
+    copies = [f"{body} {ending}" for ending in endings]
+    others = [f"{prose(random, 200)} {ending}" for ending in endings * 4]
+    table = documents(spark, [*copies, *others])
+    kept = corpus_pipeline.keep_one_of_each_class(spark, table, corpus_dir)
+    assert sorted(row["doc_id"] for row in records(kept)) == [0, *range(2, 10)]
+
+
 def test_a_corpus_of_which_nothing_is_kept_gives_no_shards(spark, corpus_dir, tmp_path):
     for name in ("documents", "benchmark"):
         table = spark.read.parquet(f"{corpus_dir}/{name}.parquet")
