@@ -20,7 +20,7 @@ from sparklingo.operators.joins import broadcast_if_few, skew_join
 from sparklingo.operators.numbering import Numbering, number_rows
 from sparklingo.plans.checkpoint import CHUNK_NO, CHUNK_START, DIGEST, POSITION, row_digest
 from sparklingo.plans.ledger import Ledger
-from sparklingo.session import task_count
+from sparklingo.session import SMALL_BATCHES, default_settings, task_count
 from sparklingo.sources import filesystem
 from sparklingo.sources.formats import FILE_ORDER
 from sparklingo.sources.versions import Version, VersionedFolder
@@ -61,13 +61,15 @@ class ChunkedSource:
     @cached_property
     def n_rows(self) -> int:
         """The size of the source."""
-        return self._digested.count()
+        with default_settings(self._digested.sparkSession, SMALL_BATCHES):
+            return self._digested.count()
 
     @cached_property
     def version(self) -> str:
         """A name that changes with any row or with their order. It takes a scan but no sort."""
         stamp = F.xxhash64(DIGEST, *self._helpers).cast("decimal(38,0)")
-        self.n_rows, total = self._digested.agg(F.count("*"), F.sum(stamp)).first()
+        with default_settings(self._digested.sparkSession, SMALL_BATCHES):
+            self.n_rows, total = self._digested.agg(F.count("*"), F.sum(stamp)).first()
         return f"{self.n_rows}:{total}"
 
     def rows(self, start: int = 0, stop: int | None = None) -> DataFrame:
@@ -79,7 +81,8 @@ class ChunkedSource:
 
     @cached_property
     def _numbering(self) -> Numbering:
-        return Numbering(self._digested, *self._order, tie_break=self._ties, n_rows=self.n_rows)
+        with default_settings(self._digested.sparkSession, SMALL_BATCHES):
+            return Numbering(self._digested, *self._order, tie_break=self._ties, n_rows=self.n_rows)
 
 
 @dataclass(frozen=True)

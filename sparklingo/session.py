@@ -19,7 +19,8 @@ from sparklingo.sources import filesystem
 
 # Spark's default of 10,000 rows makes Arrow batches of many megabytes out of long texts. Those
 # swell the socket buffers between JVM and worker until, on some kernels, the exchange stalls.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(512 * 1024)}
+BATCH_BYTES = 512 * 1024
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 SETTINGS = {
     **SMALL_BATCHES,
     "spark.sql.adaptive.enabled": "true",

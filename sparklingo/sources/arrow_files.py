@@ -1,23 +1,44 @@
 """Arrow stream files, the form in which the `datasets` library saves tables to disk.
 
-Spark has no reader for them. Each file is fetched whole by one task and decoded there, which
-suits the shards of at most 500 MB that the library writes.
+Spark has no reader for them, and its reader of binary files fetches each one whole. Its text reader
+instead cuts a file, on any file system, at the marker that begins every record batch. A task joins
+the pieces again as it decodes them, so its memory follows the size of a batch, not that of a file.
 """
 
 from __future__ import annotations
 
+import io
+import shutil
+import tempfile
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparklingo.session import prepare_workers
+from sparklingo.session import BATCH_BYTES, SMALL_BATCHES, default_settings, prepare_workers
 from sparklingo.sources.formats import FILE_ORDER
 
+# These bytes may also stand inside a batch, which only makes for more pieces.
+_MARKER = b"\xff\xff\xff\xff"
+_IN_PIECES = {
+    "lineSep": _MARKER.decode("ISO-8859-1"),
+    "encoding": "ISO-8859-1",
+    # This codec changes no byte, but Spark does not split a file that has one between tasks.
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".arrow",
+    # The name of that setting in the Hadoop client that comes with Spark.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".arrow",
+}
+_UNREADABLE = (pa.ArrowException, OSError, KeyError)
+
 
 def read_arrow(
     spark: SparkSession,
@@ -32,45 +53,112 @@ def read_arrow(
     stops the read, or with `skip_unreadable` gives no rows at all.
     """
     prepare_workers(spark)
-    found = spark.read.load(path, format="binaryFile", pathGlobFilter="*.arrow")
-    # The library keeps intermediate results next to the data, under names of this kind.
-    is_cache = F.col("_metadata.file_name").startswith("cache-")
-    files = found.where(~is_cache).select("path", "content")
+    found = _data_files(spark, path, format="text", **_IN_PIECES)
+    # Parts of a file would pass for damaged files, and could be skipped without a word.
+    refusal = F.raise_error("An Arrow file was split between tasks.")
+    piece = F.concat(F.col("value").cast("binary"), F.lit(_MARKER))
+    piece = F.when(F.col("_metadata.file_block_start") > 0, refusal).otherwise(piece).alias("piece")
+    pieces = found.select("_metadata.file_path", "_metadata.file_size", piece)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    schema = schema or _schema_of_one(files, path)
+    schema = schema or _schema_of_one(pieces, path)
     wanted = to_arrow_schema(schema)
+    rows_of = _rows_if_readable if skip_unreadable else _rows_of
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                try:
-                    rows = _rows_of(name.as_py(), content.as_buffer(), wanted)
-                except (pa.ArrowException, OSError, KeyError) as error:
-                    if not skip_unreadable:
-                        raise OSError(f"Cannot read {name}: {error}") from error
-                else:
-                    yield from rows.to_batches()
+        for name, content in _files(batches):
+            try:
+                yield from rows_of(name, content, wanted)
+            except _UNREADABLE as error:
+                raise OSError(f"Cannot read {name}: {error}") from error
 
     order = StructType.fromDDL("{} string, {} long, {} long".format(*FILE_ORDER))
-    return files.mapInArrow(decode, StructType([*schema, *order]))
+    return pieces.mapInArrow(decode, StructType([*schema, *order]))
+
+
+def _data_files(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
+    found = spark.read.load(path, pathGlobFilter="*.arrow", **options)
+    # The library keeps intermediate results next to the data, under names of this kind.
+    return found.where(~F.col("_metadata.file_name").startswith("cache-"))
+
+
+class _Content(io.BufferedIOBase):
+    """A file whose bytes arrive in blocks. Its size cuts off the marker after the last piece."""
+
+    def __init__(self, blocks: Iterator[bytes | pa.Buffer], size: int):
+        self._blocks, self._block, self._left = blocks, b"", size
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        parts, stop = [], 0 if size < 0 else max(self._left - size, 0)
+        while self._left > stop and (block := self._block or memoryview(next(self._blocks, b""))):
+            parts.append(block[: self._left - stop])
+            self._block = block[len(parts[-1]) :]
+            self._left -= len(parts[-1])
+        return b"".join(parts)
+
+
+def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Content]]:
+    """The files whose pieces a task gets. Each can be read until the next one is taken."""
+    for (address, size), blocks in groupby(_blocks(batches), itemgetter(0, 1)):
+        yield unquote(address), _Content(map(itemgetter(2), blocks), size)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
+    """For each file in each batch of pieces: its address, its size and those pieces as one."""
+    for batch in batches:
+        addresses, sizes, pieces = batch.columns
+        bounds = [0, *pc.run_end_encode(addresses).run_ends.to_pylist()]
+        runs = pa.ListArray.from_arrays(bounds, pieces)
+        for start, block in zip(bounds, pc.binary_join(runs, pa.scalar(b"", pieces.type))):
+            yield addresses[start].as_py(), sizes[start].as_py(), block.as_buffer()
+
+
+def _rows_of(name: str, content: io.IOBase, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    stream, n_read = pa.ipc.open_stream(content), 0
+    # A file without rows must have the columns too.
+    pa.Table.from_batches([], stream.schema).select(schema.names).cast(schema)
+    for batch in stream:
+        rows = pa.Table.from_batches([batch]).select(schema.names).cast(schema)
+        numbers = np.arange(n_read, n_read + len(rows))
+        order = (pa.repeat(name, len(rows)), pa.repeat(0, len(rows)), numbers)
+        rows = pa.table([*rows.columns, *order], names=[*schema.names, *FILE_ORDER])
+        yield from rows.to_batches(len(rows) * BATCH_BYTES // max(rows.nbytes, 1) + 1)
+        n_read += len(rows)
+
+
+def _rows_if_readable(name: str, content: io.IOBase, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Damage may lie at the very end, so a copy on the task's disk is read through first."""
+    with tempfile.TemporaryFile() as copy:
+        shutil.copyfileobj(content, copy)
+        size = copy.tell()
 
+        def rows() -> Iterator[pa.RecordBatch]:
+            copy.seek(0)
+            return _rows_of(name, _Content(iter(lambda: copy.read(BATCH_BYTES), b""), size), schema)
 
-def _rows_of(name: str, content: pa.Buffer, schema: pa.Schema) -> pa.Table:
-    rows = pa.ipc.open_stream(content).read_all().select(schema.names).cast(schema)
-    order = (pa.repeat(name, len(rows)), pa.repeat(0, len(rows)), np.arange(len(rows)))
-    return pa.table([*rows.columns, *order], names=[*schema.names, *FILE_ORDER])
+        try:
+            for _ in rows():
+                pass
+        except _UNREADABLE:
+            return
+        yield from rows()
 
 
-def _schema_of_one(files: DataFrame, path: str | list[str]) -> StructType:
-    @F.arrow_udf("binary")
-    def schema_of(contents: pa.Array) -> pa.Array:
-        schemas = (pa.ipc.open_stream(content.as_buffer()).schema for content in contents)
-        return pa.array([schema.serialize().to_pybytes() for schema in schemas], pa.binary())
+def _schema_of_one(pieces: DataFrame, path: str | list[str]) -> StructType:
+    def schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, content in _files(batches):
+            schema = pa.ipc.open_stream(content).schema
+            yield pa.record_batch({"schema": [schema.serialize().to_pybytes()]})
 
-    first = files.agg(F.min("path")).first()[0]
+    spark = pieces.sparkSession
+    listed = _data_files(spark, path, format="binaryFile")
+    first = listed.agg(F.min_by("_metadata.file_path", "path")).first()[0]
     if first is None:
         raise FileNotFoundError(f"There is no Arrow file in {path}.")
-    one = files.sparkSession.read.load(first, format="binaryFile")
-    encoded = one.select(schema_of("content")).first()[0]
+    one = pieces.where(F.col("file_path") == first)
+    with default_settings(spark, SMALL_BATCHES):
+        encoded = one.mapInArrow(schemas, "schema binary").collect()[0][0]
     return from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(encoded)), prefer_timestamp_ntz=True)
